@@ -1,0 +1,62 @@
+"""A derived table that is kept current by key, rewriting only the folders that hold changed keys."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ninefold.sources.store import Store
+
+_SHARD = "shard"
+
+
+class ShardedTable:
+    """Rows spread over folders by ``partition_by`` and by a hash of ``shard_by``, both parts of ``key``.
+
+    Plain Parquet cannot swap several folders at once. After an update that was cut off,
+    `is_complete` is false, and the owner rebuilds the table from whatever it is derived from.
+    """
+
+    def __init__(
+        self, store: Store, name: str, key: Sequence[str], shard_by: Sequence[str], partition_by: Sequence[str] = ()
+    ) -> None:
+        self.key = list(key)
+        self._shard_by = shard_by
+        self._table = store.table(name, *partition_by, _SHARD)
+
+    def is_complete(self) -> bool:
+        return self._table.is_complete()
+
+    def mark_incomplete(self) -> None:
+        self._table.mark_incomplete()
+
+    def read(self) -> DataFrame:
+        return self._table.read().drop(_SHARD)
+
+    def rebuild(self, rows: DataFrame, shards: int | None = None) -> None:
+        """Replace all rows. The number of shards follows the cluster's size, and holds until the next rebuild."""
+        shards = shards or max(1, rows.sparkSession.sparkContext.defaultParallelism // 2)
+        self._table.write(self._by_folder(self._with_shard(rows, shards)))
+
+    def replace(self, keys: DataFrame, rows: DataFrame) -> None:
+        """Make ``rows`` the only rows of the listed ``keys``. Doing so twice changes nothing."""
+        stored = self._table.read()
+        shards = self._table.schema()[_SHARD].metadata["shards"]
+        folder_columns = self._table.partition_by
+        # One row per touched folder, not per key.
+        touched = [tuple(row) for row in self._with_shard(keys, shards).select(*folder_columns).distinct().collect()]
+        if not touched:
+            return
+        is_touched = F.concat_ws("/", *folder_columns).isin(["/".join(map(str, folder)) for folder in touched])
+        kept = stored.where(is_touched).join(keys, self.key, "left_anti").select(*stored.columns)
+        self._table.replace_partitions(self._by_folder(self._with_shard(kept.drop(_SHARD).unionByName(rows), shards)), touched)
+
+    def _with_shard(self, rows: DataFrame, shards: int) -> DataFrame:
+        shard = F.pmod(F.xxhash64(*self._shard_by), F.lit(shards)).cast("int")
+        return rows.select("*", shard.alias(_SHARD, metadata={"shards": shards}))
+
+    def _by_folder(self, rows: DataFrame) -> DataFrame:
+        """Few files per folder, while Spark still splits a large folder among tasks."""
+        return rows.hint("rebalance", *self._table.partition_by)
