@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ninefold.functions.classes import PALETTE
@@ -35,26 +35,9 @@ _IMAGE_SCHEMA = "layer string, zoom bigint, tile_x bigint, tile_y bigint, featur
 
 
 def pixel_runs(boundaries: DataFrame, max_zoom: int) -> DataFrame:
-    """For each ``grain, ogc_fid`` and each tile that its ``geom`` shows on, the ``runs`` of pixels it covers.
-
-    A pixel is covered if its centre lies inside a polygon by the even-odd rule, which leaves holes open.
-    """
-    crossings = (
-        _projected_edges(boundaries)
-        .selectExpr("*", f"explode(sequence(0, {max_zoom})) AS zoom")
-        .selectExpr("*", f"shiftleft({TILE_PIXELS}L, zoom) AS size")
-        .selectExpr("*", "ceil(least(y0, y1) * size - 0.5D) AS top", "ceil(greatest(y0, y1) * size - 0.5D) AS bottom")
-        .selectExpr("*", "explode(if(top < bottom, sequence(top, bottom - 1), NULL)) AS line")
-        .selectExpr("*", "x0 + (x1 - x0) * ((line + 0.5D) / size - y0) / (y1 - y0) AS x")
-    )
-    # One line of one polygon has at most as many crossings as the polygon has points.
-    lines = crossings.groupBy(*_FEATURE, "polygon", "zoom", "line").agg(
-        F.expr("sort_array(collect_list(ceil(x * size - 0.5D))) AS stops")
-    )
+    """For each ``grain, ogc_fid`` and each tile that its ``geom`` shows on, the ``runs`` of pixels it covers."""
     runs = (
-        lines.selectExpr("*", "explode(sequence(0, size(stops) - 2, 2)) AS entry")
-        .selectExpr("*", "stops[entry] AS west", "stops[entry + 1] AS east")
-        .where("west < east")
+        _spans(_projected_edges(boundaries), max_zoom)
         .selectExpr("*", f"explode(sequence(west div {TILE_PIXELS}, (east - 1) div {TILE_PIXELS})) AS tile_x")
         .selectExpr("*", f"greatest(west, tile_x * {TILE_PIXELS}) AS first")
         .selectExpr(
@@ -66,7 +49,44 @@ def pixel_runs(boundaries: DataFrame, max_zoom: int) -> DataFrame:
             f"int(least(east, (tile_x + 1) * {TILE_PIXELS}) - first) AS length",
         )
     )
-    return runs.groupBy(*_FEATURE, "zoom", "tile_x", "tile_y").agg(F.collect_set(F.struct("start", "length")).alias("runs"))
+    by_tile = runs.groupBy(*_FEATURE, "zoom", "tile_x", "tile_y")
+    return by_tile.agg(F.collect_list(F.struct("start", "length")).alias("runs"))
+
+
+def _spans(edges: DataFrame, max_zoom: int) -> DataFrame:
+    """The pixels from ``west`` up to ``east`` that a polygon covers on each ``line`` of each zoom level.
+
+    A pixel is covered if its centre lies inside by the even-odd rule, which leaves holes open. A
+    polygon too small to cover any centre gets the pixel of its first point, so none vanishes.
+    """
+    crossings = (
+        edges.selectExpr("*", f"explode(sequence(0, {max_zoom})) AS zoom")
+        .selectExpr("*", f"shiftleft({TILE_PIXELS}L, zoom) AS size")
+        .selectExpr("*", "ceil(least(y0, y1) * size - 0.5D) AS top", "ceil(greatest(y0, y1) * size - 0.5D) AS bottom")
+        .selectExpr("*", "explode(if(top < bottom, sequence(top, bottom - 1), array(-1L))) AS line")
+        .selectExpr("*", "if(line < 0, NULL, x0 + (x1 - x0) * ((line + 0.5D) / size - y0) / (y1 - y0)) AS x")
+        .where("line >= 0 OR is_first_edge")
+    )
+    # One line of one polygon has at most as many crossings as the polygon has points.
+    polygon = [*_FEATURE, "polygon", "zoom"]
+    lines = crossings.groupBy(*polygon, "line").agg(
+        F.expr("sort_array(collect_list(ceil(x * size - 0.5D))) AS stops"),
+        *(F.expr(f"max(if(is_first_edge, least(floor({axis}0 * size), size - 1), NULL)) AS dot_{axis}") for axis in "xy"),
+    )
+    spans = lines.selectExpr("*", "explode(sequence(0, greatest(0, size(stops) - 2), 2)) AS entry").selectExpr(
+        *polygon, "line", "dot_x", "dot_y", "get(stops, entry) AS west", "get(stops, entry + 1) AS east"
+    )
+    shows = F.count_if(F.col("west") < F.col("east")).over(Window.partitionBy(*polygon)) > 0
+    return (
+        spans.withColumn("shows", shows)
+        .selectExpr(
+            *polygon,
+            "if(shows, line, dot_y) AS line",
+            "if(shows, west, dot_x) AS west",
+            "if(shows, east, dot_x + 1) AS east",
+        )
+        .where("west < east")
+    )
 
 
 def _projected_edges(boundaries: DataFrame) -> DataFrame:
@@ -82,9 +102,10 @@ def _projected_edges(boundaries: DataFrame) -> DataFrame:
         .select(*_FEATURE, decode_shape("geom").alias("shape"))
         .where(is_usable("shape"))
         .select(*_FEATURE, F.posexplode("shape.polygons").alias("polygon", "rings"))
-        .select(*_FEATURE, "polygon", F.inline("rings"))
+        .select(*_FEATURE, "polygon", F.posexplode("rings").alias("ring", "axes"))
+        .select(*_FEATURE, "polygon", "ring", "axes.*")
         .selectExpr("*", "explode(sequence(0, size(lon) - 2)) AS point")
-        .selectExpr(*_FEATURE, "polygon", *projected(0), *projected(1))
+        .selectExpr(*_FEATURE, "polygon", "ring + point = 0 AS is_first_edge", *projected(0), *projected(1))
     )
 
 

@@ -52,7 +52,7 @@ def with_mean_ranks(rows: DataFrame, by: Sequence[str], values: Mapping[str, str
         peers = F.struct(*by, value).alias("_peers")
         means = positioned.groupBy(peers).agg(((F.min(name) + F.max(name)) / 2).alias(name))
         ranked = ranked.select("*", peers).drop(name).join(means, "_peers").drop("_peers")
-    return ordinary.unionByName(ranked)
+    return ordinary.unionByName(ranked.drop(GROUP_SIZE))
 
 
 def _split_by_group_size(rows: DataFrame, by: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:

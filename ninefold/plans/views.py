@@ -25,9 +25,9 @@ def county_year_view(
 ) -> DataFrame:
     """Publish the county classes as a catalog table and show one year, with the year in the column names."""
     store = Store(spark, output)
-    counties.county_annual_classes(spark, data_dir, study, store.root)
+    columns = counties.county_annual_classes(spark, data_dir, study, store.root).columns
     qualified_name = store.table("county_annual_classes", "year").register(namespace_of(store))
-    return year_view(spark.table(qualified_name), year, ["suicides", "population", *counties.MEASURES])
+    return year_view(spark.table(qualified_name).select(*columns), year, ["suicides", "population", *counties.MEASURES])
 
 
 @job

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import os
 import struct
+from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from pathlib import Path
 
@@ -13,6 +14,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
+from ninefold.sql_twins import sql_twins
+
 Rows = DataFrame | pa.Table | Iterable[Sequence]
 Ring = Sequence[tuple[float, float]]
 
@@ -96,3 +99,15 @@ def write_tables(folder: Path, tables: Mapping[str, Sequence[dict]]) -> str:
 def data_files(folder: str | Path) -> set[Path]:
     """The data files in and below a folder."""
     return set(Path(folder).rglob("part-*"))
+
+
+def twin_rows(name: str, data_dir: str) -> list[dict]:
+    """The rows of a job according to its SQL twin."""
+    return run_sql(sql_twins()[name], data_dir).to_pylist()
+
+
+def grouped(rows: Iterable[dict], *columns: str) -> dict[tuple, list[dict]]:
+    groups = defaultdict(list)
+    for row in rows:
+        groups[tuple(row[column] for column in columns)].append(row)
+    return dict(groups)
