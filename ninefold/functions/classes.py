@@ -21,19 +21,6 @@ PALETTE = {
 }
 
 
-def tile_by_position(position: str, size: str, tiles: int) -> Column:
-    """The equal-count tile of a 1-based position among ``size`` rows, exactly as ``ntile`` gives it.
-
-    The first ``size mod tiles`` tiles hold one row more than the others.
-    """
-    if tiles < 1:
-        raise ValueError(f"cannot form {tiles} tiles")
-    before = f"(`{position}` - 1)"
-    short, spare = f"(`{size}` div {tiles})", f"(`{size}` % {tiles})"
-    in_long_tile = f"{before} < {spare} * ({short} + 1)"
-    return F.expr(f"int(1 + if({in_long_tile}, {before} div ({short} + 1), ({before} - {spare}) div {short}))")
-
-
 def tile_by_limits(value: str, lower: Column, upper: Column) -> Column:
     """1 up to the lower limit, 2 up to the upper one, else 3; null without a value or limits."""
     measured = F.col(value)

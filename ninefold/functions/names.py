@@ -12,7 +12,9 @@ def title_case(name: Column | str) -> Column:
     ``initcap`` only knows words that follow a space, so each run borrows one and gives it back.
     """
     spaced = F.regexp_replace(name, r"\p{L}+", " $0")
-    return F.regexp_replace(F.initcap(spaced), r" (?=\p{L})", "")
+    titled = F.regexp_replace(F.initcap(spaced), r" (?=\p{L})", "")
+    # Spelling out when the result is null spares a join's null filter from computing it a second time.
+    return F.when(F.isnotnull(name), F.coalesce(titled, F.lit("")))
 
 
 def before_comma(name: Column | str) -> Column:

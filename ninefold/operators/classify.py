@@ -1,42 +1,79 @@
-"""Equal-count tiles and the bivariate classes made of two of them."""
+"""Equal-count tiles and the bivariate classes made of two of them.
+
+Ordinary groups go through ``ntile``. An oversized group is neither sorted nor shuffled: the last
+row of each tile is looked up, and every row is compared with these few where it lies. Both ways
+give the same tiles.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ninefold.functions.classes import class_label, tile_by_position
-from ninefold.operators.ranking import GROUP_SIZE, with_positions
+from ninefold.functions.classes import class_label
+from ninefold.operators.ranking import GROUP_SIZE, POSITION, rows_near_positions
+from ninefold.operators.skew import ROW_ID, SizedGroups, join_broadcast
 
 
-def with_tile(rows: DataFrame, value: str, by: Sequence[str], ties: Sequence[str], tiles: int = 3) -> DataFrame:
-    """Add ``tile``: which of its group's equal-count tiles the row falls in, 1 holding the lowest values.
+def with_tiles(
+    rows: DataFrame, values: Mapping[str, str], by: Sequence[str], ties: Sequence[str], tiles: int = 3
+) -> DataFrame:
+    """Add, for each entry of ``values``, the row's tile of that measure within its group; 1 holds the lowest.
 
-    Tiles go by position, so equal values can fall in different tiles; ``ties`` decides which.
-    Null values rank lowest and count like any other.
+    The measures have one numeric type. Tiles go by position, the first ``n mod tiles`` of them
+    taking one row more, so equal values can fall in different tiles: ``ties`` decides, and then the
+    other measures. Identical rows keep one sequence for all measures. Nulls rank lowest.
     """
-    tile = tile_by_position("_position", GROUP_SIZE, tiles)
-    return with_positions(rows, by, {"_position": [value, *ties]}).select(*rows.columns, tile.alias("tile"))
+    if tiles < 1:
+        raise ValueError(f"cannot form {tiles} tiles")
+    if tiles == 1:
+        return rows.withColumns(dict.fromkeys(values, F.lit(1)))
+    ties = list(dict.fromkeys([*ties, *values.values(), ROW_ID]))
+    return SizedGroups(rows, by).apply(
+        ordinary=lambda part: _tiles_by_window(part, values, by, ties, tiles),
+        oversized=lambda part: _tiles_by_last_rows(part, values, by, ties, tiles),
+    )
 
 
 def with_bivariate_class(
     rows: DataFrame, first: str, second: str, by: Sequence[str], ties: Sequence[str], tiles: int = 3
 ) -> DataFrame:
-    """Add ``bimode``: the row's tile of ``first``, a dot, and its tile of ``second``."""
-    orders = {"_first_position": [first, *ties], "_second_position": [second, *ties]}
-    label = class_label(*(tile_by_position(position, GROUP_SIZE, tiles) for position in orders))
-    return with_positions(rows, by, orders).select(*rows.columns, label.alias("bimode"))
-
-
-def exact_quantiles(rows: DataFrame, value: str, by: Sequence[str], shares: Mapping[str, Fraction]) -> DataFrame:
-    """Per group, the value at position ``ceil(share * n)`` of its n non-null values, for each named share."""
-    values = rows.where(F.col(value).isNotNull()).select(*by, value)
-    ranked = with_positions(values, by, {"_position": [value]})
-    picks = []
-    for name, share in shares.items():
-        wanted = F.expr(f"({GROUP_SIZE} * {share.numerator} + {share.denominator - 1}) div {share.denominator}")
-        picks.append(F.max(F.when(F.col("_position") == wanted, F.col(value))).alias(name))
-    return ranked.groupBy(*by).agg(*picks)
+    """Add ``bimode``: the row's tile of ``first``, a dot, and its tile of ``second``. See `with_tiles`."""
+    measures = {"_first_tile": first, "_second_tile": second}
+    tiled = with_tiles(rows, measures, by, ties, tiles)
+    return tiled.withColumn("bimode", class_label(*map(F.col, measures))).drop(*measures)
+
+
+def _tiles_by_window(
+    rows: DataFrame, values: Mapping[str, str], by: Sequence[str], ties: Sequence[str], tiles: int
+) -> DataFrame:
+    """One shuffle for all measures, and one sort for each."""
+    group = Window.partitionBy(*by)
+    return rows.withColumns({name: F.ntile(tiles).over(group.orderBy(value, *ties)) for name, value in values.items()})
+
+
+def _tiles_by_last_rows(
+    rows: DataFrame, values: Mapping[str, str], by: Sequence[str], ties: Sequence[str], tiles: int
+) -> DataFrame:
+    tie_break = F.struct(*ties).alias("_ties")
+    ends = [_last_position(tile, tiles) for tile in range(1, tiles)]
+    measured = rows.select(*by, F.posexplode(F.array(*values.values())).alias("_measure", "_value"), tie_break)
+    last_row = F.struct("_value", "_ties")
+    last_rows = (
+        rows_near_positions(measured, [*by, "_measure"], ["_value", "_ties"], ends)
+        .where(F.col(POSITION).isin(ends))
+        .groupBy(*by)
+        .agg(*(F.collect_list(F.when(F.col("_measure") == at, last_row)).alias(name) for at, name in enumerate(values)))
+    )
+
+    def tile(name: str, value: str) -> Column:
+        this_row = F.struct(F.col(value).alias("_value"), tie_break)
+        return sum((F.when(this_row > F.get(name, at), 1).otherwise(0) for at in range(tiles - 1)), F.lit(1))
+
+    return join_broadcast(rows, last_rows, by).withColumns({name: tile(name, value) for name, value in values.items()})
+
+
+def _last_position(tile: int, tiles: int) -> Column:
+    return F.expr(f"{tile} * ({GROUP_SIZE} div {tiles}) + least({tile}, {GROUP_SIZE} % {tiles})")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -49,6 +49,18 @@ def year_changes(
     )
 
 
+def with_next_year(summaries: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Pair each row with the rows of the same keys one year later, which come as the struct ``later``.
+
+    This takes one shuffle where `year_changes` takes two, but holds each key's rows in one task. It is
+    for rows that have been aggregated to a few per key and year.
+    """
+    next_year = Window.partitionBy(*keys).orderBy("year").rangeBetween(1, 1)
+    figures = F.struct(*summaries.drop(*keys).columns)
+    paired = summaries.withColumn("later", F.collect_list(figures).over(next_year))
+    return paired.withColumn("later", F.explode("later"))
+
+
 def year_label(year: int) -> str:
     """The last two digits of a year: 2007 gives ``07``."""
     return f"{year % 100:02d}"

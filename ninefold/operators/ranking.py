@@ -1,114 +1,115 @@
-"""Exact positions and ranks within groups of any size.
-
-A window sorts each group in one task, which suits the counties of an ordinary state but not a
-whole year or a state with a third of all rows. So groups are measured first. Ordinary ones go
-through a window. Oversized ones are sorted across the cluster, and a row's position is its place
-in its sorted slice plus the number of the group's rows in earlier slices. Both ways give the
-same answer. All orders ascend, with nulls first.
-"""
+"""Exact positions, ranks and quantiles within groups of any size. All orders ascend, with nulls first."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ninefold.runtime import checkpoint, row_count
+from ninefold.operators.skew import ROW_ID, SizedGroups, join_broadcast, with_group_totals
+from ninefold.runtime import checkpoint
 
+POSITION = "position"
 GROUP_SIZE = "group_size"
 
-MAX_GROUP_ROWS_SETTING = "spark.ninefold.ranking.maxGroupRows"
-_DEFAULT_MAX_GROUP_ROWS = 250_000
 
-# An oversized group holds more than this fraction of all rows, which bounds what is broadcast.
-_MAX_OVERSIZED_GROUPS = 100_000
+def with_position(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add each row's ``position`` in its group, counted from 1 without repeats, and the ``group_size``."""
+    return SizedGroups(rows, by).apply(
+        ordinary=lambda part: _position_by_window(part, by, order),
+        oversized=lambda part: _position_by_slices(part, by, order),
+    )
+
 
+def with_mean_ranks(rows: DataFrame, by: Sequence[str], values: Mapping[str, str]) -> DataFrame:
+    """Add, for each entry of ``values``, that column's rank; equal values share their mean position."""
 
-def with_positions(rows: DataFrame, by: Sequence[str], orders: Mapping[str, Sequence[str]]) -> DataFrame:
-    """Add ``group_size`` and, for each entry of ``orders``, the row's 1-based position in its group.
+    def by_window(part: DataFrame) -> DataFrame:
+        for name, value in values.items():
+            up_to_peers = Window.partitionBy(*by).orderBy(value)
+            part = part.withColumn(name, (F.rank().over(up_to_peers) + F.count("*").over(up_to_peers)) / 2)
+        return part.drop(ROW_ID)
+
+    def by_slices(part: DataFrame) -> DataFrame:
+        part = part.withColumnRenamed(ROW_ID, "_copy")
+        for name, value in values.items():
+            placed = _position_by_slices(part, by, [value], unique="_copy")
+            peers = with_group_totals(placed, [*by, value], {"_first": F.min(POSITION), "_last": F.max(POSITION)})
+            part = peers.selectExpr(*part.columns, f"(_first + _last) / 2 AS {name}")
+        return part.drop("_copy")
+
+    return SizedGroups(rows, by).apply(ordinary=by_window, oversized=by_slices)
+
+
+def exact_quantiles(rows: DataFrame, value: str, by: Sequence[str], shares: Mapping[str, Fraction]) -> DataFrame:
+    """Per group, the value at position ``ceil(share * n)`` of its n non-null values, for each named share."""
+    wanted = {
+        name: F.expr(f"({GROUP_SIZE} * {share.numerator} + {share.denominator - 1}) div {share.denominator}")
+        for name, share in shares.items()
+    }
+    placed = SizedGroups(rows.where(F.col(value).isNotNull()).select(*by, value), by).apply(
+        ordinary=lambda part: _position_by_window(part.drop(ROW_ID), by, [value]),
+        oversized=lambda part: rows_near_positions(part.drop(ROW_ID), by, [value], list(wanted.values())),
+    )
+    picks = [F.max(F.when(F.col(POSITION) == place, F.col(value))).alias(name) for name, place in wanted.items()]
+    return placed.groupBy(*by).agg(*picks)
 
-    Rows that tie in one order are told apart by the columns of the others. Rows that tie in all
-    of them take consecutive positions, in the same sequence every time.
+
+def rows_near_positions(rows: DataFrame, by: Sequence[str], order: Sequence[str], wanted: Sequence[Column]) -> DataFrame:
+    """`with_position` for just a few rows of each oversized group, among them those at the ``wanted`` positions.
+
+    ``order`` starts with a number, and the wanted positions are expressions on ``group_size``. An exact
+    histogram tells which bin holds each of them, and only the rows of those bins are shuffled and sorted.
     """
-    ordered_by = [column for order in orders.values() for column in order]
-    orders = {name: list(dict.fromkeys([*order, *ordered_by])) for name, order in orders.items()}
-    ordinary, oversized = _split_by_group_size(rows, by)
-    ranked = _window_positions(ordinary, by, orders)
-    return ranked if oversized is None else ranked.unionByName(_sliced_positions(oversized, by, orders))
+    binned = rows.withColumn("_bin", _histogram_bin(order[0]))
+    group = Window.partitionBy(*by)
+    histogram = (
+        binned.groupBy(*by, "_bin")
+        .agg(F.count("*").alias("_rows"))
+        .withColumn("_before", F.sum("_rows").over(group.orderBy("_bin")) - F.col("_rows"))
+        .withColumn(GROUP_SIZE, F.sum("_rows").over(group))
+    )
+    is_wanted = F.exists(F.array(*wanted), lambda place: (place - F.col("_before")).between(1, F.col("_rows")))
+    # At most one bin for each wanted position of each oversized group.
+    bins = histogram.where(is_wanted).selectExpr(*by, "_bin", "_before", f"{GROUP_SIZE} AS _size")
+    placed = with_position(join_broadcast(binned, bins, [*by, "_bin"]), [*by, "_bin"], order)
+    return placed.selectExpr(*rows.columns, f"_before + {POSITION} AS {POSITION}", f"_size AS {GROUP_SIZE}")
 
 
-def with_mean_ranks(rows: DataFrame, by: Sequence[str], values: Mapping[str, str]) -> DataFrame:
-    """Add, for each entry of ``values``, that column's rank; equal values share their mean position."""
-    ordinary, oversized = _split_by_group_size(rows, by)
-    for name, value in values.items():
-        up_to_peers = Window.partitionBy(*by).orderBy(value)
-        ordinary = ordinary.withColumn(name, (F.rank().over(up_to_peers) + F.count("*").over(up_to_peers)) / 2)
-    if oversized is None:
-        return ordinary
-
-    ranked = positioned = _sliced_positions(oversized, by, {name: [value] for name, value in values.items()})
-    for name, value in values.items():
-        peers = F.struct(*by, value).alias("_peers")
-        means = positioned.groupBy(peers).agg(((F.min(name) + F.max(name)) / 2).alias(name))
-        ranked = ranked.select("*", peers).drop(name).join(means, "_peers").drop("_peers")
-    return ordinary.unionByName(ranked.drop(GROUP_SIZE))
-
-
-def _split_by_group_size(rows: DataFrame, by: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
-    """The rows of the groups that one task can sort, and those of the others if there are any."""
-    rows = checkpoint(rows)
-    total = row_count(rows)
-    setting = int(rows.sparkSession.conf.get(MAX_GROUP_ROWS_SETTING, str(_DEFAULT_MAX_GROUP_ROWS)))
-    limit = max(setting, total // _MAX_OVERSIZED_GROUPS)
-    if total <= limit:
-        return rows, None
-
-    sizes = rows.groupBy(*by).agg(F.count("*").alias("_rows"))
-    oversized = checkpoint(sizes.where(F.col("_rows") > limit).select(F.struct(*by).alias("_group")))
-    if row_count(oversized) == 0:
-        return rows, None
-    is_listed = F.struct(*by) == F.col("_group")
-    listed = F.broadcast(oversized)
-    return rows.join(listed, is_listed, "left_anti"), rows.join(listed, is_listed, "left_semi")
-
-
-def _window_positions(rows: DataFrame, by: Sequence[str], orders: Mapping[str, Sequence[str]]) -> DataFrame:
-    """One shuffle for all orders, and one sort for each."""
-    (first, first_order), *others = orders.items()
-    window = Window.partitionBy(*by).orderBy(*first_order)
-    whole_group = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    rows = rows.withColumns(
-        {GROUP_SIZE: F.count("*").over(whole_group), first: F.row_number().over(window).cast("bigint")}
+def _histogram_bin(value: str) -> Column:
+    """Bins in the order of the values, each about 0.1% wide. All doubles together fill 1.5 million at most."""
+    return F.signum(value) * F.rint(1000 * F.log1p(F.abs(value) * 1e12))
+
+
+def _position_by_window(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
+    ordered = Window.partitionBy(*by).orderBy(*order)
+    whole_group = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return rows.withColumns(
+        {POSITION: F.row_number().over(ordered).cast("bigint"), GROUP_SIZE: F.count("*").over(whole_group)}
     )
-    for name, order in others:
-        rows = rows.withColumn(name, F.row_number().over(window.orderBy(*order, first)).cast("bigint"))
-    return rows
 
 
-def _sliced_positions(rows: DataFrame, by: Sequence[str], orders: Mapping[str, Sequence[str]]) -> DataFrame:
-    """One cluster-wide sort per order. The row id lets even a mass of identical rows be cut apart."""
-    rows = rows.withColumn("_row_id", F.monotonically_increasing_id())
-    run = F.struct(*by, "_slice").alias("_run")
-    group = Window.partitionBy(*by)
-    for name, order in orders.items():
-        # Slice borders come from a sample, so the slices are saved before they are counted.
-        slices = checkpoint(
-            rows.drop(GROUP_SIZE)
-            .orderBy(*by, *order, "_row_id")
-            .withColumns({"_slice": F.spark_partition_id(), name: F.monotonically_increasing_id()})
-        )
-        # At most one row for each slice plus one for each oversized group.
-        runs = slices.groupBy(*by, "_slice").agg(F.count("*").alias("_rows"), F.max(name).alias("_last"))
-        shifts = runs.select(
-            run,
-            (F.sum("_rows").over(group.orderBy("_slice")) - F.col("_last")).alias("_shift"),
-            F.sum("_rows").over(group).alias(GROUP_SIZE),
-        )
-        rows = (
-            slices.select("*", run)
-            .join(F.broadcast(shifts), "_run")
-            .withColumn(name, F.col(name) + F.col("_shift"))
-            .drop("_run", "_slice", "_shift")
+def _position_by_slices(rows: DataFrame, by: Sequence[str], order: Sequence[str], unique: str = ROW_ID) -> DataFrame:
+    """Sort oversized groups across the cluster; ``unique`` lets even a mass of identical rows be cut apart.
+
+    A row's position is its place in its sorted slice plus the number of its group's rows in earlier slices.
+    """
+    # Slice borders come from a sample, so the slices are saved before they are counted.
+    slices = checkpoint(
+        rows.orderBy(*by, *order, unique).withColumns(
+            {"_slice": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
         )
-    return rows.drop("_row_id")
+    )
+    # At most one row for each slice plus one for each oversized group.
+    runs = slices.groupBy(*by, "_slice").agg(F.count("*").alias("_rows"), F.max("_serial").alias("_last"))
+    group = Window.partitionBy(*by)
+    shifts = runs.select(
+        *by,
+        "_slice",
+        (F.sum("_rows").over(group.orderBy("_slice")) - F.col("_last")).alias("_shift"),
+        F.sum("_rows").over(group).alias(GROUP_SIZE),
+    )
+    shifted = join_broadcast(slices, shifts, [*by, "_slice"])
+    return shifted.selectExpr(*rows.columns, f"_serial + _shift AS {POSITION}", GROUP_SIZE)

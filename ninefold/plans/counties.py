@@ -45,6 +45,11 @@ def is_studied(study: Study) -> Column:
     return (F.col("injury_intent") == study.cause) & study.covers("year")
 
 
+def studied_deaths(raw: DataFrame, study: Study) -> DataFrame:
+    """`stage_deaths` of the study's cause and years."""
+    return stage_deaths(raw).where(is_studied(study))
+
+
 def clean_unemployment(raw: DataFrame, study: Study) -> DataFrame:
     """``state, county, year, unemployment_percent`` from the wide source."""
     cells = to_long(raw, COUNTY, LAYOUTS["county_unemployment"].year_columns(study), "cell")

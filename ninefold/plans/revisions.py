@@ -140,7 +140,7 @@ def reclassify_after_revisions(
     A county can move without any correction of its own, because its neighbours in rank changed.
     """
     raw, unemployment, feed = read_sources(spark, data_dir, *COUNTY_FIGURES, "county_death_revisions").values()
-    staged = counties.stage_deaths(raw).where(counties.is_studied(study))
+    staged = counties.studied_deaths(raw, study)
     revisions = accepted_revisions(feed).where(counties.is_studied(study))
     stored = ShardedTable(Store(spark, output), "county_classes_revised", CLASS_GROUP, ["state"], ["year"])
 

@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 from ninefold.functions.classes import label_tiles
 from ninefold.functions.measures import percent
 from ninefold.jobs import job
-from ninefold.operators.panel import year_changes
+from ninefold.operators.panel import with_next_year, year_changes
 from ninefold.plans import counties
 from ninefold.plans.counties import COUNTY, MEASURES, county_suicide_rates
-from ninefold.runtime import checkpoint
 from ninefold.study import DEFAULT_STUDY, Study
 
 HIGHEST_CLASS = "3.3"
@@ -51,11 +50,15 @@ def class_transitions(spark: SparkSession, data_dir: str, study: Study = DEFAULT
 
     Repeated rows are counted before the years are paired, so their combinations are a product and not rows.
     """
-    counted = _read_classes(spark, data_dir, study).groupBy(*COUNTY, "year", "bimode").agg(F.count("*").alias("copies"))
+    classes = _read_classes(spark, data_dir, study)
+    counted = classes.groupBy(*COUNTY, "year", "bimode").agg(F.count("*").alias("copies"))
     moves = (
-        year_changes(checkpoint(counted), COUNTY, carry=["bimode", "copies"])
+        with_next_year(counted, COUNTY)
+        .selectExpr(
+            "year AS year_from", "bimode AS bimode_from", "later.bimode AS bimode_to", "copies * later.copies AS pairs"
+        )
         .groupBy("year_from", "bimode_from", "bimode_to")
-        .agg(F.sum(F.col("copies_from") * F.col("copies_to")).alias("pair_count"))
+        .agg(F.sum("pairs").alias("pair_count"))
     )
     leaving = F.sum("pair_count").over(Window.partitionBy("year_from", "bimode_from"))
     return moves.withColumn("share", F.col("pair_count") / leaving)
@@ -82,14 +85,20 @@ def persistent_high_counties(spark: SparkSession, data_dir: str, study: Study =
 
 @job
 def top_rate_rises(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY, top: int = 5) -> DataFrame:
-    """List the ``top`` counties of each state and year pair whose death rate rose most."""
+    """List the ``top`` counties of each state and year pair whose death rate rose most.
+
+    A county with repeated rows is judged by its steepest rise: from its lowest figures to the next year's highest.
+    """
+    extremes = (
+        county_suicide_rates(spark, data_dir, study)
+        .groupBy(*COUNTY, "year")
+        .agg(*(F.struct(F.min(name).alias("low"), F.max(name).alias("high")).alias(name) for name in MEASURES))
+    )
     differences = ["suicide_percent_diff", "unemployment_percent_diff"]
     steepest = (
-        counties.read_changes(spark, data_dir, study)
+        with_next_year(extremes, COUNTY)
+        .selectExpr(*COUNTY, "year AS year_from", *(f"later.{m}.high - {m}.low AS {m}_diff" for m in MEASURES))
         .where(F.col("suicide_percent_diff") > 0)
-        .groupBy(*COUNTY, "year_from")
-        .agg(F.max(F.struct(*differences)).alias("rise"))
-        .select(*COUNTY, "year_from", "rise.*")
     )
     # Spark keeps only each task's top rows before it shuffles a rank filter, so a large state stays cheap.
     order = Window.partitionBy("state", "year_from").orderBy(F.desc("suicide_percent_diff"), "county")

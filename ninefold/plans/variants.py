@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from ninefold.functions.classes import class_label, fill_color, tile_by_limits
 from ninefold.functions.measures import percent
 from ninefold.jobs import job
-from ninefold.operators.classify import exact_quantiles, with_bivariate_class, with_tile
+from ninefold.operators.classify import with_bivariate_class, with_tiles
+from ninefold.operators.ranking import exact_quantiles
+from ninefold.operators.skew import join_summary
 from ninefold.plans import counties
 from ninefold.plans.counties import COUNTY, MEASURES, county_suicide_rates
 from ninefold.runtime import checkpoint
@@ -33,7 +35,7 @@ def county_rate_quintiles(
         "death_percent", percent("deaths", "population")
     )
     ties = [*COUNTY, "geoid20", "deaths", "population"]
-    return with_tile(rates, "death_percent", ["year", "injury_intent"], ties, tiles)
+    return with_tiles(rates, {"tile": "death_percent"}, ["year", "injury_intent"], ties, tiles)
 
 
 @job
@@ -85,5 +87,5 @@ def fixed_break_classes(spark: SparkSession, data_dir: str, study: Study = DEFAU
         )
     )
     tiles = (tile_by_limits(measure, F.col(f"{measure}_lower"), F.col(f"{measure}_upper")) for measure in MEASURES)
-    classes = rates.join(limits, "state", "left").select(*rates.columns, class_label(*tiles).alias("bimode"))
+    classes = join_summary(rates, limits, ["state"]).select(*rates.columns, class_label(*tiles).alias("bimode"))
     return classes.withColumn("fill_color", fill_color("bimode"))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ninefold.jobs import job
 from ninefold.operators.panel import year_pair_view, year_view
-from ninefold.operators.ranking import with_positions
+from ninefold.operators.ranking import POSITION, with_position
 from ninefold.plans import counties, states
 from ninefold.sources.store import Store
 from ninefold.study import DEFAULT_STUDY, Study
@@ -45,5 +45,5 @@ def state_panel_sorted(
     """Number each year's states in name order and store them so that the files follow that order."""
     order = ["state", "fips", "population", "suicides", "unemployment_percent", "bimode"]
     classes = states.classify_years(states.read_panel(spark, data_dir, study)).select("year", *order)
-    numbered = with_positions(classes, ["year"], {"row_position": order}).select("year", "row_position", *order)
+    numbered = with_position(classes, ["year"], order).selectExpr("year", f"{POSITION} AS row_position", *order)
     return Store(spark, output).write_years("state_panel_sorted", numbered.orderBy("year", "row_position"), study.years)

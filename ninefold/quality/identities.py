@@ -37,7 +37,7 @@ def county_code_conflicts(spark: SparkSession, data_dir: str, study: Study = DEF
 def county_name_suggestions(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """For each county whose name finds no unemployment row, suggest its state's nearest spelling."""
     raw, unemployment = read_sources(spark, data_dir, *COUNTY_FIGURES).values()
-    names = counties.stage_deaths(raw).where(counties.is_studied(study)).select(*COUNTY).dropna(subset="county")
+    names = counties.studied_deaths(raw, study).select(*COUNTY).dropna(subset="county")
     unmatched = checkpoint(names.distinct().join(unemployment, COUNTY, "left_anti"))
     return nearest_spellings(unmatched, unemployment, "county", by=["state"])
 
@@ -47,8 +47,7 @@ def county_state_reconciliation(spark: SparkSession, data_dir: str, study: Study
     """Set each state's published count against the sum of its counties; the gap is withheld or missing."""
     county_raw, state_raw = read_sources(spark, data_dir, "county_deaths", "state_deaths").values()
     summed = (
-        counties.stage_deaths(county_raw)
-        .where(counties.is_studied(study))
+        counties.studied_deaths(county_raw, study)
         .distinct()
         .groupBy("state", "year")
         .agg(

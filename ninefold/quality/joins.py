@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ninefold.jobs import job
 from ninefold.operators.panel import stack
 from ninefold.plans import counties, states
-from ninefold.plans.counties import COUNTY, county_suicide_rates
+from ninefold.plans.counties import COUNTY
 from ninefold.sources.layouts import COUNTY_FIGURES, STATE_FIGURES
 from ninefold.sources.store import Store
 from ninefold.sources.tables import Sources, read_sources
@@ -63,7 +63,7 @@ def county_join_losses(
 ) -> DataFrame:
     """Count per state and year the county rows and deaths that each join loses, and store the lost rows."""
     raw, unemployment, boundaries = read_sources(spark, data_dir, *COUNTY_FIGURES, "county_boundaries").values()
-    studied = counties.stage_deaths(raw).where(counties.is_studied(study))
+    studied = counties.studied_deaths(raw, study)
     lost = Store(spark, output).table("lost_county_rows").write(lost_county_rows(studied, unemployment, boundaries))
     # The totals come from the source and the stored losses, so the joins run only once.
     source_rows = F.count_if(F.isnull("lost_at"))
@@ -87,7 +87,7 @@ def repeated_keys(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STU
     inputs = {
         **_state_join_inputs(sources, study),
         "county_unemployment_by_year": counties.clean_unemployment(sources["county_unemployment"], study),
-        "county_deaths_staging": counties.stage_deaths(sources["county_deaths"]).where(counties.is_studied(study)),
+        "county_deaths_staging": counties.studied_deaths(sources["county_deaths"], study),
     }
     repeats = []
     for name, rows in inputs.items():
@@ -101,7 +101,13 @@ def repeated_keys(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STU
 @job
 def county_year_gaps(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """List the study years that a county lacks, each with the nearest years before and after that it has."""
-    series = county_suicide_rates(spark, data_dir, study).groupBy(*COUNTY).agg(F.collect_set("year").alias("years"))
+    raw, unemployment = read_sources(spark, data_dir, *COUNTY_FIGURES).values()
+    series = (
+        counties.studied_deaths(raw, study)
+        .groupBy(*COUNTY)
+        .agg(F.collect_set("year").alias("years"))
+        .join(unemployment, COUNTY, "left_semi")
+    )
     gaps = series.withColumn("missing_year", F.explode(F.array_except(F.lit(list(study.years)), "years")))
     return gaps.selectExpr(
         *COUNTY,

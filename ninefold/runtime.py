@@ -8,12 +8,12 @@ import uuid
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from types import ModuleType
-from typing import TypeVar
+from typing import Any, TypeVar
 from weakref import WeakKeyDictionary
 
 import pyarrow as pa
 from pyspark import cloudpickle, inheritable_thread_target
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -54,11 +54,17 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     """
     if rows in _checkpoint_rows:
         return rows
+    saved, count = measured_checkpoint(rows, F.expr("count(*)"))
+    _checkpoint_rows[saved] = count
+    return saved
+
+
+def measured_checkpoint(rows: DataFrame, aggregate: Column) -> tuple[DataFrame, Any]:
+    """A checkpoint of ``rows``, and the value of an aggregate over them, from one Spark job."""
     shared_folder(rows.sparkSession)
     seen = Observation()
-    saved = rows.observe(seen, F.expr("count(*) AS row_count")).checkpoint()
-    _checkpoint_rows[saved] = seen.get["row_count"]
-    return saved
+    saved = rows.observe(seen, aggregate.alias("value")).checkpoint()
+    return saved, seen.get["value"]
 
 
 def row_count(rows: DataFrame) -> int:

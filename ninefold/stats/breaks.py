@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ninefold.functions.classes import class_label, tile_by_limits
 from ninefold.jobs import job
-from ninefold.operators.classify import exact_quantiles
+from ninefold.operators.ranking import exact_quantiles
 from ninefold.plans.counties import MEASURES, county_suicide_rates
 from ninefold.runtime import checkpoint, small_frame
 from ninefold.study import DEFAULT_STUDY, Study

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ninefold.functions.measures import pearson, snap_to_zero, varies
 from ninefold.jobs import job
-from ninefold.operators.ranking import with_mean_ranks, with_positions
+from ninefold.operators.ranking import with_mean_ranks, with_position
 from ninefold.plans.counties import MEASURES, county_suicide_rates
 from ninefold.runtime import checkpoint, ship_with_tasks
 from ninefold.stats import resampling
@@ -57,7 +57,7 @@ def bootstrap_correlation(rates: DataFrame, x: str, y: str, resamples: int = 100
         return resample_block(block, resamples, seed)
 
     totals = (
-        with_positions(states, ["year"], {"position": ["state"]})
+        with_position(states, ["year"], ["state"])
         .withColumn("block", F.expr(f"(position - 1) div {BLOCK_UNITS}"))
         .groupBy("year", "block")
         .applyInArrow(draw, f"year int, resample bigint, {', '.join(f'{moment} double' for moment in MOMENTS)}")

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ninefold.jobs import job
+from ninefold.operators.skew import with_group_totals
 from ninefold.plans import counties
 from ninefold.plans.counties import COUNTY, county_suicide_rates
-from ninefold.runtime import checkpoint
 from ninefold.sources.tables import read_source
 from ninefold.study import DEFAULT_STUDY, Study
 
@@ -23,11 +23,6 @@ _GROUP = ["state", "year"]
 _TRIAL_POINTS = [(1 - math.cos(math.pi * index / 23)) / 2 for index in range(24)]
 
 
-def _expected_withheld(mean: str) -> str:
-    """The expected value of a Poisson count with this mean, given that it is 1 to 4."""
-    return f"(24 + {mean} * (24 + {mean} * (12 + {mean} * 4))) / (24 + {mean} * (12 + {mean} * (4 + {mean})))"
-
-
 def censored_rates(rows: DataFrame) -> DataFrame:
     """The maximum-likelihood death rate per state and year, from rows whose null ``deaths`` mean 1 to 4.
 
@@ -36,66 +31,76 @@ def censored_rates(rows: DataFrame) -> DataFrame:
     smooth function of it. So one scan tries a fixed set of assumptions for all groups at once, and
     the point of agreement is interpolated, where an iteration would need a scan for every step.
     """
-    rows = checkpoint(rows.select(*_GROUP, "deaths", "population"))
-    totals = checkpoint(
-        rows.groupBy(*_GROUP).agg(
-            F.expr("count(deaths) AS known_rows"),
-            F.expr("count_if(deaths IS NULL) AS suppressed_rows"),
-            F.expr("zeroifnull(sum(double(deaths))) AS known"),
-            F.expr("sum(double(population)) AS exposure"),
-        )
-    )
-    # Trials are spaced by the logarithm of the total, on which the expected number depends most evenly.
-    assumed = "suppressed_rows + (known + suppressed_rows) * expm1({} * log1p(3 * suppressed_rows / (known + suppressed_rows)))"
+    totals = {
+        "known_rows": F.count("deaths"),
+        "suppressed_rows": F.count_if(F.isnull("deaths")),
+        "known": F.sum(F.zeroifnull("deaths").cast("double")),
+        "exposure": F.sum(F.col("population").cast("double")),
+    }
+    known, is_withheld = F.col("known"), F.isnull("deaths")
+    assumed = _assumed_deaths(F.col("point"))
+    miss = F.log1p((F.col("expected") - assumed) / (known + assumed))
     trials = (
-        rows.where("deaths IS NULL")
-        .join(totals, _GROUP)
-        .withColumn("point", F.explode(F.lit(_TRIAL_POINTS)))
-        .selectExpr("*", f"{assumed.format('point')} AS assumed")
-        .selectExpr("*", "population * (known + assumed) / exposure AS mean")
-        .groupBy(*_GROUP, "point")
-        .agg(F.expr(f"sum({_expected_withheld('mean')}) AS expected"), F.expr("max(assumed) AS assumed"), F.expr("max(known) AS known"))
-        .groupBy(*_GROUP)
-        .agg(F.expr("collect_list(struct(point, log1p((expected - assumed) / (known + assumed)) AS miss)) AS trials"))
+        with_group_totals(rows.select(*_GROUP, "deaths", "population"), _GROUP, totals)
+        .withColumn("point", F.explode_outer(F.when(is_withheld, F.lit(_TRIAL_POINTS))))
+        .withColumn("mean", F.col("population") * (known + assumed) / F.col("exposure"))
+        .groupBy(*_GROUP, *totals, "point")
+        .agg(F.sum(_expected_if_withheld(F.col("mean"))).alias("expected"))
+        .groupBy(*_GROUP, *totals)
+        .agg(F.collect_list(F.when(F.isnotnull("point"), F.struct("point", miss.alias("miss")))).alias("trials"))
     )
-    # Lagrange's formula for the point as a function of the miss, evaluated at a miss of zero.
-    agreement = """aggregate(trials, 0D, (total, one) -> total + aggregate(trials, one.point,
-        (term, other) -> if(other.point = one.point, term, term * other.miss / (other.miss - one.miss))))"""
-    return (
-        totals.join(trials, _GROUP, "left")
-        .selectExpr("*", f"if(suppressed_rows = 0, 0D, {assumed.format(agreement)}) AS suppressed_suicides")
-        .selectExpr(
-            *_GROUP,
-            "known_rows",
-            "suppressed_rows",
-            "100 * ((known + suppressed_suicides) / exposure) AS suicide_percent",
-            "suppressed_suicides",
-        )
+    hidden = F.when(F.col("suppressed_rows") > 0, _assumed_deaths(_point_without_miss("trials"))).otherwise(0.0)
+    return trials.withColumn("suppressed_suicides", hidden).selectExpr(
+        *_GROUP,
+        "known_rows",
+        "suppressed_rows",
+        "100 * ((known + suppressed_suicides) / exposure) AS suicide_percent",
+        "suppressed_suicides",
     )
 
 
+def _assumed_deaths(point: Column) -> Column:
+    """A group's withheld deaths, from 1 per row at point 0 to 4 per row at point 1.
+
+    The scale is the logarithm of the group's total, on which the expected number depends most evenly.
+    """
+    fewest = F.col("suppressed_rows")
+    lowest_total = F.col("known") + fewest
+    return fewest + lowest_total * F.expm1(point * F.log1p(F.try_divide(3 * fewest, lowest_total)))
+
+
+def _expected_if_withheld(mean: Column) -> Column:
+    """The expected value of a Poisson count with this mean, given that it is 1 to 4."""
+    return (24 + mean * (24 + mean * (12 + mean * 4))) / (24 + mean * (12 + mean * (4 + mean)))
+
+
+def _point_without_miss(trials: str) -> Column:
+    """Lagrange's formula for the ``point`` as a function of the ``miss``, evaluated at a miss of zero."""
+
+    def term(one: Column) -> Column:
+        others = F.filter(trials, lambda other: other.point != one.point)
+        return F.aggregate(others, one.point, lambda product, other: product * other.miss / (other.miss - one.miss))
+
+    return F.aggregate(trials, F.lit(0.0), lambda total, one: total + term(one))
+
+
 def with_smoothed_rate(rates: DataFrame) -> DataFrame:
     """Add ``smoothed_percent``, the empirical Bayes rate within each state and year (Marshall, 1991).
 
     The variance among the counties that chance alone does not explain decides how far each may keep
     its own rate; the smaller its population, the nearer it is drawn to its state's.
     """
-    rates = checkpoint(rates)
-    priors = (
-        rates.selectExpr(*_GROUP, "double(suicides) AS deaths", "double(population) AS people")
-        .groupBy(*_GROUP)
-        .agg(
-            F.expr("sum(deaths) / sum(people) AS state_rate"),
-            F.expr("sum(deaths * deaths / people) / sum(people) AS mean_square"),
-            F.expr("avg(people) AS mean_people"),
-        )
+    deaths, people = F.col("suicides").cast("double"), F.col("population").cast("double")
+    means = {"mean_deaths": F.avg(deaths), "mean_people": F.avg(people), "mean_square": F.avg(deaths * deaths / people)}
+    return (
+        with_group_totals(rates, _GROUP, means)
+        .selectExpr("*", "mean_deaths / mean_people AS state_rate")
+        .selectExpr("*", "(mean_square - state_rate) / mean_people - state_rate * state_rate AS variance")
+        .selectExpr("*", "if(variance > 0, variance / (variance + state_rate / population), 0) AS weight")
         .selectExpr(
-            *_GROUP, "state_rate", "greatest(0D, mean_square - state_rate * (state_rate + 1 / mean_people)) AS variance"
+            *rates.columns, "100 * (state_rate + weight * (suicides / population - state_rate)) AS smoothed_percent"
         )
     )
-    weight = "if(variance = 0, 0D, variance / (variance + state_rate / population))"
-    smoothed = f"100 * (state_rate + {weight} * (suicides / population - state_rate)) AS smoothed_percent"
-    return rates.join(priors, _GROUP).selectExpr(*rates.columns, smoothed)
 
 
 @job

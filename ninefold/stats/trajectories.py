@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ninefold.jobs import job
-from ninefold.operators.classify import with_tile
+from ninefold.operators.classify import with_tiles
 from ninefold.operators.kmeans import refine_clusters
 from ninefold.plans.counties import COUNTY, MEASURES, county_suicide_rates
 from ninefold.runtime import checkpoint
@@ -31,7 +31,7 @@ def cluster_trajectories(rates: DataFrame, study: Study, clusters: int) -> DataF
     points = standardised_trajectories(rates, study)
     features = points.drop(*COUNTY).columns
     level = F.expr(f"round({' + '.join(features)}, 9)")
-    start = checkpoint(with_tile(points.withColumns({"level": level, "all": F.lit(0)}), "level", ["all"], COUNTY, clusters))
+    start = checkpoint(with_tiles(points.withColumns({"level": level, "all": F.lit(0)}), {"tile": "level"}, ["all"], COUNTY, clusters))
     return refine_clusters(start, features, "tile", clusters).select(*COUNTY, "cluster_id", "distance")
 
 

@@ -5,7 +5,7 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from ninefold.operators.ranking import MAX_GROUP_ROWS_SETTING
+from ninefold.operators.skew import MAX_GROUP_ROWS_SETTING
 from ninefold.session import build_session
 from ninefold.sources.store import Store
 from tests.awkward_data import awkward_tables

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import io
 import math
 import os
 import struct
 from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -111,3 +113,10 @@ def grouped(rows: Iterable[dict], *columns: str) -> dict[tuple, list[dict]]:
     for row in rows:
         groups[tuple(row[column] for column in columns)].append(row)
     return dict(groups)
+
+
+def physical_plan(rows: DataFrame) -> str:
+    """The text of ``explain``, with the details of every operator."""
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
