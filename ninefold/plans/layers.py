@@ -17,7 +17,7 @@ from ninefold.jobs import job
 from ninefold.operators.panel import stack, year_label
 from ninefold.plans import counties, states
 from ninefold.runtime import checkpoint, map_concurrently
-from ninefold.sources.layouts import COUNTY_FIGURES, LAYOUTS, STATE_FIGURES
+from ninefold.sources.layouts import CATALOG, COUNTY_FIGURES, LAYOUTS, STATE_FIGURES
 from ninefold.sources.store import Store, Table
 from ninefold.sources.tables import Sources, read_source, read_sources
 from ninefold.study import DEFAULT_STUDY, Study
@@ -168,7 +168,7 @@ def write_catalog(store: Store, source_catalog: DataFrame, study: Study) -> Data
         [F.struct(F.lit(grain.name), F.lit(grain.boundary_source)) for grain in GRAINS]
     )
     inherited = source_catalog.where(~is_boundary_entry).select(
-        *LAYOUTS["geometry_columns"].columns, F.lit("source").alias("origin")
+        *LAYOUTS[CATALOG].columns, F.lit("source").alias("origin")
     )
     entries = [catalog_entries(store.spark, family, study) for family in FAMILIES]
     return catalog_table(store).write(stack([inherited, *entries])).drop("origin")
@@ -222,4 +222,4 @@ def layer_catalog(
     spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY, output: str | None = None
 ) -> DataFrame:
     """Store the catalog in which map tools look up the layers and their geometry columns."""
-    return write_catalog(Store(spark, output), read_source(spark, data_dir, "geometry_columns"), study)
+    return write_catalog(Store(spark, output), read_source(spark, data_dir, CATALOG), study)

@@ -31,7 +31,8 @@ def order_panel(orders: DataFrame, customer: DataFrame, nation: DataFrame, years
 
 
 @job
-def order_panel_classes(spark: SparkSession, data_dir: str, years: range = range(1996, 2001)) -> DataFrame:
+def order_panel_classes(spark: SparkSession, data_dir: str, first_year: int = 1996, last_year: int = 2000) -> DataFrame:
     """Place every nation in one of nine classes per year, by its shares of pending and of urgent orders."""
-    panel = order_panel(*read_sources(spark, data_dir, "orders", "customer", "nation").values(), years)
+    tables = read_sources(spark, data_dir, "orders", "customer", "nation")
+    panel = order_panel(**tables, years=range(first_year, last_year + 1))
     return with_bivariate_class(panel, "indicator_percent", "rate_percent", by=["year"], ties=["area"])

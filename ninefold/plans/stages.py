@@ -13,7 +13,7 @@ from ninefold.operators.panel import stack
 from ninefold.plans import counties, states
 from ninefold.plans.layers import COUNTY_ANNUAL, COUNTY_CHANGE, STATE_ANNUAL, STATE_CHANGE, LayerFamily, write_catalog
 from ninefold.runtime import checkpoint, map_concurrently, run_concurrently
-from ninefold.sources.layouts import ATLAS_SOURCES
+from ninefold.sources.layouts import ATLAS_SOURCES, CATALOG
 from ninefold.sources.store import Store
 from ninefold.sources.tables import Sources, read_sources, require_columns
 from ninefold.study import DEFAULT_STUDY, Study
@@ -35,7 +35,7 @@ def store_stages(sources: Sources, store: Store, study: Study = DEFAULT_STUDY) -
     """Replace all stage tables and the layer catalog."""
     require_columns(sources, study)
     map_concurrently(store.spark, lambda grain: grain(sources, store, study), [_state_stages, _county_stages])
-    write_catalog(store, sources["geometry_columns"], study)
+    write_catalog(store, sources[CATALOG], study)
 
 
 def stage_counts(store: Store, study: Study = DEFAULT_STUDY) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from contextlib import closing
 
 from py4j.java_gateway import JavaObject
@@ -24,6 +25,12 @@ def depth(spark: SparkSession, path: str) -> int:
     return file_system.makeQualified(location).depth()
 
 
+def arrow_uri(spark: SparkSession, path: str) -> str:
+    """The absolute URI by which ``pyarrow.fs`` finds ``path`` from inside a task."""
+    file_system, location = _locate(spark, path)
+    return re.sub(r"\As3a:", "s3:", file_system.makeQualified(location).toUri().toASCIIString())
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of a folder's entries; none if the folder is missing."""
     file_system, location = _locate(spark, folder)

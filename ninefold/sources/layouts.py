@@ -32,6 +32,9 @@ class Layout:
     def needed_columns(self, study: Study) -> list[str]:
         return [*self.columns, *self.year_columns(study).values()]
 
+    def data_type(self, column: str) -> str:
+        return self.types.get(column, "string")
+
     def header(self, column: str) -> str:
         if self.is_year_column(column):
             return self.year_header_prefix + column[-4:]
@@ -105,4 +108,5 @@ STATE_FIGURES = ("state_population", "state_deaths", "state_unemployment")
 COUNTY_FIGURES = ("county_deaths", "county_unemployment")
 BOUNDARIES = ("state_boundaries", "county_boundaries")
 LAYER_SOURCES = (*STATE_FIGURES, *COUNTY_FIGURES, *BOUNDARIES)
-ATLAS_SOURCES = (*LAYER_SOURCES, "geometry_columns")
+CATALOG = "geometry_columns"
+ATLAS_SOURCES = (*LAYER_SOURCES, CATALOG)

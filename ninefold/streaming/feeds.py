@@ -6,6 +6,8 @@ carries on where it stopped.
 
 from __future__ import annotations
 
+from typing import Protocol
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -20,6 +22,16 @@ REVISIONS_SCHEMA = (
 )
 
 
+class StoredStream(Protocol):
+    """A stream together with the table that it keeps current."""
+
+    def writer(self) -> DataStreamWriter:
+        """The stream, ready to start or to resume."""
+
+    def read(self) -> DataFrame:
+        """The table as of the last finished batch."""
+
+
 def watch_folder(spark: SparkSession, folder: str, schema: str, max_files_per_batch: int | None = None) -> DataFrame:
     """The rows of the Parquet files that arrive in or below a folder. No file is too old to be read."""
     reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge="36500d")

@@ -103,9 +103,13 @@ def data_files(folder: str | Path) -> set[Path]:
     return set(Path(folder).rglob("part-*"))
 
 
+def twin_table(name: str, data_dir: str) -> pa.Table:
+    """The result of a job according to its SQL twin."""
+    return run_sql(sql_twins()[name], data_dir)
+
+
 def twin_rows(name: str, data_dir: str) -> list[dict]:
-    """The rows of a job according to its SQL twin."""
-    return run_sql(sql_twins()[name], data_dir).to_pylist()
+    return twin_table(name, data_dir).to_pylist()
 
 
 def grouped(rows: Iterable[dict], *columns: str) -> dict[tuple, list[dict]]:

@@ -15,7 +15,7 @@ from ninefold.operators.skew import join_summary, with_group_totals
 from tests.support import assert_same_rows, physical_plan
 
 SCHEMA = "g string, name string, x double, y double"
-NAMES = [None, "", "Z", "a", "\N{LATIN SMALL LETTER E WITH ACUTE}", "￿", "\N{GOTHIC LETTER AHSA}"]
+NAMES = [None, "", "Z", "a", "é", "\N{FULLWIDTH TILDE}", "\N{GOTHIC LETTER AHSA}"]
 EXTREMES = [None, -math.inf, -1e300, -1.0, -1e-300, 0.0, 1e-300, 1.0, 1.0000001, 1e300, math.inf]
 
 
