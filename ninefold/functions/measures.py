@@ -15,6 +15,14 @@ def percent(part: str, whole: str) -> Column:
     return F.try_divide(F.col(part).cast("double"), whole) * 100.0
 
 
+def histogram_bin(value: str, width: float) -> Column:
+    """Bins in the order of the values, each about the share ``width`` of its values wide; null for null.
+
+    They need no look at the data, and all doubles together fill fewer than ``1500 / width`` of them.
+    """
+    return F.signum(value) * F.rint(F.log1p(F.abs(value) * 1e12) / width)
+
+
 def pearson(x: str, y: str) -> Column:
     """Aggregate: the correlation of two columns, null where ``corr`` would divide by zero."""
     return F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import struct
 import zlib
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from itertools import groupby
 from operator import itemgetter
@@ -17,35 +18,38 @@ import numpy as np
 import pyarrow as pa
 
 TILE_PIXELS = 256
-TILE_KEY = ["layer", "zoom", "tile_x", "tile_y"]
+TILE_KEY = ["tile_x", "tile_y", "zoom"]
 
 _TILES_PER_BATCH = 256
+_ROWS_PER_SLICE = 256
 
 
 def paint(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From features sorted by tile, each with a ``color`` and pixel ``runs``, to one canvas per tile."""
+    """From boundaries sorted by tile to one canvas per tile and layer.
+
+    A boundary has its pixel ``runs`` and its ``fills``: the layers that show it, each with a colour.
+    """
 
     def tiles() -> Iterator[dict]:
-        for key, parts in _by_tile(batches):
-            pixels, features = np.zeros(TILE_PIXELS**2, np.uint8), 0
+        for key, parts in _grouped(batches, TILE_KEY):
+            canvases, features = defaultdict(_blank), Counter()
             for part in parts:
-                runs = part["runs"].flatten()
-                starts, lengths = runs.field("start").to_numpy(), runs.field("length").to_numpy()
-                colors = np.repeat(part["color"].to_numpy().astype(np.uint8), part["runs"].value_lengths())
-                covered = np.repeat(starts - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
-                np.maximum.at(pixels, covered, np.repeat(colors, lengths))
-                features += part.num_rows
-            yield {**key, "feature_count": features, "image": zlib.compress(pixels, 1)}
+                covered, owners = _covered_pixels(part["runs"])
+                for layer, colors in _colors_by_layer(part["fills"]):
+                    np.maximum.at(canvases[layer], covered, colors[owners])
+                    features[layer] += np.count_nonzero(colors)
+            for layer, pixels in canvases.items():
+                yield {**key, "layer": layer, "feature_count": features[layer], "image": zlib.compress(pixels, 1)}
 
     return _in_batches(tiles())
 
 
 def merge(batches: Iterable[pa.RecordBatch], palette: Sequence[str]) -> Iterator[pa.RecordBatch]:
-    """From canvases sorted by tile to one PNG image per tile."""
+    """From canvases sorted by tile and layer to one PNG image for each."""
 
     def tiles() -> Iterator[dict]:
-        for key, parts in _by_tile(batches):
-            pixels, features = np.zeros(TILE_PIXELS**2, np.uint8), 0
+        for key, parts in _grouped(batches, [*TILE_KEY, "layer"]):
+            pixels, features = _blank(), 0
             for part in parts:
                 features += int(part["feature_count"].to_numpy().sum())
                 for image in part["image"].to_pylist():
@@ -69,17 +73,36 @@ def encode_png(pixels: np.ndarray, palette: Sequence[str]) -> bytes:
     return b"\x89PNG\r\n\x1a\n" + b"".join(framed)
 
 
-def _by_tile(batches: Iterable[pa.RecordBatch], rows: int = 256) -> Iterator[tuple[dict, Iterator[pa.RecordBatch]]]:
-    """Each tile's key with its rows in small slices, so that memory stays flat however many it has."""
+def _blank() -> np.ndarray:
+    return np.zeros(TILE_PIXELS**2, np.uint8)
+
+
+def _covered_pixels(runs: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+    """Every pixel of every run, and the row that it belongs to."""
+    starts, lengths = (runs.flatten().field(name).to_numpy() for name in ("start", "length"))
+    pixels = np.repeat(starts - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
+    return pixels, np.repeat(runs.value_parent_indices().to_numpy(), lengths)
+
+
+def _colors_by_layer(fills: pa.ListArray) -> Iterator[tuple[str, np.ndarray]]:
+    """Each layer with the colour of every row, 0 where the layer does not show it."""
+    layers = fills.flatten().field("layer").dictionary_encode()
+    colors = np.zeros((len(layers.dictionary), len(fills)), np.uint8)
+    colors[layers.indices.to_numpy(), fills.value_parent_indices().to_numpy()] = fills.flatten().field("color")
+    return zip(layers.dictionary.to_pylist(), colors)
+
+
+def _grouped(batches: Iterable[pa.RecordBatch], by: Sequence[str]) -> Iterator[tuple[dict, Iterator[pa.RecordBatch]]]:
+    """Each key of sorted rows with its rows in small slices, so that memory stays flat however many it has."""
 
     def slices() -> Iterator[tuple[dict, pa.RecordBatch]]:
         for batch in batches:
-            is_start = np.arange(batch.num_rows) % rows == 0
-            for column in TILE_KEY:
+            is_start = np.arange(batch.num_rows) % _ROWS_PER_SLICE == 0
+            for column in by:
                 values = batch[column].to_numpy(zero_copy_only=False)
                 is_start[1:] |= values[1:] != values[:-1]
             starts = np.flatnonzero(is_start)
-            for key, start, end in zip(batch.select(TILE_KEY).take(starts).to_pylist(), starts, [*starts[1:], None]):
+            for key, start, end in zip(batch.select(by).take(starts).to_pylist(), starts, [*starts[1:], None]):
                 yield key, batch[start:end]
 
     return ((key, map(itemgetter(1), group)) for key, group in groupby(slices(), itemgetter(0)))

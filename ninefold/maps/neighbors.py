@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from ninefold.functions.measures import snap_to_zero, varies
 from ninefold.jobs import job
-from ninefold.operators.adjacency import POINT, contact_points, shape_id, shape_points, touching_shapes
+from ninefold.operators.adjacency import contacts, shape_id, shape_points, touching_shapes
 from ninefold.operators.components import connected_components
+from ninefold.operators.skew import with_group_totals
 from ninefold.plans import counties
 from ninefold.runtime import checkpoint, run_concurrently
 from ninefold.sources.layouts import COUNTY_FIGURES
@@ -40,40 +41,55 @@ def morans_i(features: DataFrame, touching: DataFrame, by: Sequence[str]) -> Dat
             F.when(varies("value"), F.var_pop("value")).alias("variance"),
         )
     )
-    deviation = F.col("value") - F.col("mean")
-    sums = F.struct(F.count("*").alias("n"), F.sum(deviation).alias("sum"), F.sum(deviation * deviation).alias("squares"))
-    shapes = features.join(F.broadcast(maps), list(by)).groupBy(*by, "shape_id").agg(sums.alias("sums"))
-    a, b = (shapes.toDF(*by, f"shape_{side}", side) for side in ("a", "b"))
-    pairs = (
-        touching.join(a, "shape_a")
-        .join(b, [*by, "shape_b"])
+    one_row_per_map = F.broadcast(maps)
+    deviations = features.join(one_row_per_map, list(by)).withColumn("deviation", F.col("value") - F.col("mean"))
+    statistic = F.try_divide("products", F.col("pair_count") * F.col("variance"))
+    return maps.join(_neighbor_products(deviations, touching, by), list(by), "left").select(
+        *by,
+        "feature_count",
+        F.zeroifnull("pair_count").alias("pair_count"),
+        snap_to_zero(statistic, 1e-9).alias("morans_i"),
+    )
+
+
+def _neighbor_products(features: DataFrame, touching: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Per map, its pairs of neighbours and the sum of the ``products`` of their deviations.
+
+    A shape takes its sums for all maps through the joins in one row.
+    """
+    sums = "struct(count(*) AS n, sum(deviation) AS sum, sum(deviation * deviation) AS squares) AS sums"
+    shapes = (
+        features.groupBy("shape_id", *by)
+        .agg(F.expr(sums))
+        .groupBy("shape_id")
+        .agg(F.map_from_entries(F.collect_list(F.struct(F.struct(*by), "sums"))))
+    )
+    return (
+        touching.join(shapes.toDF("shape_a", "sums_a"), "shape_a")
+        .join(shapes.toDF("shape_b", "sums_b"), "shape_b")
+        .selectExpr("shape_a = shape_b AS is_copy", "explode(sums_a) AS (key, a)", "sums_b")
+        .selectExpr("key.*", "is_copy", "a", "try_element_at(sums_b, key) AS b")
         .groupBy(*by)
         .agg(
-            F.expr("sum(if(shape_a = shape_b, a.n * (a.n - 1) div 2, a.n * b.n)) AS pair_count"),
-            F.expr("sum(if(shape_a = shape_b, (a.sum * a.sum - a.squares) / 2, a.sum * b.sum)) AS products"),
+            F.expr("sum(if(is_copy, a.n * (a.n - 1) div 2, a.n * b.n)) AS pair_count"),
+            F.expr("sum(if(is_copy, (a.sum * a.sum - a.squares) / 2, a.sum * b.sum)) AS products"),
         )
     )
-    statistic = F.try_divide("products", F.col("pair_count") * F.col("variance"))
-    return maps.join(pairs, list(by), "left").select(
-        *by, "feature_count", F.zeroifnull("pair_count").alias("pair_count"), snap_to_zero(statistic, 1e-9).alias("morans_i")
-    )
 
 
-def regions(features: DataFrame, contacts: DataFrame, by: Sequence[str]) -> DataFrame:
+def regions(features: DataFrame, shape_contacts: DataFrame, by: Sequence[str]) -> DataFrame:
     """``region_id`` and ``region_size`` for each ``ogc_fid``: its patch of touching features that agree in ``by``.
 
-    The features at a contact point are linked to the lowest of them, which connects them without pairing them all.
+    The features at a contact are linked to the lowest of them, which connects them without pairing them all.
     """
-    meetings = features.join(contacts, "shape_id").select(*by, *POINT, F.col("ogc_fid").alias("a"))
-    lowest = meetings.groupBy(*by, *POINT).agg(F.min("a").alias("b"))
-    components = connected_components(meetings.join(lowest, [*by, *POINT]), by).withColumnRenamed("node", "ogc_fid")
-    members = checkpoint(
-        features.join(components, [*by, "ogc_fid"], "left").select(
-            *by, "ogc_fid", F.coalesce("component", "ogc_fid").alias("component")
-        )
+    meetings = features.join(shape_contacts, "shape_id").select(*by, "contact", F.col("ogc_fid").alias("a"))
+    links = with_group_totals(meetings, ["contact", *by], {"b": F.min("a")})
+    components = connected_components(links, by).withColumnRenamed("node", "ogc_fid")
+    members = features.join(components, ["ogc_fid", *by], "left").select(
+        *by, "ogc_fid", F.coalesce("component", "ogc_fid").alias("component")
     )
-    patches = members.groupBy(*by, "component").agg(F.min("ogc_fid").alias("region_id"), F.count("*").alias("region_size"))
-    return members.join(patches, [*by, "component"]).drop("component")
+    patch = {"region_id": F.min("ogc_fid"), "region_size": F.count("*")}
+    return with_group_totals(members, ["component", *by], patch).drop("component")
 
 
 def _with_shape_ids(rows: DataFrame, boundaries: DataFrame) -> DataFrame:
@@ -113,10 +129,8 @@ def same_class_regions(spark: SparkSession, data_dir: str, study: Study = DEFAUL
     boundaries = sources["county_boundaries"]
 
     def coloured_features() -> DataFrame:
-        classes = counties.classify_years(counties.panel(sources, study))
-        return checkpoint(_with_shape_ids(classes, boundaries).select("year", "bimode", "ogc_fid", "shape_id").distinct())
+        features = _with_shape_ids(counties.classify_years(counties.panel(sources, study)), boundaries)
+        return checkpoint(features.select("year", "bimode", "ogc_fid", "shape_id").distinct())
 
-    features, contacts = run_concurrently(
-        spark, coloured_features, lambda: checkpoint(contact_points(checkpoint(shape_points(boundaries))))
-    )
-    return regions(features, contacts, ["year", "bimode"])
+    inputs = run_concurrently(spark, coloured_features, lambda: contacts(shape_points(boundaries)))
+    return regions(*inputs, by=["year", "bimode"])

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ninefold.functions.classes import PALETTE
-from ninefold.functions.geometry import decode_shape, is_usable
+from ninefold.functions.geometry import decode_shape, if_usable
 from ninefold.jobs import job
 from ninefold.maps import canvas
 from ninefold.maps.canvas import TILE_KEY, TILE_PIXELS
@@ -30,8 +30,8 @@ ship_with_tasks(canvas)
 # The latitude at which the Web Mercator world becomes a square.
 _MAX_LATITUDE = 85.0511287798
 
-_FEATURE = ["grain", "ogc_fid"]
-_IMAGE_SCHEMA = "layer string, zoom bigint, tile_x bigint, tile_y bigint, feature_count bigint, image binary"
+_FEATURE = ["ogc_fid", "grain"]
+_IMAGE_SCHEMA = "tile_x bigint, tile_y bigint, zoom bigint, layer string, feature_count bigint, image binary"
 
 
 def pixel_runs(boundaries: DataFrame, max_zoom: int) -> DataFrame:
@@ -59,33 +59,24 @@ def _spans(edges: DataFrame, max_zoom: int) -> DataFrame:
     A pixel is covered if its centre lies inside by the even-odd rule, which leaves holes open. A
     polygon too small to cover any centre gets the pixel of its first point, so none vanishes.
     """
+    lines = "if(top < bottom, sequence(top, bottom - 1), array())"
+    # The first edge adds one row without a line, which stands in for the polygon if it has no span.
     crossings = (
         edges.selectExpr("*", f"explode(sequence(0, {max_zoom})) AS zoom")
         .selectExpr("*", f"shiftleft({TILE_PIXELS}L, zoom) AS size")
         .selectExpr("*", "ceil(least(y0, y1) * size - 0.5D) AS top", "ceil(greatest(y0, y1) * size - 0.5D) AS bottom")
-        .selectExpr("*", "explode(if(top < bottom, sequence(top, bottom - 1), array(-1L))) AS line")
-        .selectExpr("*", "if(line < 0, NULL, x0 + (x1 - x0) * ((line + 0.5D) / size - y0) / (y1 - y0)) AS x")
-        .where("line >= 0 OR is_first_edge")
+        .selectExpr("*", f"explode(if(is_first_edge, array_append({lines}, NULL), {lines})) AS line")
+        .selectExpr("*", "ceil((x0 + (x1 - x0) * ((line + 0.5D) / size - y0) / (y1 - y0)) * size - 0.5D) AS west")
     )
-    # One line of one polygon has at most as many crossings as the polygon has points.
-    polygon = [*_FEATURE, "polygon", "zoom"]
-    lines = crossings.groupBy(*polygon, "line").agg(
-        F.expr("sort_array(collect_list(ceil(x * size - 0.5D))) AS stops"),
-        *(F.expr(f"max(if(is_first_edge, least(floor({axis}0 * size), size - 1), NULL)) AS dot_{axis}") for axis in "xy"),
-    )
-    spans = lines.selectExpr("*", "explode(sequence(0, greatest(0, size(stops) - 2), 2)) AS entry").selectExpr(
-        *polygon, "line", "dot_x", "dot_y", "get(stops, entry) AS west", "get(stops, entry + 1) AS east"
-    )
-    shows = F.count_if(F.col("west") < F.col("east")).over(Window.partitionBy(*polygon)) > 0
+    # Every line is crossed an even number of times, so the crossings enter and leave the polygon in turn.
+    in_order = Window.partitionBy(*_FEATURE, "polygon", "zoom").orderBy(F.asc_nulls_last("line"), "west")
     return (
-        spans.withColumn("shows", shows)
-        .selectExpr(
-            *polygon,
-            "if(shows, line, dot_y) AS line",
-            "if(shows, west, dot_x) AS west",
-            "if(shows, east, dot_x + 1) AS east",
-        )
-        .where("west < east")
+        crossings.selectExpr("*", "least(floor(x0 * size), size - 1) AS x", "least(floor(y0 * size), size - 1) AS y")
+        .withColumns({"east": F.lead("west").over(in_order), "crossing": F.row_number().over(in_order)})
+        .where("line IS NULL OR (crossing % 2 = 1 AND west < east)")
+        .withColumn("span", F.row_number().over(in_order))
+        .where("line IS NOT NULL OR span = 1")
+        .selectExpr(*_FEATURE, "zoom", "nvl(line, y) AS line", "nvl(west, x) AS west", "nvl(east, x + 1) AS east")
     )
 
 
@@ -98,10 +89,9 @@ def _projected_edges(boundaries: DataFrame) -> DataFrame:
 
     # Partitioning by feature here, while it is one row, spares the later groupings a shuffle of its pixels.
     return (
-        boundaries.repartition(*_FEATURE)
-        .select(*_FEATURE, decode_shape("geom").alias("shape"))
-        .where(is_usable("shape"))
-        .select(*_FEATURE, F.posexplode("shape.polygons").alias("polygon", "rings"))
+        boundaries.select(*_FEATURE, decode_shape("geom").alias("shape"))
+        .repartition(*_FEATURE)
+        .select(*_FEATURE, F.posexplode(if_usable("shape", F.col("shape.polygons"))).alias("polygon", "rings"))
         .select(*_FEATURE, "polygon", F.posexplode("rings").alias("ring", "axes"))
         .select(*_FEATURE, "polygon", "ring", "axes.*")
         .selectExpr("*", "explode(sequence(0, size(lon) - 2)) AS point")
@@ -112,14 +102,20 @@ def _projected_edges(boundaries: DataFrame) -> DataFrame:
 def render_tiles(features: DataFrame, runs: DataFrame) -> DataFrame:
     """One ``png`` per layer and tile, from features with ``layer, grain, ogc_fid, bimode`` and their `pixel_runs`."""
     color = F.array_position(F.lit(list(PALETTE)), F.col("bimode"))
-    colored = features.groupBy("layer", *_FEATURE).agg(F.max(color).alias("color"))
+    # One row per boundary, so that its pixels are not repeated for each of its few layers.
+    fills = (
+        features.groupBy(*_FEATURE, "layer")
+        .agg(F.max(color).alias("color"))
+        .groupBy(*_FEATURE)
+        .agg(F.collect_list(F.struct("layer", "color")).alias("fills"))
+    )
     return (
-        colored.join(runs, _FEATURE)
-        .select(*TILE_KEY, "color", "runs")
+        runs.join(fills, _FEATURE)
+        .select(*TILE_KEY, "fills", "runs")
         .sortWithinPartitions(*TILE_KEY)
         .mapInArrow(canvas.paint, _IMAGE_SCHEMA)
-        .repartition(*TILE_KEY)
-        .sortWithinPartitions(*TILE_KEY)
+        .repartition(*TILE_KEY, "layer")
+        .sortWithinPartitions(*TILE_KEY, "layer")
         .mapInArrow(partial(canvas.merge, palette=list(PALETTE.values())), _IMAGE_SCHEMA)
         .selectExpr("layer", "int(zoom)", "tile_x", "tile_y", "feature_count", "image AS png")
     )

@@ -1,6 +1,6 @@
 """Which boundaries touch, found by joining on the points that they share.
 
-The work is done on distinct shapes: features with equal bytes share a ``shape_id`` and are decoded once.
+The work is done on distinct shapes: features with equal bytes share a ``shape_id`` and are joined once.
 """
 
 from __future__ import annotations
@@ -8,7 +8,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ninefold.functions.geometry import decode_shape, is_usable, latitudes, longitudes
+from ninefold.functions.geometry import decode_shape, if_usable, latitudes, longitudes
+from ninefold.runtime import checkpoint
 
 POINT = ["lon", "lat"]
 
@@ -20,10 +21,14 @@ def shape_id(geometry: str) -> Column:
 
 def shape_points(boundaries: DataFrame, geometry: str = "geom") -> DataFrame:
     """``shape_id, lon, lat``: every distinct point of every usable shape."""
-    shapes = boundaries.select(shape_id(geometry), geometry).dropDuplicates(["shape_id"])
-    usable = shapes.select("shape_id", decode_shape(geometry).alias("shape")).where(is_usable("shape"))
     points = F.arrays_zip(longitudes("shape").alias("lon"), latitudes("shape").alias("lat"))
-    return usable.select("shape_id", F.inline(points)).distinct()
+    # A shape is shuffled while it is one row. Its points then lie together, and need no shuffle to be made distinct.
+    return (
+        boundaries.select(shape_id(geometry), decode_shape(geometry).alias("shape"))
+        .dropDuplicates(["shape_id"])
+        .select("shape_id", F.inline(if_usable("shape", points)))
+        .distinct()
+    )
 
 
 def touching_shapes(points: DataFrame) -> DataFrame:
@@ -33,16 +38,23 @@ def touching_shapes(points: DataFrame) -> DataFrame:
     return shared.groupBy("shape_a", "shape_b").agg(F.count("*").alias("shared_points"))
 
 
-def contact_points(points: DataFrame) -> DataFrame:
-    """A small part of `shape_points` in which every shape remains, and touching shapes still share a point.
+def contacts(points: DataFrame) -> DataFrame:
+    """``shape_id, contact``: few rows in which every shape appears, and two shapes share a contact if they touch.
 
-    One point stands for the whole border between two shapes. A point where more shapes meet is
-    kept as it is, so the result grows with their number and not with its square.
+    One contact stands for the whole border between two shapes. A point where more shapes meet is a
+    contact of its own, so the result grows with their number and not with its square.
     """
-    point = F.struct(*POINT)
+    points = checkpoint(points)
     owners = points.groupBy(*POINT).agg(
         F.min("shape_id").alias("first"), F.max("shape_id").alias("last"), F.count("*").alias("shapes")
     )
-    junction = F.when(F.col("shapes") > 2, point).alias("junction")
-    chosen = owners.groupBy("first", "last", junction).agg(F.min(point).alias("point")).select("point.*")
-    return points.join(chosen, POINT, "left_semi")
+    junction = [F.when(F.col("shapes") > 2, F.col(axis)).alias(axis) for axis in POINT]
+    places = checkpoint(owners.select("first", "last", *junction).distinct())
+    borders = places.where(F.isnull("lon")).select(
+        F.explode(F.array_distinct(F.array("first", "last"))).alias("shape_id"),
+        F.concat("first", "last").alias("contact"),
+    )
+    junctions = points.join(places.dropna(subset=POINT), POINT, "left_semi").select(
+        "shape_id", F.concat_ws(" ", *POINT).cast("binary").alias("contact")
+    )
+    return borders.unionByName(junctions)

@@ -1,4 +1,7 @@
-"""Lloyd's k-means from a given first partition, so that the result depends on the data alone."""
+"""Lloyd's k-means from a given first partition, so that the result depends on the data alone.
+
+Spark's own ``KMeans`` starts from a random sample, which changes with the partitioning of its input.
+"""
 
 from __future__ import annotations
 
@@ -9,46 +12,45 @@ from pyspark.sql import functions as F
 
 Centres = Mapping[int, Sequence[float]]
 
+_SETTLED_SHARE = 0.98
+_MAX_PASSES = 100
+
 
-def refine_clusters(
-    points: DataFrame, features: Sequence[str], start: str, clusters: int, settled_share: float = 0.98, passes: int = 100
-) -> DataFrame:
+def refine_clusters(points: DataFrame, features: Sequence[str], start: str, clusters: int) -> DataFrame:
     """Improve the partition in column ``start``, numbered from 1, and add ``cluster_id`` and ``distance``.
 
-    It stops when ``settled_share`` of the points lie nearest to the mean of their own cluster.
-    ``points`` is read once per pass, and only one row per cluster leaves the executors.
+    It stops when 98% of the points lie nearest to the mean of their own cluster. ``points`` is read
+    once per pass, and only one row per cluster leaves the executors.
     """
     membership = F.col(start)
     means, _ = _summarise(points, features, membership, membership)
-    for _ in range(passes if means else 0):
-        centres = _with_empty_clusters_restarted(points, features, means, clusters)
+    for _ in range(_MAX_PASSES if means else 0):
+        centres = _restart_empty_clusters(points, features, means, clusters)
         nearest = _nearest(features, centres)
         new_means, unmoved_share = _summarise(points, features, nearest, membership)
-        if unmoved_share >= settled_share and len(centres) == len(means):
+        if unmoved_share >= _SETTLED_SHARE and len(centres) == len(means):
             break
         membership, means = nearest, new_means
 
     own = F.lit(None).cast("double")
     for cluster, mean in means.items():
-        own = F.when(F.col("cluster_id") == cluster, F.expr(_squared_distance(features, mean))).otherwise(own)
+        own = F.when(F.col("cluster_id") == cluster, _squared_distance(features, mean)).otherwise(own)
     return points.withColumn("cluster_id", membership).withColumn("distance", F.sqrt(own))
 
 
-def _squared_distance(features: Sequence[str], centre: Sequence[float]) -> str:
-    return " + ".join(f"({name} - {at!r}D) * ({name} - {at!r}D)" for name, at in zip(features, centre))
+def _squared_distance(features: Sequence[str], centre: Sequence[float]) -> Column:
+    return F.expr(" + ".join(f"pow({name} - {at!r}D, 2)" for name, at in zip(features, centre)))
 
 
-def _distances(features: Sequence[str], centres: Centres) -> Column:
-    """The least ``(distance, cluster)`` over the centres, with the distance squared."""
-    pairs = ", ".join(
-        f"named_struct('distance', {_squared_distance(features, centre)}, 'cluster', {cluster})"
-        for cluster, centre in centres.items()
-    )
-    return F.expr(f"array_min(array({pairs}))")
+def _nearest(features: Sequence[str], centres: Centres) -> Column:
+    """The nearest centre. A point's own squared length is part of its distance to each, and is left out."""
 
+    def farness(centre: Sequence[float]) -> str:
+        product = " + ".join(f"{at!r}D * {name}" for name, at in zip(features, centre))
+        return f"{sum(at * at for at in centre) / 2!r}D - ({product})"
 
-def _nearest(features: Sequence[str], centres: Centres) -> Column:
-    return _distances(features, centres)["cluster"]
+    options = ", ".join(f"struct({farness(centre)} AS far, {cluster} AS id)" for cluster, centre in centres.items())
+    return F.expr(f"array_min(array({options})).id")
 
 
 def _summarise(points: DataFrame, features: Sequence[str], cluster: Column, previous: Column) -> tuple[Centres, float]:
@@ -59,20 +61,20 @@ def _summarise(points: DataFrame, features: Sequence[str], cluster: Column, prev
         .agg(
             F.expr("count(*) AS size"),
             F.expr("count_if(_cluster = _previous) AS unmoved"),
-            # Dropping the last digits hides the order in which the tasks happened to add up.
-            F.expr(f"array({', '.join(f'round(avg({name}), 11)' for name in features)}) AS mean"),
+            F.expr(f"array({', '.join(f'sum({name})' for name in features)}) AS totals"),
         )
         .collect()
     )
-    means = {row["_cluster"]: row["mean"] for row in sorted(summary)}
-    return means, sum(row["unmoved"] for row in summary) / max(1, sum(row["size"] for row in summary))
+    # Dropping the last digits hides the order in which the tasks happened to add up.
+    means = {row["_cluster"]: [round(total / row.size, 11) for total in row.totals] for row in sorted(summary)}
+    return means, sum(row.unmoved for row in summary) / max(1, sum(row.size for row in summary))
 
 
-def _with_empty_clusters_restarted(points: DataFrame, features: Sequence[str], means: Centres, clusters: int) -> Centres:
+def _restart_empty_clusters(points: DataFrame, features: Sequence[str], means: Centres, clusters: int) -> Centres:
     """Give each cluster without points the point that lies farthest from all centres, while there is one."""
     centres = dict(means)
     for cluster in sorted(set(range(1, clusters + 1)) - set(means)):
-        gap = _distances(features, centres)["distance"]
+        gap = F.array_min(F.array(*(_squared_distance(features, centre) for centre in centres.values())))
         distance, point = points.agg(F.max(F.struct(gap, F.array(*features)))).first()[0]
         if distance < 1e-18:
             break

@@ -8,6 +8,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ninefold.functions.measures import histogram_bin
 from ninefold.operators.skew import ROW_ID, SizedGroups, join_broadcast, with_group_totals
 from ninefold.runtime import checkpoint
 
@@ -63,7 +64,7 @@ def rows_near_positions(rows: DataFrame, by: Sequence[str], order: Sequence[str]
     ``order`` starts with a number, and the wanted positions are expressions on ``group_size``. An exact
     histogram tells which bin holds each of them, and only the rows of those bins are shuffled and sorted.
     """
-    binned = rows.withColumn("_bin", _histogram_bin(order[0]))
+    binned = rows.withColumn("_bin", histogram_bin(order[0], width=0.001))
     group = Window.partitionBy(*by)
     histogram = (
         binned.groupBy(*by, "_bin")
@@ -78,11 +79,6 @@ def rows_near_positions(rows: DataFrame, by: Sequence[str], order: Sequence[str]
     return placed.selectExpr(*rows.columns, f"_before + {POSITION} AS {POSITION}", f"_size AS {GROUP_SIZE}")
 
 
-def _histogram_bin(value: str) -> Column:
-    """Bins in the order of the values, each about 0.1% wide. All doubles together fill 1.5 million at most."""
-    return F.signum(value) * F.rint(1000 * F.log1p(F.abs(value) * 1e12))
-
-
 def _position_by_window(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
     ordered = Window.partitionBy(*by).orderBy(*order)
     whole_group = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

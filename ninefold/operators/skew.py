@@ -19,7 +19,8 @@ MAX_GROUP_ROWS_SETTING = "spark.ninefold.maxGroupRows"
 _DEFAULT_MAX_GROUP_ROWS = 250_000
 
 # No more groups than this are ever oversized, which bounds every broadcast of one row per such group.
-MAX_OVERSIZED_GROUPS = 100_000
+_MAX_OVERSIZED_GROUPS = 100_000
+_MAX_BROADCAST_KEYS = 500_000
 
 ROW_ID = "_row_id"
 
@@ -37,7 +38,7 @@ class SizedGroups:
         self._total = row_count(saved)
 
         setting = int(rows.sparkSession.conf.get(MAX_GROUP_ROWS_SETTING, str(_DEFAULT_MAX_GROUP_ROWS)))
-        limit = max(setting, self._total // MAX_OVERSIZED_GROUPS)
+        limit = max(setting, self._total // _MAX_OVERSIZED_GROUPS)
         self._oversized_keys, self._oversized_total = None, 0
         if self._total > limit:
             sizes = saved.groupBy(*by).agg(F.count("*").alias("_rows")).where(F.col("_rows") > limit)
@@ -66,11 +67,23 @@ def join_broadcast(rows: DataFrame, bounded: DataFrame, on: Sequence[str], how:
     return rows.join(F.broadcast(keyed), key == F.col("_key"), how).drop("_key")
 
 
-def join_summary(rows: DataFrame, summary: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Left join of a ``summary`` that has at most one row per group, and no null key.
+def broadcast_if_few(keys: DataFrame, count: int | None = None) -> DataFrame:
+    """Broadcast a list of keys if its ``count`` is small. A longer one is joined by shuffle."""
+    count = row_count(keys) if count is None else count
+    return F.broadcast(keys) if count <= _MAX_BROADCAST_KEYS else keys
+
+
+def splittable(aggregate: DataFrame) -> DataFrame:
+    """Prepare an aggregate for a join on its own key, where the other side may have a hot key.
 
-    Adaptive execution cannot split a hot key when the other side is an aggregate, as a summary is.
+    Adaptive execution splits such a key only if both sides come straight from the join's own shuffle.
+    An aggregate is already partitioned by its key and would skip that shuffle.
     """
+    return aggregate.hint("rebalance")
+
+
+def join_summary(rows: DataFrame, summary: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Left join of a ``summary`` that has at most one row per group, and no null key."""
     groups = SizedGroups(rows, by)
     joined = groups.apply(
         ordinary=lambda part: part.join(summary, list(by), "left"),

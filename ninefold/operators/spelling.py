@@ -29,10 +29,7 @@ def nearest_spellings(names: DataFrame, known: DataFrame, name: str, by: Sequenc
     where no known name is within `MAX_EDITS`.
     """
     folded = F.lower(F.trim(name)).alias("text")
-    known = known.where(F.col(name).isNotNull())
-    if by:
-        known = known.join(names.select(*by).distinct(), list(by), "left_semi")
-    candidates = known.groupBy(*by, folded).agg(F.min(name).alias("suggestion"))
+    candidates = known.dropna(subset=name).groupBy(*by, folded).agg(F.min(name).alias("suggestion"))
 
     index = _with_signatures(candidates, by, [(0, 0)]).selectExpr(*by, "signature", "text AS known_text", "suggestion")
     probes = _with_signatures(names.select(*by, name, folded), by, _GROWTHS)
@@ -60,8 +57,7 @@ def _with_signatures(rows: DataFrame, by: Sequence[str], growths: Sequence[tuple
         .selectExpr("*", f"int(greatest(2, ceil(known_length / {_MAX_SEGMENTS}))) AS width")
         .selectExpr("*", "explode(sequence(1, greatest(1, int(ceil(known_length / width)) - 1))) AS second")
         .selectExpr("*", "explode(sequence(0, second - 1)) AS first")
-        .select(
-            *rows.columns,
-            F.xxhash64(*by, "known_length", "first", "second", *map(F.expr, (before, between, after))).alias("signature"),
-        )
+        .selectExpr("*", f"{before} AS before", f"{between} AS between", f"{after} AS after")
+        .withColumn("signature", F.xxhash64(*by, "known_length", "first", "second", "before", "between", "after"))
+        .select(*rows.columns, "signature")
     )

@@ -23,6 +23,7 @@ from ninefold.sources.tables import Sources, read_source, read_sources
 from ninefold.study import DEFAULT_STUDY, Study
 
 COUNTY = ["state", "county"]
+STAGED_COLUMNS = [*COUNTY, "geoid20", "year", "injury_intent", "deaths", "population"]
 MEASURES = ["unemployment_percent", "suicide_percent"]
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ninefold.jobs import job
 from ninefold.operators.panel import stack
+from ninefold.operators.skew import broadcast_if_few, splittable
 from ninefold.plans import counties
 from ninefold.runtime import checkpoint, run_concurrently
 from ninefold.sources.layouts import COUNTY_FIGURES
@@ -44,14 +45,19 @@ def rejected_revisions(feed: DataFrame) -> DataFrame:
     return cleaned.select("delivered.*", _rejection_reason().alias("reason")).where(F.col("reason").isNotNull())
 
 
-def apply_revisions(staged: DataFrame, revisions: DataFrame) -> DataFrame:
-    """The staged rows after accepted revisions, with the winning ``revision_id`` or null if there was none."""
-    values = [column for column in staged.columns if column not in FIGURE_KEY]
+def revised_figures(revisions: DataFrame) -> DataFrame:
+    """A staged row with its ``revision_id`` for every figure whose latest accepted revision sets it."""
+    values = [column for column in counties.STAGED_COLUMNS if column not in FIGURE_KEY]
     latest = F.max(F.struct(*PRECEDENCE, "change_kind", *values)).alias("latest")
     winners = revisions.groupBy(*FIGURE_KEY).agg(latest).select(*FIGURE_KEY, "latest.*")
-    untouched = staged.join(winners, FIGURE_KEY, "left_anti").select(*staged.columns)
-    replaced = winners.where(F.col("change_kind") == "set").select(*staged.columns, "revision_id")
-    return stack([untouched, replaced])
+    return winners.where(F.col("change_kind") == "set").select(*counties.STAGED_COLUMNS, "revision_id")
+
+
+def apply_revisions(staged: DataFrame, revisions: DataFrame) -> DataFrame:
+    """The staged rows after accepted revisions, with the winning ``revision_id`` or null if there was none."""
+    revised_keys = splittable(revisions.select(*FIGURE_KEY).distinct())
+    untouched = staged.join(revised_keys, FIGURE_KEY, "left_anti").select(*counties.STAGED_COLUMNS)
+    return stack([untouched, revised_figures(revisions)])
 
 
 def affected_groups(staged: DataFrame, history: DataFrame, batch: DataFrame, study: Study) -> DataFrame:
@@ -61,10 +67,15 @@ def affected_groups(staged: DataFrame, history: DataFrame, batch: DataFrame, stu
     the staged rows or in ``history``, which includes the batch.
     """
     revised = batch.where(counties.is_studied(study)).select(*FIGURE_KEY).distinct()
-    versions = stack([rows.where(counties.is_studied(study)).select("state", *FIGURE_KEY) for rows in (staged, history)])
+    versions = stack([staged, history]).where(counties.is_studied(study)).select("state", *FIGURE_KEY)
     return versions.join(revised, FIGURE_KEY, "left_semi").select(*CLASS_GROUP).dropna().distinct()
 
 
+def within_groups(rows: DataFrame, groups: DataFrame) -> DataFrame:
+    """The rows of the states and years in a checkpoint of `affected_groups`."""
+    return rows.join(broadcast_if_few(groups), CLASS_GROUP, "left_semi")
+
+
 def class_moves(before: DataFrame, after: DataFrame) -> DataFrame:
     """The counties and years whose class differs. A county with several rows is known by its lowest class."""
     key = [*counties.COUNTY, "year"]
@@ -112,7 +123,8 @@ class RevisedDeaths:
         keys = self.record(feed).select(*FIGURE_KEY).distinct()
         if self._merged.is_complete():
             keys = checkpoint(keys)
-            self._merged.replace(keys, self.current().join(keys, FIGURE_KEY, "left_semi"))
+            history = self.ledger.read().join(broadcast_if_few(keys), FIGURE_KEY, "left_semi")
+            self._merged.replace(keys, revised_figures(history))
         else:
             self._merged.rebuild(self.current())
         return self._merged.read()
@@ -149,10 +161,10 @@ def reclassify_after_revisions(
 
     def rank_affected() -> tuple[DataFrame, DataFrame]:
         groups = checkpoint(affected_groups(staged, revisions, revisions, study))
-        return groups, checkpoint(classify(apply_revisions(staged, revisions).join(groups, CLASS_GROUP, "left_semi")))
+        return groups, checkpoint(classify(within_groups(apply_revisions(staged, revisions), groups)))
 
     _, (affected, after) = run_concurrently(spark, lambda: stored.rebuild(classify(staged)), rank_affected)
     # The moves are saved first, because the update replaces the files that hold the old classes.
-    moves = checkpoint(class_moves(stored.read().join(affected, CLASS_GROUP, "left_semi"), after))
+    moves = checkpoint(class_moves(within_groups(stored.read(), affected), after))
     stored.replace(affected, after)
     return moves

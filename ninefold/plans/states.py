@@ -18,6 +18,7 @@ from ninefold.functions.names import title_case
 from ninefold.jobs import job
 from ninefold.operators.classify import with_bivariate_class
 from ninefold.operators.panel import to_long, year_changes
+from ninefold.operators.skew import splittable
 from ninefold.runtime import checkpoint
 from ninefold.sources.layouts import LAYOUTS, STATE_FIGURES
 from ninefold.sources.store import Store
@@ -213,4 +214,4 @@ def state_classes_matched_names(spark: SparkSession, data_dir: str, study: Study
         sources[source] = table.withColumn(name, title_case(F.trim(name)))
     classes = classify_years(panel(sources, study))
     drawable = sources["state_boundaries"].selectExpr("state_name AS state", "true AS has_boundary").distinct()
-    return classes.join(drawable, "state", "left").select(*classes.columns, "has_boundary").fillna(False)
+    return classes.join(splittable(drawable), "state", "left").select(*classes.columns, "has_boundary").fillna(False)

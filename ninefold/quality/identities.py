@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ninefold.functions.names import title_case
 from ninefold.jobs import job
+from ninefold.operators.skew import with_group_totals
 from ninefold.operators.spelling import nearest_spellings
 from ninefold.plans import counties, states
 from ninefold.plans.counties import COUNTY
@@ -19,18 +20,18 @@ from ninefold.study import DEFAULT_STUDY, Study
 @job
 def county_code_conflicts(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Find names with several codes and codes with several names, which put figures on the wrong boundary."""
-    rows = counties.read_staged_deaths(spark, data_dir).where(study.covers("year")).dropna(subset=["county", "geoid20"])
-    uses = checkpoint(
-        rows.groupBy(*COUNTY, "geoid20").agg(
-            F.min("year").alias("first_year"), F.max("year").alias("last_year"), F.count("*").alias("row_count")
-        )
+    uses = (
+        counties.read_staged_deaths(spark, data_dir)
+        .where(study.covers("year"))
+        .dropna(subset=["county", "geoid20"])
+        .groupBy(*COUNTY, "geoid20")
+        .agg(F.min("year").alias("first_year"), F.max("year").alias("last_year"), F.count("*").alias("row_count"))
+    )
+    uses = with_group_totals(uses, COUNTY, {"codes_for_name": F.count("*")})
+    uses = with_group_totals(uses, ["geoid20"], {"names_for_code": F.count("*")})
+    return uses.where("codes_for_name > 1 OR names_for_code > 1").select(
+        *COUNTY, "geoid20", "codes_for_name", "names_for_code", "first_year", "last_year", "row_count"
     )
-    flagged = uses
-    for count, key in (("codes_for_name", COUNTY), ("names_for_code", ["geoid20"])):
-        flagged = flagged.join(uses.groupBy(*key).agg(F.count("*").alias(count)).where(F.col(count) > 1), key, "left")
-    counts = ["codes_for_name", "names_for_code"]
-    conflicts = flagged.dropna("all", subset=counts).fillna(1, counts)
-    return conflicts.select(*COUNTY, "geoid20", *counts, "first_year", "last_year", "row_count")
 
 
 @job
@@ -38,7 +39,7 @@ def county_name_suggestions(spark: SparkSession, data_dir: str, study: Study = D
     """For each county whose name finds no unemployment row, suggest its state's nearest spelling."""
     raw, unemployment = read_sources(spark, data_dir, *COUNTY_FIGURES).values()
     names = counties.studied_deaths(raw, study).select(*COUNTY).dropna(subset="county")
-    unmatched = checkpoint(names.distinct().join(unemployment, COUNTY, "left_anti"))
+    unmatched = checkpoint(names.distinct().join(unemployment.select(*COUNTY).distinct(), COUNTY, "left_anti"))
     return nearest_spellings(unmatched, unemployment, "county", by=["state"])
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ninefold.jobs import job
 from ninefold.operators.panel import stack
+from ninefold.operators.skew import splittable
 from ninefold.plans import counties, states
 from ninefold.plans.counties import COUNTY
 from ninefold.sources.layouts import COUNTY_FIGURES, STATE_FIGURES
@@ -20,7 +21,7 @@ def lost_county_rows(studied: DataFrame, unemployment: DataFrame, boundaries: Da
     names = unemployment.selectExpr(*COUNTY, "true AS has_unemployment").distinct()
     codes = counties.boundary_codes(boundaries).selectExpr("geoid20", "true AS has_boundary").distinct()
     lost_at = F.when(F.isnull("has_unemployment"), "unemployment").when(F.isnull("has_boundary"), "boundary")
-    traced = studied.join(names, COUNTY, "left").join(codes, "geoid20", "left")
+    traced = studied.join(splittable(names), COUNTY, "left").join(splittable(codes), "geoid20", "left")
     return traced.select(*studied.columns, lost_at.alias("lost_at")).where(F.col("lost_at").isNotNull())
 
 
@@ -106,7 +107,7 @@ def county_year_gaps(spark: SparkSession, data_dir: str, study: Study = DEFAULT_
         counties.studied_deaths(raw, study)
         .groupBy(*COUNTY)
         .agg(F.collect_set("year").alias("years"))
-        .join(unemployment, COUNTY, "left_semi")
+        .join(unemployment.select(*COUNTY).distinct(), COUNTY)
     )
     gaps = series.withColumn("missing_year", F.explode(F.array_except(F.lit(list(study.years)), "years")))
     return gaps.selectExpr(

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ninefold.operators.skew import broadcast_if_few
 from ninefold.sources.store import Store
 
 _SHARD = "shard"
@@ -42,16 +43,18 @@ class ShardedTable:
 
     def replace(self, keys: DataFrame, rows: DataFrame) -> None:
         """Make ``rows`` the only rows of the listed ``keys``. Doing so twice changes nothing."""
-        stored = self._table.read()
         shards = self._table.schema()[_SHARD].metadata["shards"]
-        folder_columns = self._table.partition_by
+        folder = self._table.partition_by
         # One row per touched folder, not per key.
-        touched = [tuple(row) for row in self._with_shard(keys, shards).select(*folder_columns).distinct().collect()]
+        counts = self._with_shard(keys, shards).groupBy(*folder).count().collect()
+        touched = {tuple(values): count for *values, count in counts}
         if not touched:
             return
-        is_touched = F.concat_ws("/", *folder_columns).isin(["/".join(map(str, folder)) for folder in touched])
-        kept = stored.where(is_touched).join(keys, self.key, "left_anti").select(*stored.columns)
-        self._table.replace_partitions(self._by_folder(self._with_shard(kept.drop(_SHARD).unionByName(rows), shards)), touched)
+        is_touched = F.concat_ws("/", *folder).isin(["/".join(map(str, values)) for values in touched])
+        listed = broadcast_if_few(keys, count=sum(touched.values()))
+        stored = self._table.read().where(is_touched).drop(_SHARD)
+        updated = stored.join(listed, self.key, "left_anti").select(*stored.columns).unionByName(rows)
+        self._table.replace_partitions(self._by_folder(self._with_shard(updated, shards)), touched)
 
     def _with_shard(self, rows: DataFrame, shards: int) -> DataFrame:
         shard = F.pmod(F.xxhash64(*self._shard_by), F.lit(shards)).cast("int")

@@ -1,24 +1,19 @@
-"""Nationwide class limits that need no exact ranking, or that follow the gaps in the values."""
+"""Nationwide class limits from sketches, which need no exact ranking."""
 
 from __future__ import annotations
 
-from fractions import Fraction
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ninefold.functions.classes import class_label, tile_by_limits
 from ninefold.jobs import job
-from ninefold.operators.ranking import exact_quantiles
 from ninefold.plans.counties import MEASURES, county_suicide_rates
-from ninefold.runtime import checkpoint, small_frame
+from ninefold.runtime import checkpoint
 from ninefold.study import DEFAULT_STUDY, Study
 
 # A sketched limit is off by at most one in this many positions.
 _SKETCH_ACCURACY = 2000
 
-_NATURAL_CLASS_SCHEMA = "year int, tile int, centre double, row_count bigint, min_value double, max_value double"
-
 
 def sketched_tertiles(rates: DataFrame) -> DataFrame:
     """One row per year. ``<measure>_limits`` holds the ``value_count`` and the two ``breaks`` of each measure."""
@@ -33,43 +28,6 @@ def sketched_tertiles(rates: DataFrame) -> DataFrame:
     )
 
 
-def natural_classes(rates: DataFrame, value: str, passes: int = 20) -> DataFrame:
-    """Three classes of ``value`` per year by one-dimensional k-means, started from the middles of its thirds.
-
-    A pass is one scan that returns three rows per year. Passes stop early once no centre moves.
-    """
-    values = checkpoint(rates.select("year", F.col(value).alias("value")).dropna())
-    middles = {"low": Fraction(1, 6), "middle": Fraction(1, 2), "high": Fraction(5, 6)}
-    centres = {year: starts for year, *starts in exact_quantiles(values, "value", ["year"], middles).collect()}
-    members = {}
-    for _ in range(passes if centres else 0):
-        members = {(year, tile): summary for year, tile, *summary in _gather(values, centres).collect()}
-        moved = {
-            year: [members.get((year, tile), [centre])[0] for tile, centre in enumerate(previous, 1)]
-            for year, previous in centres.items()
-        }
-        if moved == centres:
-            break
-        centres = moved
-    rows = [
-        (year, tile, *members.get((year, tile), (centre, 0, None, None)))
-        for year in sorted(centres)
-        for tile, centre in enumerate(centres[year], 1)
-    ]
-    return small_frame(rates.sparkSession, rows, _NATURAL_CLASS_SCHEMA)
-
-
-def _gather(values: DataFrame, centres: dict[int, list[float]]) -> DataFrame:
-    """``year, tile, mean, count, min, max`` of the values nearest to each centre; ties go to the lower tile."""
-    years = range(min(centres), max(centres) + 1)
-    table = ", ".join(f"{centre!r}D" for year in years for centre in centres.get(year, [0.0] * 3))
-    gaps = [f"abs(value - array({table})[(year - {years.start}) * 3 + {tile}]) AS gap{tile + 1}" for tile in range(3)]
-    nearest = F.expr("CASE WHEN gap1 <= least(gap2, gap3) THEN 1 WHEN gap2 <= gap3 THEN 2 ELSE 3 END AS tile")
-    # The mean of equal values must be that value, or floating-point error would break its ties.
-    summary = ["greatest(min(value), least(max(value), avg(value)))", "count(*)", "min(value)", "max(value)"]
-    return values.selectExpr("*", *gaps).groupBy("year", nearest).agg(*map(F.expr, summary))
-
-
 @job
 def approx_tertile_breaks(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Estimate each year's nationwide tertile limits of both measures from mergeable sketches, without sorting."""
@@ -77,8 +35,9 @@ def approx_tertile_breaks(spark: SparkSession, data_dir: str, study: Study = DEF
     by_measure = ", ".join(f"'{measure}', {measure}_limits" for measure in MEASURES)
     return (
         limits.selectExpr("year", f"explode(map({by_measure})) AS (measure, limits)")
-        .where("limits.value_count > 0")
-        .selectExpr("year", "measure", "limits.value_count", "limits.breaks[0] AS lower_break", "limits.breaks[1] AS upper_break")
+        .select("year", "measure", "limits.*")
+        .where("value_count > 0")
+        .selectExpr("year", "measure", "value_count", "breaks[0] AS lower_break", "breaks[1] AS upper_break")
     )
 
 
@@ -93,9 +52,3 @@ def approx_national_classes(spark: SparkSession, data_dir: str, study: Study = D
     one_row_per_year = F.broadcast(sketched_tertiles(rates))
     tiled = rates.join(one_row_per_year, "year").withColumns(tiles)
     return tiled.select(*rates.columns, *tiles, class_label(*map(F.col, tiles)).alias("bimode"))
-
-
-@job
-def natural_break_classes(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
-    """Find three classes of county death rate per year that group similar values, whatever their sizes."""
-    return natural_classes(county_suicide_rates(spark, data_dir, study), "suicide_percent")

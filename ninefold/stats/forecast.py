@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ninefold.jobs import job
+from ninefold.operators.skew import join_summary
 from ninefold.plans import counties
 from ninefold.plans.counties import COUNTY
 from ninefold.runtime import checkpoint
@@ -77,7 +78,7 @@ def _cases(past: DataFrame, unemployment: DataFrame) -> DataFrame:
     states = state_years.select("state", "year", "state_jobless", state_rate.alias("state_rate"))
     coming = unemployment.groupBy(*COUNTY, "year").agg(F.avg("unemployment_percent").alias("coming_jobless"))
     return (
-        history.join(states, ["state", "year"])
+        join_summary(history, states, ["state", "year"])
         .withColumn("year", F.col("year") + 1)
         .join(coming, [*COUNTY, "year"], "left")
         .selectExpr(

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from ninefold.functions.classes import fill_color
 from ninefold.plans import counties
-from ninefold.plans.revisions import CLASS_GROUP, RevisedDeaths, affected_groups
+from ninefold.plans.revisions import CLASS_GROUP, RevisedDeaths, affected_groups, within_groups
 from ninefold.runtime import checkpoint, row_count
 from ninefold.sources.sharded import ShardedTable
 from ninefold.sources.store import Store
@@ -15,6 +15,8 @@ from ninefold.sources.tables import Sources
 from ninefold.streaming.feeds import resumable
 from ninefold.study import DEFAULT_STUDY, Study
 
+_NAME = "live_county_layers"
+
 
 class LiveCountyLayers:
     """County layers that follow a stream of corrections.
@@ -26,28 +28,30 @@ class LiveCountyLayers:
     def __init__(self, feed: DataFrame, sources: Sources, store: Store, study: Study = DEFAULT_STUDY) -> None:
         self._feed, self._sources, self._store, self._study = feed, sources, store, study
         self._deaths = RevisedDeaths(Store(store.spark, f"{store.root}/live_county_deaths"))
-        self._layers = ShardedTable(store, "live_county_layers", CLASS_GROUP, shard_by=["state"], partition_by=["year"])
+        self._layers = ShardedTable(store, _NAME, CLASS_GROUP, shard_by=["state"], partition_by=["year"])
 
     def writer(self) -> DataStreamWriter:
-        """The stream, after storing the starting rows and layers if this is the first run."""
+        """The stream, after storing the starting layers and rows if this is the first run."""
         if not self._deaths.original.is_complete():
-            staged = counties.stage_deaths(self._sources["county_deaths"])
-            self._deaths.load(staged.where(counties.is_studied(self._study)))
-            self._layers.rebuild(self._draw(self._deaths.original.read()))
-        return resumable(self._feed, self._store, "live_county_layers").foreachBatch(lambda batch, _: self.apply(batch))
+            starting_rows = counties.studied_deaths(self._sources["county_deaths"], self._study)
+            self._layers.rebuild(self._draw(starting_rows))
+            self._deaths.load(starting_rows)
+        return resumable(self._feed, self._store, _NAME).foreachBatch(lambda batch, _: self.apply(batch))
 
     def read(self) -> DataFrame:
+        """The features of all years."""
         return self._layers.read()
 
     def apply(self, batch: DataFrame) -> None:
         """Bring the layers up to date with one batch of the feed."""
-        accepted = self._deaths.record(batch)
+        deaths = self._deaths
+        accepted = deaths.record(batch)
         if not self._layers.is_complete():
-            self._layers.rebuild(self._draw(self._deaths.current()))
+            self._layers.rebuild(self._draw(deaths.current()))
             return
-        groups = checkpoint(affected_groups(self._deaths.original.read(), self._deaths.ledger.read(), accepted, self._study))
+        groups = checkpoint(affected_groups(deaths.original.read(), deaths.ledger.read(), accepted, self._study))
         if row_count(groups):
-            self._layers.replace(groups, self._draw(self._deaths.current().join(groups, CLASS_GROUP, "left_semi")))
+            self._layers.replace(groups, self._draw(within_groups(deaths.current(), groups)))
 
     def _draw(self, staged: DataFrame) -> DataFrame:
         rates = counties.death_rates(staged, self._sources["county_unemployment"], self._study)

@@ -8,19 +8,25 @@ import os
 import struct
 from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
-from contextlib import redirect_stdout
+from contextlib import AbstractContextManager, redirect_stdout
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ninefold.sources import files
 from ninefold.sql_twins import sql_twins
 
 Rows = DataFrame | pa.Table | Iterable[Sequence]
 Ring = Sequence[tuple[float, float]]
 
+_FAILURE = "failure made up for the test"
+
 
 def data_folder(name: str) -> str:
     """A folder of input tables, such as ``sf0.01``."""
@@ -124,3 +130,25 @@ def physical_plan(rows: DataFrame) -> str:
     with redirect_stdout(io.StringIO()) as text:
         rows.explain("formatted")
     return text.getvalue()
+
+
+def failing(rows: DataFrame, column: str) -> DataFrame:
+    """The same rows, but a task fails when it comes to use a value of ``column``."""
+    return rows.withColumn(column, F.when(F.isnotnull(column), F.raise_error(_FAILURE)).otherwise(F.col(column)))
+
+
+def failing_table_write(name: str) -> AbstractContextManager:
+    """Within this block, a write to the table ``name`` stops after its files have changed but before it finishes."""
+    write_text = files.write_text
+
+    def write_or_fail(spark: SparkSession, path: str, text: str) -> None:
+        if path.endswith(f"/_schemas/{name}") and text.startswith("{"):
+            raise OSError(_FAILURE)
+        write_text(spark, path, text)
+
+    return patch.object(files, "write_text", write_or_fail)
+
+
+def injected_failure() -> AbstractContextManager:
+    """Expect the error of `failing` or `failing_table_write`, in whatever Spark wraps it."""
+    return pytest.raises(Exception, match=_FAILURE)

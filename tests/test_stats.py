@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from ninefold.plans import counties
 from ninefold.sources.tables import read_source
-from ninefold.stats.breaks import approx_national_classes, approx_tertile_breaks, natural_break_classes, natural_classes
+from ninefold.stats.breaks import approx_national_classes, approx_tertile_breaks
 from ninefold.stats.correlation import bootstrap_correlation, bootstrap_correlation_interval
 from ninefold.stats.forecast import forecast_county_rates, forecast_rates
+from ninefold.stats.natural_breaks import natural_break_classes, natural_classes
 from ninefold.stats.poisson import fit_poisson, poisson_rate_model
 from ninefold.stats.regression import fit_fixed_effects, two_way_fixed_effects
 from ninefold.stats.resampling import BLOCK_UNITS, draws_in_block
