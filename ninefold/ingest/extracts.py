@@ -60,7 +60,8 @@ def wide_figures(delivery: DataFrame, study: Study) -> DataFrame:
         year = F.regexp_extract(name, YEAR_HEADER, 1).try_cast("int")
         return F.struct(year.alias("year"), position.alias("position"))
 
-    year_columns = F.filter(F.transform("header", describe), lambda c: c.year.between(study.first_year, study.last_year))
+    columns = F.transform("header", describe)
+    year_columns = F.filter(columns, lambda column: column.year.between(study.first_year, study.last_year))
     first_area = F.array_position(F.transform("header", lambda name: name.isin(*AREA_HEADERS)), True)
     layout = F.struct((first_area - 1).cast("int").alias("area_position"), year_columns.alias("year_columns"))
     located = open_files(delivery).select("*", F.inline(F.when(first_area > 0, F.array(layout))))

@@ -18,7 +18,7 @@ from ninefold.jobs import job
 from ninefold.maps import canvas
 from ninefold.maps.canvas import TILE_KEY, TILE_PIXELS
 from ninefold.operators.panel import stack
-from ninefold.plans.layers import GRAINS, LayerFamily, for_each_family
+from ninefold.plans.layers import LayerFamily, all_boundaries, for_each_family
 from ninefold.runtime import checkpoint, run_concurrently, ship_with_tasks
 from ninefold.sources.layouts import LAYER_SOURCES
 from ninefold.sources.store import Store
@@ -130,9 +130,6 @@ def render_map_tiles(
     Tiles on which nothing shows are left out. ``feature_count`` counts the boundaries that cover a pixel.
     """
     sources = read_sources(spark, data_dir, *LAYER_SOURCES)
-    boundaries = stack(
-        [sources[grain.boundary_source].selectExpr(f"'{grain.name}' AS grain", "ogc_fid", "geom") for grain in GRAINS]
-    )
 
     def classified(family: LayerFamily, panel: DataFrame) -> DataFrame:
         features = family.features(family.classes(panel), sources, study)
@@ -141,6 +138,6 @@ def render_map_tiles(
     features, runs = run_concurrently(
         spark,
         lambda: stack(for_each_family(spark, sources, study, classified)),
-        lambda: checkpoint(pixel_runs(boundaries, max_zoom)),
+        lambda: checkpoint(pixel_runs(all_boundaries(sources), max_zoom)),
     )
     return Store(spark, output).table("map_tiles", "layer").write(render_tiles(features, runs))

@@ -30,14 +30,15 @@ def connected_components(edges: DataFrame, by: Sequence[str], max_task_edges: in
         names = checkpoint(_merged_names(edges, by, seed=len(renamings)))
         renamings.append(names)
         for end in ("a", "b"):
-            edges = edges.join(names.withColumnRenamed("node", end), [*by, end]).drop(end).withColumnRenamed("name", end)
+            named = edges.join(names.withColumnRenamed("node", end), [end, *by])
+            edges = named.drop(end).withColumnRenamed("name", end)
         edges = checkpoint(_simplified(edges, by))
 
     schema = edges.selectExpr(*by, "a AS node", "a AS component").schema
     components = edges.groupBy(*by).applyInArrow(forest.label_components, schema)
     for names in reversed(renamings):
         # A merged node that had no edge left is a whole component.
-        resolved = names.join(components.withColumnRenamed("node", "name"), [*by, "name"], "left")
+        resolved = names.join(components.withColumnRenamed("node", "name"), ["name", *by], "left")
         components = checkpoint(resolved.select(*by, "node", F.coalesce("component", "name").alias("component")))
     return components
 

@@ -19,16 +19,16 @@ _MAX_PASSES = 100
 def refine_clusters(points: DataFrame, features: Sequence[str], start: str, clusters: int) -> DataFrame:
     """Improve the partition in column ``start``, numbered from 1, and add ``cluster_id`` and ``distance``.
 
-    It stops when 98% of the points lie nearest to the mean of their own cluster. ``points`` is read
-    once per pass, and only one row per cluster leaves the executors.
+    After at least one move, it stops when 98% of the points lie nearest to the mean of their own
+    cluster. ``points`` is read once per pass, and only one row per cluster leaves the executors.
     """
     membership = F.col(start)
     means, _ = _summarise(points, features, membership, membership)
-    for _ in range(_MAX_PASSES if means else 0):
+    for moves in range(_MAX_PASSES if means else 0):
         centres = _restart_empty_clusters(points, features, means, clusters)
         nearest = _nearest(features, centres)
         new_means, unmoved_share = _summarise(points, features, nearest, membership)
-        if unmoved_share >= _SETTLED_SHARE and len(centres) == len(means):
+        if moves > 0 and unmoved_share >= _SETTLED_SHARE and len(centres) == len(means):
             break
         membership, means = nearest, new_means
 

@@ -31,7 +31,7 @@ def with_mean_ranks(rows: DataFrame, by: Sequence[str], values: Mapping[str, str
         for name, value in values.items():
             up_to_peers = Window.partitionBy(*by).orderBy(value)
             part = part.withColumn(name, (F.rank().over(up_to_peers) + F.count("*").over(up_to_peers)) / 2)
-        return part.drop(ROW_ID)
+        return part
 
     def by_slices(part: DataFrame) -> DataFrame:
         part = part.withColumnRenamed(ROW_ID, "_copy")
@@ -51,14 +51,16 @@ def exact_quantiles(rows: DataFrame, value: str, by: Sequence[str], shares: Mapp
         for name, share in shares.items()
     }
     placed = SizedGroups(rows.where(F.col(value).isNotNull()).select(*by, value), by).apply(
-        ordinary=lambda part: _position_by_window(part.drop(ROW_ID), by, [value]),
-        oversized=lambda part: rows_near_positions(part.drop(ROW_ID), by, [value], list(wanted.values())),
+        ordinary=lambda part: _position_by_window(part, by, [value]),
+        oversized=lambda part: rows_near_positions(part, by, [value], list(wanted.values())),
     )
     picks = [F.max(F.when(F.col(POSITION) == place, F.col(value))).alias(name) for name, place in wanted.items()]
     return placed.groupBy(*by).agg(*picks)
 
 
-def rows_near_positions(rows: DataFrame, by: Sequence[str], order: Sequence[str], wanted: Sequence[Column]) -> DataFrame:
+def rows_near_positions(
+    rows: DataFrame, by: Sequence[str], order: Sequence[str], wanted: Sequence[Column]
+) -> DataFrame:
     """`with_position` for just a few rows of each oversized group, among them those at the ``wanted`` positions.
 
     ``order`` starts with a number, and the wanted positions are expressions on ``group_size``. An exact

@@ -13,6 +13,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ninefold.operators.panel import stack
 from ninefold.runtime import checkpoint, measured_checkpoint, row_count
 
 MAX_GROUP_ROWS_SETTING = "spark.ninefold.maxGroupRows"
@@ -47,13 +48,13 @@ class SizedGroups:
     def apply(self, ordinary: Plan, oversized: Plan) -> DataFrame:
         """Send each group's rows through the plan for its size. Both plans may use the unique `ROW_ID`."""
         if not self._oversized_total:
-            result = ordinary(self._rows)
+            parts = [ordinary(self._rows)]
         elif self._oversized_total == self._total:
-            result = oversized(self._rows)
+            parts = [oversized(self._rows)]
         else:
             others = join_broadcast(self._rows, self._oversized_keys, self._by, "left_anti")
-            result = ordinary(others).unionByName(oversized(self.only_oversized(self._rows)))
-        return result.drop(ROW_ID)
+            parts = [ordinary(others), oversized(self.only_oversized(self._rows))]
+        return stack(parts).drop(ROW_ID)
 
     def only_oversized(self, rows: DataFrame) -> DataFrame:
         """The part of another table with the same keys that belongs to the oversized groups."""

@@ -93,7 +93,8 @@ def classify_years(rates: DataFrame, by: Sequence[str] = ("state", "year")) -> D
 def annual_classes(rates: DataFrame, study: Study) -> DataFrame:
     """`classify_years` in the form in which it is published, with the studied intent named."""
     intent = F.lit(study.cause).alias("injury_intent")
-    return classify_years(rates).select(*COUNTY, "geoid20", "year", intent, "suicides", "population", *MEASURES, "bimode")
+    classes = classify_years(rates)
+    return classes.select(*COUNTY, "geoid20", "year", intent, "suicides", "population", *MEASURES, "bimode")
 
 
 def changes(rates: DataFrame, span: int = 1) -> DataFrame:

@@ -39,6 +39,7 @@ class Grain:
 
     @property
     def boundary_source(self) -> str:
+        """The input table with the grain's boundaries."""
         return f"{self.name}_boundaries"
 
 
@@ -72,13 +73,16 @@ class LayerFamily:
 
     @property
     def name(self) -> str:
+        """The name of the family's table, such as ``county_change_layers``."""
         return f"{self.grain.name}_{'change' if self.shows_change else 'annual'}_layers"
 
     @property
     def year_column(self) -> str:
+        """The column that tells the family's layers apart."""
         return "year_to" if self.shows_change else "year"
 
     def years(self, study: Study) -> range:
+        """The values of `year_column` that have a layer."""
         return study.change_years if self.shows_change else study.years
 
     def layer_names(self, study: Study) -> list[str]:
@@ -93,6 +97,7 @@ class LayerFamily:
         return self.grain.changes(panel) if self.shows_change else panel
 
     def classes(self, panel: DataFrame) -> DataFrame:
+        """The family's `figures` with their class."""
         classify = self.grain.classify_changes if self.shows_change else self.grain.classify_years
         return classify(self.figures(panel))
 
@@ -103,6 +108,7 @@ class LayerFamily:
         return self.grain.with_boundaries(rows, sources[self.grain.boundary_source]).withColumn("layer", layer)
 
     def table(self, store: Store) -> Table:
+        """Where a store keeps the family's layers."""
         return store.table(self.name, "layer")
 
     def write(self, store: Store, features: DataFrame, study: Study) -> DataFrame:
@@ -142,6 +148,12 @@ def classified_features(spark: SparkSession, sources: Sources, study: Study) ->
     )
 
 
+def all_boundaries(sources: Sources) -> DataFrame:
+    """``grain, ogc_fid, geom`` of states and counties together."""
+    tables = {grain.name: sources[grain.boundary_source] for grain in GRAINS}
+    return stack([table.select(F.lit(grain).alias("grain"), "ogc_fid", "geom") for grain, table in tables.items()])
+
+
 def catalog_table(store: Store) -> Table:
     """The catalog. Its ``origin`` is ``source`` for inherited entries, else the family that added them."""
     return store.table("layer_catalog", "origin")

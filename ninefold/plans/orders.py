@@ -14,7 +14,7 @@ from ninefold.sources.tables import read_sources
 def order_panel(orders: DataFrame, customer: DataFrame, nation: DataFrame, years: range) -> DataFrame:
     """Per nation and year: all orders as the population, urgent ones as events, pending ones as the indicator."""
     placed = F.col("o_orderdate")
-    counts = (
+    return (
         orders.where((placed >= f"{years.start}-01-01") & (placed < f"{years.stop}-01-01"))
         .join(customer, F.col("o_custkey") == F.col("c_custkey"))
         .join(nation, F.col("c_nationkey") == F.col("n_nationkey"))
@@ -24,10 +24,11 @@ def order_panel(orders: DataFrame, customer: DataFrame, nation: DataFrame, years
             F.count_if(F.col("o_orderpriority") == "1-URGENT").alias("event_count"),
             F.count_if(F.col("o_orderstatus") == "P").alias("pending"),
         )
+        .withColumn("rate_percent", percent("event_count", "population"))
+        .withColumn("indicator_percent", percent("pending", "population"))
+        .withColumn("ratio_percent", percent("rate_percent", "indicator_percent"))
+        .drop("pending")
     )
-    measures = {"rate_percent": percent("event_count", "population"), "indicator_percent": percent("pending", "population")}
-    ratio = percent("rate_percent", "indicator_percent")
-    return counts.withColumns(measures).withColumn("ratio_percent", ratio).drop("pending")
 
 
 @job

@@ -5,7 +5,8 @@ WITH stored AS (
     UNION ALL
     SELECT 'state_suicide_rates' AS stage, 2007 AS first_year, list(year) AS years FROM state_suicide_rates
     UNION ALL
-    SELECT 'state_unemployment_by_year' AS stage, 2007 AS first_year, list(year) AS years FROM state_unemployment_by_year
+    SELECT 'state_unemployment_by_year' AS stage, 2007 AS first_year, list(year) AS years
+    FROM state_unemployment_by_year
     UNION ALL
     SELECT 'state_annual_classes' AS stage, 2007 AS first_year, list(year) AS years FROM state_annual_classes
     UNION ALL

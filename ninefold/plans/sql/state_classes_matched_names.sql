@@ -1,11 +1,15 @@
 WITH residents AS (
     SELECT year, fips, population, array_to_string(
-        list_transform(regexp_extract_all(trim(state, ' '), '\pL+|\PL+'), lambda run: upper(run[1]) || lower(run[2:])), ''
+        list_transform(
+            regexp_extract_all(trim(state, ' '), '\pL+|\PL+'), lambda run: upper(run[1]) || lower(run[2:])
+        ), ''
     ) AS state
     FROM state_population_by_year
 ), drawable AS (
     SELECT array_to_string(
-        list_transform(regexp_extract_all(trim(state_name, ' '), '\pL+|\PL+'), lambda run: upper(run[1]) || lower(run[2:])), ''
+        list_transform(
+            regexp_extract_all(trim(state_name, ' '), '\pL+|\PL+'), lambda run: upper(run[1]) || lower(run[2:])
+        ), ''
     ) AS state
     FROM state_boundaries
     WHERE state_name IS NOT NULL

@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from ninefold.functions.geometry import USABLE_STATUSES, decode_shape, longitudes, rings, shape_status
 from ninefold.jobs import job
-from ninefold.operators.panel import stack
-from ninefold.plans.layers import GRAINS
+from ninefold.plans.layers import all_boundaries
 from ninefold.sources.layouts import BOUNDARIES
 from ninefold.sources.tables import read_sources
 
@@ -30,6 +29,4 @@ def validate_geometries(rows: DataFrame, geometry: str = "geom") -> DataFrame:
 @job
 def boundary_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check that every boundary is a closed two-dimensional MultiPolygon in longitude and latitude."""
-    sources = read_sources(spark, data_dir, *BOUNDARIES)
-    features = [sources[grain.boundary_source].selectExpr(f"'{grain.name}' AS grain", "ogc_fid", "geom") for grain in GRAINS]
-    return validate_geometries(stack(features))
+    return validate_geometries(all_boundaries(read_sources(spark, data_dir, *BOUNDARIES)))

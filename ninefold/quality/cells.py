@@ -11,9 +11,8 @@ from pyspark.sql import functions as F
 from ninefold.functions.cells import grouped_number, number, whole_number
 from ninefold.jobs import job
 from ninefold.operators.panel import stack
-from ninefold.runtime import map_concurrently
 from ninefold.sources.store import Store
-from ninefold.sources.tables import read_source, read_sources
+from ninefold.sources.tables import read_sources
 
 # Per table, a pattern for the names of its numeric columns and the rule by which they are read.
 NUMERIC_COLUMNS: dict[str, tuple[str, Callable[[str], Column]]] = {
@@ -64,7 +63,7 @@ def column_profile(table_name: str, table: DataFrame) -> DataFrame:
 @job
 def malformed_cells(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Count every text in a numeric column that is not a number, and quarantine the rows that hold one."""
-    faults = map_concurrently(spark, lambda name: faulty_cells(name, read_source(spark, data_dir, name)), NUMERIC_COLUMNS)
+    faults = [faulty_cells(name, table) for name, table in read_sources(spark, data_dir, *NUMERIC_COLUMNS).items()]
     quarantined = Store(spark, output).table("malformed_rows").write(stack(faults))
     return quarantined.groupBy("table_name", "column_name", "cell_text").agg(F.count("*").alias("cell_count"))
 

@@ -99,4 +99,5 @@ def ship_with_tasks(module: ModuleType) -> None:
 def small_frame(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
     """A few rows, such as a model's coefficients, as a DataFrame that starts no Python worker."""
     fields = StructType.fromDDL(schema)
-    return spark.createDataFrame(pa.table({name: [row[at] for row in rows] for at, name in enumerate(fields.names)}), fields)
+    columns = {name: [row[at] for row in rows] for at, name in enumerate(fields.names)}
+    return spark.createDataFrame(pa.table(columns), fields)

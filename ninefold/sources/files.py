@@ -15,6 +15,7 @@ def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
     file_system, location = _locate(spark, path)
     return file_system.exists(location)
 
@@ -49,6 +50,7 @@ def read_text(spark: SparkSession, path: str) -> str | None:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small UTF-8 file, creating its folder if need be."""
     file_system, location = _locate(spark, path)
     with closing(file_system.create(location, True)) as stream:
         stream.write(text.encode())

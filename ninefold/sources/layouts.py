@@ -24,19 +24,20 @@ class Layout:
     year_header_prefix: str = ""
 
     def year_columns(self, study: Study) -> dict[int, str]:
+        """The column of each of the study's years; none if the table is not wide."""
         return {year: f"{self.year_prefix}{year}" for year in study.years} if self.year_prefix else {}
 
-    def is_year_column(self, column: str) -> bool:
-        return column[:-4] == self.year_prefix and column[-4:].isdigit()
-
     def needed_columns(self, study: Study) -> list[str]:
+        """The columns without which the study cannot be run."""
         return [*self.columns, *self.year_columns(study).values()]
 
     def data_type(self, column: str) -> str:
+        """A column's Spark SQL type."""
         return self.types.get(column, "string")
 
     def header(self, column: str) -> str:
-        if self.is_year_column(column):
+        """What a column is called in CSV files."""
+        if column[:-4] == self.year_prefix and column[-4:].isdigit():
             return self.year_header_prefix + column[-4:]
         return self.headers.get(column, column)
 

@@ -28,12 +28,15 @@ class ShardedTable:
         self._table = store.table(name, *partition_by, _SHARD)
 
     def is_complete(self) -> bool:
+        """Whether the last update finished."""
         return self._table.is_complete()
 
     def mark_incomplete(self) -> None:
+        """Declare the rows stale, so that they are rebuilt before they are read again."""
         self._table.mark_incomplete()
 
     def read(self) -> DataFrame:
+        """All rows."""
         return self._table.read().drop(_SHARD)
 
     def rebuild(self, rows: DataFrame, shards: int | None = None) -> None:

@@ -34,10 +34,12 @@ class Store:
         self.spark = spark
         self.root = str(root).rstrip("/") if root else new_work_folder(spark)
 
-    def table(self, name: str, *partition_by: str) -> Table:
-        return Table(self, name, partition_by)
+    def table(self, name: str, *partition_by: str, file_format: str = "parquet") -> Table:
+        """A table that may not exist yet. Only writers need to say how it is partitioned."""
+        return Table(self, name, partition_by, file_format)
 
     def table_names(self) -> list[str]:
+        """The tables that have been written here, whole or in part."""
         return files.list_names(self.spark, f"{self.root}/_schemas")
 
     def write_years(self, name: str, rows: DataFrame, years: Iterable[int], column: str = "year") -> DataFrame:
@@ -48,15 +50,21 @@ class Store:
 class Table:
     """One table of a `Store`."""
 
-    def __init__(self, store: Store, name: str, partition_by: Sequence[str] = (), file_format: str = "parquet") -> None:
+    def __init__(self, store: Store, name: str, partition_by: Sequence[str], file_format: str) -> None:
         self.spark = store.spark
         self.name = name
         self.path = f"{store.root}/{name}"
         self.partition_by = list(partition_by)
+        self._root = store.root
         self._file_format = file_format
         self._schema_file = f"{store.root}/_schemas/{name}"
 
+    def exists(self) -> bool:
+        """Whether a write has ever started."""
+        return files.exists(self.spark, self._schema_file)
+
     def is_complete(self) -> bool:
+        """Whether the last write finished."""
         try:
             self.schema()
         except IncompleteTableError:
@@ -64,20 +72,28 @@ class Table:
         return True
 
     def schema(self) -> StructType:
+        """The columns as last written. Raises `IncompleteTableError` unless the table is complete."""
         try:
             return StructType.fromJson(json.loads(files.read_text(self.spark, self._schema_file) or ""))
         except json.JSONDecodeError:
             raise IncompleteTableError(f"{self.path} is missing or only partly written") from None
 
     def read(self) -> DataFrame:
+        """All rows, with the columns in the order in which they were written."""
         return self._scan(self.schema())
 
+    def read_partition(self, partition: Partition) -> DataFrame:
+        """One partition's rows, without the partition columns and without listing the other folders."""
+        schema = StructType([field for field in self.schema() if field.name not in self.partition_by])
+        return self.spark.read.load(self.partition_folder(partition), self._file_format, schema)
+
     def partition_names(self) -> list[str]:
         """The stored values of the first partition column, from the folder names."""
-        prefix = f"{self.partition_by[0]}="
-        return [name.removeprefix(prefix) for name in files.list_names(self.spark, self.path) if name.startswith(prefix)]
+        prefix, names = f"{self.partition_by[0]}=", files.list_names(self.spark, self.path)
+        return [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
 
     def partition_folder(self, partition: Partition) -> str:
+        """The folder that holds one partition's files."""
         return "/".join([self.path, *(f"{column}={value}" for column, value in zip(self.partition_by, partition))])
 
     def mark_incomplete(self, step: str = _REPLACING_ALL) -> None:
@@ -113,6 +129,7 @@ class Table:
                 self._write_empty(rows, partition)
 
     def append(self, rows: DataFrame) -> None:
+        """Add rows. An append that is cut off and repeated may add some of them twice."""
         with self._writing("appending", rows.schema):
             self._writer(rows).save(self.path, mode="append")
 
@@ -121,7 +138,7 @@ class Table:
         qualified = f"{namespace}.{self.name}"
         partitioning = f"PARTITIONED BY ({', '.join(self.partition_by)})" if self.partition_by else ""
         columns = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in self.schema())
-        names = {"namespace": namespace, "qualified": qualified, "root": self.path.rpartition("/")[0], "path": self.path}
+        names = {"namespace": namespace, "qualified": qualified, "root": self._root, "path": self.path}
         self.spark.sql("CREATE NAMESPACE IF NOT EXISTS IDENTIFIER(:namespace) LOCATION :root", names)
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:qualified) ({columns}) "

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ninefold.functions.measures import pearson, snap_to_zero, varies
 from ninefold.jobs import job
-from ninefold.operators.ranking import with_mean_ranks, with_position
+from ninefold.operators.ranking import POSITION, with_mean_ranks, with_position
 from ninefold.plans.counties import MEASURES, county_suicide_rates
 from ninefold.runtime import checkpoint, ship_with_tasks
 from ninefold.stats import resampling
@@ -40,7 +40,7 @@ def bootstrap_correlation(rates: DataFrame, x: str, y: str, resamples: int = 100
     A state is reduced to six sums, and a resample is a weighted total of these, so no county row is
     ever copied. The draws depend only on the seed and the order of the state names.
     """
-    pairs = checkpoint(rates.select("year", "state", F.col(x).alias("x"), F.col(y).alias("y")).dropna(subset=["x", "y"]))
+    pairs = checkpoint(rates.dropna(subset=[x, y]).selectExpr("year", "state", f"{x} AS x", f"{y} AS y"))
     years = checkpoint(
         pairs.groupBy("year").agg(
             F.count_distinct("state").alias("state_count"),
@@ -49,32 +49,38 @@ def bootstrap_correlation(rates: DataFrame, x: str, y: str, resamples: int = 100
             F.avg("y").alias("mean_y"),
         )
     )
-    centred = pairs.join(F.broadcast(years), "year").selectExpr("year", "state", "x - mean_x AS x", "y - mean_y AS y")
-    terms = dict(zip(MOMENTS, ["1D", "x", "y", "x * x", "y * y", "x * y"]))
-    states = centred.groupBy("year", "state").agg(*(F.expr(f"sum({term}) AS {name}") for name, term in terms.items()))
+    one_row_per_year = F.broadcast(years)
+    centred = pairs.join(one_row_per_year, "year").selectExpr("year", "state", "x - mean_x AS x", "y - mean_y AS y")
+    intervals = (
+        _resampled_correlations(centred, resamples, seed)
+        .groupBy("year")
+        .agg(F.percentile("correlation", [0.025, 0.975]).alias("ends"))
+    )
+    ends = F.when(F.col("pearson").isNotNull() & (F.col("state_count") >= MIN_STATES_FOR_INTERVAL), F.col("ends"))
+    results = {"pearson": F.col("pearson"), "lower_bound": ends[0], "upper_bound": ends[1]}
+    # The last digits depend on the order of summation, which a rerun need not repeat.
+    return years.join(intervals, "year", "left").select(
+        "year", "state_count", *(F.round(value, 12).alias(name) for name, value in results.items())
+    )
+
+
+def _resampled_correlations(pairs: DataFrame, resamples: int, seed: int) -> DataFrame:
+    """``year, correlation`` for each resample in which both measures vary."""
 
     def draw(block: pa.Table) -> pa.Table:
         return resample_block(block, resamples, seed)
 
-    totals = (
+    states = pairs.groupBy("year", "state").agg(*(F.expr(f"sum({term}) AS {name}") for name, term in MOMENTS.items()))
+    return (
         with_position(states, ["year"], ["state"])
-        .withColumn("block", F.expr(f"(position - 1) div {BLOCK_UNITS}"))
+        .withColumn("block", F.expr(f"({POSITION} - 1) div {BLOCK_UNITS}"))
         .groupBy("year", "block")
         .applyInArrow(draw, f"year int, resample bigint, {', '.join(f'{moment} double' for moment in MOMENTS)}")
         .groupBy("year", "resample")
         .agg(*(F.sum(moment).alias(moment) for moment in MOMENTS))
-    )
-    intervals = (
-        totals.selectExpr("*", "xx - x * x / n AS spread_x", "yy - y * y / n AS spread_y")
+        .selectExpr("*", "xx - x * x / n AS spread_x", "yy - y * y / n AS spread_y")
         .where("spread_x > 1e-12 * xx AND spread_y > 1e-12 * yy")
-        .groupBy("year")
-        .agg(F.expr("percentile((xy - x * y / n) / sqrt(spread_x) / sqrt(spread_y), array(0.025, 0.975)) AS ends"))
-    )
-    ends = F.when(F.col("pearson").isNotNull() & (F.col("state_count") >= MIN_STATES_FOR_INTERVAL), F.col("ends"))
-    results = {"pearson": F.col("pearson"), "lower_bound": ends[0], "upper_bound": ends[1]}
-    # The last digits depend on the order of summation, which a rerun need not repeat.
-    return years.join(intervals, "year", "left").select(
-        "year", "state_count", *(F.round(value, 12).alias(name) for name, value in results.items())
+        .selectExpr("year", "(xy - x * y / n) / sqrt(spread_x) / sqrt(spread_y) AS correlation")
     )
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ninefold.jobs import job
+from ninefold.operators.panel import stack
 from ninefold.operators.skew import join_summary
 from ninefold.plans import counties
 from ninefold.plans.counties import COUNTY
@@ -26,33 +27,31 @@ from ninefold.study import DEFAULT_STUDY, Study
 log = logging.getLogger(__name__)
 
 # Every feature is a rate, so that one set of weights suits states of high and low rates alike.
-# ``trust`` nears 1 as the deaths expected over the county's history pass 20.
-_FEATURES = [
-    "state_rate",
-    "(own_rate - state_rate) * trust",
-    "own_rate - state_rate",
-    "last_percent - own_rate",
-    "state_rate * trust",
-    "state_rate * tanh(unemployment_rise / 10)",
-    "state_rate * tanh(unemployment_gap / 10) * (1 - trust)",
-]
-# The weights to fall back on as far as the earlier years say nothing: the state's rate, and the county's by trust.
-_PRIOR_WEIGHTS = np.array([1.0, 1.0, 0, 0, 0, 0, 0])
+_FEATURES = {
+    "level": "state_rate",
+    "trusted_excess": "(own_rate - state_rate) * trust",
+    "excess": "own_rate - state_rate",
+    "last_move": "last_percent - own_rate",
+    "size_effect": "state_rate * trust",
+    "rise_effect": "state_rate * tanh(unemployment_rise / 10)",
+    "gap_effect": "state_rate * tanh(unemployment_gap / 10) * (1 - trust)",
+}
+# Where the earlier years say nothing: the state's rate, plus the county's excess as far as it is trusted.
+_PRIOR_WEIGHTS = np.array([float(name in ("level", "trusted_excess")) for name in _FEATURES])
+
+# A county's own history is trusted by half when this many deaths would be expected in it.
+_HALF_TRUST_DEATHS = 20
+
 _FITTING_PASSES = 4
 
 
 def forecast_rates(rates: DataFrame, unemployment: DataFrame, year: int) -> DataFrame:
     """``last_percent, actual_percent, predicted_percent`` of ``year`` for the counties with a rate the year before."""
-    yearly = checkpoint(
-        rates.where(F.col("suicide_percent").isNotNull() & (F.col("year") <= year))
-        .groupBy(*COUNTY, "year")
-        .agg(F.avg("suicide_percent").alias("rate"), F.avg(F.abs("population")).alias("people"), F.avg("unemployment_percent").alias("jobless"))
-    )
-    outcomes = yearly.selectExpr(*COUNTY, "year", "rate AS actual_percent")
-    cases = checkpoint(_cases(yearly.where(F.col("year") < year), unemployment).join(outcomes, [*COUNTY, "year"], "left"))
-    weights = _least_absolute_weights(cases.where(F.col("year") < year).dropna(subset="actual_percent"))
+    histories = checkpoint(_histories(rates, unemployment).where(F.col("year") < year))
+    cases = checkpoint(_cases(histories))
+    weights = _least_absolute_weights(cases.where(F.col("target_year") < year).dropna(subset="actual_percent"))
     predicted = F.round(F.greatest(F.lit(0.0), _blend(weights)), 10).alias("predicted_percent")
-    return cases.where(F.col("year") == year).select(*COUNTY, "last_percent", "actual_percent", predicted)
+    return cases.where(F.col("target_year") == year).select(*COUNTY, "last_percent", "actual_percent", predicted)
 
 
 def forecast_errors(forecast: DataFrame) -> DataFrame:
@@ -64,57 +63,76 @@ def forecast_errors(forecast: DataFrame) -> DataFrame:
     )
 
 
-def _cases(past: DataFrame, unemployment: DataFrame) -> DataFrame:
-    """For each county and the year after one of its rates, the features that are known before that year's deaths."""
-    so_far = Window.partitionBy(*COUNTY).orderBy("year")
-    history = past.withColumns(
-        {"exposure": F.sum("people").over(so_far), "events": F.sum(F.col("rate") * F.col("people")).over(so_far)}
-    )
-    state_years = past.groupBy("state", "year").agg(
-        F.expr("sum(rate * people) AS events"), F.expr("sum(people) AS people"), F.expr("avg(jobless) AS state_jobless")
+def _histories(rates: DataFrame, unemployment: DataFrame) -> DataFrame:
+    """Each county and year with a rate: its totals up to that year, and the next year's unemployment and rate."""
+    known_rates = rates.dropna(subset="suicide_percent").drop("unemployment_percent")
+    yearly = (
+        stack([known_rates, unemployment])
+        .groupBy(*COUNTY, "year")
+        .agg(
+            F.avg("suicide_percent").alias("rate"),
+            F.avg(F.abs("population")).alias("people"),
+            F.avg("unemployment_percent").alias("jobless"),
+        )
     )
-    state_so_far = Window.partitionBy("state").orderBy("year")
-    state_rate = F.sum("events").over(state_so_far) / F.sum("people").over(state_so_far)
-    states = state_years.select("state", "year", "state_jobless", state_rate.alias("state_rate"))
-    coming = unemployment.groupBy(*COUNTY, "year").agg(F.avg("unemployment_percent").alias("coming_jobless"))
-    return (
-        join_summary(history, states, ["state", "year"])
-        .withColumn("year", F.col("year") + 1)
-        .join(coming, [*COUNTY, "year"], "left")
-        .selectExpr(
-            *COUNTY,
-            "year",
-            "state_rate",
-            "rate AS last_percent",
-            "events / exposure AS own_rate",
-            "1 - 20 / (20 + abs(state_rate) / 100 * exposure) AS trust",
-            "nanvl(zeroifnull(coming_jobless - jobless), 0) AS unemployment_rise",
-            "nanvl(zeroifnull(jobless - state_jobless), 0) AS unemployment_gap",
+    so_far = Window.partitionBy(*COUNTY).orderBy("year")
+    next_year = so_far.rangeBetween(1, 1)
+    return yearly.select(
+        "*",
+        F.sum("people").over(so_far).alias("exposure"),
+        F.sum(F.col("rate") * F.col("people")).over(so_far).alias("events"),
+        F.max("jobless").over(next_year).alias("next_jobless"),
+        F.max("rate").over(next_year).alias("next_rate"),
+    ).dropna(subset="rate")
+
+
+def _cases(histories: DataFrame) -> DataFrame:
+    """For each history, the outcome of the next year and the features that are known before its deaths."""
+    so_far = Window.partitionBy("state").orderBy("year")
+    states = (
+        histories.groupBy("state", "year")
+        .agg(
+            F.sum(F.col("rate") * F.col("people")).alias("events"),
+            F.sum("people").alias("people"),
+            F.avg("jobless").alias("state_jobless"),
         )
-        .selectExpr(*COUNTY, "year", "last_percent", *(f"{term} AS f{index}" for index, term in enumerate(_FEATURES)))
+        .withColumn("state_rate", F.sum("events").over(so_far) / F.sum("people").over(so_far))
+        .drop("events", "people")
+    )
+    known = join_summary(histories, states, ["state", "year"]).selectExpr(
+        *COUNTY,
+        "year + 1 AS target_year",
+        "rate AS last_percent",
+        "next_rate AS actual_percent",
+        "state_rate",
+        "events / exposure AS own_rate",
+        f"1 - {_HALF_TRUST_DEATHS} / ({_HALF_TRUST_DEATHS} + abs(state_rate) / 100 * exposure) AS trust",
+        "nanvl(zeroifnull(next_jobless - jobless), 0) AS unemployment_rise",
+        "nanvl(zeroifnull(jobless - state_jobless), 0) AS unemployment_gap",
     )
+    features = [f"{term} AS {name}" for name, term in _FEATURES.items()]
+    return known.selectExpr(*COUNTY, "target_year", "last_percent", "actual_percent", *features)
 
 
 def _blend(weights: np.ndarray) -> Column:
-    return F.expr(" + ".join(f"{weight:.9e}D * f{index}" for index, weight in enumerate(weights)))
+    return F.expr(" + ".join(f"{weight:.9e}D * {name}" for name, weight in zip(_FEATURES, weights)))
 
 
 def _least_absolute_weights(cases: DataFrame) -> np.ndarray:
     """Iteratively reweighted least squares. Each pass is one scan that returns the normal equations."""
-    size = len(_FEATURES)
-    columns = [*(f"f{index}" for index in range(size)), "actual_percent"]
-    products = ", ".join(f"sum(weight * {a} * {b})" for a in columns[:size] for b in columns)
+    products = ", ".join(f"sum(weight * {a} * {b})" for a in _FEATURES for b in [*_FEATURES, "actual_percent"])
     weights = _PRIOR_WEIGHTS
     for _ in range(_FITTING_PASSES):
-        error = F.abs(F.col("actual_percent") - _blend(weights))
-        weighted = cases.withColumn("weight", 1 / F.greatest(error, F.abs("f0") / 50, F.lit(1e-12)))
-        count, sums = weighted.selectExpr("count(*)", f"array({products})").first()
+        # The floor keeps a case that happens to be forecast exactly from outweighing all others.
+        error = F.greatest(F.abs(F.col("actual_percent") - _blend(weights)), F.abs("level") / 50, F.lit(1e-12))
+        count, sums = cases.withColumn("weight", 1 / error).selectExpr("count(*)", f"array({products})").first()
         if count == 0:
             break
-        equations = np.array(sums).reshape(size, size + 1)
+        equations = np.reshape(sums, (len(_FEATURES), -1))
+        left, right = equations[:, :-1], equations[:, -1]
         # A ridge worth about one case holds undetermined weights at their prior.
-        ridge = np.median(np.diag(equations)) / count + 1e-12
-        weights = np.linalg.lstsq(equations[:, :size] + ridge * np.eye(size), equations[:, size] + ridge * _PRIOR_WEIGHTS)[0]
+        ridge = np.median(np.diag(left)) / count + 1e-12
+        weights = np.linalg.lstsq(left + ridge * np.eye(len(left)), right + ridge * _PRIOR_WEIGHTS)[0]
     return weights
 
 
@@ -122,7 +140,7 @@ def _least_absolute_weights(cases: DataFrame) -> np.ndarray:
 def forecast_county_rates(
     spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY, output: str | None = None
 ) -> DataFrame:
-    """Forecast the study's last year without its deaths, and store the error beside that of repeating the year before."""
+    """Forecast the study's last year without its deaths; store the error beside that of repeating the year before."""
     sources = read_sources(spark, data_dir, *COUNTY_FIGURES)
     unemployment = counties.clean_unemployment(sources["county_unemployment"], study)
     forecast = forecast_rates(counties.panel(sources, study), unemployment, study.last_year)

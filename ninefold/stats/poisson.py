@@ -27,9 +27,7 @@ def fit_poisson(rates: DataFrame) -> DataFrame:
         .agg(F.expr("sum(double(suicides)) AS deaths"), F.expr("sum(double(population)) AS exposure"))
     )
     years = {row.year: row for row in sorted(_describe_years(cells).collect())}
-    # If all deaths fall at each year's lowest or highest unemployment, the likelihood rises without end.
-    is_bounded = any(y.has_deaths_above_low for y in years.values()) and any(y.has_deaths_below_high for y in years.values())
-    estimates = _maximise(cells, years) if is_bounded else [None] * (1 + len(years))
+    estimates = _maximise(cells, years) if _has_maximum(years) else [None] * (1 + len(years))
     terms = ["unemployment_percent", *(f"year_{year}" for year in years)]
     fitted = small_frame(rates.sparkSession, list(zip(terms, estimates)), "term string, estimate double")
     return fitted.withColumn("exp_estimate", F.exp("estimate"))
@@ -47,6 +45,12 @@ def _describe_years(cells: DataFrame) -> DataFrame:
     return cells.groupBy("year").agg(*map(F.expr, facts)).where("deaths > 0")
 
 
+def _has_maximum(years: dict[int, Row]) -> bool:
+    """If all deaths fall at each year's lowest unemployment, or all at its highest, the likelihood never peaks."""
+    any_above_low = any(year.has_deaths_above_low for year in years.values())
+    return any_above_low and any(year.has_deaths_below_high for year in years.values())
+
+
 def _maximise(cells: DataFrame, years: dict[int, Row]) -> list[float]:
     """``b`` and each year's ``a``. Newton steps are held inside the bracket that the signs of the score give."""
     slope, low, high = 0.0, -math.inf, math.inf

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from ninefold.functions.measures import snap_to_zero
@@ -46,42 +46,38 @@ def fit_fixed_effects(rows: DataFrame, x: str, y: str, unit: Sequence[str], year
     unit (Frisch, Waugh and Lovell). Spark sums the products of these centred columns in one pass,
     which leaves a system with one equation per year.
     """
-    sums = _within_unit_products(rows.dropna(subset=[x, y]).selectExpr(*unit, "year", f"{x} AS x", f"{y} AS y"), unit, years)
-    slope, residual = None, 0.0
-    if sums["units"]:
-        measures = np.array(sums["measures"]).reshape(2, 2)
-        mixed = np.array(sums["mixed"]).reshape(len(years), 2)
-        indicators = np.array(sums["indicators"]).reshape(len(years), len(years))
-        (xx, xy), (_, yy) = measures - mixed.T @ np.linalg.pinv(indicators, _NEGLIGIBLE_SHARE, hermitian=True) @ mixed
-        if xx > _NEGLIGIBLE_SHARE * measures[0, 0]:
-            slope = float(xy / xx)
-        residual = float(yy - (slope or 0.0) * xy)
-        if residual <= _NEGLIGIBLE_SHARE * measures[1, 1]:
-            residual = 0.0
-    return small_frame(
-        rows.sparkSession,
-        [(sums["rows"] or 0, sums["units"], slope, residual)],
-        "row_count bigint, county_count bigint, slope double, residual_sum_squares double",
-    )
-
-
-def _within_unit_products(rows: DataFrame, unit: Sequence[str], years: Sequence[int]) -> dict:
-    """Sums of products of centred columns: ``measures`` with each other, with the year ``indicators``, and ``mixed``."""
-    per_unit = [
-        "count(*) AS n",
-        "avg(x) AS mean_x",
-        "avg(y) AS mean_y",
-        *(f"covar_pop({a}, {b}) AS {a}{b}" for a, b in ("xx", "xy", "yy")),
-        *(f"sum(if(year = {year}, {term}, 0)) AS {name}_{year}" for year in years for name, term in zip("nxy", ["1D", *"xy"])),
-    ]
+    complete = rows.dropna(subset=[x, y]).selectExpr(*unit, "year", f"{x} AS x", f"{y} AS y")
+    sums = _within_unit_products(complete, unit, years)
+    result = (sums.rows, sums.units, *_slope_and_residual(sums)) if sums.units else (0, 0, None, 0.0)
+    schema = "row_count bigint, county_count bigint, slope double, residual_sum_squares double"
+    return small_frame(rows.sparkSession, [result], schema)
+
+
+def _within_unit_products(rows: DataFrame, unit: Sequence[str], years: Sequence[int]) -> Row:
+    """Sums of products of centred columns, as flat matrices: of ``measures``, of year ``indicators``, and ``mixed``."""
+    per_unit = ["count(*) AS n", "avg(x) AS mean_x", "avg(y) AS mean_y"]
+    per_unit += ["var_pop(x) AS xx", "covar_pop(x, y) AS xy", "var_pop(y) AS yy"]
+    for year in years:
+        for name, term in (("n", "1D"), ("x", "x"), ("y", "y")):
+            per_unit.append(f"sum(if(year = {year}, {term}, 0)) AS {name}_{year}")
     products = {
-        "measures": [f"n * {pair}" for pair in ("xx", "xy", "xy", "yy")],
-        "mixed": [f"{v}_{year} - n_{year} * mean_{v}" for year in years for v in "xy"],
+        "measures": ["n * xx", "n * xy", "n * xy", "n * yy"],
+        "mixed": [f"{measure}_{year} - n_{year} * mean_{measure}" for year in years for measure in ("x", "y")],
         "indicators": [f"n_{a} * ({int(a == b)} - n_{b} / n)" for a in years for b in years],
     }
     totals = [f"array({', '.join(f'sum({term})' for term in terms)}) AS {name}" for name, terms in products.items()]
     units = rows.groupBy(*unit).agg(*map(F.expr, per_unit))
-    return units.selectExpr("sum(n) AS rows", "count(*) AS units", *totals).first().asDict()
+    return units.selectExpr("sum(n) AS rows", "count(*) AS units", *totals).first()
+
+
+def _slope_and_residual(sums: Row) -> tuple[float | None, float]:
+    """Take the years' share out of the products of the measures, and fit the slope to what is left."""
+    measures, mixed = np.reshape(sums.measures, (2, 2)), np.reshape(sums.mixed, (-1, 2))
+    indicators = np.reshape(sums.indicators, (len(mixed), len(mixed)))
+    (xx, xy), (_, yy) = measures - mixed.T @ np.linalg.pinv(indicators, _NEGLIGIBLE_SHARE, hermitian=True) @ mixed
+    slope = float(xy / xx) if xx > _NEGLIGIBLE_SHARE * measures[0, 0] else None
+    residual = float(yy - (slope or 0.0) * xy)
+    return slope, residual if residual > _NEGLIGIBLE_SHARE * measures[1, 1] else 0.0
 
 
 @job

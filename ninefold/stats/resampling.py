@@ -6,7 +6,9 @@ import numpy as np
 import pyarrow as pa
 
 BLOCK_UNITS = 1024
-MOMENTS = ["n", "x", "y", "xx", "yy", "xy"]
+
+# The sums from which a correlation follows, each with the term that it adds up.
+MOMENTS = {"n": "1D", "x": "x", "y": "y", "xx": "x * x", "yy": "y * y", "xy": "x * y"}
 
 
 def resample_block(block: pa.Table, resamples: int, seed: int) -> pa.Table:

@@ -15,23 +15,27 @@ from ninefold.study import DEFAULT_STUDY, Study
 
 def standardised_trajectories(rates: DataFrame, study: Study) -> DataFrame:
     """One row per county that has both measures in all years, each scaled to mean 0 and deviation 1."""
-    means = {f"{measure}_{year}": f"avg(if(year = {year}, {measure}, NULL))" for measure in MEASURES for year in study.years}
-    courses = rates.groupBy(*COUNTY).agg(*(F.expr(f"{mean} AS {name}") for name, mean in means.items()))
-    courses = checkpoint(courses.dropna(subset=list(means)))
-    scales = courses.selectExpr(*(f"struct(avg({f}), stddev_pop({f}), min({f}) < max({f}))" for f in means)).first()
+    means = {
+        f"{measure}_{year}": F.expr(f"avg({measure}) FILTER (WHERE year = {year})")
+        for measure in MEASURES
+        for year in study.years
+    }
+    courses = rates.groupBy(*COUNTY).agg(*(mean.alias(name) for name, mean in means.items()))
+    complete = checkpoint(courses.dropna(subset=list(means)))
+    scales = [f"struct(avg({name}), stddev_pop({name}), min({name}) < max({name}))" for name in means]
     scaled = [
         f"({name} - {centre:.15e}D) / {deviation:.12e}D AS {name}" if varies else f"0D AS {name}"
-        for name, (centre, deviation, varies) in zip(means, scales)
+        for name, (centre, deviation, varies) in zip(means, complete.selectExpr(*scales).first())
     ]
-    return courses.selectExpr(*COUNTY, *scaled)
+    return complete.selectExpr(*COUNTY, *scaled)
 
 
 def cluster_trajectories(rates: DataFrame, study: Study, clusters: int) -> DataFrame:
     """K-means on `standardised_trajectories`, started from equal-count groups of low to high overall level."""
     points = standardised_trajectories(rates, study)
     features = points.drop(*COUNTY).columns
-    level = F.expr(f"round({' + '.join(features)}, 9)")
-    start = checkpoint(with_tiles(points.withColumns({"level": level, "all": F.lit(0)}), {"tile": "level"}, ["all"], COUNTY, clusters))
+    levelled = points.selectExpr("*", f"round({' + '.join(features)}, 9) AS level", "true AS nationwide")
+    start = checkpoint(with_tiles(levelled, {"tile": "level"}, ["nationwide"], COUNTY, clusters))
     return refine_clusters(start, features, "tile", clusters).select(*COUNTY, "cluster_id", "distance")
 
 

@@ -18,7 +18,8 @@ COUNTY_DEATHS_SCHEMA = (
     "deaths string, population string"
 )
 REVISIONS_SCHEMA = (
-    f"revision_id bigint, issued_at timestamp_ntz, received_at timestamp_ntz, change_kind string, {COUNTY_DEATHS_SCHEMA}"
+    "revision_id bigint, issued_at timestamp_ntz, received_at timestamp_ntz, change_kind string, "
+    + COUNTY_DEATHS_SCHEMA
 )
 
 

@@ -31,11 +31,11 @@ class LiveCountyLayers:
         self._layers = ShardedTable(store, _NAME, CLASS_GROUP, shard_by=["state"], partition_by=["year"])
 
     def writer(self) -> DataStreamWriter:
-        """The stream, after storing the starting layers and rows if this is the first run."""
+        """The stream, after storing the starting rows and layers if this is the first run."""
         if not self._deaths.original.is_complete():
-            starting_rows = counties.studied_deaths(self._sources["county_deaths"], self._study)
-            self._layers.rebuild(self._draw(starting_rows))
-            self._deaths.load(starting_rows)
+            self._deaths.load(counties.studied_deaths(self._sources["county_deaths"], self._study))
+        if not (self._layers.is_complete() or self._deaths.ledger.exists()):
+            self._layers.rebuild(self._draw(self._deaths.original.read()))
         return resumable(self._feed, self._store, _NAME).foreachBatch(lambda batch, _: self.apply(batch))
 
     def read(self) -> DataFrame:

@@ -27,31 +27,33 @@ class UpsertingStream:
     rebuilt from the log if its update is cut off.
     """
 
-    def __init__(self, summary: DataFrame, store: Store, name: str, key: Sequence[str], shard_by: Sequence[str]) -> None:
+    def __init__(self, summary: DataFrame, store: Store, name: str, key: Sequence[str], shard_by: str) -> None:
         self._summary, self._store, self._name = summary, store, name
-        self._table = ShardedTable(store, name, key, shard_by)
+        self._table = ShardedTable(store, name, key, [shard_by])
         self._log = store.table(f"{name}_log", "batch")
 
     def writer(self) -> DataStreamWriter:
+        """The stream, ready to start or to resume."""
         return resumable(self._summary, self._store, self._name).outputMode("update").foreachBatch(self._upsert)
 
     def read(self) -> DataFrame:
+        """The latest row of every key."""
         return self._table.read()
 
     def _upsert(self, changed: DataFrame, batch: int) -> None:
         key = self._table.key
         self._log.replace_partitions(changed.withColumn("batch", F.lit(batch).cast("bigint")), [(batch,)])
-        log = self._log.read()
-        if self._table.is_complete() and batch > 0:
-            logged = log.where(F.col("batch") == batch).drop("batch")
+        if batch > 0 and self._table.is_complete():
+            logged = self._log.read_partition((batch,))
             self._table.replace(logged.select(*key), logged)
         else:
+            history = self._log.read().where(F.col("batch") <= batch)
             latest = F.max_by(F.struct(*changed.columns), "batch").alias("latest")
-            self._table.rebuild(log.where(F.col("batch") <= batch).groupBy(*key).agg(latest).select("latest.*"))
+            self._table.rebuild(history.groupBy(*key).agg(latest).select("latest.*"))
 
 
 def latest_revisions(feed: DataFrame) -> DataFrame:
-    """Per figure, its winning revision and its number of distinct revisions. Works on tables and streams."""
+    """Per figure, its winning revision and its number of distinct revisions, from a table or stream."""
     winner = F.max(F.struct(*PRECEDENCE, "change_kind", "deaths", "population")).alias("winner")
     distinct = accepted_revisions(feed).dropDuplicates(["revision_id"])
     figures = distinct.groupBy(*FIGURE_KEY).agg(winner, F.count("*").alias("revision_count"))
@@ -59,7 +61,7 @@ def latest_revisions(feed: DataFrame) -> DataFrame:
 
 
 def revision_activity(feed: DataFrame) -> DataFrame:
-    """Per state and day of issue, its distinct revisions, withdrawals and late arrivals. Works on tables and streams."""
+    """Per state and day of issue, its distinct revisions, withdrawals and late arrivals, from a table or stream."""
     return (
         feed.where(F.col("state").isNotNull())
         .selectExpr(
@@ -81,10 +83,10 @@ def revision_activity(feed: DataFrame) -> DataFrame:
 
 def latest_revisions_stream(feed: DataFrame, store: Store) -> UpsertingStream:
     """Keep `latest_revisions` current in the store."""
-    return UpsertingStream(latest_revisions(feed), store, "latest_revisions", FIGURE_KEY, shard_by=["geoid20"])
+    return UpsertingStream(latest_revisions(feed), store, "latest_revisions", FIGURE_KEY, shard_by="geoid20")
 
 
 def revision_activity_stream(feed: DataFrame, store: Store) -> UpsertingStream:
     """Keep `revision_activity` current in the store. A batch of recent revisions rewrites only its days' shards."""
     key = ["state", "issue_date"]
-    return UpsertingStream(revision_activity(feed), store, "revision_activity", key, shard_by=["issue_date"])
+    return UpsertingStream(revision_activity(feed), store, "revision_activity", key, shard_by="issue_date")

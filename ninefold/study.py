@@ -30,6 +30,7 @@ class Study:
 
     @property
     def years(self) -> range:
+        """All years of the study."""
         return range(self.first_year, self.last_year + 1)
 
     @property
@@ -43,6 +44,7 @@ class Study:
         return "_".join(re.findall(r"[a-z0-9]+", self.cause.lower())) or "deaths"
 
     def covers(self, year_column: str) -> Column:
+        """Whether a column holds one of the study's years."""
         return F.col(year_column).between(self.first_year, self.last_year)
 
 

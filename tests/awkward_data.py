@@ -26,8 +26,8 @@ _NEVER_NULL = {
 _UNIQUE_ROWS = {"state_boundaries", "county_boundaries", "orders", "customer"}
 _NUMERIC_PREFIXES = ("rate_", "pop_", "annual_", "deaths", "population", "state_fips", "county_code", "geoid20")
 
-_CELLS = ["", " ", "0", "-3", "+7", " 12 ", "\t5", "5\n", "1e1", ".5", "7.", "1e999", "NaN", "0x1F", "5d", "1,2", "\u0663"]
-_CELLS += ["-0.0", "9" * 19, "5000000000", 'say "4"', "a\r\nb", "back\\", "\r", "#1"]
+_CELLS = ["", " ", "0", "-3", "+7", " 12 ", "\t5", "5\n", "1e1", ".5", "7.", "1e999", "NaN", "0x1F", "5d"]
+_CELLS += ["1,2", "\u0663", "-0.0", "9" * 19, "5000000000", 'say "4"', "a\r\nb", "back\\", "\r", "#1"]
 _NAME_CHANGES = [str.upper, str.lower, " {}".format, "{} ".format, ",{}".format, "{}\u0301x".format, '"{}"\n'.format]
 
 GEOMETRIES = {

@@ -1,3 +1,5 @@
+"""One Spark session for all tests, and the folders of tables that they run on."""
+
 from __future__ import annotations
 
 from collections.abc import Iterator
@@ -9,12 +11,13 @@ from ninefold.operators.skew import MAX_GROUP_ROWS_SETTING
 from ninefold.session import build_session
 from ninefold.sources.store import Store
 from tests.awkward_data import awkward_tables
-from tests.support import data_folder, write_tables
+from tests.support import data_folder, session_settings, write_tables
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     settings = {
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
@@ -64,8 +67,5 @@ def tiny_tasks(spark: SparkSession) -> Iterator[None]:
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
     }
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name in settings:
-        spark.conf.unset(name)
+    with session_settings(spark, settings):
+        yield

@@ -7,8 +7,8 @@ import math
 import os
 import struct
 from collections import defaultdict
-from collections.abc import Iterable, Mapping, Sequence
-from contextlib import AbstractContextManager, redirect_stdout
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import AbstractContextManager, contextmanager, redirect_stdout
 from pathlib import Path
 from unittest.mock import patch
 
@@ -152,3 +152,19 @@ def failing_table_write(name: str) -> AbstractContextManager:
 def injected_failure() -> AbstractContextManager:
     """Expect the error of `failing` or `failing_table_write`, in whatever Spark wraps it."""
     return pytest.raises(Exception, match=_FAILURE)
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change some settings for the length of a block."""
+    earlier = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in earlier.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

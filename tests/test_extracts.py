@@ -1,3 +1,5 @@
+"""The jobs on delivered CSV files, against the standard library's reader."""
+
 from __future__ import annotations
 
 import re

@@ -1,3 +1,5 @@
+"""The jobs on geometry, against calculations that look at one point at a time."""
+
 from __future__ import annotations
 
 import json

@@ -1,3 +1,5 @@
+"""The audits that SQL cannot state, and the quarantines that the others leave."""
+
 from __future__ import annotations
 
 import json

@@ -22,7 +22,7 @@ from ninefold.stats.small_counts import censored_rates, estimate_suppressed_coun
 from ninefold.stats.trajectories import cluster_county_trajectories, cluster_trajectories
 from ninefold.study import Study
 from tests.plain_csv import whole
-from tests.support import assert_same_rows, grouped, read_rows, twin_rows
+from tests.support import assert_same_rows, grouped, read_rows, twin_rows, twin_table
 
 X, Y = "unemployment_percent", "suicide_percent"
 
@@ -48,7 +48,7 @@ def test_sketched_limits_lie_near_the_exact_thirds(spark, data_dir):
 def test_quick_classes_are_explained_by_two_limits_per_year(spark, data_dir):
     classes = approx_national_classes(spark, data_dir)
     kept = classes.columns[:6]
-    assert_same_rows(classes.select(kept), [[row[c] for c in kept] for row in twin_rows("county_suicide_rates", data_dir)])
+    assert_same_rows(classes.select(kept), twin_table("county_suicide_rates", data_dir).select(kept))
     assert classes.where("NOT bimode <=> concat(unemployment_tile, '.', suicide_tile)").isEmpty()
     for _, rows in classes.toPandas().groupby("year"):
         for measure, tile in ((X, "unemployment_tile"), (Y, "suicide_tile")):
@@ -126,14 +126,16 @@ def test_bootstrap_interval_is_near_that_of_many_plain_resamples(spark, medium_d
     for year, state_count, pearson, *ends in intervals:
         states = [rows[[X, Y]].to_numpy() for _, rows in rates[rates.year == year].groupby("state")]
         draws = chance.integers(len(states), size=(5000, len(states)))
-        ideal = np.percentile([np.corrcoef(np.vstack([states[s] for s in draw]).T)[0, 1] for draw in draws], [2.5, 97.5])
+        resampled = [np.corrcoef(np.vstack([states[state] for state in draw]).T)[0, 1] for draw in draws]
+        ideal = np.percentile(resampled, [2.5, 97.5])
         assert (state_count, pearson) == (len(states), pytest.approx(np.corrcoef(np.vstack(states).T)[0, 1]))
         assert ends == pytest.approx(ideal, abs=0.12 * np.ptp(ideal))
     assert_same_rows(bootstrap_correlation_interval(spark, medium_data), intervals, tolerance=0)
 
 
 def test_no_interval_for_few_states_or_a_constant_measure(spark):
-    rows = [(2007, f"s{n}", float(n), float(n * n)) for n in range(9)] + [(2008, f"s{n}", 0.1, n / 7) for n in range(20)]
+    rows = [(2007, f"s{n}", float(n), float(n * n)) for n in range(9)]
+    rows += [(2008, f"s{n}", 0.1, n / 7) for n in range(20)]
     found = bootstrap_correlation(spark.createDataFrame(rows, "year int, state string, x double, y double"), "x", "y")
     pearson = float(np.corrcoef(np.arange(9), np.arange(9) ** 2)[0, 1])
     assert_same_rows(found, [(2007, 9, pearson, None, None), (2008, 20, None, None, None)])
@@ -157,7 +159,8 @@ def test_fixed_effects_equal_a_regression_on_all_indicators(spark, data_dir):
 
 @pytest.mark.parametrize("year_effect", [0.0, 0.7])
 def test_no_slope_where_the_constants_explain_unemployment(spark, year_effect):
-    rows = [(unit, year, 0.1 * unit + year_effect * year, float(unit == year)) for unit in range(3) for year in range(3)]
+    cells = [(unit, year) for unit in range(3) for year in range(3)]
+    rows = [(unit, year, 0.1 * unit + year_effect * year, float(unit == year)) for unit, year in cells]
     panel = spark.createDataFrame(rows, "unit int, year int, x double, y double")
     assert_same_rows(fit_fixed_effects(panel, "x", "y", ["unit"], range(5)), [(9, 3, None, 2.0)])
 
@@ -168,7 +171,8 @@ def test_count_model_solves_its_score_equations(spark, data_dir):
     rows = rates_frame(data_dir).dropna(subset=[X]).query("suicides >= 0 and population > 0")
     levels = rows.year.map(lambda year: estimates[f"year_{year}"])
     design = np.column_stack([rows[X], pd.get_dummies(rows.year)]).astype(float)
-    assert rows.population * np.exp(levels + estimates[X] * rows[X]) @ design == pytest.approx(rows.suicides @ design, 1e-10)
+    expected_deaths = rows.population * np.exp(levels + estimates[X] * rows[X])
+    assert expected_deaths @ design == pytest.approx(rows.suicides @ design, 1e-10)
     assert len(fitted) == 6 and all(row.exp_estimate == pytest.approx(math.exp(row.estimate)) for row in fitted)
 
 
@@ -218,14 +222,15 @@ def test_all_clusters_are_used_when_most_counties_are_alike(spark):
 
 def test_forecast_beats_repeating_the_last_year_and_says_by_how_much(spark, medium_data, store):
     forecast = forecast_county_rates(spark, medium_data, output=store.root).toPandas().dropna()
-    errors = [float((forecast[c] - forecast.actual_percent).abs().mean()) for c in ("predicted_percent", "last_percent")]
+    errors = forecast[["predicted_percent", "last_percent"]].sub(forecast.actual_percent, axis=0).abs().mean().tolist()
     assert errors[0] < 0.9 * errors[1]
     assert_same_rows(store.table("forecast_errors").read(), [(len(forecast), *errors)])
 
 
 def test_every_county_with_a_last_rate_gets_a_forecast(spark, data_dir):
     yearly = rates_frame(data_dir).pivot_table(Y, ["state", "county"], "year").dropna(subset=2010)
-    expected = [(*key, last, None if math.isnan(actual) else actual) for key, last, actual in yearly[[2010, 2011]].itertuples()]
+    last_two = yearly[[2010, 2011]].itertuples()
+    expected = [(*key, last, None if math.isnan(actual) else actual) for key, last, actual in last_two]
     forecast = forecast_county_rates(spark, data_dir)
     assert_same_rows(forecast.drop("predicted_percent"), expected)
     assert all(0 <= row.predicted_percent < math.inf for row in forecast.collect())
@@ -235,6 +240,7 @@ def test_forecast_does_not_see_the_deaths_of_its_year(spark, small_data):
     rates = counties.county_suicide_rates(spark, small_data)
     unemployment = counties.clean_unemployment(read_source(spark, small_data, "county_unemployment"), Study())
     with_deaths, without = (
-        forecast_rates(rows, unemployment, 2011).drop("actual_percent") for rows in (rates, rates.where(F.col("year") < 2011))
+        forecast_rates(rows, unemployment, 2011).drop("actual_percent")
+        for rows in (rates, rates.where(F.col("year") < 2011))
     )
     assert_same_rows(with_deaths, without, tolerance=0)

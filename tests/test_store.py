@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ninefold.sources.sharded import ShardedTable
 from ninefold.sources.store import IncompleteTableError
-from tests.support import assert_same_rows, data_files, failing, injected_failure
+from tests.support import assert_same_rows, data_files, failing, injected_failure, session_settings
 
 
 @pytest.fixture
@@ -19,11 +19,8 @@ def figures(spark):
 
 def test_a_write_replaces_all_years_whatever_the_session_prefers(spark, store, figures):
     store.write_years("figures", figures, range(2007, 2010))
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
+    with session_settings(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
         stored = store.write_years("figures", figures.where("year = 2009"), [2009])
-    finally:
-        spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
     assert_same_rows(stored, figures.where("year = 2009"))
 
 

@@ -1,3 +1,5 @@
+"""Map tiles are decoded and compared, pixel by pixel, with plain ray casting."""
+
 from __future__ import annotations
 
 import struct
