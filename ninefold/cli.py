@@ -17,7 +17,7 @@ from ninefold.maps.shapefiles import export_shapefiles
 from ninefold.plans.atlas import export_stored_layers, layer_totals, publish_atlas
 from ninefold.plans.new_year import add_year
 from ninefold.session import build_session
-from ninefold.sources.layouts import ATLAS_SOURCES, COUNTY_FIGURES
+from ninefold.sources.layouts import ATLAS_SOURCES, COUNTY_FIGURES, COUNTY_LAYER_SOURCES
 from ninefold.sources.locations import open_sources
 from ninefold.sources.store import Store
 from ninefold.sources.tables import read_source, read_sources
@@ -107,7 +107,7 @@ def _open_stream(spark: SparkSession, options: Options) -> StoredStream:
         return latest_revisions_stream(feed, store)
     if options.stream == "revision-activity":
         return revision_activity_stream(feed, store)
-    return LiveCountyLayers(feed, read_sources(spark, options.data, *COUNTY_FIGURES, "county_boundaries"), store, study)
+    return LiveCountyLayers(feed, read_sources(spark, options.data, *COUNTY_LAYER_SOURCES), store, study)
 
 
 def _build_parser() -> argparse.ArgumentParser:

@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# A standard normal value lies within this distance of 0 in 95% of cases.
+Z_95 = 1.96
+
 
 def percent(part: str, whole: str) -> Column:
     """``100 * (part / whole)`` as a double; null if either is null or ``whole`` is 0.

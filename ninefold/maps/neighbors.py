@@ -1,4 +1,4 @@
-"""Counties that touch, and the patterns that the maps show among them."""
+"""Counties that touch, and the regions of one colour that they form."""
 
 from __future__ import annotations
 
@@ -7,14 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ninefold.functions.measures import snap_to_zero, varies
 from ninefold.jobs import job
 from ninefold.operators.adjacency import contacts, shape_id, shape_points, touching_shapes
 from ninefold.operators.components import connected_components
 from ninefold.operators.skew import with_group_totals
 from ninefold.plans import counties
 from ninefold.runtime import checkpoint, run_concurrently
-from ninefold.sources.layouts import COUNTY_FIGURES
+from ninefold.sources.layouts import COUNTY_LAYER_SOURCES
 from ninefold.sources.tables import read_source, read_sources
 from ninefold.study import DEFAULT_STUDY, Study
 
@@ -29,54 +28,6 @@ def neighbor_pairs(boundaries: DataFrame) -> DataFrame:
     )
 
 
-def morans_i(features: DataFrame, touching: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Moran's I of the ``value`` of features with a ``shape_id``, for each of the few maps named by ``by``.
-
-    Features of one shape are summed first, so the pairs among copies are counted and never listed.
-    """
-    maps = checkpoint(
-        features.groupBy(*by).agg(
-            F.count("*").alias("feature_count"),
-            F.avg("value").alias("mean"),
-            F.when(varies("value"), F.var_pop("value")).alias("variance"),
-        )
-    )
-    one_row_per_map = F.broadcast(maps)
-    deviations = features.join(one_row_per_map, list(by)).withColumn("deviation", F.col("value") - F.col("mean"))
-    statistic = F.try_divide("products", F.col("pair_count") * F.col("variance"))
-    return maps.join(_neighbor_products(deviations, touching, by), list(by), "left").select(
-        *by,
-        "feature_count",
-        F.zeroifnull("pair_count").alias("pair_count"),
-        snap_to_zero(statistic, 1e-9).alias("morans_i"),
-    )
-
-
-def _neighbor_products(features: DataFrame, touching: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Per map, its pairs of neighbours and the sum of the ``products`` of their deviations.
-
-    A shape takes its sums for all maps through the joins in one row.
-    """
-    sums = "struct(count(*) AS n, sum(deviation) AS sum, sum(deviation * deviation) AS squares) AS sums"
-    shapes = (
-        features.groupBy("shape_id", *by)
-        .agg(F.expr(sums))
-        .groupBy("shape_id")
-        .agg(F.map_from_entries(F.collect_list(F.struct(F.struct(*by), "sums"))))
-    )
-    return (
-        touching.join(shapes.toDF("shape_a", "sums_a"), "shape_a")
-        .join(shapes.toDF("shape_b", "sums_b"), "shape_b")
-        .selectExpr("shape_a = shape_b AS is_copy", "explode(sums_a) AS (key, a)", "sums_b")
-        .selectExpr("key.*", "is_copy", "a", "try_element_at(sums_b, key) AS b")
-        .groupBy(*by)
-        .agg(
-            F.expr("sum(if(is_copy, a.n * (a.n - 1) div 2, a.n * b.n)) AS pair_count"),
-            F.expr("sum(if(is_copy, (a.sum * a.sum - a.squares) / 2, a.sum * b.sum)) AS products"),
-        )
-    )
-
-
 def regions(features: DataFrame, shape_contacts: DataFrame, by: Sequence[str]) -> DataFrame:
     """``region_id`` and ``region_size`` for each ``ogc_fid``: its patch of touching features that agree in ``by``.
 
@@ -92,7 +43,7 @@ def regions(features: DataFrame, shape_contacts: DataFrame, by: Sequence[str]) -
     return with_group_totals(members, ["component", *by], patch).drop("component")
 
 
-def _with_shape_ids(rows: DataFrame, boundaries: DataFrame) -> DataFrame:
+def with_shape_ids(rows: DataFrame, boundaries: DataFrame) -> DataFrame:
     """County map features that carry a ``shape_id`` in place of their polygons."""
     digests = boundaries.withColumn("geom", shape_id("geom"))
     return counties.with_boundaries(rows, digests).withColumnRenamed("geometry", "shape_id")
@@ -104,32 +55,14 @@ def county_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     return neighbor_pairs(read_source(spark, data_dir, "county_boundaries"))
 
 
-@job
-def spatial_autocorrelation(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
-    """Measure per year, by Moran's I, how much neighbouring counties resemble each other in either measure."""
-    sources = read_sources(spark, data_dir, *COUNTY_FIGURES, "county_boundaries")
-    boundaries = sources["county_boundaries"]
-    values = (
-        _with_shape_ids(counties.panel(sources, study), boundaries)
-        .groupBy("year", "ogc_fid", "shape_id")
-        .agg(*(F.max(measure).alias(measure) for measure in counties.MEASURES))
-        .unpivot(["year", "shape_id"], counties.MEASURES, "measure", "value")
-        .dropna(subset="value")
-    )
-    features, touching = run_concurrently(
-        spark, lambda: checkpoint(values), lambda: checkpoint(touching_shapes(shape_points(boundaries)))
-    )
-    return morans_i(features, touching, ["year", "measure"])
-
-
 @job
 def same_class_regions(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Find the connected patches of one colour on each yearly county map."""
-    sources = read_sources(spark, data_dir, *COUNTY_FIGURES, "county_boundaries")
+    sources = read_sources(spark, data_dir, *COUNTY_LAYER_SOURCES)
     boundaries = sources["county_boundaries"]
 
     def coloured_features() -> DataFrame:
-        features = _with_shape_ids(counties.classify_years(counties.panel(sources, study)), boundaries)
+        features = with_shape_ids(counties.classify_years(counties.panel(sources, study)), boundaries)
         return checkpoint(features.select("year", "bimode", "ogc_fid", "shape_id").distinct())
 
     inputs = run_concurrently(spark, coloured_features, lambda: contacts(shape_points(boundaries)))

@@ -107,6 +107,7 @@ LAYOUTS = {
 
 STATE_FIGURES = ("state_population", "state_deaths", "state_unemployment")
 COUNTY_FIGURES = ("county_deaths", "county_unemployment")
+COUNTY_LAYER_SOURCES = (*COUNTY_FIGURES, "county_boundaries")
 BOUNDARIES = ("state_boundaries", "county_boundaries")
 LAYER_SOURCES = (*STATE_FIGURES, *COUNTY_FIGURES, *BOUNDARIES)
 CATALOG = "geometry_columns"

@@ -41,7 +41,7 @@ class ShardedTable:
 
     def rebuild(self, rows: DataFrame, shards: int | None = None) -> None:
         """Replace all rows. The number of shards follows the cluster's size, and holds until the next rebuild."""
-        shards = shards or max(1, rows.sparkSession.sparkContext.defaultParallelism // 2)
+        shards = shards or rows.sparkSession.sparkContext.defaultParallelism
         self._table.write(self._by_folder(self._with_shard(rows, shards)))
 
     def replace(self, keys: DataFrame, rows: DataFrame) -> None:

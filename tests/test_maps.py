@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Iterator
 from pathlib import Path
 
 import numpy as np
 
+from ninefold.maps.autocorrelation import county_hot_spots, spatial_autocorrelation
 from ninefold.maps.extents import layer_extents
 from ninefold.maps.geojson import geojson_export
-from ninefold.maps.neighbors import county_neighbors, same_class_regions, spatial_autocorrelation
+from ninefold.maps.neighbors import county_neighbors, same_class_regions
 from ninefold.quality.boundaries import boundary_validation, validate_geometries
 from ninefold.study import Study
 from tests.awkward_data import GEOMETRIES
@@ -72,18 +74,36 @@ def test_neighbors_are_those_found_by_trying_all_pairs(spark, data_dir):
     assert_same_rows(county_neighbors(spark, data_dir), expected)
 
 
-def test_morans_i_follows_its_definition(spark, data_dir):
-    neighbors, expected = all_neighbors(data_dir), []
+def yearly_maps(data_dir: str) -> Iterator[tuple[int, str, dict[int, float]]]:
     for (year,), rows in grouped(twin_rows("county_annual_layers", data_dir), "year").items():
         for measure in ("suicide_percent", "unemployment_percent"):
             features = grouped((row for row in rows if row[measure] is not None), "ogc_fid")
-            values = {fid: max(row[measure] for row in copies) for (fid,), copies in features.items()}
-            mean, variance = np.mean(list(values.values())), np.var(list(values.values()))
-            products = [(values[a] - mean) * (values[b] - mean) for a, b in neighbors if a in values and b in values]
-            expected.append((year, measure, len(values), len(products), float(np.mean(products) / variance)))
+            yield year, measure, {fid: max(row[measure] for row in copies) for (fid,), copies in features.items()}
+
+
+def test_morans_i_follows_its_definition(spark, data_dir):
+    neighbors, expected = all_neighbors(data_dir), []
+    for year, measure, values in yearly_maps(data_dir):
+        mean, variance = np.mean(list(values.values())), np.var(list(values.values()))
+        products = [(values[a] - mean) * (values[b] - mean) for a, b in neighbors if a in values and b in values]
+        expected.append((year, measure, len(values), len(products), float(np.mean(products) / variance)))
     assert_same_rows(spatial_autocorrelation(spark, data_dir), expected)
 
 
+def test_hot_spots_follow_their_definition(spark, data_dir):
+    neighbors, expected = all_neighbors(data_dir), []
+    for year, measure, values in yearly_maps(data_dir):
+        x, n = np.array(list(values.values())), len(values)
+        weights = np.array([[a == b or (min(a, b), max(a, b)) in neighbors for b in values] for a in values])
+        sizes = weights.sum(1)
+        scores = (weights @ x - x.mean() * sizes) / (x.std() * np.sqrt((n * sizes - sizes**2) / (n - 1)))
+        for (fid, value), size, z in zip(values.items(), sizes.tolist(), scores.tolist()):
+            spot = "hot" if z >= 1.96 else "cold" if z <= -1.96 else None
+            expected.append((year, measure, fid, value, size - 1, z, spot))
+    assert {spot for *_, spot in expected} == {"hot", "cold", None}
+    assert_same_rows(county_hot_spots(spark, data_dir), expected)
+
+
 def test_regions_are_those_found_by_flooding(spark, data_dir):
     neighbors, expected = all_neighbors(data_dir), []
     for key, rows in grouped(twin_rows("county_annual_layers", data_dir), "year", "bimode").items():

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from ninefold.plans import counties
 from ninefold.sources.tables import read_source
 from ninefold.stats.breaks import approx_national_classes, approx_tertile_breaks
+from ninefold.stats.certainty import count_interval
 from ninefold.stats.correlation import bootstrap_correlation, bootstrap_correlation_interval
 from ninefold.stats.forecast import forecast_county_rates, forecast_rates
 from ninefold.stats.natural_breaks import natural_break_classes, natural_classes
@@ -119,6 +120,17 @@ def test_suppressed_counts_in_extreme_groups(spark):
     assert_same_rows(found, [(state, 2007, *solve_censored_rate(members)) for state, members in groups.items()], 1e-12)
 
 
+def test_count_intervals_leave_about_a_fortieth_in_each_poisson_tail(spark):
+    def chance_of_at_most(count: int, mean: float) -> float:
+        return sum(math.exp(k * math.log(mean) - mean - math.lgamma(k + 1)) for k in range(count + 1))
+
+    (_, none_lower, _), *intervals = spark.range(0, 500, 5).select("id", *count_interval("id")).collect()
+    assert none_lower == 0
+    for count, lower, upper in intervals:
+        tails = [1 - chance_of_at_most(count - 1, lower), chance_of_at_most(count, upper)]
+        assert tails == pytest.approx([0.025, 0.025], abs=0.001)
+
+
 def test_bootstrap_interval_is_near_that_of_many_plain_resamples(spark, medium_data):
     intervals = bootstrap_correlation_interval(spark, medium_data).collect()
     rates, chance = rates_frame(medium_data).dropna(subset=[X, Y]), np.random.default_rng(0)

@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from ninefold.ingest.deliveries import watch_delivery
-from ninefold.sources.layouts import COUNTY_FIGURES
+from ninefold.sources.layouts import COUNTY_LAYER_SOURCES
 from ninefold.sources.tables import read_source, read_sources
 from ninefold.streaming.appends import county_rates_stream, delivered_deaths_stream
 from ninefold.streaming.feeds import COUNTY_DEATHS_SCHEMA, REVISIONS_SCHEMA, catch_up, watch_folder
@@ -102,7 +102,7 @@ def test_summaries_lose_and_double_nothing(awkward_data, feed, inbox, store, str
 
 @pytest.mark.parametrize("failing_table", ["revision_ledger", "live_county_layers"])
 def test_live_layers_equal_a_rebuild_after_all_corrections(spark, awkward_data, feed, inbox, store, failing_table):
-    sources = read_sources(spark, awkward_data, *COUNTY_FIGURES, "county_boundaries")
+    sources = read_sources(spark, awkward_data, *COUNTY_LAYER_SOURCES)
     stored = run_with_a_failed_batch(lambda: LiveCountyLayers(feed, sources, store), inbox, awkward_data, failing_table)
     assert_same_rows(stored, twin_table("live_county_layers", awkward_data))
 
@@ -118,7 +118,7 @@ def test_a_figure_can_change_state_and_stays_withdrawn(spark, feed, inbox, store
         },
     )
     schema = pq.read_schema(f"{data_dir}/county_death_revisions.parquet")
-    layers = LiveCountyLayers(feed, read_sources(spark, data_dir, *COUNTY_FIGURES, "county_boundaries"), store)
+    layers = LiveCountyLayers(feed, read_sources(spark, data_dir, *COUNTY_LAYER_SOURCES), store)
     catch_up(layers.writer())
     untouched_year = data_files(f"{store.root}/live_county_layers/year=2007")
 
