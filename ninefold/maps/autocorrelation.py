@@ -51,8 +51,9 @@ def morans_i(features: DataFrame, touching: DataFrame) -> DataFrame:
 def hot_spots(features: DataFrame, touching: DataFrame) -> DataFrame:
     """For each feature, how far the sum over itself and its neighbours lies from what chance would give.
 
-    ``z_score`` is the statistic Gi* (Ord and Getis, 1995). It is null on a map without variation, and
-    for a feature that touches all others. ``spot`` is not corrected for the number of features tested.
+    ``z_score`` is the statistic Gi* (Ord and Getis, 1995), given as 0 within 1e-9 of zero. It is null on a
+    map without variation, and for a feature that touches all others. ``spot`` marks the 5% level, which is
+    not corrected for the number of features tested.
     """
     deviations = _with_deviation(features, _describe_maps(features))
     backwards = touching.where("shape_a != shape_b").select("shape_b", "shape_a")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ninefold.functions.classes import class_label
 from ninefold.operators.ranking import GROUP_SIZE, POSITION, rows_near_positions
-from ninefold.operators.skew import ROW_ID, SizedGroups, join_broadcast
+from ninefold.operators.skew import SizedGroups, join_broadcast
 
 
 def with_tiles(
@@ -30,8 +30,9 @@ def with_tiles(
         raise ValueError(f"cannot form {tiles} tiles")
     if tiles == 1:
         return rows.withColumns(dict.fromkeys(values, F.lit(1)))
-    ties = list(dict.fromkeys([*ties, *values.values(), ROW_ID]))
-    return SizedGroups(rows, by).apply(
+    groups = SizedGroups(rows, by)
+    ties = list(dict.fromkeys([*ties, *values.values(), groups.row_id]))
+    return groups.apply(
         ordinary=lambda part: _tiles_by_window(part, values, by, ties, tiles),
         oversized=lambda part: _tiles_by_last_rows(part, values, by, ties, tiles),
     )

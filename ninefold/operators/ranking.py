@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ninefold.functions.measures import histogram_bin
-from ninefold.operators.skew import ROW_ID, SizedGroups, join_broadcast, with_group_totals
+from ninefold.operators.skew import SizedGroups, join_broadcast, with_group_totals
 from ninefold.runtime import checkpoint
 
 POSITION = "position"
@@ -18,14 +18,16 @@ GROUP_SIZE = "group_size"
 
 def with_position(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Add each row's ``position`` in its group, counted from 1 without repeats, and the ``group_size``."""
-    return SizedGroups(rows, by).apply(
+    groups = SizedGroups(rows, by)
+    return groups.apply(
         ordinary=lambda part: _position_by_window(part, by, order),
-        oversized=lambda part: _position_by_slices(part, by, order),
+        oversized=lambda part: _position_by_slices(part, by, [*order, groups.row_id]),
     )
 
 
 def with_mean_ranks(rows: DataFrame, by: Sequence[str], values: Mapping[str, str]) -> DataFrame:
     """Add, for each entry of ``values``, that column's rank; equal values share their mean position."""
+    groups = SizedGroups(rows, by)
 
     def by_window(part: DataFrame) -> DataFrame:
         for name, value in values.items():
@@ -34,14 +36,13 @@ def with_mean_ranks(rows: DataFrame, by: Sequence[str], values: Mapping[str, str
         return part
 
     def by_slices(part: DataFrame) -> DataFrame:
-        part = part.withColumnRenamed(ROW_ID, "_copy")
         for name, value in values.items():
-            placed = _position_by_slices(part, by, [value], unique="_copy")
+            placed = _position_by_slices(part, by, [value, groups.row_id])
             peers = with_group_totals(placed, [*by, value], {"_first": F.min(POSITION), "_last": F.max(POSITION)})
             part = peers.selectExpr(*part.columns, f"(_first + _last) / 2 AS {name}")
-        return part.drop("_copy")
+        return part
 
-    return SizedGroups(rows, by).apply(ordinary=by_window, oversized=by_slices)
+    return groups.apply(ordinary=by_window, oversized=by_slices)
 
 
 def exact_quantiles(rows: DataFrame, value: str, by: Sequence[str], shares: Mapping[str, Fraction]) -> DataFrame:
@@ -89,14 +90,14 @@ def _position_by_window(rows: DataFrame, by: Sequence[str], order: Sequence[str]
     )
 
 
-def _position_by_slices(rows: DataFrame, by: Sequence[str], order: Sequence[str], unique: str = ROW_ID) -> DataFrame:
-    """Sort oversized groups across the cluster; ``unique`` lets even a mass of identical rows be cut apart.
+def _position_by_slices(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Sort oversized groups across the cluster. ``order`` ends in an id, so even identical rows can be cut apart.
 
     A row's position is its place in its sorted slice plus the number of its group's rows in earlier slices.
     """
     # Slice borders come from a sample, so the slices are saved before they are counted.
     slices = checkpoint(
-        rows.orderBy(*by, *order, unique).withColumns(
+        rows.orderBy(*by, *order).withColumns(
             {"_slice": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
         )
     )

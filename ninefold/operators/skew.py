@@ -23,19 +23,22 @@ _DEFAULT_MAX_GROUP_ROWS = 250_000
 _MAX_OVERSIZED_GROUPS = 100_000
 _MAX_BROADCAST_KEYS = 500_000
 
-ROW_ID = "_row_id"
-
 Plan = Callable[[DataFrame], DataFrame]
 
 
 class SizedGroups:
-    """Checkpointed rows whose groups have been counted. A null in ``by`` is a value like any other."""
+    """Checkpointed rows whose groups have been counted. A null in ``by`` is a value like any other.
+
+    ``row_id`` names an added column that tells identical rows apart.
+    """
 
     def __init__(self, rows: DataFrame, by: Sequence[str]) -> None:
         self._by = list(by)
+        # A plan may size its rows again by other keys, so each level has an id of its own.
+        self.row_id = f"_row_id_{sum(column.startswith('_row_id_') for column in rows.columns)}"
         saved = checkpoint(rows)
         # A checkpoint has fixed partitions in a fixed order, so every scan gives a row the same id.
-        self._rows = saved.withColumn(ROW_ID, F.monotonically_increasing_id())
+        self._rows = saved.withColumn(self.row_id, F.monotonically_increasing_id())
         self._total = row_count(saved)
 
         setting = int(rows.sparkSession.conf.get(MAX_GROUP_ROWS_SETTING, str(_DEFAULT_MAX_GROUP_ROWS)))
@@ -46,7 +49,7 @@ class SizedGroups:
             self._oversized_keys, self._oversized_total = measured_checkpoint(sizes, F.sum("_rows"))
 
     def apply(self, ordinary: Plan, oversized: Plan) -> DataFrame:
-        """Send each group's rows through the plan for its size. Both plans may use the unique `ROW_ID`."""
+        """Send each group's rows through the plan for its size. Both plans must give the same columns."""
         if not self._oversized_total:
             parts = [ordinary(self._rows)]
         elif self._oversized_total == self._total:
@@ -54,7 +57,7 @@ class SizedGroups:
         else:
             others = join_broadcast(self._rows, self._oversized_keys, self._by, "left_anti")
             parts = [ordinary(others), oversized(self.only_oversized(self._rows))]
-        return stack(parts).drop(ROW_ID)
+        return stack(parts).drop(self.row_id)
 
     def only_oversized(self, rows: DataFrame) -> DataFrame:
         """The part of another table with the same keys that belongs to the oversized groups."""

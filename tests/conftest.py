@@ -7,17 +7,18 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from ninefold.operators.skew import MAX_GROUP_ROWS_SETTING
 from ninefold.session import build_session
 from ninefold.sources.store import Store
 from tests.awkward_data import awkward_tables
-from tests.support import data_folder, session_settings, write_tables
+from tests.support import TINY_TASKS, data_folder, session_settings, write_tables
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.driver.memory": "4g",
+        "spark.buffer.pageSize": "2m",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
@@ -61,11 +62,13 @@ def store(spark: SparkSession, tmp_path) -> Store:
 
 @pytest.fixture
 def tiny_tasks(spark: SparkSession) -> Iterator[None]:
-    """Make small inputs take the plans meant for huge ones: sliced rankings and shuffled joins."""
-    settings = {
-        MAX_GROUP_ROWS_SETTING: "12",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-    }
-    with session_settings(spark, settings):
+    """Treat small groups as oversized, and shuffle every join."""
+    with session_settings(spark, TINY_TASKS):
         yield
+
+
+@pytest.fixture(params=["ordinary", "oversized"])
+def either_plan(request: pytest.FixtureRequest) -> None:
+    """Run a test as it is, and again with `tiny_tasks`."""
+    if request.param == "oversized":
+        request.getfixturevalue("tiny_tasks")

@@ -19,12 +19,20 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ninefold.operators.skew import MAX_GROUP_ROWS_SETTING
 from ninefold.sources import files
 from ninefold.sql_twins import sql_twins
 
 Rows = DataFrame | pa.Table | Iterable[Sequence]
 Ring = Sequence[tuple[float, float]]
 
+# Settings under which small inputs take the plans meant for huge ones.
+TINY_TASKS = {
+    MAX_GROUP_ROWS_SETTING: "12",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+
 _FAILURE = "failure made up for the test"
 
 
@@ -55,8 +63,9 @@ def as_tuples(rows: Rows) -> list[tuple]:
 
 def assert_same_rows(actual: Rows, expected: Rows, tolerance: float = 1e-9) -> None:
     """The same rows, each as often, in any order. Doubles may differ by a relative ``tolerance``."""
-    if isinstance(actual, DataFrame) and isinstance(expected, pa.Table):
+    if isinstance(actual, DataFrame):
         actual = actual.toArrow()
+    if isinstance(actual, pa.Table) and isinstance(expected, pa.Table):
         assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
     actual, expected = (sorted(as_tuples(rows), key=_sort_key) for rows in (actual, expected))
     for left, right in zip(actual, expected):

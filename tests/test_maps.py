@@ -97,6 +97,7 @@ def test_hot_spots_follow_their_definition(spark, data_dir):
         weights = np.array([[a == b or (min(a, b), max(a, b)) in neighbors for b in values] for a in values])
         sizes = weights.sum(1)
         scores = (weights @ x - x.mean() * sizes) / (x.std() * np.sqrt((n * sizes - sizes**2) / (n - 1)))
+        scores[abs(scores) <= 1e-9] = 0
         for (fid, value), size, z in zip(values.items(), sizes.tolist(), scores.tolist()):
             spot = "hot" if z >= 1.96 else "cold" if z <= -1.96 else None
             expected.append((year, measure, fid, value, size - 1, z, spot))
@@ -104,7 +105,7 @@ def test_hot_spots_follow_their_definition(spark, data_dir):
     assert_same_rows(county_hot_spots(spark, data_dir), expected)
 
 
-def test_regions_are_those_found_by_flooding(spark, data_dir):
+def test_regions_are_those_found_by_flooding(spark, data_dir, either_plan):
     neighbors, expected = all_neighbors(data_dir), []
     for key, rows in grouped(twin_rows("county_annual_layers", data_dir), "year", "bimode").items():
         patches = {row["ogc_fid"]: {row["ogc_fid"]} for row in rows}

@@ -19,12 +19,6 @@ NAMES = [None, "", "Z", "a", "é", "\N{FULLWIDTH TILDE}", "\N{GOTHIC LETTER AHSA
 EXTREMES = [None, -math.inf, -1e300, -1.0, -1e-300, 0.0, 1e-300, 1.0, 1.0000001, 1e300, math.inf]
 
 
-@pytest.fixture(params=["ordinary", "oversized"])
-def either_plan(request: pytest.FixtureRequest) -> None:
-    if request.param == "oversized":
-        request.getfixturevalue("tiny_tasks")
-
-
 @pytest.fixture(scope="module")
 def groups() -> list[list[tuple]]:
     """Groups of every small size, one without a key, one of extreme values and one of identical rows."""

@@ -59,7 +59,7 @@ def test_quick_classes_are_explained_by_two_limits_per_year(spark, data_dir):
             assert all(is_near_position(values, ranges["max"][third], third / 3) for third in (1, 2))
 
 
-def test_natural_classes_equal_twenty_plain_passes(spark, data_dir):
+def test_natural_classes_equal_twenty_plain_passes(spark, data_dir, either_plan):
     expected = []
     for year, rows in rates_frame(data_dir).groupby("year"):
         values = np.sort(rows[Y].dropna())
@@ -95,7 +95,7 @@ def solve_censored_rate(rows: list[tuple[int | None, int]]) -> tuple:
     return len(rows) - len(withheld), len(withheld), 100 * (known + hidden) / exposure, hidden
 
 
-def test_suppressed_counts_maximise_the_likelihood(spark, data_dir):
+def test_suppressed_counts_maximise_the_likelihood(spark, data_dir, either_plan):
     expected = []
     suicides = [row for row in read_rows(data_dir, "county_deaths") if row["injury_intent"] == "Suicide"]
     for (state, year), rows in grouped(suicides, "state", "data_year").items():
@@ -239,7 +239,7 @@ def test_forecast_beats_repeating_the_last_year_and_says_by_how_much(spark, medi
     assert_same_rows(store.table("forecast_errors").read(), [(len(forecast), *errors)])
 
 
-def test_every_county_with_a_last_rate_gets_a_forecast(spark, data_dir):
+def test_every_county_with_a_last_rate_gets_a_forecast(spark, data_dir, either_plan):
     yearly = rates_frame(data_dir).pivot_table(Y, ["state", "county"], "year").dropna(subset=2010)
     last_two = yearly[[2010, 2011]].itertuples()
     expected = [(*key, last, None if math.isnan(actual) else actual) for key, last, actual in last_two]
