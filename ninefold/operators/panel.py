@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -14,6 +14,18 @@ def to_long(wide: DataFrame, ids: Sequence[str], year_columns: Mapping[int, str]
     return wide.unpivot(list(ids), cells, "year", value).withColumn("year", F.col("year").cast("int"))
 
 
+def join_wide(
+    rows: DataFrame, wide: DataFrame, keys: Sequence[str], cells: Mapping[int, Column], value: str
+) -> DataFrame:
+    """Inner join of a wide table, adding as ``value`` the one of its ``cells`` that is for the row's year.
+
+    ``cells`` covers consecutive years. Unlike a join with `to_long`, this shuffles one row per area.
+    """
+    by_year = F.array(*(cells[year] for year in range(min(cells), max(cells) + 1)))
+    joined = rows.join(wide.select(*keys, by_year.alias("_by_year")), list(keys))
+    return joined.selectExpr(*rows.columns, f"get(_by_year, year - {min(cells)}) AS {value}")
+
+
 def year_changes(
     panel: DataFrame,
     keys: Sequence[str],

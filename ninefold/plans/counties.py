@@ -15,7 +15,7 @@ from ninefold.functions.measures import percent
 from ninefold.functions.names import before_comma
 from ninefold.jobs import job
 from ninefold.operators.classify import with_bivariate_class
-from ninefold.operators.panel import to_long, year_changes
+from ninefold.operators.panel import join_wide, to_long, year_changes
 from ninefold.runtime import checkpoint
 from ninefold.sources.layouts import COUNTY_ATTRIBUTES, COUNTY_FIGURES, LAYOUTS
 from ninefold.sources.store import Store
@@ -58,25 +58,11 @@ def clean_unemployment(raw: DataFrame, study: Study) -> DataFrame:
 
 
 def death_rates(staged: DataFrame, raw_unemployment: DataFrame, study: Study) -> DataFrame:
-    """Give the studied rows of a staged table, or stream, their unemployment and deaths per 100 residents.
-
-    Unemployment is joined while it is still one row per county, and each row then picks its year's cell.
-    """
-    by_year = F.array(*map(number, LAYOUTS["county_unemployment"].year_columns(study).values()))
-    unemployment = raw_unemployment.select(*COUNTY, by_year.alias("by_year"))
-    return (
-        staged.where(is_studied(study))
-        .join(unemployment, COUNTY)
-        .select(
-            *COUNTY,
-            "geoid20",
-            "year",
-            F.col("deaths").alias("suicides"),
-            "population",
-            F.get("by_year", F.col("year") - study.first_year).alias("unemployment_percent"),
-            percent("deaths", "population").alias("suicide_percent"),
-        )
-    )
+    """Give the studied rows of a staged table, or stream, their unemployment and deaths per 100 residents."""
+    deaths = staged.where(is_studied(study)).selectExpr(*COUNTY, "geoid20", "year", "deaths AS suicides", "population")
+    cells = {year: number(column) for year, column in LAYOUTS["county_unemployment"].year_columns(study).items()}
+    joined = join_wide(deaths, raw_unemployment, COUNTY, cells, "unemployment_percent")
+    return joined.withColumn("suicide_percent", percent("suicides", "population"))
 
 
 def panel(sources: Sources, study: Study) -> DataFrame:

@@ -1,6 +1,6 @@
 """Every intermediate result of the atlas as a stored table, for analysts who want figures and not maps.
 
-Each stage reads the stored output of the one before it, so nothing is computed twice.
+Later stages read the stored output of earlier ones, so no join or ranking is done twice.
 """
 
 from __future__ import annotations
@@ -60,11 +60,11 @@ def _state_stages(sources: Sources, store: Store, study: Study) -> None:
         "state_suicides_by_year": states.studied_deaths(sources["state_deaths"], study),
         "state_unemployment_by_year": states.clean_unemployment(sources["state_unemployment"], study),
     }
-    population, deaths, unemployment = map_concurrently(
+    population, deaths, _ = map_concurrently(
         store.spark, lambda stage: store.write_years(stage, cleaned[stage], study.years), cleaned
     )
     rates = store.write_years("state_suicide_rates", states.death_rates(population, deaths), study.years)
-    panel = checkpoint(states.with_unemployment(rates, unemployment))
+    panel = checkpoint(states.with_unemployment(rates, sources["state_unemployment"], study))
 
     def yearly() -> None:
         classes = states.store_annual_classes(store, STATE_ANNUAL.classes(panel), study)

@@ -17,7 +17,7 @@ from ninefold.functions.measures import percent
 from ninefold.functions.names import title_case
 from ninefold.jobs import job
 from ninefold.operators.classify import with_bivariate_class
-from ninefold.operators.panel import to_long, year_changes
+from ninefold.operators.panel import join_wide, to_long, year_changes
 from ninefold.operators.skew import splittable
 from ninefold.runtime import checkpoint
 from ninefold.sources.layouts import LAYOUTS, STATE_FIGURES
@@ -62,17 +62,19 @@ def death_rates(population: DataFrame, deaths: DataFrame) -> DataFrame:
     return joined.withColumn("suicide_percent", percent("suicides", "population"))
 
 
-def with_unemployment(rates: DataFrame, unemployment: DataFrame) -> DataFrame:
-    """Join cleaned unemployment, and add the death rate as a percentage of it."""
-    ratio = percent("suicide_percent", "unemployment_percent")
-    return rates.join(unemployment, ["year", "state"]).withColumn("suicide_unemployment_ratio_percent", ratio)
+def with_unemployment(rates: DataFrame, raw: DataFrame, study: Study) -> DataFrame:
+    """Join the wide unemployment source to `death_rates`, and add the death rate as a percentage of it."""
+    columns = LAYOUTS["state_unemployment"].year_columns(study)
+    cells = {year: number(column, study.strict) for year, column in columns.items()}
+    joined = join_wide(rates, raw.withColumn("state", title_case("state")), ["state"], cells, "unemployment_percent")
+    return joined.withColumn("suicide_unemployment_ratio_percent", percent("suicide_percent", "unemployment_percent"))
 
 
 def panel(sources: Sources, study: Study) -> DataFrame:
     """All measures of every state and year that the three raw sources have in common."""
     population = clean_population(sources["state_population"], study)
     rates = death_rates(population, studied_deaths(sources["state_deaths"], study))
-    return with_unemployment(rates, clean_unemployment(sources["state_unemployment"], study))
+    return with_unemployment(rates, sources["state_unemployment"], study)
 
 
 def classify_years(figures: DataFrame, by: Sequence[str] = ("year",)) -> DataFrame:
@@ -182,7 +184,7 @@ def all_cause_classes(
     population, deaths, unemployment = read_sources(spark, data_dir, *STATE_FIGURES).values()
     named_causes = clean_deaths(deaths, study).where(F.col("cause_name").isNotNull())
     rates = death_rates(clean_population(population, study), named_causes)
-    figures = with_unemployment(rates, clean_unemployment(unemployment, study))
+    figures = with_unemployment(rates, unemployment, study)
     classes = classify_years(figures, by=["cause_name", "year"]).selectExpr(
         "cause_name",
         "year",
