@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ninefold.functions.measures import Z_95, snap_to_zero, varies
 from ninefold.jobs import job
 from ninefold.maps.neighbors import with_shape_ids
-from ninefold.operators.adjacency import shape_points, touching_shapes
+from ninefold.operators.adjacency import shape_contacts, touching_shapes
 from ninefold.operators.skew import splittable
 from ninefold.plans import counties
 from ninefold.plans.counties import MEASURES
@@ -110,7 +110,7 @@ def _read_maps(spark: SparkSession, data_dir: str, study: Study) -> list[DataFra
         .unpivot(["ogc_fid", "shape_id", "year"], MEASURES, "measure", "value")
         .dropna(subset="value")
     )
-    touching = touching_shapes(shape_points(boundaries))
+    touching = touching_shapes(shape_contacts(boundaries))
     return run_concurrently(spark, lambda: checkpoint(features), lambda: checkpoint(touching))
 
 

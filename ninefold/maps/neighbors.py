@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ninefold.jobs import job
-from ninefold.operators.adjacency import contacts, shape_id, shape_points, touching_shapes
+from ninefold.operators.adjacency import shape_contacts, shape_id, touching_shapes
 from ninefold.operators.components import connected_components
 from ninefold.operators.skew import with_group_totals
 from ninefold.plans import counties
@@ -20,7 +20,7 @@ from ninefold.study import DEFAULT_STUDY, Study
 
 def neighbor_pairs(boundaries: DataFrame) -> DataFrame:
     """``ogc_fid_a < ogc_fid_b`` for all usable boundaries with a point in common, and how many they have."""
-    pairs = touching_shapes(shape_points(boundaries))
+    pairs = touching_shapes(shape_contacts(boundaries))
     for side in ("a", "b"):
         pairs = pairs.join(boundaries.select(shape_id("geom"), "ogc_fid").toDF(f"shape_{side}", side), f"shape_{side}")
     return pairs.where("shape_a != shape_b OR a < b").selectExpr(
@@ -28,12 +28,12 @@ def neighbor_pairs(boundaries: DataFrame) -> DataFrame:
     )
 
 
-def regions(features: DataFrame, shape_contacts: DataFrame, by: Sequence[str]) -> DataFrame:
+def regions(features: DataFrame, contacts: DataFrame, by: Sequence[str]) -> DataFrame:
     """``region_id`` and ``region_size`` for each ``ogc_fid``: its patch of touching features that agree in ``by``.
 
     The features at a contact are linked to the lowest of them, which connects them without pairing them all.
     """
-    meetings = features.join(shape_contacts, "shape_id").select(*by, "contact", F.col("ogc_fid").alias("a"))
+    meetings = features.join(contacts, "shape_id").select(*by, "contact", F.col("ogc_fid").alias("a"))
     links = with_group_totals(meetings, ["contact", *by], {"b": F.min("a")})
     components = connected_components(links, by).withColumnRenamed("node", "ogc_fid")
     members = features.join(components, ["ogc_fid", *by], "left").select(
@@ -65,5 +65,5 @@ def same_class_regions(spark: SparkSession, data_dir: str, study: Study = DEFAUL
         features = with_shape_ids(counties.classify_years(counties.panel(sources, study)), boundaries)
         return checkpoint(features.select("year", "bimode", "ogc_fid", "shape_id").distinct())
 
-    inputs = run_concurrently(spark, coloured_features, lambda: contacts(shape_points(boundaries)))
+    inputs = run_concurrently(spark, coloured_features, lambda: shape_contacts(boundaries))
     return regions(*inputs, by=["year", "bimode"])

@@ -11,6 +11,7 @@ from ninefold.jobs import job
 from ninefold.maps.shapes import with_derived_geometry
 from ninefold.plans.layers import LayerFamily, for_each_family
 from ninefold.plans.styling import styled, write_style_sheet
+from ninefold.runtime import checkpoint
 from ninefold.sources import files
 from ninefold.sources.layouts import LAYER_SOURCES
 from ninefold.sources.shapefile import shape_record, write_shapefiles
@@ -48,7 +49,8 @@ def export_shapefiles(sources: Sources, store: Store, study: Study = DEFAULT_STU
     packed = with_derived_geometry(spark, sources, shape_record("shape"))
 
     def export_family(family: LayerFamily, panel: DataFrame) -> None:
-        features = styled(family.features(family.classes(panel), packed, study))
+        # The features are read twice, to measure and to write them.
+        features = styled(family.features(checkpoint(family.classes(panel)), packed, study))
         write_shapefiles(features.withColumnsRenamed(SHORT_NAMES), export.root)
 
     for_each_family(spark, packed, study, export_family)

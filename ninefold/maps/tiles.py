@@ -109,8 +109,10 @@ def render_tiles(features: DataFrame, runs: DataFrame) -> DataFrame:
         .groupBy(*_FEATURE)
         .agg(F.collect_list(F.struct("layer", "color")).alias("fills"))
     )
+    # Spark estimates the runs by the size of the polygons, and would broadcast far too many.
     return (
-        runs.join(fills, _FEATURE)
+        runs.hint("merge")
+        .join(fills, _FEATURE)
         .select(*TILE_KEY, "fills", "runs")
         .sortWithinPartitions(*TILE_KEY)
         .mapInArrow(canvas.paint, _IMAGE_SCHEMA)

@@ -1,6 +1,6 @@
-"""Which boundaries touch, found by joining on the points that they share.
+"""Which boundaries touch, found by grouping the points that they share.
 
-The work is done on distinct shapes: features with equal bytes share a ``shape_id`` and are joined once.
+The work is done on distinct shapes: features with equal bytes share a ``shape_id`` and count as one.
 """
 
 from __future__ import annotations
@@ -9,9 +9,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ninefold.functions.geometry import decode_shape, if_usable, latitudes, longitudes
-from ninefold.runtime import checkpoint
+from ninefold.operators.skew import broadcast_if_few
+from ninefold.runtime import checkpoint, row_count
 
-POINT = ["lon", "lat"]
+_POINT = ["lon", "lat"]
+
+# The shapes at a crowded point are paired in blocks of about this many, by many tasks.
+_BLOCK_SHAPES = 500
 
 
 def shape_id(geometry: str) -> Column:
@@ -19,42 +23,59 @@ def shape_id(geometry: str) -> Column:
     return F.unhex(F.substring(F.sha2(geometry, 256), 1, 32)).alias("shape_id")
 
 
-def shape_points(boundaries: DataFrame, geometry: str = "geom") -> DataFrame:
-    """``shape_id, lon, lat``: every distinct point of every usable shape."""
-    points = F.arrays_zip(longitudes("shape").alias("lon"), latitudes("shape").alias("lat"))
-    # A shape is shuffled while it is one row. Its points then lie together, and need no shuffle to be made distinct.
-    return (
-        boundaries.select(shape_id(geometry), decode_shape(geometry).alias("shape"))
-        .dropDuplicates(["shape_id"])
-        .select("shape_id", F.inline(if_usable("shape", points)))
-        .distinct()
+def shape_contacts(boundaries: DataFrame) -> DataFrame:
+    """``shape_id, contact, points, shapes``: a few rows for every usable shape. Shapes that touch share a contact.
+
+    One contact stands for all ``points`` that belong to the same one or two shapes, such as a whole
+    border. A point where more ``shapes`` meet is a contact of its own. So the result grows with the
+    number of shapes, and neither with their detail nor with the number of pairs.
+    """
+    points = checkpoint(_shape_points(boundaries))
+    owners = points.groupBy(*_POINT).agg(
+        F.min("shape_id").alias("first"), F.max("shape_id").alias("last"), F.count("*").alias("shapes")
     )
+    is_junction = F.col("shapes") > 2
+    junction = [F.when(is_junction, F.col(axis)).alias(axis) for axis in _POINT]
+    places = checkpoint(owners.groupBy("first", "last", "shapes", *junction).agg(F.count("*").alias("points")))
 
+    borders = places.where(~is_junction).selectExpr(
+        "explode(array_distinct(array(first, last))) AS shape_id", "concat(first, last) AS contact", "points", "shapes"
+    )
+    junctions = points.join(broadcast_if_few(places.where(is_junction), row_count(places)), _POINT).selectExpr(
+        "shape_id", "binary(concat_ws(' ', lon, lat)) AS contact", "points", "shapes"
+    )
+    return borders.unionByName(junctions)
 
-def touching_shapes(points: DataFrame) -> DataFrame:
-    """``shape_a, shape_b, shared_points`` once per pair that shares a point, each shape with itself included."""
-    a, b = (points.withColumnRenamed("shape_id", side) for side in ("shape_a", "shape_b"))
-    shared = a.join(b, POINT).where(F.col("shape_a") <= F.col("shape_b"))
-    return shared.groupBy("shape_a", "shape_b").agg(F.count("*").alias("shared_points"))
 
+def touching_shapes(contacts: DataFrame, block_shapes: int = _BLOCK_SHAPES) -> DataFrame:
+    """``shape_a, shape_b, shared_points`` once per pair that shares a contact, each shape with itself included."""
+    blocked = checkpoint(contacts).withColumn("blocks", F.ceil(F.col("shapes") / block_shapes))
 
-def contacts(points: DataFrame) -> DataFrame:
-    """``shape_id, contact``: few rows in which every shape appears, and two shapes share a contact if they touch.
+    def side(own: str, other: str) -> DataFrame:
+        return blocked.selectExpr(
+            "contact",
+            "points",
+            f"shape_id AS shape_{own}",
+            f"pmod(xxhash64(shape_id), blocks) AS block_{own}",
+            f"explode(sequence(0, blocks - 1)) AS block_{other}",
+        )
 
-    One contact stands for the whole border between two shapes. A point where more shapes meet is a
-    contact of its own, so the result grows with their number and not with its square.
-    """
-    points = checkpoint(points)
-    owners = points.groupBy(*POINT).agg(
-        F.min("shape_id").alias("first"), F.max("shape_id").alias("last"), F.count("*").alias("shapes")
-    )
-    junction = [F.when(F.col("shapes") > 2, F.col(axis)).alias(axis) for axis in POINT]
-    places = checkpoint(owners.select("first", "last", *junction).distinct())
-    borders = places.where(F.isnull("lon")).select(
-        F.explode(F.array_distinct(F.array("first", "last"))).alias("shape_id"),
-        F.concat("first", "last").alias("contact"),
+    return (
+        side("a", "b")
+        .join(side("b", "a"), ["contact", "points", "block_a", "block_b"])
+        .where(F.col("shape_a") <= F.col("shape_b"))
+        .groupBy("shape_a", "shape_b")
+        .agg(F.sum("points").alias("shared_points"))
     )
-    junctions = points.join(places.dropna(subset=POINT), POINT, "left_semi").select(
-        "shape_id", F.concat_ws(" ", *POINT).cast("binary").alias("contact")
+
+
+def _shape_points(boundaries: DataFrame) -> DataFrame:
+    """``shape_id, lon, lat``: every distinct point of every usable shape."""
+    points = F.arrays_zip(longitudes("shape").alias("lon"), latitudes("shape").alias("lat"))
+    # A shape is shuffled while it is one row. Its points then lie together, and need no shuffle to be made distinct.
+    return (
+        boundaries.select(shape_id("geom"), decode_shape("geom").alias("shape"))
+        .dropDuplicates(["shape_id"])
+        .select("shape_id", F.inline(if_usable("shape", points)))
+        .distinct()
     )
-    return borders.unionByName(junctions)

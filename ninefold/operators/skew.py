@@ -21,6 +21,8 @@ _DEFAULT_MAX_GROUP_ROWS = 250_000
 
 # No more groups than this are ever oversized, which bounds every broadcast of one row per such group.
 _MAX_OVERSIZED_GROUPS = 100_000
+
+# Some tens of megabytes, for the narrow rows that are passed to `broadcast_if_few`.
 _MAX_BROADCAST_KEYS = 500_000
 
 Plan = Callable[[DataFrame], DataFrame]
@@ -72,9 +74,9 @@ def join_broadcast(rows: DataFrame, bounded: DataFrame, on: Sequence[str], how:
 
 
 def broadcast_if_few(keys: DataFrame, count: int | None = None) -> DataFrame:
-    """Broadcast a list of keys if its ``count`` is small. A longer one is joined by shuffle."""
+    """Broadcast a short list of keys, and leave a long one to a shuffle. ``count`` may give a bound on its length."""
     count = row_count(keys) if count is None else count
-    return F.broadcast(keys) if count <= _MAX_BROADCAST_KEYS else keys
+    return F.broadcast(keys) if count <= _MAX_BROADCAST_KEYS else keys.hint("merge")
 
 
 def splittable(aggregate: DataFrame) -> DataFrame:

@@ -34,8 +34,9 @@ def nearest_spellings(names: DataFrame, known: DataFrame, name: str, by: Sequenc
     index = _with_signatures(candidates, by, [(0, 0)]).selectExpr(*by, "signature", "text AS known_text", "suggestion")
     probes = _with_signatures(names.select(*by, name, folded), by, _GROWTHS)
     distance = F.levenshtein("text", "known_text", MAX_EDITS).alias("edit_distance")
+    # Spark estimates the signatures by the size of the names, and would broadcast far too many.
     best = (
-        probes.join(index, ["signature", *by])
+        probes.join(index.hint("merge"), ["signature", *by])
         .select(*by, name, distance, "suggestion")
         .where(F.col("edit_distance") >= 0)
         .groupBy(*by, name)

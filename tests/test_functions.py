@@ -66,6 +66,7 @@ def test_a_strict_study_ignores_rows_that_it_does_not_use(spark, tmp_path):
 
 def test_every_run_of_letters_is_capitalised(evaluate):
     names = random_texts([*"aZéÖжЖ '-_.1\t\N{COMBINING ACUTE ACCENT}\N{NO-BREAK SPACE}", "mc", "OF"])
+    names.append("\N{ADLAM SMALL LETTER ALIF}" * 2)
     assert evaluate(title_case, [*names, None]) == [*(name.title() for name in names), None]
 
 

@@ -12,11 +12,12 @@ from ninefold.maps.autocorrelation import county_hot_spots, spatial_autocorrelat
 from ninefold.maps.extents import layer_extents
 from ninefold.maps.geojson import geojson_export
 from ninefold.maps.neighbors import county_neighbors, same_class_regions
+from ninefold.operators.adjacency import shape_contacts, touching_shapes
 from ninefold.quality.boundaries import boundary_validation, validate_geometries
 from ninefold.study import Study
 from tests.awkward_data import GEOMETRIES
 from tests.plain_geometry import all_neighbors, read_shape
-from tests.support import assert_same_rows, grouped, read_rows, twin_rows
+from tests.support import assert_same_rows, grouped, multi_polygon_wkb, read_rows, twin_rows
 
 
 def test_each_kind_of_damage_gets_its_status(spark):
@@ -74,6 +75,14 @@ def test_neighbors_are_those_found_by_trying_all_pairs(spark, data_dir):
     assert_same_rows(county_neighbors(spark, data_dir), expected)
 
 
+def test_the_shapes_at_a_crowded_point_are_paired_once_across_blocks(spark):
+    wedges = [(multi_polygon_wkb([[(0, 0), (step, 50), (step + 1, 50), (0, 0)]]),) for step in range(30)]
+    pairs = touching_shapes(shape_contacts(spark.createDataFrame(wedges, "geom binary")), block_shapes=4)
+    with_itself, side_by_side = 30, 29
+    expected = [(3, with_itself), (2, side_by_side), (1, 30 * 29 // 2 - side_by_side)]
+    assert_same_rows(pairs.groupBy("shared_points").count(), expected)
+
+
 def yearly_maps(data_dir: str) -> Iterator[tuple[int, str, dict[int, float]]]:
     for (year,), rows in grouped(twin_rows("county_annual_layers", data_dir), "year").items():
         for measure in ("suicide_percent", "unemployment_percent"):

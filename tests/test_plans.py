@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ninefold.maps.tiles import pixel_runs
 from ninefold.operators.skew import broadcast_if_few, splittable
+from ninefold.operators.spelling import nearest_spellings
 from ninefold.plans import counties, states
 from ninefold.plans.layers import FAMILIES, all_boundaries
 from ninefold.plans.trends import top_rate_rises
@@ -65,6 +66,12 @@ def test_boundaries_are_decoded_once_and_their_pixels_never_shuffled(spark, smal
     assert len(operators(physical_plan(pixel_runs(all_boundaries(sources), max_zoom=3)), "Exchange")) == 1
 
 
+def test_exploded_spellings_are_not_broadcast_although_the_names_are_few(sources):
+    names = sources["county_unemployment"].select("county")
+    joins = operators(physical_plan(nearest_spellings(names, names, "county")), r"\w+Join")
+    assert ["SortMergeJoin" in details for details in joins if "signature" in details] == [True]
+
+
 def test_a_hot_key_is_split_in_a_join_with_an_aggregate(spark, tiny_tasks):
     rows = spark.range(90_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id) AS key", "sha1(string(id)) AS text")
     joined = rows.join(splittable(rows.groupBy("key").count()), "key", "left")
