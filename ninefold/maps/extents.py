@@ -9,12 +9,25 @@ from ninefold.functions.geometry import extent
 from ninefold.jobs import job
 from ninefold.maps.shapes import with_derived_geometry
 from ninefold.operators.panel import stack
+from ninefold.operators.skew import splittable
 from ninefold.plans.layers import LayerFamily, for_each_family
 from ninefold.sources.layouts import LAYER_SOURCES
 from ninefold.sources.tables import read_sources
 from ninefold.study import DEFAULT_STUDY, Study
 
 
+def _counted_figures(family: LayerFamily, panel: DataFrame) -> DataFrame:
+    """The panel's rows with the number of the family's figures, or ``copies``, that each stands for.
+
+    A change is drawn on its earlier row's boundary, once for every row of the year after.
+    """
+    if not family.shows_change:
+        return panel.withColumn("copies", F.lit(1))
+    key = [*family.grain.area_key, "year_to"]
+    later = panel.withColumnRenamed("year", "year_to").groupBy(*key).agg(F.count("*").alias("copies"))
+    return panel.withColumn("year_to", F.col("year") + 1).join(splittable(later), key)
+
+
 @job
 def layer_extents(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Give the box around each state's features in each layer.
@@ -25,14 +38,15 @@ def layer_extents(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STU
     boxed = with_derived_geometry(spark, read_sources(spark, data_dir, *LAYER_SOURCES), extent("shape"))
 
     def boxes(family: LayerFamily, panel: DataFrame) -> DataFrame:
-        return family.features(family.figures(panel), boxed, study).select("layer", "state", "geometry.*")
+        features = family.features(_counted_figures(family, panel), boxed, study)
+        return features.select("layer", "state", "copies", "geometry.*")
 
     return (
         stack(for_each_family(spark, boxed, study, boxes))
         .groupBy("layer", "state")
         .agg(
-            F.count("*").alias("feature_count"),
-            F.count("min_lon").alias("usable_count"),
+            F.sum("copies").alias("feature_count"),
+            F.sum(F.when(F.isnotnull("min_lon"), F.col("copies")).otherwise(0)).alias("usable_count"),
             *(F.min(edge).alias(edge) for edge in ("min_lon", "min_lat")),
             *(F.max(edge).alias(edge) for edge in ("max_lon", "max_lat")),
         )

@@ -124,11 +124,6 @@ def read_staged_deaths(spark: SparkSession, data_dir: str) -> DataFrame:
     return stage_deaths(read_source(spark, data_dir, "county_deaths"))
 
 
-def read_changes(spark: SparkSession, data_dir: str, study: Study) -> DataFrame:
-    """The yearly `changes` of the tables in a folder."""
-    return changes(checkpoint(county_suicide_rates(spark, data_dir, study)))
-
-
 @job
 def county_deaths_staging(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store every raw county death row with typed figures and a name that can be joined."""
@@ -164,4 +159,5 @@ def county_change_classes(
     spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY, output: str | None = None
 ) -> DataFrame:
     """Place every county in one of nine classes per year pair, by how much both measures moved."""
-    return store_change_classes(Store(spark, output), classify_changes(read_changes(spark, data_dir, study)), study)
+    classes = classify_changes(changes(checkpoint(county_suicide_rates(spark, data_dir, study))))
+    return store_change_classes(Store(spark, output), classes, study)

@@ -30,6 +30,7 @@ class Grain:
     """States or counties: the sources of their figures, and the steps from these to map features."""
 
     name: str
+    area_key: tuple[str, ...]
     figure_sources: tuple[str, ...]
     panel: Callable[[Sources, Study], DataFrame]
     classify_years: Callable[[DataFrame], DataFrame]
@@ -45,6 +46,7 @@ class Grain:
 
 STATES = Grain(
     name="state",
+    area_key=("state",),
     figure_sources=STATE_FIGURES,
     panel=states.panel,
     classify_years=states.classify_years,
@@ -54,6 +56,7 @@ STATES = Grain(
 )
 COUNTIES = Grain(
     name="county",
+    area_key=tuple(counties.COUNTY),
     figure_sources=COUNTY_FIGURES,
     panel=counties.panel,
     classify_years=counties.classify_years,
@@ -92,14 +95,10 @@ class LayerFamily:
             return [f"{stem}_diff_geo_{year_label(year - 1)}_{year_label(year)}" for year in self.years(study)]
         return [f"{stem}_geo_{year_label(year)}" for year in self.years(study)]
 
-    def figures(self, panel: DataFrame) -> DataFrame:
-        """The rows that the family maps, not yet classified."""
-        return self.grain.changes(panel) if self.shows_change else panel
-
     def classes(self, panel: DataFrame) -> DataFrame:
-        """The family's `figures` with their class."""
-        classify = self.grain.classify_changes if self.shows_change else self.grain.classify_years
-        return classify(self.figures(panel))
+        """The classified rows that the family maps, from its grain's panel."""
+        grain = self.grain
+        return grain.classify_changes(grain.changes(panel)) if self.shows_change else grain.classify_years(panel)
 
     def features(self, rows: DataFrame, sources: Sources, study: Study) -> DataFrame:
         """Attach boundaries to the family's rows, and name each feature's ``layer``."""

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from ninefold.functions.measures import snap_to_zero
 from ninefold.jobs import job
-from ninefold.plans import counties
+from ninefold.operators.panel import with_next_year
+from ninefold.operators.skew import with_group_totals
 from ninefold.plans.counties import COUNTY, MEASURES, county_suicide_rates
 from ninefold.runtime import small_frame
 from ninefold.study import DEFAULT_STUDY, Study
@@ -22,21 +23,50 @@ _SAME_DIFFERENCE = 1e-9
 _NEGLIGIBLE_SHARE = 1e-11
 
 
-def fit_lines(rows: DataFrame, x: str, y: str, by: Sequence[str]) -> DataFrame:
-    """``pair_count, slope, intercept, r_squared`` per group; null under three rows or where ``x`` is constant."""
-    moves = {column: F.max(column) - F.min(column) >= _SAME_DIFFERENCE for column in (x, y)}
-    can_fit = (F.count("*") >= 3) & moves[x]
-    slope = F.when(can_fit, F.try_divide(F.covar_pop(x, y), F.var_pop(x)))
+def fit_change_lines(rates: DataFrame, x: str, y: str) -> DataFrame:
+    """Per state, the line through its counties' yearly changes: ``pair_count, slope, intercept, r_squared``.
+
+    The line is null under three changes, or where the change in ``x`` is constant.
+    """
+    sums = {"pair_count": F.sum("n"), "sum_x": F.sum(F.expr("n * x")), "sum_y": F.sum(F.expr("n * y"))}
+    totals = (
+        with_group_totals(_change_moments(rates, x, y), ["state"], sums)
+        .selectExpr("*", "sum_x / pair_count AS mean_x", "sum_y / pair_count AS mean_y")
+        .groupBy("state", "pair_count", "mean_x", "mean_y")
+        .agg(
+            F.expr("sum(n * (xx + (x - mean_x) * (x - mean_x))) AS xx"),
+            F.expr("sum(n * (xy + (x - mean_x) * (y - mean_y))) AS xy"),
+            F.expr("sum(n * (yy + (y - mean_y) * (y - mean_y))) AS yy"),
+            (F.max("high_x") - F.min("low_x") >= _SAME_DIFFERENCE).alias("x_moves"),
+            (F.max("high_y") - F.min("low_y") >= _SAME_DIFFERENCE).alias("y_moves"),
+        )
+        .withColumn("slope", F.expr("if(pair_count >= 3 AND x_moves, try_divide(xy, xx), NULL)"))
+    )
     results = {
-        "slope": slope,
-        "intercept": F.avg(y) - slope * F.avg(x),
-        "r_squared": F.when(moves[y], F.try_divide(slope * F.covar_pop(x, y), F.var_pop(y))),
+        "slope": F.col("slope"),
+        "intercept": F.expr("mean_y - slope * mean_x"),
+        "r_squared": F.expr("if(y_moves, try_divide(slope * xy, yy), NULL)"),
     }
-    return (
-        rows.dropna(subset=[x, y])
-        .groupBy(*by)
-        .agg(F.count("*").alias("pair_count"), *(snap_to_zero(v, 1e-12).alias(name) for name, v in results.items()))
-    )
+    snapped = (snap_to_zero(value, 1e-12).alias(name) for name, value in results.items())
+    return totals.select("state", "pair_count", *snapped)
+
+
+def _change_moments(rates: DataFrame, x: str, y: str) -> DataFrame:
+    """Per county and year pair, the number, means, variances, covariance and ranges of its changes.
+
+    Repeated rows pair in every combination. The moments of those differences follow from the
+    moments of the two years, so the combinations are never listed.
+    """
+    yearly = ["count(*) AS n", "var_pop(x) AS xx", "covar_pop(x, y) AS xy", "var_pop(y) AS yy"]
+    changes = ["n * later.n AS n", "xx + later.xx AS xx", "xy + later.xy AS xy", "yy + later.yy AS yy"]
+    for name in ("x", "y"):
+        low, high = f"low_{name}", f"high_{name}"
+        yearly += [f"avg({name}) AS {name}", f"min({name}) AS {low}", f"max({name}) AS {high}"]
+        changes += [f"later.{name} - {name} AS {name}", f"later.{low} - {high} AS {low}"]
+        changes += [f"later.{high} - {low} AS {high}"]
+    complete = rates.dropna(subset=[x, y]).selectExpr(*COUNTY, "year", f"{x} AS x", f"{y} AS y")
+    moments = complete.groupBy(*COUNTY, "year").agg(*map(F.expr, yearly))
+    return with_next_year(moments, COUNTY).selectExpr("state", *changes)
 
 
 def fit_fixed_effects(rows: DataFrame, x: str, y: str, unit: Sequence[str], years: Sequence[int]) -> DataFrame:
@@ -83,8 +113,7 @@ def _slope_and_residual(sums: Row) -> tuple[float | None, float]:
 @job
 def state_regressions(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Fit one line per state through its counties' yearly changes in unemployment and in death rate."""
-    changes = counties.read_changes(spark, data_dir, study)
-    return fit_lines(changes, "unemployment_percent_diff", "suicide_percent_diff", ["state"])
+    return fit_change_lines(county_suicide_rates(spark, data_dir, study), *MEASURES)
 
 
 @job

@@ -17,7 +17,7 @@ from ninefold.stats.correlation import bootstrap_correlation, bootstrap_correlat
 from ninefold.stats.forecast import forecast_county_rates, forecast_rates
 from ninefold.stats.natural_breaks import natural_break_classes, natural_classes
 from ninefold.stats.poisson import fit_poisson, poisson_rate_model
-from ninefold.stats.regression import fit_fixed_effects, two_way_fixed_effects
+from ninefold.stats.regression import fit_change_lines, fit_fixed_effects, two_way_fixed_effects
 from ninefold.stats.resampling import BLOCK_UNITS, draws_in_block
 from ninefold.stats.small_counts import censored_rates, estimate_suppressed_counts
 from ninefold.stats.trajectories import cluster_county_trajectories, cluster_trajectories
@@ -160,6 +160,14 @@ def test_blocks_share_out_exactly_all_draws_in_proportion():
     assert draws.mean(1) == pytest.approx([BLOCK_UNITS] * 6 + [100], rel=0.02)
 
 
+def test_a_line_is_fitted_through_billions_of_combinations_without_listing_them(spark):
+    rates = spark.range(200_000).selectExpr(
+        "'Elm' AS state", "'Ash' AS county", "int(2007 + id % 2) AS year", "double(id % 7) AS x"
+    )
+    fitted = fit_change_lines(rates.selectExpr("*", "2 * x + 0.5 * year AS y"), "x", "y")
+    assert_same_rows(fitted, [("Elm", 100_000**2, 2.0, 0.5, 1.0)])
+
+
 def test_fixed_effects_equal_a_regression_on_all_indicators(spark, data_dir):
     rows = rates_frame(data_dir).dropna(subset=[X, Y])
     units = pd.get_dummies(rows.groupby(["state", "county"]).ngroup())
