@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +12,6 @@ from ninefold.maps.shapes import with_derived_geometry
 from ninefold.plans.layers import LayerFamily, for_each_family
 from ninefold.plans.styling import styled, write_style_sheet
 from ninefold.runtime import checkpoint
-from ninefold.sources import files
 from ninefold.sources.layouts import LAYER_SOURCES
 from ninefold.sources.shapefile import shape_record, write_shapefiles
 from ninefold.sources.shapefile_parts import HEADER_BYTES, INDEX_ENTRY_BYTES
@@ -20,8 +19,6 @@ from ninefold.sources.store import Store
 from ninefold.sources.tables import Sources, read_sources
 from ninefold.study import DEFAULT_STUDY, Study
 
-log = logging.getLogger(__name__)
-
 # The names under which the layers' longer columns fit into a Shapefile's ten characters.
 SHORT_NAMES = {
     "suicide_percent": "suic_pct",
@@ -37,26 +34,18 @@ SHORT_NAMES = {
 
 
 def export_shapefiles(sources: Sources, store: Store, study: Study = DEFAULT_STUDY) -> str:
-    """Write all layers to the next numbered folder under ``shapefiles``, and return that folder.
-
-    Earlier exports stay as they are, since map projects refer to their files by name. ``_SUCCESS``
-    marks an export that is whole.
-    """
-    spark, exports = store.spark, f"{store.root}/shapefiles"
-    latest = max((int(name) for name in files.list_names(spark, exports) if name.isdecimal()), default=0)
-    export = Store(spark, f"{exports}/{latest + 1:04d}")
-    write_style_sheet(export)
-    packed = with_derived_geometry(spark, sources, shape_record("shape"))
+    """Write all layers to the next numbered folder under ``shapefiles``, and return that folder."""
+    packed = with_derived_geometry(store.spark, sources, shape_record("shape"))
 
-    def export_family(family: LayerFamily, panel: DataFrame) -> None:
+    def export_family(folder: str, family: LayerFamily, panel: DataFrame) -> None:
         # The features are read twice, to measure and to write them.
         features = styled(family.features(checkpoint(family.classes(panel)), packed, study))
-        write_shapefiles(features.withColumnsRenamed(SHORT_NAMES), export.root)
+        write_shapefiles(features.withColumnsRenamed(SHORT_NAMES), folder)
 
-    for_each_family(spark, packed, study, export_family)
-    files.write_text(spark, f"{export.root}/_SUCCESS", "")
-    log.info("exported Shapefiles to %s", export.root)
-    return export.root
+    with store.new_export("shapefiles") as folder:
+        for_each_family(store.spark, packed, study, partial(export_family, folder))
+        write_style_sheet(Store(store.spark, folder))
+    return folder
 
 
 @job

@@ -20,6 +20,7 @@ from ninefold.maps.canvas import TILE_KEY, TILE_PIXELS
 from ninefold.operators.panel import stack
 from ninefold.plans.layers import LayerFamily, all_boundaries, for_each_family
 from ninefold.runtime import checkpoint, run_concurrently, ship_with_tasks
+from ninefold.sources import files
 from ninefold.sources.layouts import LAYER_SOURCES
 from ninefold.sources.store import Store
 from ninefold.sources.tables import read_sources
@@ -125,11 +126,17 @@ def render_tiles(features: DataFrame, runs: DataFrame) -> DataFrame:
 
 @job
 def render_map_tiles(
-    spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY, output: str | None = None, max_zoom: int = 8
+    spark: SparkSession,
+    data_dir: str,
+    study: Study = DEFAULT_STUDY,
+    output: str | None = None,
+    max_zoom: int = 8,
+    as_files: bool = False,
 ) -> DataFrame:
     """Draw every layer as transparent PNG tiles from zoom 0 to ``max_zoom``, and store them by layer.
 
     Tiles on which nothing shows are left out. ``feature_count`` counts the boundaries that cover a pixel.
+    With ``as_files``, the tiles are also written as ``tiles/<number>/<layer>/<zoom>/<x>/<y>.png`` for web maps.
     """
     sources = read_sources(spark, data_dir, *LAYER_SOURCES)
 
@@ -142,4 +149,10 @@ def render_map_tiles(
         lambda: stack(for_each_family(spark, sources, study, classified)),
         lambda: checkpoint(pixel_runs(all_boundaries(sources), max_zoom)),
     )
-    return Store(spark, output).table("map_tiles", "layer").write(render_tiles(features, runs))
+    store = Store(spark, output)
+    tiles = store.table("map_tiles", "layer").write(render_tiles(features, runs))
+    if as_files:
+        named = tiles.selectExpr("concat_ws('/', layer, zoom, tile_x, tile_y) || '.png' AS name", "png AS content")
+        with store.new_export("tiles") as folder:
+            files.write_from_tasks(named, folder)
+    return tiles

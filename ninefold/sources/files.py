@@ -1,12 +1,19 @@
-"""Small files and folder listings on any file system that Spark can read."""
+"""Single files and folder listings, on the file systems that Spark is set up for."""
 
 from __future__ import annotations
 
 import re
 from contextlib import closing
+from functools import partial
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+from ninefold.runtime import ship_with_tasks
+from ninefold.sources import task_files
+from ninefold.sources.task_files import FileMaker, one_file_per_row
+
+ship_with_tasks(task_files)
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -54,3 +61,9 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
     file_system, location = _locate(spark, path)
     with closing(file_system.create(location, True)) as stream:
         stream.write(text.encode())
+
+
+def write_from_tasks(rows: DataFrame, folder: str, make_files: FileMaker = one_file_per_row) -> int:
+    """Have every task turn its rows into files below ``folder``, and return how many were written."""
+    write = partial(task_files.write_files, folder_uri=arrow_uri(rows.sparkSession, folder), make_files=make_files)
+    return rows.mapInArrow(write, "name string").count()

@@ -39,15 +39,10 @@ def write_shapefiles(features: DataFrame, folder: str, part_bytes: int = _PART_B
     text from null, and does not keep trailing spaces.
     """
     fields = _measured_fields(features.drop("layer", "geometry"))
-    write = partial(
-        shapefile_parts.write_parts,
-        folder_uri=files.arrow_uri(features.sparkSession, folder),
-        fields=fields,
-        part_bytes=part_bytes,
-    )
     attributes = F.concat(*map(_padded, fields)).alias("attributes")
     records = features.select("layer", attributes, F.col("geometry").alias("shape"))
-    records.sortWithinPartitions(*records.columns).mapInArrow(write, "part string").count()
+    make_files = partial(shapefile_parts.part_files, fields=fields, part_bytes=part_bytes)
+    files.write_from_tasks(records.sortWithinPartitions(*records.columns), folder, make_files)
 
 
 def _measured_fields(attributes: DataFrame) -> list[Field]:

@@ -1,16 +1,14 @@
-"""Frame finished records as Shapefile parts, and write these. Runs inside tasks."""
+"""Frame finished records as the files of a Shapefile. Runs inside tasks."""
 
 from __future__ import annotations
 
 import struct
-import uuid
 from collections.abc import Iterable, Iterator, Sequence
 from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyarrow import fs
 from pyspark import TaskContext
 
 HEADER_BYTES = 100
@@ -52,30 +50,24 @@ def pack_polygons(shapes: pa.Array) -> pa.Array:
     return pa.array([pack(first, end) if first < end else None for first, end in ring_ranges], pa.binary())
 
 
-def write_parts(
-    batches: Iterable[pa.RecordBatch], folder_uri: str, fields: Sequence[Field], part_bytes: int
-) -> Iterator[pa.RecordBatch]:
-    """Write a task's sorted ``layer, shape, attributes`` as parts of about ``part_bytes``, and name these.
+def part_files(rows: Iterable[dict], fields: Sequence[Field], part_bytes: int) -> Iterator[tuple[str, bytes]]:
+    """The files for a task's sorted ``layer, shape, attributes``, in parts of about ``part_bytes``.
 
-    A task that is repeated writes the same bytes under the same names, and a file appears only when whole.
+    A task that is repeated gives the same bytes under the same names.
     """
-    file_system, root = fs.FileSystem.from_uri(folder_uri)
-    for number, (layer, shapes, attributes) in enumerate(_cut_into_parts(batches, part_bytes)):
-        stem = f"{root}/{layer}/part-{TaskContext.get().partitionId():05d}-{number:03d}"
-        file_system.create_dir(f"{root}/{layer}")
+    for number, (layer, shapes, attributes) in enumerate(_cut_into_parts(rows, part_bytes)):
+        stem = f"{layer}/part-{TaskContext.get().partitionId():05d}-{number:03d}"
         shp, shx = _shapes_and_index(shapes)
-        contents = {"shp": shp, "shx": shx, "dbf": _table(attributes, fields), "prj": _WGS_84.encode(), "cpg": b"UTF-8"}
-        for extension, content in contents.items():
-            draft = f"{root}/{layer}/.{uuid.uuid4().hex}"
-            with file_system.open_output_stream(draft) as file:
-                file.write(content)
-            file_system.move(draft, f"{stem}.{extension}")
-        yield pa.record_batch({"part": [stem]})
+        yield f"{stem}.shp", shp
+        yield f"{stem}.shx", shx
+        yield f"{stem}.dbf", _table(attributes, fields)
+        yield f"{stem}.prj", _WGS_84.encode()
+        yield f"{stem}.cpg", b"UTF-8"
 
 
-def _cut_into_parts(batches: Iterable[pa.RecordBatch], part_bytes: int) -> Iterator[tuple[str, list, list]]:
+def _cut_into_parts(rows: Iterable[dict], part_bytes: int) -> Iterator[tuple[str, list, list]]:
     layer, shapes, attributes, size = None, [], [], 0
-    for row in (row for batch in batches for row in batch.to_pylist()):
+    for row in rows:
         if shapes and (row["layer"] != layer or size >= part_bytes):
             yield layer, shapes, attributes
             shapes, attributes, size = [], [], 0

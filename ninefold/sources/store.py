@@ -8,6 +8,7 @@ folder that this library did not create is never overwritten.
 from __future__ import annotations
 
 import json
+import logging
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 
@@ -18,6 +19,8 @@ from pyspark.sql.types import StructType
 from ninefold.runtime import new_work_folder
 from ninefold.sources import files
 
+log = logging.getLogger(__name__)
+
 Partition = tuple[int | str, ...]
 
 _REPLACING_ALL = "replacing all rows"
@@ -46,6 +49,18 @@ class Store:
         """Replace a table by ``rows`` with one folder per year, and read it back."""
         return self.table(name, column).write(rows, [(year,) for year in years])
 
+    @contextmanager
+    def new_export(self, name: str) -> Iterator[str]:
+        """The next numbered folder under ``name``, which gets a ``_SUCCESS`` file once the block has filled it.
+
+        Earlier exports stay as they are, since map projects and web pages refer to their files by name.
+        """
+        numbers = [int(entry) for entry in files.list_names(self.spark, f"{self.root}/{name}") if entry.isdecimal()]
+        folder = f"{self.root}/{name}/{max(numbers, default=0) + 1:04d}"
+        yield folder
+        files.write_text(self.spark, f"{folder}/_SUCCESS", "")
+        log.info("exported to %s", folder)
+
 
 class Table:
     """One table of a `Store`."""

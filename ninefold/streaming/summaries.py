@@ -1,7 +1,7 @@
 """Running summaries of the corrections feed, kept in Spark's state store and upserted into tables.
 
 No revision is ever too late and none may count twice, so there is no watermark: the state keeps
-one small entry per revision id and per summary row. RocksDB holds it on disk, off the heap.
+one small entry per revision id and per summary row. The recommended settings keep it in RocksDB.
 """
 
 from __future__ import annotations

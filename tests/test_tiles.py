@@ -65,8 +65,10 @@ def test_holes_islands_overlaps_and_tile_borders_are_drawn_exactly(spark, tiny_t
         assert place not in tiles or (decode_png(tiles[place].png) == expected).all()
 
 
-def test_every_layer_is_drawn_at_every_zoom(spark, awkward_data):
-    tiles = render_map_tiles(spark, awkward_data, max_zoom=7).collect()
+def test_every_layer_is_drawn_at_every_zoom(spark, awkward_data, tmp_path):
+    tiles = render_map_tiles(spark, awkward_data, output=str(tmp_path), max_zoom=7, as_files=True).collect()
+    as_files = {f"{tmp_path}/tiles/0001/{t.layer}/{t.zoom}/{t.tile_x}/{t.tile_y}.png": t.png for t in tiles}
+    assert {str(path): path.read_bytes() for path in tmp_path.rglob("*.png")} == as_files
     atlas = twin_rows("build_atlas", awkward_data)
     assert {(tile.layer, tile.zoom) for tile in tiles} == {(row["layer"], zoom) for row in atlas for zoom in range(8)}
     assert len({tile[:4] for tile in tiles}) == len(tiles)
