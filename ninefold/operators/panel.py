@@ -7,6 +7,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ninefold.operators.skew import join_spreading_repeats
+
 
 def to_long(wide: DataFrame, ids: Sequence[str], year_columns: Mapping[int, str], value: str) -> DataFrame:
     """One row per input row and year. Null cells keep their row; unlisted columns are never read."""
@@ -40,7 +42,7 @@ def year_changes(
     The result has the keys, the earlier row's ``keep`` columns, ``year_from`` and ``year_to``,
     ``X_from`` and ``X_to`` for each X in ``carry``, and later minus earlier as ``X_diff`` for each X
     in ``subtract``. Unlike ``lag``, the join never bridges a missing year and pairs repeated keys
-    in every combination.
+    in every combination. ``panel`` is read several times, so it should be a table or a checkpoint.
     """
     paired = [*carry, *subtract]
     earlier = panel.selectExpr(
@@ -51,7 +53,7 @@ def year_changes(
         *(f"{name} AS {name}_from" for name in paired),
     )
     later = panel.selectExpr(*keys, "year AS year_to", *(f"{name} AS {name}_to" for name in paired))
-    return earlier.join(later, [*keys, "year_to"]).selectExpr(
+    return join_spreading_repeats(earlier, later, [*keys, "year_to"]).selectExpr(
         *keys,
         *keep,
         "year_from",

@@ -9,11 +9,11 @@ know about their group is broadcast to them.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ninefold.operators.panel import stack
 from ninefold.runtime import checkpoint, measured_checkpoint, row_count
 
 MAX_GROUP_ROWS_SETTING = "spark.ninefold.maxGroupRows"
@@ -23,7 +23,11 @@ _DEFAULT_MAX_GROUP_ROWS = 250_000
 _MAX_OVERSIZED_GROUPS = 100_000
 
 # Some tens of megabytes, for the narrow rows that are passed to `broadcast_if_few`.
-_MAX_BROADCAST_KEYS = 500_000
+_MAX_BROADCAST_ROWS = 500_000
+
+# Together these catch nearly every key with 500 rows or more.
+_SAMPLED_SHARE = 0.02
+_SIGHTINGS_OF_A_REPEAT = 5
 
 Plan = Callable[[DataFrame], DataFrame]
 
@@ -39,16 +43,21 @@ class SizedGroups:
         # A plan may size its rows again by other keys, so each level has an id of its own.
         self.row_id = f"_row_id_{sum(column.startswith('_row_id_') for column in rows.columns)}"
         saved = checkpoint(rows)
-        # A checkpoint has fixed partitions in a fixed order, so every scan gives a row the same id.
-        self._rows = saved.withColumn(self.row_id, F.monotonically_increasing_id())
         self._total = row_count(saved)
 
         setting = int(rows.sparkSession.conf.get(MAX_GROUP_ROWS_SETTING, str(_DEFAULT_MAX_GROUP_ROWS)))
         limit = max(setting, self._total // _MAX_OVERSIZED_GROUPS)
         self._oversized_keys, self._oversized_total = None, 0
         if self._total > limit:
-            sizes = saved.groupBy(*by).agg(F.count("*").alias("_rows")).where(F.col("_rows") > limit)
-            self._oversized_keys, self._oversized_total = measured_checkpoint(sizes, F.sum("_rows"))
+            sizes = _group_sizes(saved, by).where(F.col("_rows") > limit)
+            measures = F.expr("array(zeroifnull(sum(_rows)), zeroifnull(max(_depth)))")
+            self._oversized_keys, (self._oversized_total, depth) = measured_checkpoint(sizes, measures)
+            # Oversized groups are worked on where they lie, so rows that are heaped in one place are dealt out first.
+            tasks = rows.sparkSession.sparkContext.defaultParallelism
+            if depth > 2 * max(limit, self._total // tasks):
+                saved = checkpoint(saved.repartition(tasks))
+        # A checkpoint has fixed partitions in a fixed order, so every scan gives a row the same id.
+        self._rows = saved.withColumn(self.row_id, F.monotonically_increasing_id())
 
     def apply(self, ordinary: Plan, oversized: Plan) -> DataFrame:
         """Send each group's rows through the plan for its size. Both plans must give the same columns."""
@@ -59,13 +68,20 @@ class SizedGroups:
         else:
             others = join_broadcast(self._rows, self._oversized_keys, self._by, "left_anti")
             parts = [ordinary(others), oversized(self.only_oversized(self._rows))]
-        return stack(parts).drop(self.row_id)
+        return reduce(DataFrame.unionByName, parts).drop(self.row_id)
 
     def only_oversized(self, rows: DataFrame) -> DataFrame:
         """The part of another table with the same keys that belongs to the oversized groups."""
         return join_broadcast(rows, self._oversized_keys, self._by, "left_semi")
 
 
+def _group_sizes(rows: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Each group's number of ``_rows``, and as ``_depth`` the farthest that one of them lies into its partition."""
+    # The low 33 bits of a generated id count the rows of its partition.
+    placed = rows.withColumn("_depth", F.monotonically_increasing_id() % 2**33)
+    return placed.groupBy(*by).agg(F.count("*").alias("_rows"), F.max("_depth").alias("_depth"))
+
+
 def join_broadcast(rows: DataFrame, bounded: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join a table of bounded size without moving ``rows``. Null keys match each other."""
     key = F.struct(*on)
@@ -73,10 +89,10 @@ def join_broadcast(rows: DataFrame, bounded: DataFrame, on: Sequence[str], how:
     return rows.join(F.broadcast(keyed), key == F.col("_key"), how).drop("_key")
 
 
-def broadcast_if_few(keys: DataFrame, count: int | None = None) -> DataFrame:
-    """Broadcast a short list of keys, and leave a long one to a shuffle. ``count`` may give a bound on its length."""
-    count = row_count(keys) if count is None else count
-    return F.broadcast(keys) if count <= _MAX_BROADCAST_KEYS else keys.hint("merge")
+def broadcast_if_few(rows: DataFrame, count: int | None = None) -> DataFrame:
+    """Broadcast narrow rows if they are few, or else leave them to a shuffle. ``count`` may bound their number."""
+    count = row_count(rows) if count is None else count
+    return F.broadcast(rows) if count <= _MAX_BROADCAST_ROWS else rows.hint("merge")
 
 
 def splittable(aggregate: DataFrame) -> DataFrame:
@@ -88,6 +104,25 @@ def splittable(aggregate: DataFrame) -> DataFrame:
     return aggregate.hint("rebalance")
 
 
+def join_spreading_repeats(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Inner join in which all tasks help to multiply out the keys that are often repeated in ``right``.
+
+    Adaptive execution judges a key by its input, and a few thousand rows on each side look harmless
+    to it. A sample finds such keys. It only chooses the plan: every row is joined either way.
+    """
+    on = list(on)
+    sightings = right.select(*on).dropna().sample(_SAMPLED_SHARE, seed=0).groupBy(*on).count()
+    repeated = checkpoint(sightings.where(F.col("count") >= _SIGHTINGS_OF_A_REPEAT))
+    if not 0 < row_count(repeated) <= _MAX_BROADCAST_ROWS:
+        return left.join(right, on)
+
+    tasks = left.sparkSession.sparkContext.defaultParallelism
+    spread = join_broadcast(left, repeated, on, "left_semi").repartition(tasks)
+    partners = broadcast_if_few(checkpoint(join_broadcast(right, repeated, on, "left_semi")))
+    other_left, other_right = (join_broadcast(side, repeated, on, "left_anti") for side in (left, right))
+    return other_left.join(other_right, on).unionByName(spread.join(partners, on))
+
+
 def join_summary(rows: DataFrame, summary: DataFrame, by: Sequence[str]) -> DataFrame:
     """Left join of a ``summary`` that has at most one row per group, and no null key."""
     groups = SizedGroups(rows, by)

@@ -69,12 +69,20 @@ def test_both_zeros_are_one_value(spark, either_plan):
 
 
 def test_an_oversized_group_is_tiled_where_its_rows_lie(spark, tiny_tasks):
-    rows = spark.range(3000, numPartitions=6).selectExpr("0 AS g", "id", "sin(id) AS x", "spark_partition_id() AS home")
+    rows = spark.range(3000).selectExpr("0 AS g", "id", "sin(id) AS x", "spark_partition_id() AS home")
     tiled = with_tiles(rows, {"tile": "x"}, ["g"], ["id"])
     assert tiled.where(F.col("home") != F.spark_partition_id()).collect() == []
     assert_same_rows(tiled.groupBy("tile").count(), [(1, 1000), (2, 1000), (3, 1000)])
 
 
+def test_an_oversized_group_that_lies_in_one_partition_is_spread_first(spark, tiny_tasks):
+    rows = spark.range(3000, numPartitions=1).selectExpr("0 AS g", "1D AS x")
+    tiled = with_tiles(rows, {"tile": "x"}, ["g"], [])
+    shares = [count for _, count in tiled.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(shares) <= 2 * 3000 / spark.sparkContext.defaultParallelism
+    assert_same_rows(tiled.groupBy("tile").count(), [(1, 1000), (2, 1000), (3, 1000)])
+
+
 def test_positions_have_no_gap_or_repeat(rows, groups, either_plan):
     expected = [
         (*row, position, len(group))
