@@ -105,14 +105,15 @@ def splittable(aggregate: DataFrame) -> DataFrame:
 
 
 def join_spreading_repeats(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Inner join in which all tasks help to multiply out the keys that are often repeated in ``right``.
+    """Inner join in which all tasks help to multiply out the keys that are often repeated on both sides.
 
     Adaptive execution judges a key by its input, and a few thousand rows on each side look harmless
     to it. A sample finds such keys. It only chooses the plan: every row is joined either way.
     """
     on = list(on)
-    sightings = right.select(*on).dropna().sample(_SAMPLED_SHARE, seed=0).groupBy(*on).count()
-    repeated = checkpoint(sightings.where(F.col("count") >= _SIGHTINGS_OF_A_REPEAT))
+    repeated = _often_repeated(right, on)
+    if 0 < row_count(repeated) <= _MAX_BROADCAST_ROWS:
+        repeated = _often_repeated(join_broadcast(left, repeated, on, "left_semi"), on)
     if not 0 < row_count(repeated) <= _MAX_BROADCAST_ROWS:
         return left.join(right, on)
 
@@ -123,6 +124,11 @@ def join_spreading_repeats(left: DataFrame, right: DataFrame, on: Sequence[str])
     return other_left.join(other_right, on).unionByName(spread.join(partners, on))
 
 
+def _often_repeated(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    sightings = rows.select(*key).dropna().sample(_SAMPLED_SHARE, seed=0).groupBy(*key).count()
+    return checkpoint(sightings.where(F.col("count") >= _SIGHTINGS_OF_A_REPEAT))
+
+
 def join_summary(rows: DataFrame, summary: DataFrame, by: Sequence[str]) -> DataFrame:
     """Left join of a ``summary`` that has at most one row per group, and no null key."""
     groups = SizedGroups(rows, by)

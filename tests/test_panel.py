@@ -44,6 +44,7 @@ def test_changes_pair_every_combination_of_adjacent_years_and_nothing_else(spark
 
 def test_the_combinations_of_a_much_repeated_key_are_shared_among_tasks(spark, tiny_tasks):
     rows = ODD_ROWS + [(area, 2007 + number % 2, number % 5) for area in ("hot", None) for number in range(1000)]
+    rows += [("one-sided", 2007, 1), *[("one-sided", 2008, 2)] * 500]
     changes = year_changes(spark.createDataFrame(rows, SCHEMA).coalesce(1), ["area"], subtract=["value"])
     assert_same_rows(changes, plain_changes(rows))
     tasks = changes.where("area = 'hot'").select(F.spark_partition_id()).distinct()
