@@ -14,11 +14,11 @@ from typing import TypeVar
 
 from pyspark.sql import DataFrame
 
-import ninefold
-
 Job = Callable[..., DataFrame]
 J = TypeVar("J", bound=Job)
 
+_JOB_PACKAGES = ("ingest", "maps", "plans", "quality", "stats")
+
 _jobs: dict[str, Job] = {}
 
 
@@ -29,7 +29,9 @@ def job(function: J) -> J:
 
 
 def all_jobs() -> dict[str, Job]:
-    """Every job of the library, in name order."""
-    for module in pkgutil.walk_packages(ninefold.__path__, "ninefold."):
-        importlib.import_module(module.name)
+    """Every job of the atlas, in name order."""
+    for name in _JOB_PACKAGES:
+        package = importlib.import_module(f"ninefold.{name}")
+        for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
+            importlib.import_module(module.name)
     return dict(sorted(_jobs.items()))

@@ -6,9 +6,9 @@ import numpy as np
 import pyarrow as pa
 
 
-def label_components(edges: pa.Table) -> pa.Table:
-    """From one group's edges ``a, b`` to its ``node, component``; the group's own columns are repeated."""
-    nodes, ends = np.unique(np.concatenate([edges["a"].to_numpy(), edges["b"].to_numpy()]), return_inverse=True)
+def component_roots(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The nodes of the edges from ``a`` to ``b``, and for each the smallest node of its component."""
+    nodes, ends = np.unique(np.concatenate([a, b]), return_inverse=True)
     a, b = np.split(ends, 2)
     root = np.arange(len(nodes))
     while (root[a] != root[b]).any():
@@ -16,5 +16,12 @@ def label_components(edges: pa.Table) -> pa.Table:
         np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
         while (root[root] != root).any():
             root = root[root]
-    group = edges.drop_columns(["a", "b"]).take(np.zeros(len(nodes), dtype=np.int64))
-    return group.append_column("node", pa.array(nodes)).append_column("component", pa.array(nodes[root]))
+    return nodes, nodes[root]
+
+
+def label_components(edges: pa.Table) -> pa.Table:
+    """From one group's edges ``a, b`` to its ``node, component``; the group's own columns are repeated."""
+    nodes, roots = component_roots(edges["a"].to_numpy(), edges["b"].to_numpy())
+    group = edges.take(np.zeros(len(nodes), dtype=np.int64))
+    labelled = group.append_column("node", pa.array(nodes)).append_column("component", pa.array(roots))
+    return labelled.drop_columns(["a", "b"])
