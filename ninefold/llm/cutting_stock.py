@@ -61,26 +61,29 @@ def length_classes(histogram: np.ndarray, limit: int) -> np.ndarray:
 def solve_relaxation(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
     """Patterns, a row each, and their fractional uses that meet ``demand`` with the fewest sequences.
 
-    This is the revised simplex method, starting from one pattern of its own for each of the ascending ``sizes``.
+    This is the revised simplex method over the ascending ``sizes``. Pricing first leans towards prices in
+    proportion to size, which favours full patterns, and only ends once the true prices find nothing better.
     """
-    patterns = np.diag(capacity // sizes).astype(float)
-    inverse = np.diag(1 / (capacity // sizes))
     # Slightly uneven demand keeps the method from circling among equally good bases.
-    uses = inverse @ (demand * (1 + 1e-6 * np.random.default_rng(0).random(len(sizes))))
-    fewest_possible = sizes @ demand / capacity
-    while uses.sum() > fewest_possible * (1 + _TOLERANCE):
+    uneven = demand * (1 + 1e-6 * np.random.default_rng(0).random(len(sizes)))
+    patterns = _first_fit_patterns(sizes, uneven, capacity)
+    inverse = np.linalg.inv(patterns.T)
+    uses = np.maximum(inverse @ uneven, 0)
+    while uses.sum() > sizes @ demand / capacity * (1 + _TOLERANCE):
         prices = inverse.sum(axis=0)
-        proposals = best_patterns(sizes, prices, capacity)
-        if (proposals @ prices).max() <= 1 + _TOLERANCE:
+        offers = (best_patterns(sizes, lean * sizes / capacity + (1 - lean) * prices, capacity) for lean in (0.9, 0))
+        proposals = next((offer for offer in offers if (offer @ prices).max() > 1 + _TOLERANCE), None)
+        if proposals is None:
             break
         while (values := proposals @ prices).max() > 1 + _TOLERANCE:
             entering = proposals[values.argmax()]
-            direction = inverse[:, entering > 0] @ entering[entering > 0]
+            direction = inverse @ entering
             shrinking = np.flatnonzero(direction > 1e-7)
             leaving = shrinking[np.argmin(uses[shrinking] / direction[shrinking])]
             step, pivot_row = uses[leaving] / direction[leaving], inverse[leaving] / direction[leaving]
             uses = np.maximum(uses - step * direction, 0)
-            inverse -= np.outer(direction, pivot_row)
+            changed = np.flatnonzero(np.abs(direction) > 1e-12)
+            inverse[changed] -= direction[changed, None] * pivot_row
             prices -= (values.max() - 1) * pivot_row
             patterns[leaving], uses[leaving], inverse[leaving] = entering, step, pivot_row
     return patterns.astype(np.int64), np.maximum(inverse @ demand, 0)
@@ -88,18 +91,34 @@ def solve_relaxation(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> tu
 
 def best_patterns(sizes: np.ndarray, prices: np.ndarray, capacity: int) -> np.ndarray:
     """For each of the ascending ``sizes``, the most valuable pattern that holds it, by one knapsack table."""
-    value, first_pick = np.zeros(capacity + 1), [None] * (capacity + 1)
-    for room in range(sizes[0], capacity + 1):
-        fitting = np.searchsorted(sizes, room, side="right")
-        offers = prices[:fitting] + value[room - sizes[:fitting]]
-        if offers[best := offers.argmax()] > 0:
-            value[room], first_pick[room] = offers[best], best
-
-    patterns = np.eye(len(sizes))
-    for pattern, room in zip(patterns, capacity - sizes):
-        while (pick := first_pick[room]) is not None:
-            pattern[pick] += 1
-            room -= sizes[pick]
+    value, last_pick = np.zeros(capacity + 1), np.full(capacity + 1, -1)
+    for kind, (size, price) in enumerate(zip(sizes.tolist(), prices.tolist())):
+        # Any number of copies is a sum of doublings. A bundle that smaller ones already match adds nothing.
+        while size <= capacity and price > value[size] + 1e-12:
+            with_bundle = value[:-size] + price
+            last_pick[size:][with_bundle > value[size:]] = kind
+            np.maximum(value[size:], with_bundle, out=value[size:])
+            size, price = 2 * size, 2 * price
+
+    patterns, rooms = np.eye(len(sizes)), capacity - sizes
+    while len(unfilled := np.flatnonzero(last_pick[rooms] >= 0)):
+        picks = last_pick[rooms[unfilled]]
+        patterns[unfilled, picks] += 1
+        rooms[unfilled] -= sizes[picks]
+    return patterns
+
+
+def _first_fit_patterns(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> np.ndarray:
+    """A first basis: fill a sequence with the longest sizes still wanted, and repeat it until one is used up."""
+    patterns, wanted, is_open = np.zeros((len(sizes), len(sizes))), demand.copy(), np.ones(len(sizes), bool)
+    for pattern in patterns:
+        room = capacity
+        while len(fitting := np.flatnonzero(is_open & (sizes <= room))):
+            pattern[fitting[-1]], room = divmod(room, sizes[fitting[-1]])
+        held = np.flatnonzero(pattern)
+        used_up = held[np.argmin(wanted[held] / pattern[held])]
+        wanted -= wanted[used_up] / pattern[used_up] * pattern
+        is_open[used_up] = False
     return patterns
 
 
