@@ -55,7 +55,7 @@ class QualityModel:
 
 
 def fit_quality_model(
-    docs: DataFrame, labels: DataFrame, pooling: float = 0.1, shrinkage: float = 0.1, max_labels: int = 200_000
+    docs: DataFrame, labels: DataFrame, pooling: float = 0.2, shrinkage: float = 0.05, max_labels: int = 200_000
 ) -> QualityModel:
     """Fit both classes to the documents that ``labels.quality`` marks, or to a sample of ``max_labels`` of them.
 
@@ -105,8 +105,8 @@ def with_features(docs: DataFrame, name: str) -> DataFrame:
     text = whole_text()
     parts = F.struct(text.alias("text"), counts.words_of(text).alias("words"), counts.lines_of(text).alias("lines"))
     text, words, lines = (F.col(name)[part] for part in ("text", "words", "lines"))
-    # One is added to every count, so that empty texts have finite features.
-    n_words, n_lines, n_chars = F.size(words) + 1, F.size(lines) + 1, F.length(text) + 1
+    # Every text counts as one line of plain prose longer, so that the shares of short and empty ones are steady.
+    n_words, n_lines, n_chars = F.size(words) + 10, F.size(lines) + 1, F.length(text) + 60
     features = F.array(
         F.log(n_words),
         F.log(n_chars / n_words),
