@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ninefold.llm.cutting_stock import Run, plan_runs
 from ninefold.llm.salting import salted_ranks
-from ninefold.runtime import checkpoint, small_frame
+from ninefold.runtime import new_work_folder, small_frame
 
 CAPACITY = 2048
 END_ID = 1
@@ -36,7 +36,7 @@ def pack_documents(
     """
     if capacity < 1 or not 0 <= max_padding <= 1:
         raise ValueError("the capacity must be positive, and the padding a share between 0 and 1")
-    ranked, counts = salted_ranks(checkpoint(_cut(docs, capacity, end_id)), "length", ["doc_id", "start", "ids_hash"])
+    ranked, counts = salted_ranks(_stored(_cut(docs, capacity, end_id)), "length", ["doc_id", "start", "ids_hash"])
     histogram = np.zeros(capacity + 1, np.int64)
     for length, count in counts.collect():
         histogram[length] = count
@@ -87,6 +87,13 @@ def _cut(docs: DataFrame, capacity: int, end_id: int) -> DataFrame:
     )
 
 
+def _stored(pieces: DataFrame) -> DataFrame:
+    """Parquet holds ids in under half the room of a checkpoint, and lets lengths be counted without reading them."""
+    folder = new_work_folder(pieces.sparkSession)
+    pieces.write.parquet(folder)
+    return pieces.sparkSession.read.schema(pieces.schema).parquet(folder)
+
+
 def _slots(runs: Sequence[Run], capacity: int) -> Iterator[tuple[int, ...]]:
     """For each length of each run: the ranks that it takes, and where the first goes if sequences lie end to end."""
     next_rank, run_position = [0] * (capacity + 1), 0
