@@ -1,8 +1,8 @@
 """Equal-count tiles and the bivariate classes made of two of them.
 
 Ordinary groups go through ``ntile``. An oversized group is neither sorted nor shuffled: the last
-row of each tile is looked up, and every row is compared with these few where it lies. Both ways
-give the same tiles.
+row of each tile is looked up, and every row finds its place among these by bisection, where it lies.
+Only if those last rows are too many to broadcast is it sorted across the cluster. All ways give the same tiles.
 """
 
 from __future__ import annotations
@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ninefold.functions.classes import class_label
-from ninefold.operators.ranking import GROUP_SIZE, POSITION, rows_near_positions
-from ninefold.operators.skew import SizedGroups, join_broadcast
+from ninefold.operators.ranking import GROUP_SIZE, POSITION, position_by_slices, rows_near_positions
+from ninefold.operators.skew import MAX_BROADCAST_ROWS, SizedGroups, join_broadcast
 
 
 def with_tiles(
@@ -32,9 +32,10 @@ def with_tiles(
         return rows.withColumns(dict.fromkeys(values, F.lit(1)))
     groups = SizedGroups(rows, by)
     ties = list(dict.fromkeys([*ties, *values.values(), groups.row_id]))
+    spread_plan = _tiles_by_last_rows if groups.oversized_count * tiles <= MAX_BROADCAST_ROWS else _tiles_by_sorting
     return groups.apply(
         ordinary=lambda part: _tiles_by_window(part, values, by, ties, tiles),
-        oversized=lambda part: _tiles_by_last_rows(part, values, by, ties, tiles),
+        oversized=lambda part: spread_plan(part, values, by, ties, tiles),
     )
 
 
@@ -58,23 +59,42 @@ def _tiles_by_window(
 def _tiles_by_last_rows(
     rows: DataFrame, values: Mapping[str, str], by: Sequence[str], ties: Sequence[str], tiles: int
 ) -> DataFrame:
+    def holds_last_row(first: Column, last: Column) -> Column:
+        return _tile_at(first, tiles) < _tile_at(F.least(last + 1, F.col(GROUP_SIZE)), tiles)
+
     tie_break = F.struct(*ties).alias("_ties")
-    ends = [_last_position(tile, tiles) for tile in range(1, tiles)]
     measured = rows.select(*by, F.posexplode(F.array(*values.values())).alias("_measure", "_value"), tie_break)
-    last_row = F.struct("_value", "_ties")
+    of_measure = [F.when(F.col("_measure") == at, F.struct("_value", "_ties")) for at in range(len(values))]
     last_rows = (
-        rows_near_positions(measured, [*by, "_measure"], ["_value", "_ties"], ends)
-        .where(F.col(POSITION).isin(ends))
+        rows_near_positions(measured, [*by, "_measure"], ["_value", "_ties"], holds_last_row)
+        .where(holds_last_row(F.col(POSITION), F.col(POSITION)))
         .groupBy(*by)
-        .agg(*(F.collect_list(F.when(F.col("_measure") == at, last_row)).alias(name) for at, name in enumerate(values)))
+        .agg(F.array(*(F.sort_array(F.collect_list(last_row)) for last_row in of_measure)).alias("_last_rows"))
     )
 
-    def tile(name: str, value: str) -> Column:
-        this_row = F.struct(F.col(value).alias("_value"), tie_break)
-        return sum((F.when(this_row > F.get(name, at), 1).otherwise(0) for at in range(tiles - 1)), F.lit(1))
+    def advanced(at: int, name: str, step: int) -> Column:
+        this_row = F.struct(F.col(values[name]).alias("_value"), tie_break)
+        is_beyond = this_row > F.get(F.col("_last_rows")[at], F.col(name) + (step - 2))
+        return F.col(name) + F.when(is_beyond, step).otherwise(0)
 
-    return join_broadcast(rows, last_rows, by).withColumns({name: tile(name, value) for name, value in values.items()})
+    tiled = join_broadcast(rows, last_rows, by, "left").withColumns(dict.fromkeys(values, F.lit(1)))
+    for power in reversed(range((tiles - 1).bit_length())):
+        tiled = tiled.withColumns({name: advanced(at, name, 2**power) for at, name in enumerate(values)})
+    return tiled.drop("_last_rows")
 
 
-def _last_position(tile: int, tiles: int) -> Column:
-    return F.expr(f"{tile} * ({GROUP_SIZE} div {tiles}) + least({tile}, {GROUP_SIZE} % {tiles})")
+def _tiles_by_sorting(
+    rows: DataFrame, values: Mapping[str, str], by: Sequence[str], ties: Sequence[str], tiles: int
+) -> DataFrame:
+    for name, value in values.items():
+        placed = position_by_slices(rows, by, [value, *ties])
+        rows = placed.withColumn(name, _tile_at(F.col(POSITION), tiles)).drop(POSITION, GROUP_SIZE)
+    return rows
+
+
+def _tile_at(position: Column, tiles: int) -> Column:
+    """What ``ntile`` gives at a position of a group of ``group_size`` rows."""
+    size, larger_tiles = F.expr(f"{GROUP_SIZE} div {tiles}"), F.col(GROUP_SIZE) % tiles
+    among_larger = F.call_function("div", position - 1, size + 1)
+    among_smaller = F.call_function("div", position - 1 - larger_tiles, F.greatest(size, F.lit(1)))
+    return (F.when(among_larger < larger_tiles, among_larger).otherwise(among_smaller) + 1).cast("int")

@@ -24,7 +24,7 @@ def join_wide(
     ``cells`` covers consecutive years. Unlike a join with `to_long`, this shuffles one row per area.
     """
     by_year = F.array(*(cells[year] for year in range(min(cells), max(cells) + 1)))
-    joined = rows.join(wide.select(*keys, by_year.alias("_by_year")), list(keys))
+    joined = join_spreading_repeats(rows, wide.select(*keys, by_year.alias("_by_year")), keys)
     return joined.selectExpr(*rows.columns, f"get(_by_year, year - {min(cells)}) AS {value}")
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
@@ -21,7 +21,7 @@ def with_position(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> D
     groups = SizedGroups(rows, by)
     return groups.apply(
         ordinary=lambda part: _position_by_window(part, by, order),
-        oversized=lambda part: _position_by_slices(part, by, [*order, groups.row_id]),
+        oversized=lambda part: position_by_slices(part, by, [*order, groups.row_id]),
     )
 
 
@@ -37,7 +37,7 @@ def with_mean_ranks(rows: DataFrame, by: Sequence[str], values: Mapping[str, str
 
     def by_slices(part: DataFrame) -> DataFrame:
         for name, value in values.items():
-            placed = _position_by_slices(part, by, [value, groups.row_id])
+            placed = position_by_slices(part, by, [value, groups.row_id])
             peers = with_group_totals(placed, [*by, value], {"_first": F.min(POSITION), "_last": F.max(POSITION)})
             part = peers.selectExpr(*part.columns, f"(_first + _last) / 2 AS {name}")
         return part
@@ -51,21 +51,25 @@ def exact_quantiles(rows: DataFrame, value: str, by: Sequence[str], shares: Mapp
         name: F.expr(f"({GROUP_SIZE} * {share.numerator} + {share.denominator - 1}) div {share.denominator}")
         for name, share in shares.items()
     }
+
+    def holds_wanted(first: Column, last: Column) -> Column:
+        return F.exists(F.array(*wanted.values()), lambda place: place.between(first, last))
+
     placed = SizedGroups(rows.where(F.col(value).isNotNull()).select(*by, value), by).apply(
         ordinary=lambda part: _position_by_window(part, by, [value]),
-        oversized=lambda part: rows_near_positions(part, by, [value], list(wanted.values())),
+        oversized=lambda part: rows_near_positions(part, by, [value], holds_wanted),
     )
     picks = [F.max(F.when(F.col(POSITION) == place, F.col(value))).alias(name) for name, place in wanted.items()]
     return placed.groupBy(*by).agg(*picks)
 
 
 def rows_near_positions(
-    rows: DataFrame, by: Sequence[str], order: Sequence[str], wanted: Sequence[Column]
+    rows: DataFrame, by: Sequence[str], order: Sequence[str], holds_wanted: Callable[[Column, Column], Column]
 ) -> DataFrame:
-    """`with_position` for just a few rows of each oversized group, among them those at the ``wanted`` positions.
+    """`with_position` for just a few rows of each oversized group, among them those at some wanted positions.
 
-    ``order`` starts with a number, and the wanted positions are expressions on ``group_size``. An exact
-    histogram tells which bin holds each of them, and only the rows of those bins are shuffled and sorted.
+    ``order`` starts with a number. ``holds_wanted`` tells from the first and last of a run of positions, and
+    from ``group_size``, whether one is wanted. Only the rows of such bins of an exact histogram are sorted.
     """
     binned = rows.withColumn("_bin", histogram_bin(order[0], width=0.001))
     group = Window.partitionBy(*by)
@@ -75,7 +79,7 @@ def rows_near_positions(
         .withColumn("_before", F.sum("_rows").over(group.orderBy("_bin")) - F.col("_rows"))
         .withColumn(GROUP_SIZE, F.sum("_rows").over(group))
     )
-    is_wanted = F.exists(F.array(*wanted), lambda place: (place - F.col("_before")).between(1, F.col("_rows")))
+    is_wanted = holds_wanted(F.col("_before") + 1, F.col("_before") + F.col("_rows"))
     # At most one bin for each wanted position of each oversized group.
     bins = histogram.where(is_wanted).selectExpr(*by, "_bin", "_before", f"{GROUP_SIZE} AS _size")
     placed = with_position(join_broadcast(binned, bins, [*by, "_bin"]), [*by, "_bin"], order)
@@ -90,7 +94,7 @@ def _position_by_window(rows: DataFrame, by: Sequence[str], order: Sequence[str]
     )
 
 
-def _position_by_slices(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
+def position_by_slices(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Sort oversized groups across the cluster. ``order`` ends in an id, so even identical rows can be cut apart.
 
     A row's position is its place in its sorted slice plus the number of its group's rows in earlier slices.

@@ -8,8 +8,10 @@ know about their group is broadcast to them.
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,7 +25,7 @@ _DEFAULT_MAX_GROUP_ROWS = 250_000
 _MAX_OVERSIZED_GROUPS = 100_000
 
 # Some tens of megabytes, for the narrow rows that are passed to `broadcast_if_few`.
-_MAX_BROADCAST_ROWS = 500_000
+MAX_BROADCAST_ROWS = 500_000
 
 # Together these catch nearly every key with 500 rows or more.
 _SAMPLED_SHARE = 0.02
@@ -31,6 +33,9 @@ _SIGHTINGS_OF_A_REPEAT = 5
 
 Plan = Callable[[DataFrame], DataFrame]
 
+# For each source table in use, a lock and the repeated values of each of its join keys.
+_repeats_by_source: WeakKeyDictionary[DataFrame, tuple[threading.Lock, dict]] = WeakKeyDictionary()
+
 
 class SizedGroups:
     """Checkpointed rows whose groups have been counted. A null in ``by`` is a value like any other.
@@ -47,11 +52,12 @@ class SizedGroups:
 
         setting = int(rows.sparkSession.conf.get(MAX_GROUP_ROWS_SETTING, str(_DEFAULT_MAX_GROUP_ROWS)))
         limit = max(setting, self._total // _MAX_OVERSIZED_GROUPS)
-        self._oversized_keys, self._oversized_total = None, 0
+        self._oversized_keys, self.oversized_count, self._oversized_total = None, 0, 0
         if self._total > limit:
             sizes = _group_sizes(saved, by).where(F.col("_rows") > limit)
-            measures = F.expr("array(zeroifnull(sum(_rows)), zeroifnull(max(_depth)))")
-            self._oversized_keys, (self._oversized_total, depth) = measured_checkpoint(sizes, measures)
+            measures = F.expr("array(count(*), zeroifnull(sum(_rows)), zeroifnull(max(_depth)))")
+            self._oversized_keys, measured = measured_checkpoint(sizes, measures)
+            self.oversized_count, self._oversized_total, depth = measured
             # Oversized groups are worked on where they lie, so rows that are heaped in one place are dealt out first.
             tasks = rows.sparkSession.sparkContext.defaultParallelism
             if depth > 2 * max(limit, self._total // tasks):
@@ -92,7 +98,7 @@ def join_broadcast(rows: DataFrame, bounded: DataFrame, on: Sequence[str], how:
 def broadcast_if_few(rows: DataFrame, count: int | None = None) -> DataFrame:
     """Broadcast narrow rows if they are few, or else leave them to a shuffle. ``count`` may bound their number."""
     count = row_count(rows) if count is None else count
-    return F.broadcast(rows) if count <= _MAX_BROADCAST_ROWS else rows.hint("merge")
+    return F.broadcast(rows) if count <= MAX_BROADCAST_ROWS else rows.hint("merge")
 
 
 def splittable(aggregate: DataFrame) -> DataFrame:
@@ -104,29 +110,48 @@ def splittable(aggregate: DataFrame) -> DataFrame:
     return aggregate.hint("rebalance")
 
 
-def join_spreading_repeats(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+def join_spreading_repeats(
+    left: DataFrame, right: DataFrame, on: Sequence[str], source: DataFrame | None = None
+) -> DataFrame:
     """Inner join in which all tasks help to multiply out the keys that are often repeated on both sides.
 
     Adaptive execution judges a key by its input, and a few thousand rows on each side look harmless
-    to it. A sample finds such keys. It only chooses the plan: every row is joined either way.
+    to it. A sample finds such keys, and they are salted. It only chooses the plan: every row is joined
+    either way. If ``right`` derives from a ``source`` table, its keys are sampled once for all joins.
     """
     on = list(on)
-    repeated = _often_repeated(right, on)
-    if 0 < row_count(repeated) <= _MAX_BROADCAST_ROWS:
-        repeated = _often_repeated(join_broadcast(left, repeated, on, "left_semi"), on)
-    if not 0 < row_count(repeated) <= _MAX_BROADCAST_ROWS:
+    if left.isStreaming:
+        return left.join(right, on)
+    repeated = _often_repeated(right, on) if source is None else _remembered_repeats(right, on, source)
+    if repeated is not None:
+        repeated = _often_repeated(left.join(broadcast_if_few(repeated), on, "left_semi"), on)
+    if repeated is None:
         return left.join(right, on)
 
     tasks = left.sparkSession.sparkContext.defaultParallelism
-    spread = join_broadcast(left, repeated, on, "left_semi").repartition(tasks)
-    partners = broadcast_if_few(checkpoint(join_broadcast(right, repeated, on, "left_semi")))
-    other_left, other_right = (join_broadcast(side, repeated, on, "left_anti") for side in (left, right))
-    return other_left.join(other_right, on).unionByName(spread.join(partners, on))
-
-
-def _often_repeated(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    sightings = rows.select(*key).dropna().sample(_SAMPLED_SHARE, seed=0).groupBy(*key).count()
-    return checkpoint(sightings.where(F.col("count") >= _SIGHTINGS_OF_A_REPEAT))
+    salts = broadcast_if_few(repeated.selectExpr(*on, f"least(count * 8, {8 * tasks}) AS _salts"), row_count(repeated))
+    # A checkpoint gives every row the same id in every scan, so even identical rows can be dealt out.
+    dealt = checkpoint(left.join(salts, on)).withColumn("_salt", F.monotonically_increasing_id() % F.col("_salts"))
+    copied = right.join(salts, on).withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)))
+    # The number of partitions is given because Spark would merge these small inputs into one task.
+    dealt, copied = (side.drop("_salts").repartition(tasks, *on, "_salt") for side in (dealt, copied))
+    other_left, other_right = (side.join(salts, on, "left_anti") for side in (left, right))
+    return other_left.join(other_right, on).unionByName(dealt.join(copied.hint("merge"), [*on, "_salt"]).drop("_salt"))
+
+
+def _remembered_repeats(rows: DataFrame, key: Sequence[str], source: DataFrame) -> DataFrame | None:
+    lock, known = _repeats_by_source.setdefault(source, (threading.Lock(), {}))
+    with lock:
+        if tuple(key) not in known:
+            known[tuple(key)] = _often_repeated(rows, key)
+    return known[tuple(key)]
+
+
+def _often_repeated(rows: DataFrame, key: Sequence[str]) -> DataFrame | None:
+    """The keys that a sample meets several times, with that ``count``; None in the usual case that there are none."""
+    sightings = rows.select(*key).sample(_SAMPLED_SHARE, seed=0).dropna().groupBy(*key).count()
+    repeated = sightings.where(F.col("count") >= _SIGHTINGS_OF_A_REPEAT)
+    return None if repeated.isEmpty() else checkpoint(repeated)
 
 
 def join_summary(rows: DataFrame, summary: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -16,6 +16,7 @@ from ninefold.functions.names import before_comma
 from ninefold.jobs import job
 from ninefold.operators.classify import with_bivariate_class
 from ninefold.operators.panel import join_wide, to_long, year_changes
+from ninefold.operators.skew import join_spreading_repeats
 from ninefold.runtime import checkpoint
 from ninefold.sources.layouts import COUNTY_ATTRIBUTES, COUNTY_FIGURES, LAYOUTS
 from ninefold.sources.store import Store
@@ -42,12 +43,12 @@ def stage_deaths(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
 
 def is_studied(study: Study) -> Column:
-    """Whether a staged row has the study's cause and one of its years."""
-    return (F.col("injury_intent") == study.cause) & study.covers("year")
+    """Whether a staged row has the study's intent and one of its years."""
+    return (F.col("injury_intent") == study.county_intent) & study.covers("year")
 
 
 def studied_deaths(raw: DataFrame, study: Study) -> DataFrame:
-    """`stage_deaths` of the study's cause and years."""
+    """`stage_deaths` of the study's intent and years."""
     return stage_deaths(raw).where(is_studied(study))
 
 
@@ -78,7 +79,7 @@ def classify_years(rates: DataFrame, by: Sequence[str] = ("state", "year")) -> D
 
 def annual_classes(rates: DataFrame, study: Study) -> DataFrame:
     """`classify_years` in the form in which it is published, with the studied intent named."""
-    intent = F.lit(study.cause).alias("injury_intent")
+    intent = F.lit(study.county_intent).alias("injury_intent")
     classes = classify_years(rates)
     return classes.select(*COUNTY, "geoid20", "year", intent, "suicides", "population", *MEASURES, "bimode")
 
@@ -106,7 +107,9 @@ def with_boundaries(rows: DataFrame, boundaries: DataFrame) -> DataFrame:
     shapes = boundaries.select(
         whole_number("geoid20").alias("_code"), "ogc_fid", F.col("geom").alias("geometry"), *COUNTY_ATTRIBUTES
     )
-    return shapes.join(rows.withColumnRenamed("geoid20", "_code"), "_code").drop("_code", "injury_intent")
+    coded = rows.withColumnRenamed("geoid20", "_code").drop("injury_intent")
+    features = join_spreading_repeats(coded, shapes, ["_code"], source=boundaries)
+    return features.select(*(column for column in (*shapes.columns, *coded.columns) if column != "_code"))
 
 
 def store_annual_classes(store: Store, classes: DataFrame, study: Study) -> DataFrame:

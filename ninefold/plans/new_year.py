@@ -57,5 +57,5 @@ def add_year_incrementally(
     """
     sources, store = read_sources(spark, data_dir, *COUNTY_FIGURES), Store(spark, output)
     store_county_classes(sources, store, replace(study, last_year=study.last_year - 1))
-    add_year(sources, store, study.last_year, study.cause)
-    return add_year(sources, store, study.last_year, study.cause)
+    add_year(sources, store, study.last_year, study.county_intent)
+    return add_year(sources, store, study.last_year, study.county_intent)

@@ -18,7 +18,7 @@ from ninefold.functions.names import title_case
 from ninefold.jobs import job
 from ninefold.operators.classify import with_bivariate_class
 from ninefold.operators.panel import join_wide, to_long, year_changes
-from ninefold.operators.skew import splittable
+from ninefold.operators.skew import join_spreading_repeats, splittable
 from ninefold.runtime import checkpoint
 from ninefold.sources.layouts import LAYOUTS, STATE_FIGURES
 from ninefold.sources.store import Store
@@ -58,8 +58,10 @@ def studied_deaths(raw: DataFrame, study: Study) -> DataFrame:
 
 def death_rates(population: DataFrame, deaths: DataFrame) -> DataFrame:
     """Join cleaned population and deaths, and add the deaths per 100 residents."""
-    joined = population.join(deaths.withColumnRenamed("deaths", "suicides"), ["year", "state"])
-    return joined.withColumn("suicide_percent", percent("suicides", "population"))
+    counts = deaths.withColumnRenamed("deaths", "suicides")
+    joined = join_spreading_repeats(counts, population, ["year", "state"])
+    ordered = joined.select(*dict.fromkeys([*population.columns, *counts.columns]))
+    return ordered.withColumn("suicide_percent", percent("suicides", "population"))
 
 
 def with_unemployment(rates: DataFrame, raw: DataFrame, study: Study) -> DataFrame:
@@ -104,12 +106,14 @@ def classify_changes(differences: DataFrame) -> DataFrame:
 def with_boundaries(rows: DataFrame, boundaries: DataFrame) -> DataFrame:
     """One map feature for each row and each boundary of exactly its name."""
     shapes = boundaries.selectExpr("ogc_fid", "geom AS geometry", "fid", "state_name AS state")
-    return rows.join(shapes, "state").select("ogc_fid", "geometry", "fid", *rows.columns)
+    features = join_spreading_repeats(rows, shapes, ["state"], source=boundaries)
+    return features.select("ogc_fid", "geometry", "fid", *rows.columns)
 
 
 def store_annual_classes(store: Store, classes: DataFrame, study: Study) -> DataFrame:
     """Store the classes by year, each year sorted by state, and read them back."""
-    return store.write_years("state_annual_classes", classes.orderBy("year", "state"), study.years)
+    # Sorting reads its input twice, first for a sample, and would otherwise rank it twice.
+    return store.write_years("state_annual_classes", checkpoint(classes).orderBy("year", "state"), study.years)
 
 
 def store_change_classes(store: Store, classes: DataFrame, study: Study) -> DataFrame:
@@ -197,8 +201,9 @@ def all_cause_classes(
         "suicide_unemployment_ratio_percent AS ratio_percent",
         "bimode",
     )
-    # Folder names cannot carry every text unchanged, so the exact cause stays a column of the files.
-    folder = F.left(F.regexp_replace("cause_name", "[^A-Za-z0-9]", "_"), F.lit(100))
+    # Folder names cannot carry every text, so a digest keeps the causes apart and the exact one stays a column.
+    readable = F.left(F.regexp_replace("cause_name", "[^A-Za-z0-9]", "_"), F.lit(100))
+    folder = F.concat_ws("-", readable, F.left(F.sha2("cause_name", 256), F.lit(16)))
     table = Store(spark, output).table("all_cause_classes", "cause", "year")
     return table.write(classes.withColumn("cause", folder)).drop("cause")
 

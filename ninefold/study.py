@@ -13,14 +13,19 @@ from pyspark.sql import functions as F
 class Study:
     """An inclusive range of years and one cause of death, spelt as in the sources.
 
-    With ``strict`` set, a malformed figure in a state source stops the job instead of becoming
-    null. County sources are always read leniently, because they withhold small counts as text.
+    ``cause`` selects the state deaths, and the county deaths too unless these name it by another
+    ``intent``. Layers are named after the cause, or after ``topic`` where map projects expect fixed names.
+
+    With ``strict`` set, a damaged CSV record or a malformed figure in a state source stops the job.
+    County figures are always read leniently, because their sources withhold small counts as text.
     """
 
     first_year: int = 2007
     last_year: int = 2011
     cause: str = "Suicide"
     strict: bool = False
+    intent: str | None = None
+    topic: str | None = None
 
     def __post_init__(self) -> None:
         if self.last_year < self.first_year:
@@ -38,10 +43,15 @@ class Study:
         """The later year of every pair of adjacent years."""
         return self.years[1:]
 
+    @property
+    def county_intent(self) -> str:
+        """What selects the county deaths."""
+        return self.cause if self.intent is None else self.intent
+
     @property
     def cause_slug(self) -> str:
         """The cause as it appears in layer names: ``Heart disease`` gives ``heart_disease``."""
-        return "_".join(re.findall(r"[a-z0-9]+", self.cause.lower())) or "deaths"
+        return "_".join(re.findall(r"[a-z0-9]+", (self.topic or self.cause).lower())) or "deaths"
 
     def covers(self, year_column: str) -> Column:
         """Whether a column holds one of the study's years."""

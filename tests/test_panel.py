@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from ninefold.operators.panel import join_wide, to_long, with_next_year, year_changes
+from ninefold.plans import states
 from tests.support import assert_same_rows
 
 SCHEMA = "area string, year int, value bigint"
@@ -51,6 +53,18 @@ def test_the_combinations_of_a_much_repeated_key_are_shared_among_tasks(spark, t
     assert tasks.count() == spark.sparkContext.defaultParallelism
 
 
+@pytest.mark.parametrize("broadcast_limit", [0, 500_000])
+def test_a_name_repeated_among_rows_and_boundaries_is_multiplied_out_by_many_tasks(spark, monkeypatch, broadcast_limit):
+    monkeypatch.setattr("ninefold.operators.skew.MAX_BROADCAST_ROWS", broadcast_limit)
+    rows = spark.range(2010, numPartitions=1).selectExpr("id", "if(id < 2000, 'Elm', string(id)) AS state")
+    boundaries = rows.selectExpr("id AS ogc_fid", "binary('') AS geom", "id AS fid", "state AS state_name")
+    features = states.with_boundaries(rows, boundaries).withColumn("task", F.spark_partition_id())
+    by_task = features.groupBy("task").agg(F.count("*"), F.sum(F.col("id") * F.col("fid"))).collect()
+    _, counts, products = zip(*by_task)
+    assert (sum(counts), sum(products)) == (2000**2 + 10, sum(range(2000)) ** 2 + sum(n * n for n in range(2000, 2010)))
+    assert max(counts) < 3 * 2000**2 / spark.sparkContext.defaultParallelism
+
+
 def test_summaries_meet_only_the_year_right_after(spark):
     paired = with_next_year(spark.createDataFrame(ODD_ROWS[:6], SCHEMA), ["area"])
     differences = paired.selectExpr("area", "year", "later.year", "later.value - value")

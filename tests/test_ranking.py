@@ -47,7 +47,7 @@ def plain_tiles(group: list[tuple], at: int, tiles: int) -> list[int]:
     return [tile for _, tile in sorted(zip(order, sequence))]
 
 
-@pytest.mark.parametrize("tiles", [1, 2, 3, 16])
+@pytest.mark.parametrize("tiles", [1, 2, 3, 16, 1000])
 def test_tiles_follow_positions_and_copies_keep_one_sequence(rows, groups, either_plan, tiles):
     expected = [
         (*row, f"{first}.{second}")
@@ -57,6 +57,13 @@ def test_tiles_follow_positions_and_copies_keep_one_sequence(rows, groups, eithe
     assert_same_rows(with_bivariate_class(rows, "x", "y", ["g"], ["name"], tiles), expected, tolerance=0)
 
 
+@pytest.mark.parametrize("tiles", [1000, 600_000])
+def test_very_many_tiles_of_an_oversized_group_equal_ntile(spark, tiny_tasks, tiles):
+    rows = spark.range(3456).selectExpr("0 AS g", "id", "round(sin(id), 2) AS x")
+    expected = rows.selectExpr("*", f"ntile({tiles}) OVER (PARTITION BY g ORDER BY x, id)")
+    assert_same_rows(with_tiles(rows, {"tile": "x"}, ["g"], ["id"], tiles), expected)
+
+
 def test_there_must_be_a_tile(rows):
     with pytest.raises(ValueError, match="0 tiles"):
         with_tiles(rows, {"tile": "x"}, ["g"], [], tiles=0)
