@@ -15,8 +15,8 @@ from ninefold.operators.panel import stack
 from ninefold.operators.skew import broadcast_if_few, splittable
 from ninefold.plans import counties
 from ninefold.runtime import checkpoint, run_concurrently
+from ninefold.sources.keyed import KeyedTable, matching
 from ninefold.sources.layouts import COUNTY_FIGURES
-from ninefold.sources.sharded import ShardedTable
 from ninefold.sources.store import Store
 from ninefold.sources.tables import read_sources
 from ninefold.study import DEFAULT_STUDY, Study
@@ -45,30 +45,31 @@ def rejected_revisions(feed: DataFrame) -> DataFrame:
     return cleaned.select("delivered.*", _rejection_reason().alias("reason")).where(F.col("reason").isNotNull())
 
 
-def revised_figures(revisions: DataFrame) -> DataFrame:
-    """A staged row with its ``revision_id`` for every figure whose latest accepted revision sets it."""
+def winning_revisions(revisions: DataFrame) -> DataFrame:
+    """The latest of the accepted revisions of each figure, whether it sets or withdraws it."""
     values = [column for column in counties.STAGED_COLUMNS if column not in FIGURE_KEY]
     latest = F.max(F.struct(*PRECEDENCE, "change_kind", *values)).alias("latest")
-    winners = revisions.groupBy(*FIGURE_KEY).agg(latest).select(*FIGURE_KEY, "latest.*")
-    return winners.where(F.col("change_kind") == "set").select(*counties.STAGED_COLUMNS, "revision_id")
+    return revisions.groupBy(*FIGURE_KEY).agg(latest).select(*FIGURE_KEY, "latest.*")
+
+
+def in_force(figures: DataFrame) -> DataFrame:
+    """Of starting rows and winning revisions, those that are no withdrawal, with their ``revision_id`` if any."""
+    return figures.where("change_kind IS DISTINCT FROM 'withdraw'").select(*counties.STAGED_COLUMNS, "revision_id")
 
 
 def apply_revisions(staged: DataFrame, revisions: DataFrame) -> DataFrame:
     """The staged rows after accepted revisions, with the winning ``revision_id`` or null if there was none."""
     revised_keys = splittable(revisions.select(*FIGURE_KEY).distinct())
-    untouched = staged.join(revised_keys, FIGURE_KEY, "left_anti").select(*counties.STAGED_COLUMNS)
-    return stack([untouched, revised_figures(revisions)])
+    return in_force(stack([staged.join(revised_keys, FIGURE_KEY, "left_anti"), winning_revisions(revisions)]))
 
 
-def affected_groups(staged: DataFrame, history: DataFrame, batch: DataFrame, study: Study) -> DataFrame:
-    """The states and years whose classes a ``batch`` of accepted revisions may change.
+def affected_groups(staged: DataFrame, revisions: DataFrame) -> DataFrame:
+    """The states and years whose classes some accepted revisions may change.
 
-    A revision can move a figure to another state, so every state counts that the figure has had in
-    the staged rows or in ``history``, which includes the batch.
+    A revision can move a figure to another state, so the state that the figure had counts too.
     """
-    revised = batch.where(counties.is_studied(study)).select(*FIGURE_KEY).distinct()
-    versions = stack([staged, history]).where(counties.is_studied(study)).select("state", *FIGURE_KEY)
-    return versions.join(revised, FIGURE_KEY, "left_semi").select(*CLASS_GROUP).dropna().distinct()
+    replaced = staged.join(revisions.select(*FIGURE_KEY).distinct(), FIGURE_KEY, "left_semi")
+    return stack([replaced, revisions]).select(*CLASS_GROUP).dropna().distinct()
 
 
 def within_groups(rows: DataFrame, groups: DataFrame) -> DataFrame:
@@ -89,45 +90,38 @@ def class_moves(before: DataFrame, after: DataFrame) -> DataFrame:
 class RevisedDeaths:
     """Stored county deaths that take corrections.
 
-    The rows as first loaded and a ledger of all accepted revisions are kept, and neither is ever
-    rewritten. Everything else follows from these two, so any step that stopped can be repeated.
+    Each figure is kept as its starting rows or else as its winning revision, withdrawals included. That
+    is all it takes to judge a late or repeated revision, so any step that stopped can be repeated.
     """
 
     def __init__(self, store: Store) -> None:
-        self.original = store.table("county_deaths_staging")
-        self.ledger = store.table("revision_ledger")
+        self.figures = KeyedTable(store, "county_deaths_merged", FIGURE_KEY, cluster_by="geoid20")
         self._quarantine = store.table("revision_quarantine")
-        self._merged = ShardedTable(store, "county_deaths_merged", key=FIGURE_KEY, shard_by=["geoid20"])
 
     def load(self, staged: DataFrame) -> None:
-        """Store the starting rows. Revisions that are already in the ledger stay in force."""
-        self._merged.mark_incomplete()
-        self.original.write(staged)
-
-    def record(self, feed: DataFrame) -> DataFrame:
-        """Add a feed's accepted revisions to the ledger and return them; the others go to the quarantine."""
-        accepted = accepted_revisions(feed)
-        run_concurrently(
-            feed.sparkSession,
-            lambda: self.ledger.append(accepted),
-            lambda: self._quarantine.append(rejected_revisions(feed)),
-        )
-        return accepted
-
-    def current(self) -> DataFrame:
-        """The starting rows with the whole ledger applied, computed on reading."""
-        return apply_revisions(self.original.read(), self.ledger.read())
+        """Store the starting rows. Revisions that were merged before stay in force."""
+        unrevised = "CAST(NULL AS timestamp_ntz) AS issued_at", "bigint(NULL) AS revision_id", "string(NULL) AS change_kind"
+        rows = staged.selectExpr(*counties.STAGED_COLUMNS, *unrevised)
+        if self.figures.exists():
+            revised = self.figures.read().where("change_kind IS NOT NULL")
+            rows = stack([revised, rows.join(revised, FIGURE_KEY, "left_anti")])
+        self.figures.rebuild(rows)
+
+    def screen(self, feed: DataFrame) -> DataFrame:
+        """A feed's accepted revisions; the others go to the quarantine."""
+        self._quarantine.append(rejected_revisions(feed))
+        return accepted_revisions(feed)
+
+    def resolve(self, revisions: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The stored rows of the figures that accepted revisions name, and the winners that are to replace them."""
+        stored = checkpoint(matching(self.figures.read(), checkpoint(revisions.select(*FIGURE_KEY).distinct())))
+        return stored, checkpoint(winning_revisions(stack([stored.where("change_kind IS NOT NULL"), revisions])))
 
     def merge(self, feed: DataFrame) -> DataFrame:
-        """Record a feed, bring the merged table up to date with it, and read that table back."""
-        keys = self.record(feed).select(*FIGURE_KEY).distinct()
-        if self._merged.is_complete():
-            keys = checkpoint(keys)
-            history = self.ledger.read().join(broadcast_if_few(keys), FIGURE_KEY, "left_semi")
-            self._merged.replace(keys, revised_figures(history))
-        else:
-            self._merged.rebuild(self.current())
-        return self._merged.read()
+        """Bring the stored figures up to date with a feed, and read them back."""
+        _, winners = self.resolve(self.screen(feed))
+        self.figures.replace(winners, winners)
+        return in_force(self.figures.read())
 
     def quarantined(self) -> DataFrame:
         """Every rejected revision once, however often it was delivered."""
@@ -154,17 +148,16 @@ def reclassify_after_revisions(
     raw, unemployment, feed = read_sources(spark, data_dir, *COUNTY_FIGURES, "county_death_revisions").values()
     staged = counties.studied_deaths(raw, study)
     revisions = accepted_revisions(feed).where(counties.is_studied(study))
-    stored = ShardedTable(Store(spark, output), "county_classes_revised", CLASS_GROUP, ["state"], ["year"])
+    stored = KeyedTable(Store(spark, output), "county_classes_revised", CLASS_GROUP)
 
     def classify(figures: DataFrame) -> DataFrame:
         return counties.annual_classes(counties.death_rates(figures, unemployment, study), study)
 
     def rank_affected() -> tuple[DataFrame, DataFrame]:
-        groups = checkpoint(affected_groups(staged, revisions, revisions, study))
+        groups = checkpoint(affected_groups(staged, revisions))
         return groups, checkpoint(classify(within_groups(apply_revisions(staged, revisions), groups)))
 
     _, (affected, after) = run_concurrently(spark, lambda: stored.rebuild(classify(staged)), rank_affected)
-    # The moves are saved first, because the update replaces the files that hold the old classes.
-    moves = checkpoint(class_moves(within_groups(stored.read(), affected), after))
+    moves = class_moves(within_groups(stored.read(), affected), after)
     stored.replace(affected, after)
     return moves

@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from ninefold.functions.cells import whole_number
 from ninefold.functions.classes import fill_color
 from ninefold.plans import counties
-from ninefold.plans.revisions import CLASS_GROUP, RevisedDeaths, affected_groups, within_groups
+from ninefold.plans.revisions import CLASS_GROUP, RevisedDeaths, affected_groups, apply_revisions, in_force
 from ninefold.runtime import checkpoint, row_count
-from ninefold.sources.sharded import ShardedTable
+from ninefold.sources.keyed import KeyedTable, clustered, matching
 from ninefold.sources.store import Store
 from ninefold.sources.tables import Sources
 from ninefold.streaming.feeds import resumable
@@ -21,21 +22,22 @@ _NAME = "live_county_layers"
 class LiveCountyLayers:
     """County layers that follow a stream of corrections.
 
-    A batch is added to the ledger, and only the states and years that it touches are ranked again,
-    from the starting rows and the ledger. A batch that is repeated or out of order gives the same layers.
+    Only the states and years that a batch touches are ranked, drawn and written again. The first run stores
+    its inputs in the order of their codes or states, so that a small batch skips the files of all others.
+    The figures are updated last: a batch that is cut off, repeated or out of order gives the same layers.
     """
 
     def __init__(self, feed: DataFrame, sources: Sources, store: Store, study: Study = DEFAULT_STUDY) -> None:
         self._feed, self._sources, self._store, self._study = feed, sources, store, study
-        self._deaths = RevisedDeaths(Store(store.spark, f"{store.root}/live_county_deaths"))
-        self._layers = ShardedTable(store, _NAME, CLASS_GROUP, shard_by=["state"], partition_by=["year"])
+        inputs = Store(store.spark, f"{store.root}/live_county_inputs")
+        self._deaths = RevisedDeaths(inputs)
+        self._unemployment, self._boundaries = inputs.table("county_unemployment"), inputs.table("county_boundaries")
+        self._layers = KeyedTable(store, _NAME, CLASS_GROUP)
 
     def writer(self) -> DataStreamWriter:
         """The stream, after storing the starting rows and layers if this is the first run."""
-        if not self._deaths.original.is_complete():
-            self._deaths.load(counties.studied_deaths(self._sources["county_deaths"], self._study))
-        if not (self._layers.is_complete() or self._deaths.ledger.exists()):
-            self._layers.rebuild(self._draw(self._deaths.original.read()))
+        if not self._layers.exists():
+            self._start()
         return resumable(self._feed, self._store, _NAME).foreachBatch(lambda batch, _: self.apply(batch))
 
     def read(self) -> DataFrame:
@@ -44,18 +46,25 @@ class LiveCountyLayers:
 
     def apply(self, batch: DataFrame) -> None:
         """Bring the layers up to date with one batch of the feed."""
-        deaths = self._deaths
-        accepted = deaths.record(batch)
-        if not self._layers.is_complete():
-            self._layers.rebuild(self._draw(deaths.current()))
-            return
-        groups = checkpoint(affected_groups(deaths.original.read(), deaths.ledger.read(), accepted, self._study))
+        replaced, winners = self._deaths.resolve(self._deaths.screen(batch).where(counties.is_studied(self._study)))
+        groups = checkpoint(affected_groups(replaced, winners))
         if row_count(groups):
-            self._layers.replace(groups, self._draw(within_groups(deaths.current(), groups)))
+            figures = checkpoint(apply_revisions(matching(self._deaths.figures.read(), groups), winners))
+            states, codes = (checkpoint(figures.selectExpr(key).distinct()) for key in ("state", "geoid20 AS code"))
+            inputs = matching(self._unemployment.read(), states), matching(self._boundaries.read(), codes)
+            self._layers.replace(groups, self._draw(figures, *inputs))
+        self._deaths.figures.replace(winners, winners)
 
-    def _draw(self, staged: DataFrame) -> DataFrame:
-        rates = counties.death_rates(staged, self._sources["county_unemployment"], self._study)
-        features = counties.with_boundaries(counties.classify_years(rates), self._sources["county_boundaries"])
+    def _start(self) -> None:
+        self._deaths.load(counties.studied_deaths(self._sources["county_deaths"], self._study))
+        unemployment = self._unemployment.write(clustered(self._sources["county_unemployment"], "state"))
+        coded = self._sources["county_boundaries"].withColumn("code", whole_number("geoid20"))
+        boundaries = self._boundaries.write(clustered(coded, "code"))
+        self._layers.rebuild(self._draw(in_force(self._deaths.figures.read()), unemployment, boundaries))
+
+    def _draw(self, staged: DataFrame, unemployment: DataFrame, boundaries: DataFrame) -> DataFrame:
+        rates = counties.death_rates(staged, unemployment, self._study)
+        features = counties.with_boundaries(counties.classify_years(rates), boundaries)
         return features.select(
             *counties.COUNTY,
             "year",

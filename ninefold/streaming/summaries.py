@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from ninefold.plans.revisions import FIGURE_KEY, PRECEDENCE, accepted_revisions
-from ninefold.sources.sharded import ShardedTable
+from ninefold.runtime import checkpoint
+from ninefold.sources.keyed import KeyedTable
 from ninefold.sources.store import Store
 from ninefold.streaming.feeds import resumable
 
@@ -23,14 +24,12 @@ LATE_AFTER_HOURS = 168
 class UpsertingStream:
     """A streaming aggregate and the table ``name`` that holds its latest row for every key.
 
-    Each batch's changed rows go to a log first and into the table second. The table can thus be
-    rebuilt from the log if its update is cut off.
+    A batch writes only its changed rows, and a batch that is repeated changes nothing.
     """
 
-    def __init__(self, summary: DataFrame, store: Store, name: str, key: Sequence[str], shard_by: str) -> None:
+    def __init__(self, summary: DataFrame, store: Store, name: str, key: Sequence[str]) -> None:
         self._summary, self._store, self._name = summary, store, name
-        self._table = ShardedTable(store, name, key, [shard_by])
-        self._log = store.table(f"{name}_log", "batch")
+        self._table = KeyedTable(store, name, key)
 
     def writer(self) -> DataStreamWriter:
         """The stream, ready to start or to resume."""
@@ -40,16 +39,12 @@ class UpsertingStream:
         """The latest row of every key."""
         return self._table.read()
 
-    def _upsert(self, changed: DataFrame, batch: int) -> None:
-        key = self._table.key
-        self._log.replace_partitions(changed.withColumn("batch", F.lit(batch).cast("bigint")), [(batch,)])
-        if batch > 0 and self._table.is_complete():
-            logged = self._log.read_partition((batch,))
-            self._table.replace(logged.select(*key), logged)
+    def _upsert(self, changed: DataFrame, _batch: int) -> None:
+        if self._table.exists():
+            changed = checkpoint(changed)
+            self._table.replace(changed, changed)
         else:
-            history = self._log.read().where(F.col("batch") <= batch)
-            latest = F.max_by(F.struct(*changed.columns), "batch").alias("latest")
-            self._table.rebuild(history.groupBy(*key).agg(latest).select("latest.*"))
+            self._table.rebuild(changed)
 
 
 def latest_revisions(feed: DataFrame) -> DataFrame:
@@ -83,10 +78,9 @@ def revision_activity(feed: DataFrame) -> DataFrame:
 
 def latest_revisions_stream(feed: DataFrame, store: Store) -> UpsertingStream:
     """Keep `latest_revisions` current in the store."""
-    return UpsertingStream(latest_revisions(feed), store, "latest_revisions", FIGURE_KEY, shard_by="geoid20")
+    return UpsertingStream(latest_revisions(feed), store, "latest_revisions", FIGURE_KEY)
 
 
 def revision_activity_stream(feed: DataFrame, store: Store) -> UpsertingStream:
-    """Keep `revision_activity` current in the store. A batch of recent revisions rewrites only its days' shards."""
-    key = ["state", "issue_date"]
-    return UpsertingStream(revision_activity(feed), store, "revision_activity", key, shard_by="issue_date")
+    """Keep `revision_activity` current in the store."""
+    return UpsertingStream(revision_activity(feed), store, "revision_activity", ["state", "issue_date"])

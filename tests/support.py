@@ -38,6 +38,8 @@ _FAILURE = "failure made up for the test"
 
 def data_folder(name: str) -> str:
     """A folder of input tables, such as ``sf0.01``."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds the test tables sf0.001 and sf0.01", returncode=4)
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 
@@ -151,7 +153,7 @@ def failing_table_write(name: str) -> AbstractContextManager:
     write_text = files.write_text
 
     def write_or_fail(spark: SparkSession, path: str, text: str) -> None:
-        if path.endswith(f"/_schemas/{name}") and text.startswith("{"):
+        if (path.endswith(f"/_schemas/{name}") or f"/{name}/_versions/" in path) and text.startswith("{"):
             raise OSError(_FAILURE)
         write_text(spark, path, text)
 

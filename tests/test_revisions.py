@@ -5,7 +5,8 @@ from __future__ import annotations
 import pytest
 
 from ninefold.plans import counties
-from ninefold.plans.revisions import RevisedDeaths, reclassify_after_revisions
+from ninefold.plans.revisions import CLASS_GROUP, RevisedDeaths, accepted_revisions, reclassify_after_revisions
+from ninefold.sources.keyed import KeyedTable
 from ninefold.sources.tables import read_source
 from tests.support import assert_same_rows, failing_table_write, injected_failure, twin_table
 
@@ -28,7 +29,7 @@ def test_older_and_repeated_batches_never_undo_newer_ones(deaths, feed, awkward_
     assert_same_rows(merged, twin_table("merge_county_revisions", awkward_data))
 
 
-@pytest.mark.parametrize("table", ["revision_ledger", "county_deaths_merged"])
+@pytest.mark.parametrize("table", ["revision_quarantine", "county_deaths_merged"])
 def test_a_stopped_merge_is_run_again(deaths, feed, awkward_data, table):
     deaths.merge(feed.where("month(issued_at) > 6"))
     with failing_table_write(table), injected_failure():
@@ -37,15 +38,22 @@ def test_a_stopped_merge_is_run_again(deaths, feed, awkward_data, table):
     assert_same_rows(merged, twin_table("merge_county_revisions", awkward_data))
 
 
+def test_revisions_stay_in_force_when_the_starting_rows_are_loaded_again(spark, deaths, feed, awkward_data):
+    deaths.merge(feed)
+    deaths.load(counties.read_staged_deaths(spark, awkward_data))
+    assert_same_rows(deaths.merge(feed.limit(0)), twin_table("merge_county_revisions", awkward_data))
+
+
 def test_every_revision_is_either_applied_or_quarantined(deaths, feed):
     deaths.merge(feed)
     quarantined = deaths.quarantined()
     assert_same_rows(quarantined.select("reason").distinct(), [("incomplete_key",), ("unknown_change_kind",)])
-    unapplied = feed.join(deaths.ledger.read(), "revision_id", "left_anti").distinct()
+    unapplied = feed.join(accepted_revisions(feed), "revision_id", "left_anti").distinct()
     assert_same_rows(quarantined.drop("reason"), unapplied)
 
 
 def test_stored_classes_are_brought_up_to_date(spark, awkward_data, store):
     reclassify_after_revisions(spark, awkward_data, output=store.root)
     expected = twin_table("revised_county_classes", awkward_data)
-    assert_same_rows(store.table("county_classes_revised").read().select(expected.column_names), expected)
+    stored = KeyedTable(store, "county_classes_revised", CLASS_GROUP).read()
+    assert_same_rows(stored.select(expected.column_names), expected)

@@ -7,9 +7,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from ninefold.sources.sharded import ShardedTable
+from ninefold.runtime import checkpoint
+from ninefold.sources.keyed import KeyedTable, matching
 from ninefold.sources.store import IncompleteTableError
-from tests.support import assert_same_rows, data_files, failing, injected_failure, session_settings
+from tests.support import assert_same_rows, data_files, failing, injected_failure, physical_plan, session_settings
 
 
 @pytest.fixture
@@ -70,12 +71,30 @@ def test_a_registered_table_follows_later_writes(spark, store, figures):
         assert_same_rows(spark.table("published.figures").select(*figures.columns), rows)
 
 
-def test_an_update_by_key_rewrites_only_the_folders_of_its_keys(store, figures):
-    table = ShardedTable(store, "figures", key=["id", "year"], shard_by=["id"], partition_by=["year"])
-    table.rebuild(figures, shards=64)
-    before = data_files(store.root)
-    new = figures.where("id = 4").withColumn("version", F.lit("new"))
-    for _ in range(2):
-        table.replace(figures.where("id IN (4, 5)").select("id", "year"), new)
-    assert_same_rows(table.read(), figures.where("id NOT IN (4, 5)").union(new))
-    assert len({path.parent for path in before - data_files(store.root)}) == 2
+def test_an_update_by_key_writes_what_it_changes_and_not_the_table(spark, store):
+    rows = spark.range(50_000).selectExpr("id", "sha1(string(id)) AS version")
+    table = KeyedTable(store, "figures", key=["id"], cluster_by="id")
+    table.rebuild(rows)
+    before, snapshot = data_files(store.root), table.read()
+    table.replace(rows.where("id IN (4, 5)"), rows.where("id = 4").withColumn("version", F.lit("new")))
+    added = data_files(store.root) - before
+    assert sum(file.stat().st_size for file in added) < sum(file.stat().st_size for file in before) / 500
+
+    found = matching(table.read(), checkpoint(spark.range(4, 6)))
+    assert_same_rows(found, [(4, "new")])
+    assert "In(id, [4,5])" in physical_plan(found) and (table.read().count(), snapshot.count()) == (49_999, 50_000)
+
+
+def test_many_updates_are_merged_into_few_folders_and_a_failed_one_changes_nothing(spark, store):
+    table, expected = KeyedTable(store, "figures", key=["id"]), dict.fromkeys(range(40), 0)
+    table.rebuild(spark.range(40, numPartitions=1).selectExpr("id", "0 AS version"))
+    for version in range(1, 10):
+        keys = spark.range(version % 5, version % 5 + 2, numPartitions=1)
+        table.replace(keys, keys.where(f"id = {version % 5}").selectExpr("id", f"{version} AS version"))
+        expected[version % 5] = version
+        expected.pop(version % 5 + 1, None)
+        assert_same_rows(table.read(), expected.items())
+        assert len({Path(file).parent for file in table.read().inputFiles()}) <= 3
+    with injected_failure():
+        table.replace(keys, failing(keys.selectExpr("id", "-1 AS version"), "version"))
+    assert_same_rows(table.read(), expected.items())

@@ -92,7 +92,7 @@ def test_rates_are_appended_once_although_a_batch_failed(spark, awkward_data, in
     ("stream", "twin", "failing_table"),
     [
         (latest_revisions_stream, "latest_revisions", "latest_revisions"),
-        (revision_activity_stream, "revision_activity", "revision_activity_log"),
+        (revision_activity_stream, "revision_activity", "revision_activity"),
     ],
 )
 def test_summaries_lose_and_double_nothing(awkward_data, feed, inbox, store, stream, twin, failing_table):
@@ -100,7 +100,7 @@ def test_summaries_lose_and_double_nothing(awkward_data, feed, inbox, store, str
     assert_same_rows(stored, twin_table(twin, awkward_data))
 
 
-@pytest.mark.parametrize("failing_table", ["revision_ledger", "live_county_layers"])
+@pytest.mark.parametrize("failing_table", ["county_deaths_merged", "live_county_layers"])
 def test_live_layers_equal_a_rebuild_after_all_corrections(spark, awkward_data, feed, inbox, store, failing_table):
     sources = read_sources(spark, awkward_data, *COUNTY_LAYER_SOURCES)
     stored = run_with_a_failed_batch(lambda: LiveCountyLayers(feed, sources, store), inbox, awkward_data, failing_table)
@@ -112,7 +112,7 @@ def test_a_figure_can_change_state_and_stays_withdrawn(spark, feed, inbox, store
     data_dir = write_tables(
         tmp_path / "data",
         {
-            "county_deaths": [{**figure, "state": "Elm", "data_year": year} for year in (2007, 2008)],
+            "county_deaths": [{**figure, "state": "Elm", "data_year": year} for year in [2007] * 30 + [2008]],
             "county_unemployment": [{"state": state, "county": "Ash"} for state in ("Elm", "Fir")],
             "county_boundaries": [{"ogc_fid": 1, "geoid20": "01"}],
         },
@@ -120,12 +120,13 @@ def test_a_figure_can_change_state_and_stays_withdrawn(spark, feed, inbox, store
     schema = pq.read_schema(f"{data_dir}/county_death_revisions.parquet")
     layers = LiveCountyLayers(feed, read_sources(spark, data_dir, *COUNTY_LAYER_SOURCES), store)
     catch_up(layers.writer())
-    untouched_year = data_files(f"{store.root}/live_county_layers/year=2007")
+    starting_files = data_files(f"{store.root}/live_county_layers")
 
     for day, kind, expected in [(2, "set", [("Fir", 2008)]), (9, "withdraw", []), (5, "set", [])]:
         issued = datetime(2014, 1, day)
         revision = {"revision_id": day, "issued_at": issued, "received_at": issued, "change_kind": kind}
         land(inbox, pa.Table.from_pylist([{**figure, **revision, "state": "Fir", "data_year": 2008}], schema))
         catch_up(layers.writer())
-        assert_same_rows(layers.read().select("state", "year"), [("Elm", 2007), *expected])
-    assert data_files(f"{store.root}/live_county_layers/year=2007") == untouched_year
+        assert_same_rows(layers.read().select("state", "year"), [("Elm", 2007)] * 30 + expected)
+    written_since = data_files(f"{store.root}/live_county_layers") - starting_files
+    assert {year for file in written_since for year in pq.read_table(file)["year"].to_pylist()} == {2008}
