@@ -38,9 +38,11 @@ def export_shapefiles(sources: Sources, store: Store, study: Study = DEFAULT_STU
     packed = with_derived_geometry(store.spark, sources, shape_record("shape"))
 
     def export_family(folder: str, family: LayerFamily, panel: DataFrame) -> None:
-        # The features are read twice, to measure and to write them.
-        features = styled(family.features(checkpoint(family.classes(panel)), packed, study))
-        write_shapefiles(features.withColumnsRenamed(SHORT_NAMES), folder)
+        # The classes are read twice, to measure and to write them.
+        classes = checkpoint(family.classes(panel))
+        features = styled(family.features(classes, packed, study)).withColumnsRenamed(SHORT_NAMES)
+        inputs = [styled(classes).withColumnsRenamed(SHORT_NAMES), packed[family.grain.boundary_source]]
+        write_shapefiles(features, folder, family.layer_names(study), value_sources=inputs)
 
     with store.new_export("shapefiles") as folder:
         for_each_family(store.spark, packed, study, partial(export_family, folder))

@@ -6,6 +6,7 @@ without a shuffle. Spark measures the columns, winds the rings and lays out the
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -13,7 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import FractionalType, IntegralType, StructField
 
 from ninefold.functions.geometry import wound_rings
-from ninefold.runtime import ship_with_tasks
+from ninefold.operators.panel import stack
+from ninefold.runtime import ship_with_tasks, small_frame
 from ninefold.sources import files, shapefile_parts
 from ninefold.sources.shapefile_parts import Field
 
@@ -23,7 +25,10 @@ ship_with_tasks(shapefile_parts)
 MAX_NAME_LENGTH = 10
 MAX_TEXT_WIDTH = 254
 
+LONG_VALUES = "long_values"
+
 _PART_BYTES = 128 << 20
+_RECORD_SCHEMA = "layer string, attributes binary, shape binary"
 
 
 def shape_record(shape: str) -> Column:
@@ -31,36 +36,58 @@ def shape_record(shape: str) -> Column:
     return F.arrow_udf(shapefile_parts.pack_polygons, "binary")(wound_rings(shape))
 
 
-def write_shapefiles(features: DataFrame, folder: str, part_bytes: int = _PART_BYTES) -> None:
-    """Write the features of each ``layer`` to the new folder ``<folder>/<layer>``, in UTF-8 and EPSG:4326.
+def write_shapefiles(
+    features: DataFrame,
+    folder: str,
+    layers: Sequence[str],
+    value_sources: Sequence[DataFrame] = (),
+    part_bytes: int = _PART_BYTES,
+) -> None:
+    """Write each of the ``layers``, empty or not, to the new folder ``<folder>/<layer>``, in UTF-8 and EPSG:4326.
+
+    ``geometry`` is a `shape_record` or null, and all other columns but ``layer`` become attributes. Their
+    widths are measured on ``value_sources``, such as the inputs of a join, or else on the features.
 
-    ``geometry`` is a `shape_record` or null, and all other columns become attributes. A name or text
-    that is too long for the format raises ValueError and is never cut. The format cannot tell empty
-    text from null, and does not keep trailing spaces.
+    Nothing is ever cut. A column name that is too long raises ValueError. A text that is too long is left
+    blank, and stored whole as Parquet below ``<folder>/long_values``, by ``layer``, ``ogc_fid`` and column.
+    The format cannot tell empty text from null, and does not keep trailing spaces.
     """
-    fields = _measured_fields(features.drop("layer", "geometry"))
+    schema = features.drop("layer", "geometry").schema
+    if long_names := [name for name in schema.names if len(name.encode()) > MAX_NAME_LENGTH]:
+        raise ValueError(f"{long_names[0]!r} is too long for a Shapefile, whose names have {MAX_NAME_LENGTH} bytes")
+    if not layers:
+        return
+    widths = _widths(value_sources or [features], schema.names)
+    fields = [_field(column, min(widths[column.name], MAX_TEXT_WIDTH)) for column in schema]
+    make_files = partial(shapefile_parts.part_files, fields=fields, part_bytes=part_bytes)
+
     attributes = F.concat(*map(_padded, fields)).alias("attributes")
     records = features.select("layer", attributes, F.col("geometry").alias("shape"))
-    make_files = partial(shapefile_parts.part_files, fields=fields, part_bytes=part_bytes)
     files.write_from_tasks(records.sortWithinPartitions(*records.columns), folder, make_files)
+    written = files.list_names(features.sparkSession, folder)
+    if empty := [(layer, None, None) for layer in layers if layer not in written]:
+        files.write_from_tasks(small_frame(features.sparkSession, empty, _RECORD_SCHEMA), folder, make_files)
+
+    if overlong := [name for name, width in widths.items() if width > MAX_TEXT_WIDTH]:
+        cells = features.unpivot(["layer", "ogc_fid"], overlong, "column_name", "value")
+        cells.where(F.octet_length("value") > MAX_TEXT_WIDTH).write.parquet(f"{folder}/{LONG_VALUES}/{layers[0]}")
 
 
-def _measured_fields(attributes: DataFrame) -> list[Field]:
-    """One field per column, as wide as its longest value, so that all parts have the same layout."""
-    widths = attributes.selectExpr(*(f"max(octet_length(string(`{name}`)))" for name in attributes.columns)).first()
-    return [_field(column, width or 1) for column, width in zip(attributes.schema, widths)]
+def _widths(tables: Sequence[DataFrame], names: Sequence[str]) -> dict[str, int]:
+    """The bytes of each named column's longest value in any of the tables, so that all parts have one layout."""
+    lengths = [
+        table.selectExpr(*(f"octet_length(string(`{name}`)) AS `{name}`" for name in names if name in table.columns))
+        for table in tables
+    ]
+    return stack(lengths).selectExpr(*(f"greatest(max(`{name}`), 1) AS `{name}`" for name in names)).first().asDict()
 
 
 def _field(column: StructField, width: int) -> Field:
-    if len(column.name.encode()) > MAX_NAME_LENGTH:
-        raise ValueError(f"{column.name!r} is too long for a Shapefile, whose names have {MAX_NAME_LENGTH} bytes")
-    if width > MAX_TEXT_WIDTH:
-        raise ValueError(f"{column.name} has a value of {width} bytes, and a Shapefile holds {MAX_TEXT_WIDTH}")
     if isinstance(column.dataType, FractionalType):
         return Field(column.name, "N", max(width, 24), decimals=15)
     return Field(column.name, "N" if isinstance(column.dataType, IntegralType) else "C", width, decimals=0)
 
 
 def _padded(field: Field) -> Column:
-    pad = "rpad" if field.kind == "C" else "lpad"
-    return F.expr(f"{pad}(binary(coalesce(string(`{field.name}`), '')), {field.width}, binary(' '))")
+    pad, text = "rpad" if field.kind == "C" else "lpad", f"string(`{field.name}`)"
+    return F.expr(f"{pad}(binary(if(octet_length({text}) <= {field.width}, {text}, '')), {field.width}, binary(' '))")

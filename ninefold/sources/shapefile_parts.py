@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import struct
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import pairwise
+from itertools import groupby, pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 
 HEADER_BYTES = 100
@@ -50,55 +51,70 @@ def pack_polygons(shapes: pa.Array) -> pa.Array:
     return pa.array([pack(first, end) if first < end else None for first, end in ring_ranges], pa.binary())
 
 
-def part_files(rows: Iterable[dict], fields: Sequence[Field], part_bytes: int) -> Iterator[tuple[str, bytes]]:
+def part_files(
+    batches: Iterable[pa.RecordBatch], fields: Sequence[Field], part_bytes: int
+) -> Iterator[tuple[str, bytes]]:
     """The files for a task's sorted ``layer, shape, attributes``, in parts of about ``part_bytes``.
 
+    A row without attributes only names a layer, which then gets files although it has no feature.
     A task that is repeated gives the same bytes under the same names.
     """
-    for number, (layer, shapes, attributes) in enumerate(_cut_into_parts(rows, part_bytes)):
+    for (layer, number), runs in groupby(_runs_by_part(batches, part_bytes), key=lambda run: run[0]):
+        rows = pa.Table.from_batches(rows for _, rows in runs).filter(pc.field("attributes").is_valid())
         stem = f"{layer}/part-{TaskContext.get().partitionId():05d}-{number:03d}"
-        shp, shx = _shapes_and_index(shapes)
+        shp, shx = _shapes_and_index(rows["shape"].fill_null(_NULL_SHAPE).combine_chunks())
         yield f"{stem}.shp", shp
         yield f"{stem}.shx", shx
-        yield f"{stem}.dbf", _table(attributes, fields)
+        yield f"{stem}.dbf", _table(rows["attributes"].combine_chunks(), fields)
         yield f"{stem}.prj", _WGS_84.encode()
         yield f"{stem}.cpg", b"UTF-8"
 
 
-def _cut_into_parts(rows: Iterable[dict], part_bytes: int) -> Iterator[tuple[str, list, list]]:
-    layer, shapes, attributes, size = None, [], [], 0
-    for row in rows:
-        if shapes and (row["layer"] != layer or size >= part_bytes):
-            yield layer, shapes, attributes
-            shapes, attributes, size = [], [], 0
-        layer = row["layer"]
-        shapes.append(row["shape"] or _NULL_SHAPE)
-        attributes.append(row["attributes"])
-        size += len(shapes[-1]) + len(attributes[-1])
-    if shapes:
-        yield layer, shapes, attributes
+def _runs_by_part(batches: Iterable[pa.RecordBatch], part_bytes: int) -> Iterator[tuple[tuple, pa.RecordBatch]]:
+    """Runs of rows with their layer and part number, which follows from the task's bytes before them."""
+    written = 0
+    for batch in batches:
+        sizes = _lengths(batch["shape"]) + _lengths(batch["attributes"])
+        numbers = (written + np.cumsum(sizes) - sizes) // part_bytes
+        layer_ends = pc.run_end_encode(batch["layer"]).run_ends.to_pylist()
+        for start, end in pairwise(sorted({0, *layer_ends, *np.flatnonzero(np.diff(numbers)) + 1})):
+            yield (batch["layer"][start].as_py(), numbers[start]), batch.slice(start, end - start)
+        written += sizes.sum()
 
 
-def _shapes_and_index(shapes: Sequence[bytes]) -> tuple[bytes, bytes]:
+def _shapes_and_index(shapes: pa.Array) -> tuple[bytes, bytes]:
     """The .shp and .shx files. Their offsets and lengths count 16-bit words."""
-    boxes = np.frombuffer(b"".join(shape[4:36] for shape in shapes) or bytes(32), "<f8").reshape(-1, 4)
+    boxes = np.frombuffer(_end_to_end(pc.binary_slice(shapes, 4, 36)) or bytes(32), "<f8").reshape(-1, 4)
     extent = [*boxes[:, :2].min(0), *boxes[:, 2:].max(0)]
 
     def with_header(body: bytes) -> bytes:
         file_words = (HEADER_BYTES + len(body)) // 2
         return struct.pack(">i20xi", 9994, file_words) + struct.pack("<2i4d32x", 1000, _POLYGON, *extent) + body
 
-    records = [struct.pack(">2i", number, len(shape) // 2) + shape for number, shape in enumerate(shapes, 1)]
-    offsets = np.cumsum([HEADER_BYTES, *map(len, records[:-1])])
-    index = (np.column_stack([offsets, list(map(len, shapes))]) // 2).astype(">i4")
-    return with_header(b"".join(records)), with_header(index.tobytes())
+    words = _lengths(shapes) // 2
+    heads = np.column_stack([np.arange(1, len(shapes) + 1), words]).astype(">i4").tobytes()
+    heads = pa.Array.from_buffers(pa.binary(8), len(shapes), [None, pa.py_buffer(heads)]).cast(shapes.type)
+    offsets = HEADER_BYTES // 2 + np.cumsum(words + 4) - (words + 4)
+    index = np.column_stack([offsets, words]).astype(">i4")
+    return with_header(_end_to_end(heads, shapes)), with_header(index.tobytes())
 
 
-def _table(records: Sequence[bytes], fields: Sequence[Field]) -> bytes:
+def _table(records: pa.Array, fields: Sequence[Field]) -> bytes:
     """The .dbf file: dBASE III, with a fixed date so that equal rows give equal bytes."""
     descriptors = b"".join(
         struct.pack("<11sc4x2B14x", field.name.encode(), field.kind.encode(), field.width, field.decimals)
         for field in fields
     )
-    header = struct.pack("<4BI2H20x", 3, 100, 1, 1, len(records), 33 + len(descriptors), 1 + len(records[0]))
-    return header + descriptors + b"\r" + b"".join(b" " + record for record in records) + b"\x1a"
+    record_bytes = 1 + sum(field.width for field in fields)
+    header = struct.pack("<4BI2H20x", 3, 100, 1, 1, len(records), 33 + len(descriptors), record_bytes)
+    return header + descriptors + b"\r" + _end_to_end(pa.scalar(b" ", records.type), records) + b"\x1a"
+
+
+def _lengths(values: pa.Array) -> np.ndarray:
+    return pc.binary_length(values).fill_null(0).to_numpy().astype(np.int64)
+
+
+def _end_to_end(*columns: pa.Array | pa.Scalar) -> bytes:
+    nothing = pa.scalar(b"", columns[0].type)
+    rows = pc.binary_join_element_wise(*columns, nothing)
+    return pc.binary_join(pa.ListArray.from_arrays([0, len(rows)], rows), nothing)[0].as_py()

@@ -8,19 +8,20 @@ from collections.abc import Callable, Iterable, Iterator
 import pyarrow as pa
 from pyarrow import fs
 
-# From a task's rows to the relative name and the content of each of its files.
-FileMaker = Callable[[Iterable[dict]], Iterable[tuple[str, bytes]]]
+# From a task's batches to the relative name and the content of each of its files.
+FileMaker = Callable[[Iterable[pa.RecordBatch]], Iterable[tuple[str, bytes]]]
 
 
-def one_file_per_row(rows: Iterable[dict]) -> Iterator[tuple[str, bytes]]:
+def one_file_per_row(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
     """The `FileMaker` for rows that have a ``name`` and a ``content``."""
-    return ((row["name"], row["content"]) for row in rows)
+    for batch in batches:
+        yield from zip(batch["name"].to_pylist(), batch["content"].to_pylist())
 
 
 def write_files(batches: Iterable[pa.RecordBatch], folder_uri: str, make_files: FileMaker) -> Iterator[pa.RecordBatch]:
     """Write and list the files. Each appears only when it is whole, so a task may be lost or run twice."""
     file_system, root = fs.FileSystem.from_uri(folder_uri)
-    for name, content in make_files(row for batch in batches for row in batch.to_pylist()):
+    for name, content in make_files(batches):
         folder = f"{root}/{name}".rpartition("/")[0]
         draft = f"{folder}/.{uuid.uuid4().hex}"
         file_system.create_dir(folder)

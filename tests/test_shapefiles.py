@@ -16,7 +16,7 @@ from ninefold.sources.shapefile import shape_record, write_shapefiles
 from ninefold.study import Study
 from tests.plain_geometry import read_shape
 from tests.plain_shapefile import is_clockwise, read_part
-from tests.support import multi_polygon_wkb, square, twin_rows
+from tests.support import assert_same_rows, multi_polygon_wkb, square, twin_rows
 
 
 def expected_feature(row: dict) -> tuple[dict, list | None]:
@@ -64,18 +64,26 @@ def test_a_new_export_leaves_the_earlier_one_alone(spark, small_data, store):
 
 
 def test_a_large_layer_is_cut_into_parts_that_a_repeated_task_only_rewrites(squares, tmp_path):
-    write_shapefiles(squares, str(tmp_path), part_bytes=1000)
+    write_shapefiles(squares, str(tmp_path), ["map"], part_bytes=1000)
     written = {path: path.read_bytes() for path in (tmp_path / "map").iterdir()}
     parts = [read_part(path) for path in written if path.suffix == ".shp"]
-    assert len(parts) == 5
+    assert len(parts) == 6
     assert sorted(attributes["id"] for part in parts for attributes, _ in part) == list(range(40))
 
-    write_shapefiles(squares.sortWithinPartitions(F.desc("id")), str(tmp_path), part_bytes=1000)
+    write_shapefiles(squares.sortWithinPartitions(F.desc("id")), str(tmp_path), ["map"], part_bytes=1000)
     assert {path: path.read_bytes() for path in (tmp_path / "map").iterdir()} == written
 
 
-def test_names_and_texts_are_never_cut(squares, tmp_path):
+def test_names_and_texts_are_never_cut(spark, squares, tmp_path):
     with pytest.raises(ValueError, match="official_name"):
-        write_shapefiles(squares.withColumnRenamed("name", "official_name"), str(tmp_path))
-    with pytest.raises(ValueError, match="300 bytes"):
-        write_shapefiles(squares.withColumn("name", F.repeat("name", 50)), str(tmp_path))
+        write_shapefiles(squares.withColumnRenamed("name", "official_name"), str(tmp_path), ["map"])
+    one_long = squares.withColumn("name", F.expr("repeat(name, if(id = 3, 50, 1))")).withColumnRenamed("id", "ogc_fid")
+    write_shapefiles(one_long, str(tmp_path), ["map"])
+    names = {row["ogc_fid"]: row["name"] for part in tmp_path.glob("map/*.shp") for row, _ in read_part(part)}
+    assert names == {**dict.fromkeys(range(40), "Émery"), 3: None}
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/long_values/*"), [("map", 3, "name", "Émery" * 50)])
+
+
+def test_a_layer_without_features_has_its_files(squares, tmp_path):
+    write_shapefiles(squares, str(tmp_path), ["map", "blank"])
+    assert [read_part(part) for part in tmp_path.glob("blank/*.shp")] == [[]]
