@@ -6,6 +6,7 @@ Spark's own ``KMeans`` starts from a random sample, which changes with the parti
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,11 +21,14 @@ def refine_clusters(points: DataFrame, features: Sequence[str], start: str, clus
     """Improve the partition in column ``start``, numbered from 1, and add ``cluster_id`` and ``distance``.
 
     After at least one move, it stops when 98% of the points lie nearest to the mean of their own
-    cluster. ``points`` is read once per pass, and only one row per cluster leaves the executors.
+    cluster, and raises `ArithmeticError` if they never do. ``points`` is read once per pass, and only one
+    row per cluster leaves the executors.
     """
     membership = F.col(start)
     means, _ = _summarise(points, features, membership, membership)
-    for moves in range(_MAX_PASSES if means else 0):
+    for moves in count() if means else ():
+        if moves == _MAX_PASSES:
+            raise ArithmeticError(f"the clusters did not settle in {_MAX_PASSES} passes")
         centres = _restart_empty_clusters(points, features, means, clusters)
         nearest = _nearest(features, centres)
         new_means, unmoved_share = _summarise(points, features, nearest, membership)
@@ -39,18 +43,17 @@ def refine_clusters(points: DataFrame, features: Sequence[str], start: str, clus
 
 
 def _squared_distance(features: Sequence[str], centre: Sequence[float]) -> Column:
-    return F.expr(" + ".join(f"pow({name} - {at!r}D, 2)" for name, at in zip(features, centre)))
+    return sum((F.col(name) - at) ** 2 for name, at in zip(features, centre))
 
 
 def _nearest(features: Sequence[str], centres: Centres) -> Column:
     """The nearest centre. A point's own squared length is part of its distance to each, and is left out."""
 
-    def farness(centre: Sequence[float]) -> str:
-        product = " + ".join(f"{at!r}D * {name}" for name, at in zip(features, centre))
-        return f"{sum(at * at for at in centre) / 2!r}D - ({product})"
+    def farness(centre: Sequence[float]) -> Column:
+        return sum(at * at for at in centre) / 2 - sum(F.col(name) * at for name, at in zip(features, centre))
 
-    options = ", ".join(f"struct({farness(centre)} AS far, {cluster} AS id)" for cluster, centre in centres.items())
-    return F.expr(f"array_min(array({options})).id")
+    options = [F.struct(farness(centre).alias("far"), F.lit(cluster).alias("id")) for cluster, centre in centres.items()]
+    return F.array_min(F.array(*options))["id"]
 
 
 def _summarise(points: DataFrame, features: Sequence[str], cluster: Column, previous: Column) -> tuple[Centres, float]:

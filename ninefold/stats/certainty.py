@@ -26,14 +26,23 @@ def count_interval(count: str) -> tuple[Column, Column]:
 
 
 def plausible_tiles(classes: DataFrame) -> DataFrame:
-    """For each classified county with a known count, its rate's interval and the death-rate tiles at its ends."""
+    """For each classified county with a known count, its rate's interval and the death-rate tiles at its ends.
+
+    An end's tile is the one that the county would take with that rate, among the other counties of its map.
+    """
     _, tile = label_tiles("bimode")
-    tops = {f"top_of_{last}": F.max(F.when(tile <= last, F.col("suicide_percent"))) for last in (1, 2)}
-    # A tile that holds only withheld counts lies below every known rate.
-    limits = [F.coalesce(top, F.lit(-math.inf)) for top in tops]
+    # A withheld count ranks below every known rate.
+    rate = F.coalesce("suicide_percent", F.lit(-math.inf))
+    borders, limits = {}, []
+    for last in (1, 2):
+        borders[f"top_of_{last}"] = F.max(F.when(tile <= last, rate))
+        borders[f"next_after_{last}"] = F.min(F.when(tile > last, rate))
+        # To stay above a border a county must beat the one below it, and to cross it the one above.
+        rival = F.when(tile > last, F.col(f"top_of_{last}")).otherwise(F.col(f"next_after_{last}"))
+        limits.append(F.coalesce(rival, F.lit(math.inf)))
     fewest, most = count_interval("suicides")
     return (
-        with_group_totals(classes, ["state", "year"], tops)
+        with_group_totals(classes, ["state", "year"], borders)
         .where("suicides >= 0 AND population > 0")
         .withColumn("lower_percent", 100 * fewest / F.col("population"))
         .withColumn("upper_percent", 100 * most / F.col("population"))
@@ -47,6 +56,7 @@ def plausible_tiles(classes: DataFrame) -> DataFrame:
             tile_by_limits("lower_percent", *limits).alias("lowest_tile"),
             tile_by_limits("upper_percent", *limits).alias("highest_tile"),
         )
+        .withColumn("is_doubtful", F.col("lowest_tile") < F.col("highest_tile"))
     )
 
 

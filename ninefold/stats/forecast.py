@@ -42,7 +42,9 @@ _PRIOR_WEIGHTS = np.array([float(name in ("level", "trusted_excess")) for name i
 # A county's own history is trusted by half when this many deaths would be expected in it.
 _HALF_TRUST_DEATHS = 20
 
-_FITTING_PASSES = 4
+# Fitting ends when a pass lowers the absolute error by less than this share.
+_SETTLED_GAIN = 1e-3
+_MAX_PASSES = 100
 
 
 def forecast_rates(rates: DataFrame, unemployment: DataFrame, year: int) -> DataFrame:
@@ -115,25 +117,27 @@ def _cases(histories: DataFrame) -> DataFrame:
 
 
 def _blend(weights: np.ndarray) -> Column:
-    return F.expr(" + ".join(f"{weight:.9e}D * {name}" for name, weight in zip(_FEATURES, weights)))
+    return sum(F.col(name) * float(f"{weight:.9e}") for name, weight in zip(_FEATURES, weights))
 
 
 def _least_absolute_weights(cases: DataFrame) -> np.ndarray:
     """Iteratively reweighted least squares. Each pass is one scan that returns the normal equations."""
     products = ", ".join(f"sum(weight * {a} * {b})" for a in _FEATURES for b in [*_FEATURES, "actual_percent"])
-    weights = _PRIOR_WEIGHTS
-    for _ in range(_FITTING_PASSES):
+    weights, last_error = _PRIOR_WEIGHTS, np.inf
+    for _ in range(_MAX_PASSES):
         # The floor keeps a case that happens to be forecast exactly from outweighing all others.
         error = F.greatest(F.abs(F.col("actual_percent") - _blend(weights)), F.abs("level") / 50, F.lit(1e-12))
-        count, sums = cases.withColumn("weight", 1 / error).selectExpr("count(*)", f"array({products})").first()
-        if count == 0:
-            break
+        weighted = cases.withColumn("weight", 1 / error)
+        count, total_error, sums = weighted.selectExpr("count(*)", "sum(1 / weight)", f"array({products})").first()
+        if count == 0 or total_error > last_error * (1 - _SETTLED_GAIN):
+            return weights
+        last_error = total_error
         equations = np.reshape(sums, (len(_FEATURES), -1))
         left, right = equations[:, :-1], equations[:, -1]
         # A ridge worth about one case holds undetermined weights at their prior.
         ridge = np.median(np.diag(left)) / count + 1e-12
         weights = np.linalg.lstsq(left + ridge * np.eye(len(left)), right + ridge * _PRIOR_WEIGHTS)[0]
-    return weights
+    raise ArithmeticError(f"the forecast's weights did not settle in {_MAX_PASSES} passes")
 
 
 @job

@@ -58,13 +58,13 @@ def _blocks(values: DataFrame) -> DataFrame:
 
 def _gather(blocks: DataFrame, centres: Mapping[int, Sequence[float]]) -> DataFrame:
     """``year, tile, mean, count, min, max`` of the values nearest to each centre."""
-    by_year = ", ".join(f"{year}, array({a!r}D, {b!r}D, {c!r}D)" for year, (a, b, c) in centres.items())
+    by_year = F.create_map(*(F.lit(part) for year, three in centres.items() for part in (year, list(three))))
     one_by_one = "transform(members, value -> struct(1L AS size, value AS total, value AS low, value AS high))"
     pieces = f"if({_nearest('whole.low')} = {_nearest('whole.high')}, array(whole), {one_by_one})"
     # The mean of equal values must be that value, or floating-point error would break its ties.
     mean = "greatest(min(low), least(max(high), sum(total) / sum(size)))"
     return (
-        blocks.selectExpr("*", f"map({by_year})[year] AS centres")
+        blocks.withColumn("centres", by_year[F.col("year")])
         .selectExpr("year", "centres", f"inline({pieces})")
         .groupBy("year", F.expr(f"{_nearest('low')} AS tile"))
         .agg(*map(F.expr, [mean, "sum(size)", "min(low)", "max(high)"]))

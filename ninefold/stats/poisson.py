@@ -1,14 +1,17 @@
 """A count model: deaths are Poisson with mean ``population * exp(a[year] + b * unemployment)``.
 
 For a given ``b`` each year's ``a`` has a closed form, so only ``b`` is searched for. The rows are
-first summed by year and unemployment, and each Newton step is one scan of those sums.
+first summed by year and unemployment, and each scan of those sums tries many values of ``b`` at once.
+Nothing is squared, so an absurd but legal rate such as 1e200 cannot overflow.
 """
 
 from __future__ import annotations
 
 import math
+from itertools import groupby
 
-from pyspark.sql import DataFrame, Row, SparkSession
+import numpy as np
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from ninefold.jobs import job
@@ -16,7 +19,10 @@ from ninefold.plans.counties import county_suicide_rates
 from ninefold.runtime import checkpoint, small_frame
 from ninefold.study import DEFAULT_STUDY, Study
 
-_MAX_STEPS = 200
+_SLOPES_PER_SCAN = 127
+
+# The search ends when this few doubles are left between its bounds, which is twelve digits.
+_CLOSE_ENOUGH = 4096
 
 
 def fit_poisson(rates: DataFrame) -> DataFrame:
@@ -36,7 +42,8 @@ def fit_poisson(rates: DataFrame) -> DataFrame:
 def _describe_years(cells: DataFrame) -> DataFrame:
     facts = [
         "sum(deaths) AS deaths",
-        "try_divide(sum(deaths * x), sum(deaths)) AS observed_mean",
+        "sum(exposure) AS exposure",
+        "try_divide(sum(deaths / pow(2, 128) * x), sum(deaths / pow(2, 128))) AS observed_mean",
         "min(x) AS low",
         "max(x) AS high",
         "max(if(deaths > 0, x, NULL)) > min(x) AS has_deaths_above_low",
@@ -52,41 +59,45 @@ def _has_maximum(years: dict[int, Row]) -> bool:
 
 
 def _maximise(cells: DataFrame, years: dict[int, Row]) -> list[float]:
-    """``b`` and each year's ``a``. Newton steps are held inside the bracket that the signs of the score give."""
-    slope, low, high = 0.0, -math.inf, math.inf
-    reach = 4 / max(year.high - year.low for year in years.values())
-    for _ in range(_MAX_STEPS):
-        expected = _expected_moments(cells, years, slope)
-        score = -sum(years[row.year].deaths * row.mean for row in expected)
-        information = sum(years[row.year].deaths * (row.mean_square - row.mean**2) for row in expected)
-        low, high = (slope, high) if score > 0 else (low, slope)
-        step = score / information if information > 0 else math.copysign(math.inf, score)
-        if min(abs(step), high - low) <= 1e-11 * abs(slope) + 1e-14 * reach:
-            return [slope, *(math.log(years[row.year].deaths) - row.log_weight for row in expected)]
-        longest = reach + abs(slope)
-        slope += max(-longest, min(longest, step))
-        if not low < slope < high:
-            slope = (low + high) / 2
-    raise ArithmeticError(f"the count model did not converge in {_MAX_STEPS} steps")
-
-
-def _expected_moments(cells: DataFrame, years: dict[int, Row], slope: float) -> list[Row]:
-    """Per year, where the model expects deaths on the scale of unemployment, measured from where they fell."""
-
-    def by_year(fact: str) -> str:
-        return f"map({', '.join(f'{year}, {row[fact]!r}D' for year, row in years.items())})[year]"
-
-    # Weights are taken relative to the end of the range that has the largest, so none overflows.
-    heaviest = by_year("high" if slope > 0 else "low")
-    weighted = cells.where(F.col("year").isin(list(years))).selectExpr(
-        "year", f"exposure * exp({slope!r}D * (x - {heaviest})) AS weight", f"x - {by_year('observed_mean')} AS x"
+    """``b`` and each year's ``a``. The score falls as ``b`` rises, so its sign brackets the maximum.
+
+    The bracket is divided by the doubles in it and not by its width, so eight scans do for any magnitude.
+    """
+    high = int(np.float64(1e300).view(np.int64))
+    low = -high
+    while high - low > _CLOSE_ENOUGH:
+        places = [low + (high - low) * step // (_SLOPES_PER_SCAN + 1) for step in range(_SLOPES_PER_SCAN + 2)]
+        slopes = [math.copysign(np.int64(abs(place)).view(np.float64), place) for place in places]
+        trials = [list(rows) for _, rows in groupby(_expectations(cells, years, slopes), lambda row: row.trial)]
+        rising = sum(sum(years[row.year].deaths * row.mean for row in rows) < 0 for rows in trials[1:-1])
+        low, high = places[rising : rising + 2]
+    # A slope that changes no rate in its first thirteen digits is noise around zero.
+    has_effect = abs(slopes[rising]) * max(year.high - year.low for year in years.values()) > 1e-13
+    levels = (math.log(years[row.year].deaths) - row.log_weight for row in trials[rising])
+    return [slopes[rising] if has_effect else 0.0, *levels]
+
+
+def _expectations(cells: DataFrame, years: dict[int, Row], slopes: list[float]) -> list[Row]:
+    """Per slope and year, where the model expects deaths on the scale of unemployment, measured from where they fell."""
+
+    def by_year(fact: str) -> Column:
+        return F.create_map(*(F.lit(part) for year, row in years.items() for part in (year, row[fact])))[F.col("year")]
+
+    # Weights are taken relative to the end of the range that has the largest, and to all exposure, so none overflows.
+    heaviest = F.when(F.col("slope") > 0, by_year("high")).otherwise(by_year("low"))
+    weighted = (
+        cells.where(F.col("year").isin(list(years)))
+        .select("*", F.posexplode(F.lit(np.array(slopes))).alias("trial", "slope"))
+        .select(
+            "trial",
+            "year",
+            (F.col("exposure") / by_year("exposure") * F.exp(F.col("slope") * (F.col("x") - heaviest))).alias("weight"),
+            (F.log(by_year("exposure")) + F.col("slope") * heaviest).alias("log_unit"),
+            (F.col("x") - by_year("observed_mean")).alias("x"),
+        )
     )
-    moments = [
-        f"log(sum(weight)) + {slope!r}D * {heaviest} AS log_weight",
-        "sum(weight * x) / sum(weight) AS mean",
-        "sum(weight * x * x) / sum(weight) AS mean_square",
-    ]
-    return sorted(weighted.groupBy("year").agg(*map(F.expr, moments)).collect())
+    moments = ["log(sum(weight)) + max(log_unit) AS log_weight", "sum(weight * x) / sum(weight) AS mean"]
+    return sorted(weighted.groupBy("trial", "year").agg(*map(F.expr, moments)).collect())
 
 
 @job

@@ -22,12 +22,16 @@ def standardised_trajectories(rates: DataFrame, study: Study) -> DataFrame:
     }
     courses = rates.groupBy(*COUNTY).agg(*(mean.alias(name) for name, mean in means.items()))
     complete = checkpoint(courses.dropna(subset=list(means)))
-    scales = [f"struct(avg({name}), stddev_pop({name}), min({name}) < max({name}))" for name in means]
+    # Measured against its largest value, a feature can be squared however large it is.
+    largest = complete.select(*(F.max(F.abs(name)) for name in means)).first()
+    shares = {name: F.col(name) / (size or 1.0) for name, size in zip(means, largest)}
+    scales = complete.select(*(F.struct(F.avg(x), F.stddev_pop(x), F.min(x) < F.max(x)) for x in shares.values()))
+    # Dropping the last digits hides the order in which the tasks happened to add up.
     scaled = [
-        f"({name} - {centre:.15e}D) / {deviation:.12e}D AS {name}" if varies else f"0D AS {name}"
-        for name, (centre, deviation, varies) in zip(means, complete.selectExpr(*scales).first())
+        ((share - float(f"{centre:.15e}")) / float(f"{deviation:.12e}") if varies else F.lit(0.0)).alias(name)
+        for (name, share), (centre, deviation, varies) in zip(shares.items(), scales.first())
     ]
-    return complete.selectExpr(*COUNTY, *scaled)
+    return complete.select(*COUNTY, *scaled)
 
 
 def cluster_trajectories(rates: DataFrame, study: Study, clusters: int) -> DataFrame:

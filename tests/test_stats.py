@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ninefold.plans import counties
 from ninefold.sources.tables import read_source
 from ninefold.stats.breaks import approx_national_classes, approx_tertile_breaks
-from ninefold.stats.certainty import count_interval
+from ninefold.stats.certainty import count_interval, plausible_tiles
 from ninefold.stats.correlation import bootstrap_correlation, bootstrap_correlation_interval
 from ninefold.stats.forecast import forecast_county_rates, forecast_rates
 from ninefold.stats.natural_breaks import natural_break_classes, natural_classes
@@ -131,6 +131,15 @@ def test_count_intervals_leave_about_a_fortieth_in_each_poisson_tail(spark):
         assert tails == pytest.approx([0.025, 0.025], abs=0.001)
 
 
+def test_only_counties_whose_interval_reaches_a_rival_are_doubtful(spark):
+    counts = {"apart": [10_000, 50_000, 90_000], "alone": [3], "close": [10_000, 10_050, 90_000]}
+    rows = [(state, f"{n}", 1, 2007, n, 10**8, 5.0, n / 10**6) for state, deaths in counts.items() for n in deaths]
+    rates = spark.createDataFrame(rows, ["state", "county", "geoid20", "year", "suicides", "population", X, Y])
+    found = plausible_tiles(counties.classify_years(rates)).select("state", "lowest_tile", "highest_tile", "is_doubtful")
+    settled = [("apart", 1, 1), ("apart", 2, 2), ("apart", 3, 3), ("alone", 1, 1), ("close", 3, 3)]
+    assert_same_rows(found, [(*row, False) for row in settled] + [("close", 1, 2, True)] * 2)
+
+
 def test_bootstrap_interval_is_near_that_of_many_plain_resamples(spark, medium_data):
     intervals = bootstrap_correlation_interval(spark, medium_data).collect()
     rates, chance = rates_frame(medium_data).dropna(subset=[X, Y]), np.random.default_rng(0)
@@ -202,6 +211,8 @@ def test_count_model_solves_its_score_equations(spark, data_dir):
         ([(1.0, 5), (3.0, 20)], math.log(2), math.log(0.025)),
         ([(0.0, 10**9), (1000.0, 1)], -math.log(1e9) / 1000, math.log(1e7)),
         ([(1.0, 0), (2.0, 6), (3.0, 0)], 0.0, math.log(0.02)),
+        ([(0.0, 5), (1e200, 20)], math.log(4) / 1e200, math.log(0.05)),
+        ([(1.0, 20), (3.0, 5), (1e200, 0)], -math.log(2), math.log(0.4)),
         ([(4.0, 5), (4.0, 7)], None, None),
         ([(1.0, 0), (2.0, 3)], None, None),
         ([(1.0, 3), (2.0, 0)], None, None),
@@ -228,6 +239,17 @@ def assert_good_clusters(rates: pd.DataFrame, found: pd.DataFrame) -> None:
     assert (own**2).sum() < ((points - points.groupby(by_level).transform("mean")) ** 2).to_numpy().sum()
 
 
+def test_an_absurd_rate_gets_a_cluster_of_its_own_and_unsettled_clusters_are_refused(spark, monkeypatch):
+    rates = spark.range(40).selectExpr(
+        "'Elm' AS state", "string(id) AS county", "2007 AS year", f"if(id = 0, 1e200, id) AS {X}", f"sin(id) AS {Y}"
+    )
+    found = cluster_trajectories(rates, Study(2007, 2007), clusters=5).toPandas().set_index("county")
+    assert len(found) == 40 and found.distance.notna().all() and (found.cluster_id == found.cluster_id["0"]).sum() == 1
+    monkeypatch.setattr("ninefold.operators.kmeans._MAX_PASSES", 1)
+    with pytest.raises(ArithmeticError, match="did not settle"):
+        cluster_trajectories(rates, Study(2007, 2007), clusters=5)
+
+
 def test_trajectory_clusters_are_settled_and_repeatable(spark, data_dir):
     found = cluster_county_trajectories(spark, data_dir)
     assert_good_clusters(rates_frame(data_dir), found.toPandas())
