@@ -1,6 +1,7 @@
 """Whether neighbouring counties resemble each other, on a whole map and around each county.
 
-Features of one shape are summed before shapes are joined, so pairs among copies are counted and never listed.
+Features of one shape, and shapes at the same crowded points, are summed before they are joined. Pairs among
+them are thus counted and never listed.
 """
 
 from __future__ import annotations
@@ -11,8 +12,8 @@ from pyspark.sql import functions as F
 from ninefold.functions.measures import Z_95, snap_to_zero, varies
 from ninefold.jobs import job
 from ninefold.maps.neighbors import with_shape_ids
-from ninefold.operators.adjacency import shape_contacts, touching_shapes
-from ninefold.operators.skew import splittable
+from ninefold.operators.adjacency import shape_contacts, touching_units
+from ninefold.operators.skew import broadcast_if_few, splittable
 from ninefold.plans import counties
 from ninefold.plans.counties import MEASURES
 from ninefold.runtime import checkpoint, run_concurrently
@@ -25,7 +26,7 @@ _MAP = ["year", "measure"]
 
 
 def morans_i(features: DataFrame, touching: DataFrame) -> DataFrame:
-    """Moran's I of each map, from features with ``year, measure, shape_id, value`` and their `touching_shapes`."""
+    """Moran's I of each map, from features with ``year, measure, shape_id, crowd_id, value`` and `touching_units`."""
     maps = _describe_maps(features)
     sums = _sums_by_shape(_with_deviation(features, maps))
     pairs = (
@@ -70,14 +71,21 @@ def hot_spots(features: DataFrame, touching: DataFrame) -> DataFrame:
     spot = F.when(F.col("z_score") >= Z_95, "hot").when(F.col("z_score") <= -Z_95, "cold")
     # A feature whose boundary is not usable is a neighbourhood of its own.
     return (
-        deviations.join(splittable(neighbourhoods), ["shape_id", *_MAP], "left")
-        .selectExpr("*", "nvl(n, 1) AS size", "nvl(sum, deviation) AS excess")
+        deviations.withColumn("shape_id", F.explode_outer(_units()))
+        .join(splittable(neighbourhoods), ["shape_id", *_MAP], "left")
+        .groupBy(*_MAP, "ogc_fid", "value", "deviation", "variance", "feature_count")
+        .agg(F.expr("nvl(sum(n), 1) AS size"), F.expr("nvl(sum(sum), deviation) AS excess"))
         .withColumn("z_score", snap_to_zero(F.try_divide("excess", spread), 1e-9))
         .selectExpr(*_MAP, "ogc_fid", "value", "size - 1 AS neighbor_count", "z_score")
         .withColumn("spot", spot)
     )
 
 
+def _units() -> Column:
+    """The ids under which a feature touches others."""
+    return F.array_compact(F.array("shape_id", "crowd_id"))
+
+
 def _describe_maps(features: DataFrame) -> DataFrame:
     return checkpoint(
         features.groupBy(*_MAP).agg(
@@ -93,13 +101,14 @@ def _with_deviation(features: DataFrame, maps: DataFrame) -> DataFrame:
 
 
 def _sums_by_shape(deviations: DataFrame) -> DataFrame:
-    """One row per shape, with the count, sum and sum of squares of its features' deviations on every map."""
+    """One row per shape or crowd, with the count, sum and sum of squares of its deviations on every map."""
     sums = "struct(count(*) AS n, sum(deviation) AS sum, sum(deviation * deviation) AS squares) AS sums"
     by_map = F.map_from_entries(F.collect_list(F.struct(F.struct(*_MAP), "sums")))
-    return checkpoint(deviations.groupBy("shape_id", *_MAP).agg(F.expr(sums)).groupBy("shape_id").agg(by_map))
+    members = deviations.withColumn("shape_id", F.explode(_units()))
+    return checkpoint(members.groupBy("shape_id", *_MAP).agg(F.expr(sums)).groupBy("shape_id").agg(by_map))
 
 
-def _read_maps(spark: SparkSession, data_dir: str, study: Study) -> list[DataFrame]:
+def _read_maps(spark: SparkSession, data_dir: str, study: Study) -> tuple[DataFrame, DataFrame]:
     """The county features, each with its largest value of a measure and year, and the shapes that touch."""
     sources = read_sources(spark, data_dir, *COUNTY_LAYER_SOURCES)
     boundaries = sources["county_boundaries"]
@@ -110,8 +119,10 @@ def _read_maps(spark: SparkSession, data_dir: str, study: Study) -> list[DataFra
         .unpivot(["ogc_fid", "shape_id", "year"], MEASURES, "measure", "value")
         .dropna(subset="value")
     )
-    touching = touching_shapes(shape_contacts(boundaries))
-    return run_concurrently(spark, lambda: checkpoint(features), lambda: checkpoint(touching))
+    saved, (touching, crowds) = run_concurrently(
+        spark, lambda: checkpoint(features), lambda: touching_units(shape_contacts(boundaries))
+    )
+    return saved.join(broadcast_if_few(crowds), "shape_id", "left"), touching
 
 
 @job

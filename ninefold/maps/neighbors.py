@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ninefold.jobs import job
 from ninefold.operators.adjacency import shape_contacts, shape_id, touching_shapes
 from ninefold.operators.components import connected_components
-from ninefold.operators.skew import with_group_totals
+from ninefold.operators.skew import join_spreading_repeats, with_group_totals
 from ninefold.plans import counties
 from ninefold.runtime import checkpoint, run_concurrently
 from ninefold.sources.layouts import COUNTY_LAYER_SOURCES
@@ -21,8 +21,9 @@ from ninefold.study import DEFAULT_STUDY, Study
 def neighbor_pairs(boundaries: DataFrame) -> DataFrame:
     """``ogc_fid_a < ogc_fid_b`` for all usable boundaries with a point in common, and how many they have."""
     pairs = touching_shapes(shape_contacts(boundaries))
+    features = checkpoint(boundaries.select(shape_id("geom"), "ogc_fid"))
     for side in ("a", "b"):
-        pairs = pairs.join(boundaries.select(shape_id("geom"), "ogc_fid").toDF(f"shape_{side}", side), f"shape_{side}")
+        pairs = join_spreading_repeats(pairs, features.toDF(f"shape_{side}", side), [f"shape_{side}"])
     return pairs.where("shape_a != shape_b OR a < b").selectExpr(
         "least(a, b) AS ogc_fid_a", "greatest(a, b) AS ogc_fid_b", "shared_points"
     )

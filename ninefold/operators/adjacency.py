@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ninefold.functions.geometry import decode_shape, if_usable, latitudes, longitudes
-from ninefold.operators.skew import broadcast_if_few
+from ninefold.operators.skew import broadcast_if_few, with_group_totals
 from ninefold.runtime import checkpoint, row_count
 
 _POINT = ["lon", "lat"]
@@ -17,6 +17,9 @@ _POINT = ["lon", "lat"]
 # The shapes at a crowded point are paired in blocks of about this many, by many tasks.
 _BLOCK_SHAPES = 500
 
+# Where only sums over neighbours are needed, the shapes at a point are paired only up to this many.
+_MAX_PAIRED_SHAPES = 16
+
 
 def shape_id(geometry: str) -> Column:
     """A 128-bit digest of the bytes; null for no geometry."""
@@ -69,13 +72,38 @@ def touching_shapes(contacts: DataFrame, block_shapes: int = _BLOCK_SHAPES) -> D
     )
 
 
+def touching_units(contacts: DataFrame, max_paired: int = _MAX_PAIRED_SHAPES) -> tuple[DataFrame, DataFrame]:
+    """Who touches whom, without listing the pairs at a crowded point: ``shape_a, shape_b`` and ``shape_id, crowd_id``.
+
+    Shapes with just the same crowded points form a crowd, whose id stands for all of them. Every two
+    touching shapes, and every shape with itself, are covered by exactly one pair of shapes or of crowds.
+    """
+    contacts = checkpoint(contacts)
+    is_crowded = F.col("shapes") > max_paired
+    crowds = checkpoint(
+        contacts.where(is_crowded)
+        .groupBy("shape_id")
+        .agg(F.sort_array(F.collect_list(F.hex("contact"))).alias("crowded"))
+        .withColumn("crowd_id", F.unhex(F.sha2(F.array_join("crowded", " "), 256)))
+    )
+    pairs = touching_shapes(contacts.where(~is_crowded))
+    if row_count(crowds):
+        for side in ("a", "b"):
+            pairs = pairs.join(crowds.selectExpr(f"shape_id AS shape_{side}", f"crowded AS {side}"), f"shape_{side}", "left")
+        meetings = crowds.selectExpr("crowd_id AS shape_id", "explode(crowded) AS contact", "1L AS points").distinct()
+        among_crowds = touching_shapes(with_group_totals(meetings, ["contact"], {"shapes": F.count("*")}))
+        pairs = pairs.where("arrays_overlap(a, b) IS NOT TRUE").drop("a", "b").unionByName(among_crowds)
+    return checkpoint(pairs.select("shape_a", "shape_b")), crowds.select("shape_id", "crowd_id")
+
+
 def _shape_points(boundaries: DataFrame) -> DataFrame:
     """``shape_id, lon, lat``: every distinct point of every usable shape."""
     points = F.arrays_zip(longitudes("shape").alias("lon"), latitudes("shape").alias("lat"))
     # A shape is shuffled while it is one row. Its points then lie together, and need no shuffle to be made distinct.
     return (
-        boundaries.select(shape_id("geom"), decode_shape("geom").alias("shape"))
+        boundaries.select(shape_id("geom"), "geom")
         .dropDuplicates(["shape_id"])
+        .select("shape_id", decode_shape("geom").alias("shape"))
         .select("shape_id", F.inline(if_usable("shape", points)))
         .distinct()
     )
