@@ -4,20 +4,25 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterator
+from functools import partial
 from pathlib import Path
 
 import numpy as np
+import pytest
 
 from ninefold.maps.autocorrelation import county_hot_spots, spatial_autocorrelation
 from ninefold.maps.extents import layer_extents
 from ninefold.maps.geojson import geojson_export
 from ninefold.maps.neighbors import county_neighbors, same_class_regions
-from ninefold.operators.adjacency import shape_contacts, touching_shapes
+from ninefold.operators.adjacency import shape_contacts, touching_shapes, touching_units
+from ninefold.operators.components import connected_components
 from ninefold.quality.boundaries import boundary_validation, validate_geometries
+from ninefold.quality.label_points import locate_label_points
 from ninefold.study import Study
 from tests.awkward_data import GEOMETRIES
+from tests.plain_csv import decimal
 from tests.plain_geometry import all_neighbors, read_shape
-from tests.support import assert_same_rows, grouped, multi_polygon_wkb, read_rows, twin_rows
+from tests.support import assert_same_rows, grouped, multi_polygon_wkb, read_rows, square, twin_rows, write_tables
 
 
 def test_each_kind_of_damage_gets_its_status(spark):
@@ -83,6 +88,50 @@ def test_the_shapes_at_a_crowded_point_are_paired_once_across_blocks(spark):
     assert_same_rows(pairs.groupBy("shared_points").count(), expected)
 
 
+def test_the_pairs_at_a_crowded_point_are_not_listed_for_sums(spark):
+    ends = np.linspace(0, 80, 20_001).tolist()
+    wedges = [(multi_polygon_wkb([[(0, 0), (a, 50), (b, 50), (0, 0)]]),) for a, b in zip(ends, ends[1:])]
+    pairs, crowds = touching_units(shape_contacts(spark.createDataFrame(wedges, "geom binary")))
+    assert (pairs.count(), crowds.count()) == (1, 20_000)
+
+
+def plain_label_matches(data_dir: str) -> Iterator[tuple]:
+    counties = read_rows(data_dir, "county_boundaries")
+    x, y = (np.array([decimal(row[axis] or "") for row in counties], float)[:, None] for axis in ("intptlon20", "intptlat20"))
+
+    def crossings(ring: list[tuple[float, float]]) -> np.ndarray:
+        (x0, y0), (x1, y1) = np.array(ring[:-1]).T, np.array(ring[1:]).T
+        is_left = ((x1 - x0) * (y - y0) - (x - x0) * (y1 - y0)) * (y1 - y0) > 0
+        return (((y0 > y) != (y1 > y)) & is_left).sum(axis=1)
+
+    for grain in ("county", "state"):
+        around = [[] for _ in counties]
+        for row in read_rows(data_dir, f"{grain}_boundaries"):
+            if (shape := read_shape(row["geom"])).usable:
+                for at in np.flatnonzero(sum(sum(map(crossings, polygon)) % 2 for polygon in shape.polygons)):
+                    around[at].append(row["ogc_fid"])
+        for row, fids, is_unknown in zip(counties, around, np.isnan(x + y).ravel()):
+            own = grain == "county" and row["ogc_fid"] in fids
+            yield row["ogc_fid"], grain, None if is_unknown else len(fids), row["ogc_fid"] if own else min(fids, default=None)
+
+
+def test_label_points_lie_in_the_shapes_found_by_trying_all(spark, data_dir):
+    assert_same_rows(locate_label_points(spark, data_dir), plain_label_matches(data_dir))
+
+
+def test_holes_are_outside_and_exclaves_inside(spark, tmp_path):
+    shape = multi_polygon_wkb([square(0, 0, 9), square(3, 3, 3)], [square(-20, -20)], [square(0, 0, 2)])
+    points = [("1", "1"), ("4", "4"), ("-19.5", "-19.5"), ("1e200", "0"), ("x", "1")]
+    rows = [{"ogc_fid": at, "geom": shape, "intptlon20": lon, "intptlat20": lat} for at, (lon, lat) in enumerate(points)]
+    found = locate_label_points(spark, write_tables(tmp_path, {"county_boundaries": rows})).where("grain = 'county'")
+    assert_same_rows(found.drop("grain"), [(0, 5, 0), (1, 0, None), (2, 5, 2), (3, 0, None), (4, None, None)])
+
+
+@pytest.fixture(params=[16, 2], ids=["few_crowds", "every_junction_a_crowd"])
+def either_crowding(request, monkeypatch) -> None:
+    monkeypatch.setattr("ninefold.maps.autocorrelation.touching_units", partial(touching_units, max_paired=request.param))
+
+
 def yearly_maps(data_dir: str) -> Iterator[tuple[int, str, dict[int, float]]]:
     for (year,), rows in grouped(twin_rows("county_annual_layers", data_dir), "year").items():
         for measure in ("suicide_percent", "unemployment_percent"):
@@ -90,7 +139,7 @@ def yearly_maps(data_dir: str) -> Iterator[tuple[int, str, dict[int, float]]]:
             yield year, measure, {fid: max(row[measure] for row in copies) for (fid,), copies in features.items()}
 
 
-def test_morans_i_follows_its_definition(spark, data_dir):
+def test_morans_i_follows_its_definition(spark, data_dir, either_crowding):
     neighbors, expected = all_neighbors(data_dir), []
     for year, measure, values in yearly_maps(data_dir):
         mean, variance = np.mean(list(values.values())), np.var(list(values.values()))
@@ -99,7 +148,7 @@ def test_morans_i_follows_its_definition(spark, data_dir):
     assert_same_rows(spatial_autocorrelation(spark, data_dir), expected)
 
 
-def test_hot_spots_follow_their_definition(spark, data_dir):
+def test_hot_spots_follow_their_definition(spark, data_dir, either_crowding):
     neighbors, expected = all_neighbors(data_dir), []
     for year, measure, values in yearly_maps(data_dir):
         x, n = np.array(list(values.values())), len(values)
@@ -114,7 +163,8 @@ def test_hot_spots_follow_their_definition(spark, data_dir):
     assert_same_rows(county_hot_spots(spark, data_dir), expected)
 
 
-def test_regions_are_those_found_by_flooding(spark, data_dir, either_plan):
+def test_regions_are_those_found_by_flooding(spark, data_dir, either_plan, monkeypatch):
+    monkeypatch.setattr("ninefold.maps.neighbors.connected_components", partial(connected_components, max_task_edges=50))
     neighbors, expected = all_neighbors(data_dir), []
     for key, rows in grouped(twin_rows("county_annual_layers", data_dir), "year", "bimode").items():
         patches = {row["ogc_fid"]: {row["ogc_fid"]} for row in rows}
