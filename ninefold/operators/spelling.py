@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ninefold.operators.skew import splittable
+
 MAX_EDITS = 2
 
 # Segments are two characters long, or longer where a name would otherwise have more than this many.
@@ -30,15 +32,22 @@ def nearest_spellings(names: DataFrame, known: DataFrame, name: str, by: Sequenc
     """
     folded = F.lower(F.trim(name)).alias("text")
     candidates = known.dropna(subset=name).groupBy(*by, folded).agg(F.min(name).alias("suggestion"))
+    sought = names.select(*by, name, folded)
+    equal = sought.join(candidates, [*by, "text"]).selectExpr(*by, name, "0 AS edit_distance", "suggestion")
 
+    # Signatures are many, so only the names without an equal get them, and only the known names of their groups.
+    unsettled = sought.join(candidates, [*by, "text"], "left_anti")
+    if by:
+        candidates = candidates.join(splittable(unsettled.select(*by).distinct()), list(by), "left_semi")
     index = _with_signatures(candidates, by, [(0, 0)]).selectExpr(*by, "signature", "text AS known_text", "suggestion")
-    probes = _with_signatures(names.select(*by, name, folded), by, _GROWTHS)
+    probes = _with_signatures(unsettled, by, _GROWTHS)
     distance = F.levenshtein("text", "known_text", MAX_EDITS).alias("edit_distance")
     # Spark estimates the signatures by the size of the names, and would broadcast far too many.
     best = (
         probes.join(index.hint("merge"), ["signature", *by])
         .select(*by, name, distance, "suggestion")
         .where(F.col("edit_distance") >= 0)
+        .unionByName(equal)
         .groupBy(*by, name)
         .agg(F.min(F.struct("edit_distance", "suggestion")).alias("best"))
     )
