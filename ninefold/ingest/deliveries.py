@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ninefold.functions.csv_text import split_fields, split_records
 from ninefold.sources import files
-from ninefold.sources.csv_folders import decoded_path
+from ninefold.sources.csv_records import decoded_path
 
 GOOD = "good"
 HEADER = "header"

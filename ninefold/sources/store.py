@@ -24,6 +24,7 @@ log = logging.getLogger(__name__)
 Partition = tuple[int | str, ...]
 
 _REPLACING_ALL = "replacing all rows"
+_RETIRED = "retired"
 
 
 class IncompleteTableError(RuntimeError):
@@ -42,8 +43,9 @@ class Store:
         return Table(self, name, partition_by, file_format)
 
     def table_names(self) -> list[str]:
-        """The tables that have been written here, whole or in part."""
-        return files.list_names(self.spark, f"{self.root}/_schemas")
+        """The tables that have been written here, whole or in part, and not retired."""
+        names = files.list_names(self.spark, f"{self.root}/_schemas")
+        return [name for name in names if files.read_text(self.spark, f"{self.root}/_schemas/{name}") != _RETIRED]
 
     def write_years(self, name: str, rows: DataFrame, years: Iterable[int], column: str = "year") -> DataFrame:
         """Replace a table by ``rows`` with one folder per year, and read it back."""
@@ -91,7 +93,7 @@ class Table:
         try:
             return StructType.fromJson(json.loads(files.read_text(self.spark, self._schema_file) or ""))
         except json.JSONDecodeError:
-            raise IncompleteTableError(f"{self.path} is missing or only partly written") from None
+            raise IncompleteTableError(f"{self.path} is missing, retired or only partly written") from None
 
     def read(self) -> DataFrame:
         """All rows, with the columns in the order in which they were written."""
@@ -123,6 +125,13 @@ class Table:
             raise IncompleteTableError(f"{self.path} was interrupted while {recorded}; repeat that first")
         files.write_text(self.spark, self._schema_file, step)
 
+    def retire(self) -> None:
+        """Withdraw an outdated table, if there is one: it is no longer listed or read, and its files stay."""
+        if self.exists():
+            files.write_text(self.spark, self._schema_file, _RETIRED)
+            files.write_text(self.spark, f"{self.path}/_RETIRED", "This table is out of date and may be deleted.\n")
+            log.warning("%s is out of date and was retired", self.path)
+
     def write(self, rows: DataFrame, partitions: Iterable[Partition] = ()) -> DataFrame:
         """Replace the whole table and read it back. Listed partitions are readable even without rows."""
         with self._writing(_REPLACING_ALL, rows.schema):

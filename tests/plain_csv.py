@@ -46,3 +46,18 @@ def expected_deaths(data_dir: str) -> list[tuple]:
                 year, cause, state, deaths = (fields[header.index(name)] for name in DEATH_HEADERS)
                 rows.append((path, whole(year), cause or None, state.title() or None, whole(deaths.replace(",", ""))))
     return rows
+
+
+def first_fault(text: str) -> tuple[str, int | None, int]:
+    """A file's status, the line of its first damaged record, and the number of records between that and the header."""
+    reader = csv.reader(io.StringIO(text.removeprefix("\N{ZERO WIDTH NO-BREAK SPACE}"), newline="\n"), strict=True)
+    widths, line = [], 1
+    try:
+        for fields in reader:
+            if fields and widths and len(fields) != widths[0]:
+                return "short_record" if len(fields) < widths[0] else "long_record", line, len(widths) - 1
+            widths += [len(fields)] if fields else []
+            line = reader.line_num + 1
+    except csv.Error:
+        return "broken_quote", line, max(len(widths) - 1, 0)
+    return "ok", None, max(len(widths) - 1, 0)
