@@ -14,9 +14,10 @@ from ninefold.ingest.extracts import load_deaths
 from ninefold.jobs import Job, all_jobs
 from ninefold.maps.geojson import export_geojson
 from ninefold.maps.shapefiles import export_shapefiles
-from ninefold.plans.atlas import export_stored_layers, layer_totals, publish_atlas
+from ninefold.plans.atlas import export_stored_layers, layer_totals, publish_atlas, quarantine_of
 from ninefold.plans.new_year import add_year
 from ninefold.session import build_session
+from ninefold.sources.csv_records import check_csv_folder
 from ninefold.sources.layouts import ATLAS_SOURCES, COUNTY_FIGURES, COUNTY_LAYER_SOURCES
 from ninefold.sources.locations import open_sources
 from ninefold.sources.store import Store
@@ -62,7 +63,7 @@ def _run_job(spark: SparkSession, options: Options) -> DataFrame:
 def _publish(spark: SparkSession, options: Options) -> DataFrame:
     """Build the whole atlas from CSV, SQLite or Parquet sources, and total its layers."""
     study, store = _study(options), Store(spark, options.output)
-    sources = open_sources(spark, dict(options.sources), study, options.county_state)
+    sources = open_sources(spark, dict(options.sources), study, options.county_state, quarantine_of(store))
     atlas = publish_atlas(sources, store, study, options.resume)
     for name in options.also:
         _EXTRA_FORMATS[name](sources, store, study)
@@ -71,7 +72,12 @@ def _publish(spark: SparkSession, options: Options) -> DataFrame:
 
 def _export(spark: SparkSession, options: Options) -> DataFrame:
     """Colour and export the layers that an earlier job stored, and give their legends."""
-    return export_stored_layers(Store(spark, options.store), Store(spark, options.output))
+    return export_stored_layers(Store(spark, options.store), Store(spark, options.output), options.year_names)
+
+
+def _check_csv(spark: SparkSession, options: Options) -> DataFrame:
+    """Find where each CSV file of a folder first breaks, by its quoting or its number of fields."""
+    return check_csv_folder(spark, options.folder)
 
 
 def _add_year(spark: SparkSession, options: Options) -> DataFrame:
@@ -134,6 +140,9 @@ def _build_parser() -> argparse.ArgumentParser:
 
     export = _add_command(commands.add_parser, "export", _export)
     export.add_argument("store", help="the output folder of that job")
+    export.add_argument("--year-names", action="store_true", help="one table per layer, with years in its column names")
+
+    _add_command(commands.add_parser, "check-csv", _check_csv).add_argument("folder")
 
     new_year = _add_command(commands.add_parser, "add-year", _add_year)
     new_year.add_argument("year", type=int)
@@ -176,7 +185,7 @@ def _add_job_options(parser: argparse.ArgumentParser, job: Job) -> None:
     for name, default in _defaults(job).items():
         flag = f"--{name.replace('_', '-')}"
         if name == "study":
-            _add_study_options(parser)
+            _add_study_options(parser, default)
         elif name == "output":
             parser.add_argument(flag, help=f"{_OUTPUT_HELP} (default: a new one in spark.checkpoint.dir)")
         elif default is False:
@@ -185,16 +194,18 @@ def _add_job_options(parser: argparse.ArgumentParser, job: Job) -> None:
             parser.add_argument(flag, type=type(default), default=default, help=f"default: {default}")
 
 
-def _add_study_options(parser: argparse.ArgumentParser) -> None:
+def _add_study_options(parser: argparse.ArgumentParser, default: Study = DEFAULT_STUDY) -> None:
     study = parser.add_argument_group("study")
-    study.add_argument("--first-year", type=int, default=DEFAULT_STUDY.first_year, help="default: %(default)s")
-    study.add_argument("--last-year", type=int, default=DEFAULT_STUDY.last_year, help="default: %(default)s")
-    study.add_argument("--cause", default=DEFAULT_STUDY.cause, help="as spelt in the sources (default: %(default)s)")
-    study.add_argument("--strict", action="store_true", help="stop at a malformed figure in a state source")
+    study.add_argument("--first-year", type=int, default=default.first_year, help="default: %(default)s")
+    study.add_argument("--last-year", type=int, default=default.last_year, help="default: %(default)s")
+    study.add_argument("--cause", default=default.cause, help="as spelt in the state deaths (default: %(default)s)")
+    study.add_argument("--intent", default=default.intent, help="the cause in the county deaths, if spelt otherwise")
+    study.add_argument("--topic", default=default.topic, help="what layers are named after, if not the cause")
+    study.add_argument("--strict", action="store_true", help="stop at a damaged CSV record or malformed state figure")
 
 
 def _study(options: Options) -> Study:
-    return Study(options.first_year, options.last_year, options.cause, options.strict)
+    return Study(options.first_year, options.last_year, options.cause, options.strict, options.intent, options.topic)
 
 
 def _defaults(job: Job) -> dict[str, object]:

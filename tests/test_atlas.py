@@ -9,17 +9,26 @@ import pyarrow.parquet as pq
 import pytest
 
 from ninefold.functions.classes import PALETTE
-from ninefold.plans.atlas import export_styled_layers, publish_atlas, read_atlas, rebuild_atlas_for_range
+from ninefold.plans.atlas import (
+    build_atlas_for_cause,
+    export_stored_layers,
+    export_styled_layers,
+    export_year_named_layers,
+    publish_atlas,
+    read_atlas,
+    rebuild_atlas_for_range,
+)
 from ninefold.plans.layers import FAMILIES, STATE_ANNUAL, catalog_table, county_change_layers, state_annual_layers
 from ninefold.plans.new_year import add_year, store_county_classes
 from ninefold.plans.stages import ANNUAL_STAGES, CHANGE_STAGES, build_stage_tables
-from ninefold.plans.states import state_annual_classes
+from ninefold.plans.states import all_cause_classes, state_annual_classes
 from ninefold.plans.views import county_year_view, state_change_view, state_panel_sorted
 from ninefold.sources.layouts import ATLAS_SOURCES
 from ninefold.sources.store import IncompleteTableError, Store
 from ninefold.sources.tables import MissingColumnError, read_sources
+from ninefold.sql_twins import sql_twins
 from ninefold.study import Study
-from tests.support import assert_same_rows, data_files, failing, injected_failure, twin_table
+from tests.support import assert_same_rows, data_files, failing, injected_failure, run_sql, twin_table, write_tables
 
 
 @pytest.fixture
@@ -120,3 +129,55 @@ def test_views_name_their_columns_after_the_chosen_year(spark, small_data):
     counties = county_year_view(spark, small_data, year=2011)
     assert "suicide_percent_11" in counties.columns and {row.year for row in counties.collect()} == {2011}
     assert state_change_view(spark, small_data, year=2007).columns[2:4] == ["population_07", "population_08"]
+
+
+def test_states_follow_the_cause_and_counties_the_intent(spark, small_data):
+    statement = sql_twins()["build_atlas"].replace("cause_name = 'Suicide'", "cause_name = 'Accidents'")
+    expected = run_sql(statement.replace("injury_intent = 'Suicide'", "injury_intent = 'Unintentional'"), small_data)
+    atlas = build_atlas_for_cause(spark, small_data)
+    assert_same_rows(atlas.drop("category", "deaths"), expected)
+    categories = atlas.where("deaths > 0").selectExpr("county IS NULL", "category").distinct()
+    assert_same_rows(categories, [(True, "Accidents"), (False, "Unintentional")])
+
+
+def test_year_named_layers_keep_all_values_under_their_new_names(spark, awkward_data, store):
+    found = export_year_named_layers(spark, awkward_data, output=store.root).collect()
+    expected = []
+    for family in FAMILIES:
+        rows = twin_table(family.name, awkward_data).to_pylist()
+        for year, layer in zip(family.years(Study()), family.layer_names(Study())):
+            dropped = {"year"} if family is STATE_ANNUAL else {"year_from", "year_to"}
+            names = [name for name in rows[0] if name not in dropped]
+            own = [[*map(row.get, names), "colour", 4326] for row in rows if row[family.year_column] == year]
+            for position, cells in enumerate(zip(*own), start=1):
+                numbers = [float(cell) for cell in cells if isinstance(cell, int | float)]
+                ends = (min(numbers, default=None), max(numbers, default=None))
+                expected.append((layer, position, len(cells) - cells.count(None), *ends))
+    assert_same_rows([(row.layer, *row[2:]) for row in found], expected)
+
+    def columns(layer: str) -> set[str]:
+        return set(pq.read_table(f"{store.root}/export/{layer}").column_names)
+
+    assert {"GEOMETRY", "year", "suicides_07", "suicide_percent_07"} <= columns("county_suicide_unemployment_geo_07")
+    assert {"population_09", "population_10"} <= columns("state_suicide_unemployment_diff_geo_09_10")
+    assert "suicides" in columns("state_suicide_unemployment_geo_11")
+
+
+def test_a_smaller_export_retires_all_that_it_lacks(spark, small_data, store):
+    export_styled_layers(spark, small_data, Study(2007, 2008), store.root)
+    export, smaller = Store(spark, f"{store.root}/export"), Store(spark, f"{store.root}/smaller")
+    export.table("geojson", file_format="text").write(spark.sql("SELECT '{}' AS feature"))
+    export.table("notes").write(spark.range(1))
+    state_annual_layers(spark, small_data, Study(2011, 2011), smaller.root)
+    export_stored_layers(smaller, export)
+    assert export.table_names() == ["layer_catalog", "notes", "state_annual_layers"]
+    assert catalog_table(export).read().count() == 1
+    with pytest.raises(IncompleteTableError, match="retired"):
+        export.table("county_annual_layers").read()
+
+
+def test_causes_that_look_alike_get_folders_of_their_own(spark, store, tmp_path):
+    deaths = [{"state": "Elm", "data_year": 2007, "cause_name": cause} for cause in ("a b", "a-b", "a" * 101, "a" * 102)]
+    others = {"state_population": [{"state_name": "Elm"}], "state_unemployment": [{"state": "Elm"}]}
+    all_cause_classes(spark, write_tables(tmp_path / "data", {"state_deaths": deaths, **others}), output=store.root)
+    assert len(list(Path(store.root).glob("all_cause_classes/cause=*"))) == 4
