@@ -119,7 +119,9 @@ def learn_lexicon(
         lambda text: [(column[term], density) for term, density in matcher.densities(text).items()],
         "array<struct<term: int, density: float>>",
     )
-    table = examples.select("label", features.alias("features")).toArrow()
+    # A fixed order of the examples makes the weights the same in every run.
+    table = examples.select("label", features.alias("features"), F.xxhash64("text", "label").alias("lot")).toArrow()
+    table = table.sort_by("lot")
     cells = table["features"].combine_chunks()
     rows, (columns, values) = cells.value_parent_indices(), cells.flatten().flatten()
     weights, bias = _fit_weights(*(part.to_numpy() for part in (rows, columns, values, table["label"])), len(terms))
