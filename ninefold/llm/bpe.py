@@ -49,7 +49,8 @@ class Tokenizer:
 
         words = _byte_strings(raw, word_offsets).dictionary_encode()
         encoded = self._encode_distinct(words.dictionary).take(words.indices)
-        return pa.ListArray.from_arrays(encoded.offsets.take(np.searchsorted(word_offsets, text_offsets)), encoded.values)
+        first_words = np.searchsorted(word_offsets, text_offsets)
+        return pa.ListArray.from_arrays(encoded.offsets.take(first_words), encoded.values)
 
     def _special_spans(self, raw: bytes, text_offsets: np.ndarray) -> Iterator[tuple[int, int]]:
         if any(special in raw for special in self._special):

@@ -36,7 +36,8 @@ class Folder(dict):
     def __missing__(self, point: int) -> str:
         parts = "".join(_CAPITAL_HOMOGLYPHS.get(part, part) for part in unicodedata.normalize("NFKD", chr(point)))
         visible = (part for part in parts.casefold() if unicodedata.category(part) not in ("Mn", "Mc", "Me", "Cf"))
-        self[point] = "".join(_HOMOGLYPHS.get(part, part) if part.isalnum() or part in _SIGNS else " " for part in visible)
+        spaced = (part if part.isalnum() or part in _SIGNS else " " for part in visible)
+        self[point] = "".join(_HOMOGLYPHS.get(part, part) for part in spaced)
         return self[point]
 
 

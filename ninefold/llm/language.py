@@ -7,6 +7,7 @@ A document gets the language in whose profile its own n-grams are least out of p
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -60,7 +61,7 @@ def learn_profiles(docs: DataFrame, profile_size: int = 1000, document_size: int
     """
     is_letter = character_classes() == LETTER
     labelled = docs.where(F.col("lang").isNotNull()).select("lang", whole_text().alias("text"))
-    counts = labelled.mapInArrow(lambda batches: _count_by_language(batches, is_letter), "lang string, gram long, n long")
+    counts = labelled.mapInArrow(partial(_count_by_language, is_letter=is_letter), "lang string, gram long, n long")
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "gram"))
     ranked = counts.groupBy("lang", "gram").agg(F.sum("n").alias("n")).withColumn("rank", rank)
     in_order = F.sort_array(F.collect_list(F.struct("rank", "gram")))["gram"]

@@ -133,9 +133,8 @@ def certified_steps(holdout: DataFrame, max_false_rejection: float, confidence:
     """
     if not (0 < max_false_rejection < 1 and 0 < confidence < 1):
         raise ValueError("the false rejection limit and the confidence must lie between 0 and 1")
-    histogram = checkpoint(
-        holdout.groupBy("stratum", "step").agg(F.expr("count_if(label = 1) AS good"), F.expr("count_if(label = 0) AS bad"))
-    )
+    by_label = F.expr("count_if(label = 1) AS good"), F.expr("count_if(label = 0) AS bad")
+    histogram = checkpoint(holdout.groupBy("stratum", "step").agg(*by_label))
     strata = histogram.groupBy("stratum").agg(
         F.sum("good").alias("all_good"),
         F.map_from_entries(F.collect_list(F.struct("step", F.struct("good", "bad")))).alias("by_step"),
@@ -143,9 +142,8 @@ def certified_steps(holdout: DataFrame, max_false_rejection: float, confidence:
     error_per_stratum = (1 - confidence) / max(strata.count(), 1)
 
     up_to_step = Window.partitionBy("stratum").orderBy("step")
-    rejected = {
-        kind: F.sum(F.zeroifnull(F.try_element_at("by_step", "step")[kind])).over(up_to_step) for kind in ("good", "bad")
-    }
+    at_step = F.try_element_at("by_step", "step")
+    rejected = {kind: F.sum(F.zeroifnull(at_step[kind])).over(up_to_step) for kind in ("good", "bad")}
     # The bound never falls as the cutoffs tighten, so the filter ends each sequence at its first failed test.
     certified = (
         strata.withColumn("step", F.explode(F.sequence(F.lit(0), F.lit(STEPS - 1))))

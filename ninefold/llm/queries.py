@@ -92,7 +92,8 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def secret_report(docs: DataFrame, findings: DataFrame) -> DataFrame:
     """How many secrets of each basic kind each document holds, and where all are, by a model of labelled findings."""
-    return _span_report(secret_scan.with_secrets(docs, secret_scan.train_secret_model(findings)), secret_scan.BASE_KINDS)
+    model = secret_scan.train_secret_model(findings)
+    return _span_report(secret_scan.with_secrets(docs, model), secret_scan.BASE_KINDS)
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -56,5 +56,6 @@ def count_words_in_repeats(windows: Column, width: int) -> Column:
     def has_twin(window: Column, at: Column) -> Column:
         return (window.run == F.get(windows, at - 1).run) | (window.run == F.get(windows, at + 1).run)
 
-    covered = F.transform(F.filter(windows, has_twin), lambda window: F.sequence(window.start, window.start + width - 1))
+    repeated = F.filter(windows, has_twin)
+    covered = F.transform(repeated, lambda window: F.sequence(window.start, window.start + width - 1))
     return count_items(F.array_distinct(F.flatten(covered)))

@@ -25,7 +25,8 @@ def prose(words: int, seed: int = 0) -> str:
     chance = random.Random(seed)
     syllables = "th er on an re he in ed nd ha at en es of or nt ea ti st ing tion".split()
     endings = [" "] * 20 + [", ", ". ", ".\n"]
-    return "".join("".join(chance.choices(syllables, k=chance.randint(1, 3))) + chance.choice(endings) for _ in range(words))
+    stems = ("".join(chance.choices(syllables, k=chance.randint(1, 3))) for _ in range(words))
+    return "".join(stem + chance.choice(endings) for stem in stems)
 
 
 ODD_ROWS = [

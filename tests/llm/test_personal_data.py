@@ -35,7 +35,8 @@ def plain_spans(text: str) -> list[tuple[str, int, int]]:
 
 
 def test_anchors_find_what_whole_patterns_find():
-    pieces = ["0", "1.", "25.", "256", "007", "4111", "1111", " ", "-", ".", "+1", "(", ")", "@", "a", "b.c", "é", "😀", "٣", ":"]
+    pieces = ["0", "1.", "25.", "256", "007", "4111", "1111", " ", "-", ".", "+1", "(", ")", "@", "a"]
+    pieces += ["b.c", "é", "😀", "٣", ":"]
     scanner, kinds = AnchorScanner(), set()
     for text in random_texts([*pieces, "4111 1111 1111 1111", "\0"], 20_000, 20):
         spans = [span for span in scanner.spans(text) if span.kind in BASE_KINDS]

@@ -15,7 +15,8 @@ def test_planted_cases_go_and_clean_documents_are_packed_whole(spark, medium_dat
     good = {label["doc_id"] for label in labels if label["quality"] == 1}
     first, second, *_ = (row["text"] for row in rows if row["doc_id"] in good and len(row["text"]) > 6000)
     # The address, the junk and the copies are made up for the test.
-    planted = [None, "это другой язык " * 99, "BUY!! NOW$$$ | " * 99, first, f"{first} end", f"{second[:900]} jo@example.org"]
+    planted = [None, "это другой язык " * 99, "BUY!! NOW$$$ | " * 99]
+    planted += [first, f"{first} end", f"{second[:900]} jo@example.org"]
     rows += [{"doc_id": 10**6 + at, "text": text} for at, text in enumerate(planted)]
 
     pieces = run(spark, write_tables(tmp_path, {"documents": rows, "labels": labels})).sort("start").toArrow()

@@ -80,7 +80,8 @@ def test_the_threshold_gives_up_no_more_secrets_than_the_recall_allows():
 
 def test_new_findings_are_judged_by_value_and_context(model):
     rows = made_up_findings(1500, seed=2)
-    log_odds, is_secret = model.network.log_odds([Finding(*row[:3]) for row in rows]), np.array([row[3] for row in rows])
+    log_odds = model.network.log_odds([Finding(*row[:3]) for row in rows])
+    is_secret = np.array([row[3] for row in rows])
     accepted = log_odds >= model.threshold
     assert accepted[is_secret].mean() >= 0.97 and accepted[~is_secret].mean() <= 0.02
     assert np.abs(sigmoid(model.slope * log_odds + model.intercept) - is_secret).mean() < 0.05
@@ -90,12 +91,14 @@ def test_the_network_adds_spans_to_the_basic_ones(spark, model):
     key, words = "q7ZrT2mXv9LbK4wNc8YdH3sF", prose(12)
     text = f"😀 token: abcdef {words} {key} {words} build {key} {words} thing_of_the_ering_v2x {words}"
     found = with_secrets(documents(spark, [(1, text)]), model).first()
-    assert [(span.kind, text[span.start : span.end]) for span in found.spans] == [("assign", "token: abcdef"), ("opaque", key)]
+    quoted = [(span.kind, text[span.start : span.end]) for span in found.spans]
+    assert quoted == [("assign", "token: abcdef"), ("opaque", key)]
     assert found.redacted == text.replace("token: abcdef", "[ASSIGN]").replace(key, "[OPAQUE]", 1)
 
 
 def test_basic_spans_are_those_of_the_plain_patterns(spark):
-    pieces = ["ToKen", "api_key", "passwd", "ſecret", "=", ":", " ", '"', "AKIA", "Z9" * 4, "0f" * 6, "abc", "é", "😀", "\n"]
+    pieces = ["ToKen", "api_key", "passwd", "ſecret", "=", ":", " ", '"']
+    pieces += ["AKIA", "Z9" * 4, "0f" * 6, "abc", "é", "😀", "\n"]
     texts = random_texts(pieces, 5000, 14)
     accepting_all = SecretModel(CharacterNetwork(), threshold=-np.inf)
     for row in with_secrets(documents(spark, enumerate(texts)), accepting_all).collect():

@@ -45,7 +45,8 @@ def test_a_word_visits_just_the_anchors_within_the_radius_plus_the_threshold():
     for syndrome, words in enumerate(every_word):
         assert flips[syndrome][0].bit_count() <= 1
         for word in words:
-            assert {word ^ flip for flip in flips[syndrome]} == {a for a in every_word[0] if (a ^ word).bit_count() <= 2}
+            within_reach = {anchor for anchor in every_word[0] if (anchor ^ word).bit_count() <= 2}
+            assert {word ^ flip for flip in flips[syndrome]} == within_reach
 
 
 @pytest.mark.parametrize("fingerprints", [10, 10**11])
@@ -69,7 +70,8 @@ def test_no_link_is_lost_and_crowds_are_not_paired_out(spark, monkeypatch, corpu
     crowd = [near(seeds[2], 2, range(0, 64, 3)) for _ in range(400)]
     values = list({*seeds, *(near(seed, chance.randint(3, 5)) for seed in seeds), *crowd})
     signed = np.array(values, np.uint64).view(np.int64).tolist()
-    links = spanning_links(small_frame(spark, [(value,) for value in signed], "fingerprint long"), 4, tile_size).collect()
+    fingerprints = small_frame(spark, [(value,) for value in signed], "fingerprint long")
+    links = spanning_links(fingerprints, 4, tile_size).collect()
 
     position = {value: at for at, value in enumerate(signed)}
     edges = {(position[a], position[b]) for a, b in links} | {(at, at) for at in range(len(values))}

@@ -48,7 +48,8 @@ def test_held_out_documents_are_judged_well(spark, medium_data, labels):
 
 
 def test_odd_rows_are_harmless_and_can_be_learned_from(spark, odd_docs, no_docs):
-    labels = small_frame(spark, [(1, 1), (2, 0), (5, 1), (5, 0), (9, 0), (7, None), (None, 1)], "doc_id long, toxic int")
+    marks = [(1, 1), (2, 0), (5, 1), (5, 0), (9, 0), (7, None), (None, 1)]
+    labels = small_frame(spark, marks, "doc_id long, toxic int")
     assert learn_lexicon(no_docs, labels) == learn_lexicon(odd_docs, labels) == Lexicon({})
     rows = with_toxicity(odd_docs, Lexicon({"moron": 6.0})).collect()
     assert [(row.doc_id, row.text) for row in rows] == ODD_ROWS

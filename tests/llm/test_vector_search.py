@@ -59,7 +59,8 @@ def test_clustered_vectors_need_few_candidates():
 
 def test_unusable_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0]]
-    rows = [(0, [1.0, 0.0]), (3, [2.0, 5.0]), (2, [2.0]), (2, [2.0]), (2, [1.0, 1.0]), (1, [-1.0, 0.0]), (None, [9.0, 9.0])]
+    rows = [(0, [1.0, 0.0]), (3, [2.0, 5.0]), (2, [2.0]), (2, [2.0]), (2, [1.0, 1.0])]
+    rows += [(1, [-1.0, 0.0]), (None, [9.0, 9.0])]
     table = small_frame(spark, rows + [(20 * at, vector) for at, vector in enumerate(unusable, 1)], SCHEMA).coalesce(1)
     table = table.withColumns(dict.fromkeys(["cell", "score", "rank", "shard"], F.lit("mine")))
     found = nearest_neighbours(table, table.where("vec_id % 20 = 0"))
