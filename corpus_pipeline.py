@@ -25,7 +25,7 @@ from ninefold.session import build_session
 from ninefold.sources.tables import read_source
 
 
-def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, have no letter, or resemble none of the languages that ``lang`` names.
 
     Rows with a null ``lang`` teach nothing but are judged like the others. Repeated rows share their fate.
@@ -33,25 +33,25 @@ def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
     return keep_identified(docs, learn_profiles(docs))
 
 
-def filter_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a classifier, fitted on the labelled ones among these documents, does not find good.
 
     If none of them is labelled bad, all stay. A null text is judged as empty. Repeated rows share their fate.
     """
-    return keep_good_documents(docs, fit_quality_model(docs, read_source(spark, data_dir, "labels")))
+    return keep_good_documents(docs, fit_quality_model(docs, read_source(spark, sf_dir, "labels")))
 
 
-def remove_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each group of near duplicates: that with the smallest id, also among repeated rows."""
     return drop_near_duplicates(docs)
 
 
-def remove_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+def remove_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by markers such as ``[EMAIL]`` and correct ``n_chars``. Every row stays."""
     return redact_personal_data(docs)
 
 
-def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenize every row, a null text as empty, and give each piece with its ids and its place in a sequence."""
     return pack_documents(with_computed_once(docs, "ids", token_ids(load_tokenizer())))
 
@@ -65,12 +65,12 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, data_dir: str) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The packed pieces of all documents. Each stage is stored in the shared folder, so none is ever redone."""
     folder = new_work_folder(spark)
-    docs = read_source(spark, data_dir, "documents")
+    docs = read_source(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        stage(spark, docs, data_dir).write.parquet(f"{folder}/{name}")
+        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
     return docs
 
