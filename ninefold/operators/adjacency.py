@@ -89,7 +89,8 @@ def touching_units(contacts: DataFrame, max_paired: int = _MAX_PAIRED_SHAPES) ->
     pairs = touching_shapes(contacts.where(~is_crowded))
     if row_count(crowds):
         for side in ("a", "b"):
-            pairs = pairs.join(crowds.selectExpr(f"shape_id AS shape_{side}", f"crowded AS {side}"), f"shape_{side}", "left")
+            own_points = crowds.selectExpr(f"shape_id AS shape_{side}", f"crowded AS {side}")
+            pairs = pairs.join(own_points, f"shape_{side}", "left")
         meetings = crowds.selectExpr("crowd_id AS shape_id", "explode(crowded) AS contact", "1L AS points").distinct()
         among_crowds = touching_shapes(with_group_totals(meetings, ["contact"], {"shapes": F.count("*")}))
         pairs = pairs.where("arrays_overlap(a, b) IS NOT TRUE").drop("a", "b").unionByName(among_crowds)

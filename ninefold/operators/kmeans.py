@@ -52,7 +52,7 @@ def _nearest(features: Sequence[str], centres: Centres) -> Column:
     def farness(centre: Sequence[float]) -> Column:
         return sum(at * at for at in centre) / 2 - sum(F.col(name) * at for name, at in zip(features, centre))
 
-    options = [F.struct(farness(centre).alias("far"), F.lit(cluster).alias("id")) for cluster, centre in centres.items()]
+    options = [F.struct(farness(at).alias("far"), F.lit(cluster).alias("id")) for cluster, at in centres.items()]
     return F.array_min(F.array(*options))["id"]
 
 

@@ -100,7 +100,8 @@ class RevisedDeaths:
 
     def load(self, staged: DataFrame) -> None:
         """Store the starting rows. Revisions that were merged before stay in force."""
-        unrevised = "CAST(NULL AS timestamp_ntz) AS issued_at", "bigint(NULL) AS revision_id", "string(NULL) AS change_kind"
+        types = {"issued_at": "timestamp_ntz", "revision_id": "bigint", "change_kind": "string"}
+        unrevised = [f"CAST(NULL AS {kind}) AS {name}" for name, kind in types.items()]
         rows = staged.selectExpr(*counties.STAGED_COLUMNS, *unrevised)
         if self.figures.exists():
             revised = self.figures.read().where("change_kind IS NOT NULL")

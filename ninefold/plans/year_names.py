@@ -40,7 +40,7 @@ def describe_columns(layers: Mapping[str, DataFrame]) -> DataFrame:
     model = next(iter(layers.values()))
     numbered = [f"_{position}" for position in range(len(model.columns))]
     summaries = ", ".join(
-        f"struct(count({name}) AS n, min({number}) AS low, max({number}) AS high)"
+        f"struct(count({name}) AS n, min({number}) AS min_value, max({number}) AS max_value)"
         for name, field in zip(numbered, model.schema)
         for number in [f"double({name if isinstance(field.dataType, NumericType) else 'NULL'})"]
     )
@@ -54,5 +54,5 @@ def describe_columns(layers: Mapping[str, DataFrame]) -> DataFrame:
     return (
         columns.join(F.broadcast(measured), "layer", "left")
         .withColumn("own", F.try_element_at("summaries", "column_position"))
-        .selectExpr(*columns.columns, "zeroifnull(own.n) AS value_count", "own.low AS min_value", "own.high AS max_value")
+        .selectExpr(*columns.columns, "zeroifnull(own.n) AS value_count", "own.min_value", "own.max_value")
     )

@@ -27,7 +27,8 @@ def label_point_matches(sources: Sources) -> DataFrame:
     coordinates = (number("intptlon20").alias("lon"), number("intptlat20").alias("lat"))
     labels = checkpoint(sources[COUNTIES.boundary_source].select("ogc_fid", shape_id("geom"), *coordinates))
     boundaries = all_boundaries(sources).where("geom IS NOT NULL").select("*", shape_id("geom"))
-    hits = checkpoint(containing_shapes(labels.select(*_POINT).distinct(), boundaries.select("shape_id", "geom").distinct()))
+    shapes = boundaries.select("shape_id", "geom").distinct()
+    hits = checkpoint(containing_shapes(labels.select(*_POINT).distinct(), shapes))
 
     copies = boundaries.groupBy("shape_id", "grain").agg(F.count("*").alias("copies"), F.min("ogc_fid").alias("first"))
     matches = (

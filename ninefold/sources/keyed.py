@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ninefold.operators.panel import stack
-from ninefold.operators.skew import broadcast_if_few
+from ninefold.operators.skew import broadcast_if_few, splittable
 from ninefold.sources import files
 from ninefold.sources.store import IncompleteTableError, Store
 
@@ -74,7 +74,7 @@ class KeyedTable:
         if newer := folders[1:]:
             replaced = self._replaced_keys(newer, schema).toDF(*(f"_new_{name}" for name in (*self.key, "_age")))
             is_outdated = " AND ".join([*(f"{name} = _new_{name}" for name in self.key), "_age > _new__age"])
-            listed = broadcast_if_few(replaced, count=sum(folder.rows for folder in newer))
+            listed = broadcast_if_few(splittable(replaced), count=sum(folder.rows for folder in newer))
             rows = rows.join(listed, F.expr(is_outdated), "left_anti")
         return rows.select(*schema.names)
 

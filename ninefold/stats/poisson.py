@@ -78,7 +78,7 @@ def _maximise(cells: DataFrame, years: dict[int, Row]) -> list[float]:
 
 
 def _expectations(cells: DataFrame, years: dict[int, Row], slopes: list[float]) -> list[Row]:
-    """Per slope and year, where the model expects deaths on the scale of unemployment, measured from where they fell."""
+    """Per slope and year, the unemployment at which the model expects deaths, measured from where they fell."""
 
     def by_year(fact: str) -> Column:
         return F.create_map(*(F.lit(part) for year, row in years.items() for part in (year, row[fact])))[F.col("year")]

@@ -177,7 +177,8 @@ def test_a_smaller_export_retires_all_that_it_lacks(spark, small_data, store):
 
 
 def test_causes_that_look_alike_get_folders_of_their_own(spark, store, tmp_path):
-    deaths = [{"state": "Elm", "data_year": 2007, "cause_name": cause} for cause in ("a b", "a-b", "a" * 101, "a" * 102)]
+    causes = ["a b", "a-b", "a" * 101, "a" * 102]
+    deaths = [{"state": "Elm", "data_year": 2007, "cause_name": cause} for cause in causes]
     others = {"state_population": [{"state_name": "Elm"}], "state_unemployment": [{"state": "Elm"}]}
     all_cause_classes(spark, write_tables(tmp_path / "data", {"state_deaths": deaths, **others}), output=store.root)
     assert len(list(Path(store.root).glob("all_cause_classes/cause=*"))) == 4

@@ -97,7 +97,8 @@ def test_the_pairs_at_a_crowded_point_are_not_listed_for_sums(spark):
 
 def plain_label_matches(data_dir: str) -> Iterator[tuple]:
     counties = read_rows(data_dir, "county_boundaries")
-    x, y = (np.array([decimal(row[axis] or "") for row in counties], float)[:, None] for axis in ("intptlon20", "intptlat20"))
+    axes = ("intptlon20", "intptlat20")
+    x, y = (np.array([decimal(row[axis] or "") for row in counties], float)[:, None] for axis in axes)
 
     def crossings(ring: list[tuple[float, float]]) -> np.ndarray:
         (x0, y0), (x1, y1) = np.array(ring[:-1]).T, np.array(ring[1:]).T
@@ -111,8 +112,8 @@ def plain_label_matches(data_dir: str) -> Iterator[tuple]:
                 for at in np.flatnonzero(sum(sum(map(crossings, polygon)) % 2 for polygon in shape.polygons)):
                     around[at].append(row["ogc_fid"])
         for row, fids, is_unknown in zip(counties, around, np.isnan(x + y).ravel()):
-            own = grain == "county" and row["ogc_fid"] in fids
-            yield row["ogc_fid"], grain, None if is_unknown else len(fids), row["ogc_fid"] if own else min(fids, default=None)
+            match = row["ogc_fid"] if grain == "county" and row["ogc_fid"] in fids else min(fids, default=None)
+            yield row["ogc_fid"], grain, None if is_unknown else len(fids), match
 
 
 def test_label_points_lie_in_the_shapes_found_by_trying_all(spark, data_dir):
@@ -122,14 +123,15 @@ def test_label_points_lie_in_the_shapes_found_by_trying_all(spark, data_dir):
 def test_holes_are_outside_and_exclaves_inside(spark, tmp_path):
     shape = multi_polygon_wkb([square(0, 0, 9), square(3, 3, 3)], [square(-20, -20)], [square(0, 0, 2)])
     points = [("1", "1"), ("4", "4"), ("-19.5", "-19.5"), ("1e200", "0"), ("x", "1")]
-    rows = [{"ogc_fid": at, "geom": shape, "intptlon20": lon, "intptlat20": lat} for at, (lon, lat) in enumerate(points)]
+    rows = [{"ogc_fid": at, "geom": shape, "intptlon20": x, "intptlat20": y} for at, (x, y) in enumerate(points)]
     found = locate_label_points(spark, write_tables(tmp_path, {"county_boundaries": rows})).where("grain = 'county'")
     assert_same_rows(found.drop("grain"), [(0, 5, 0), (1, 0, None), (2, 5, 2), (3, 0, None), (4, None, None)])
 
 
 @pytest.fixture(params=[16, 2], ids=["few_crowds", "every_junction_a_crowd"])
 def either_crowding(request, monkeypatch) -> None:
-    monkeypatch.setattr("ninefold.maps.autocorrelation.touching_units", partial(touching_units, max_paired=request.param))
+    limited = partial(touching_units, max_paired=request.param)
+    monkeypatch.setattr("ninefold.maps.autocorrelation.touching_units", limited)
 
 
 def yearly_maps(data_dir: str) -> Iterator[tuple[int, str, dict[int, float]]]:
@@ -164,7 +166,8 @@ def test_hot_spots_follow_their_definition(spark, data_dir, either_crowding):
 
 
 def test_regions_are_those_found_by_flooding(spark, data_dir, either_plan, monkeypatch):
-    monkeypatch.setattr("ninefold.maps.neighbors.connected_components", partial(connected_components, max_task_edges=50))
+    contracting = partial(connected_components, max_task_edges=50)
+    monkeypatch.setattr("ninefold.maps.neighbors.connected_components", contracting)
     neighbors, expected = all_neighbors(data_dir), []
     for key, rows in grouped(twin_rows("county_annual_layers", data_dir), "year", "bimode").items():
         patches = {row["ogc_fid"]: {row["ogc_fid"]} for row in rows}

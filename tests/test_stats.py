@@ -135,7 +135,8 @@ def test_only_counties_whose_interval_reaches_a_rival_are_doubtful(spark):
     counts = {"apart": [10_000, 50_000, 90_000], "alone": [3], "close": [10_000, 10_050, 90_000]}
     rows = [(state, f"{n}", 1, 2007, n, 10**8, 5.0, n / 10**6) for state, deaths in counts.items() for n in deaths]
     rates = spark.createDataFrame(rows, ["state", "county", "geoid20", "year", "suicides", "population", X, Y])
-    found = plausible_tiles(counties.classify_years(rates)).select("state", "lowest_tile", "highest_tile", "is_doubtful")
+    classes = counties.classify_years(rates)
+    found = plausible_tiles(classes).select("state", "lowest_tile", "highest_tile", "is_doubtful")
     settled = [("apart", 1, 1), ("apart", 2, 2), ("apart", 3, 3), ("alone", 1, 1), ("close", 3, 3)]
     assert_same_rows(found, [(*row, False) for row in settled] + [("close", 1, 2, True)] * 2)
 
