@@ -82,6 +82,17 @@ def token_ids(tokenizer: Tokenizer) -> Column:
     return map_text_batches(tokenizer.encode, "array<int>")
 
 
+def token_bytes(tokenizer: Tokenizer) -> Column:
+    """`token_ids` end to end as little-endian 32-bit numbers, which Spark moves far faster than arrays."""
+
+    def encode(texts: pa.Array) -> pa.Array:
+        ids = tokenizer.encode(texts)
+        numbers = ids.flatten().to_numpy().astype("<u4")
+        return _byte_strings(numbers.tobytes(), _offsets(ids.value_lengths()) * numbers.itemsize).cast(pa.binary())
+
+    return map_text_batches(encode, "binary")
+
+
 def decoded_text(ids: Column | str, tokenizer: Tokenizer) -> Column:
     """The labels of the arcs ``ids``, special tokens included, as text.
 

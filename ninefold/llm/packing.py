@@ -10,7 +10,8 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ninefold.llm.cutting_stock import Run, plan_runs
@@ -20,12 +21,16 @@ from ninefold.runtime import new_work_folder, small_frame
 CAPACITY = 2048
 END_ID = 1
 
+_ID_BYTES = 4
+
 
 def pack_documents(
     docs: DataFrame, capacity: int = CAPACITY, end_id: int = END_ID, max_padding: float = 0.01
 ) -> DataFrame:
     """Place the ``ids`` of each document, followed by ``end_id``, in sequences of at most ``capacity`` tokens.
 
+    Ids are bytes, as little-endian 32-bit numbers; `ninefold.llm.bpe.token_bytes` makes them.
+
     Gives a row per piece: ``doc_id``, its ``start`` and ``length`` in the document, ``doc_tokens``, its
     ``sequence_id`` and ``offset`` there, both gapless from 0, and its ``ids``. Every sequence but the last
     is full to within the share ``max_padding``. Pieces for which no such pattern exists, as when all are
@@ -61,13 +66,13 @@ def pack_documents(
 def assemble_sequences(pieces: DataFrame, capacity: int = CAPACITY, pad_id: int = 0) -> DataFrame:
     """A row per sequence of `pack_documents`: ``sequence_id, input_ids, n_tokens, doc_ids, piece_lengths``.
 
-    ``input_ids`` is padded to ``capacity``, unless its ``n_tokens`` are a power of two already.
+    ``input_ids`` is an array, padded to ``capacity``, unless its ``n_tokens`` are a power of two already.
     """
     ordered = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids"))).alias("pieces")
     sequences = pieces.repartition("sequence_id").groupBy("sequence_id").agg(ordered)
     n_tokens = F.size("ids")
     padding = F.array_repeat(F.lit(pad_id), F.when(F.bit_count(n_tokens) == 1, 0).otherwise(capacity - n_tokens))
-    return sequences.withColumn("ids", F.flatten("pieces.ids")).select(
+    return sequences.withColumn("ids", F.arrow_udf(_joined_ids, "array<int>")("pieces.ids")).select(
         "sequence_id",
         F.concat("ids", padding).alias("input_ids"),
         n_tokens.alias("n_tokens"),
@@ -76,21 +81,29 @@ def assemble_sequences(pieces: DataFrame, capacity: int = CAPACITY, pad_id: int
     )
 
 
+def _joined_ids(sequences: pa.Array) -> pa.Array:
+    return pa.array([np.frombuffer(b"".join(pieces), "<i4") for pieces in sequences.to_pylist()], pa.list_(pa.int32()))
+
+
 def _cut(docs: DataFrame, capacity: int, end_id: int) -> DataFrame:
-    ids = F.concat(F.coalesce("ids", F.array()), F.array(F.lit(end_id)))
+    ids = F.concat(F.coalesce("ids", F.lit(b"")), F.lit(end_id.to_bytes(_ID_BYTES, "little")))
     return (
         docs.select("doc_id", ids.alias("ids"))
-        .withColumn("doc_tokens", F.size("ids").cast("long"))
-        .withColumn("start", F.explode(F.sequence(F.lit(0), F.size("ids") - 1, F.lit(capacity))))
-        .withColumn("ids", F.slice("ids", F.col("start") + 1, capacity))
-        .withColumns({"length": F.size("ids").cast("long"), "ids_hash": F.xxhash64("ids", "doc_tokens")})
+        .withColumn("doc_tokens", _token_count())
+        .withColumn("start", F.explode(F.sequence(F.lit(0), F.col("doc_tokens").cast("int") - 1, F.lit(capacity))))
+        .withColumn("ids", F.substring("ids", F.col("start") * _ID_BYTES + 1, capacity * _ID_BYTES))
+        .withColumns({"length": _token_count(), "ids_hash": F.xxhash64("ids", "doc_tokens")})
     )
 
 
+def _token_count() -> Column:
+    return F.expr(f"octet_length(ids) div {_ID_BYTES}")
+
+
 def _stored(pieces: DataFrame) -> DataFrame:
-    """Parquet holds ids in under half the room of a checkpoint, and lets lengths be counted without reading them."""
+    """Parquet holds ids in half the room of a checkpoint, and lets lengths be counted without reading them."""
     folder = new_work_folder(pieces.sparkSession)
-    pieces.write.parquet(folder)
+    pieces.write.parquet(folder, compression="zstd")
     return pieces.sparkSession.read.schema(pieces.schema).parquet(folder)
 
 
@@ -122,6 +135,6 @@ def _cut_at_sequence_ends(placed: DataFrame, capacity: int) -> DataFrame:
             "doc_tokens",
             f"(position + skipped) div {capacity} AS sequence_id",
             f"(position + skipped) % {capacity} AS offset",
-            "if(taken = length, ids, slice(ids, int(skipped) + 1, int(taken))) AS ids",
+            f"substr(ids, int(skipped) * {_ID_BYTES} + 1, int(taken) * {_ID_BYTES}) AS ids",
         )
     )

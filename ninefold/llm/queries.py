@@ -6,16 +6,13 @@ Models learn from all but one fold of the documents, and ``held_out`` marks that
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Sequence
-from itertools import pairwise
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ninefold.llm import personal_data, secret_scan
-from ninefold.llm.bpe import decoded_text, load_tokenizer, token_ids
+from ninefold.llm.bpe import decoded_text, load_tokenizer, token_bytes, token_ids
 from ninefold.llm.labels import in_fold
 from ninefold.llm.language import learn_profiles, with_language
 from ninefold.llm.packing import pack_documents
@@ -50,8 +47,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with a checksum of its token ids."""
-    pieces = pack_documents(_tokenized(spark, data_dir))
-    checksum = _crc32_of_ids(F.col("ids")).alias("ids_crc32")
+    pieces = pack_documents(with_computed_once(_documents(spark, data_dir), "ids", token_bytes(load_tokenizer())))
+    checksum = F.crc32("ids").alias("ids_crc32")
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
 
 
@@ -70,11 +67,12 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the text decoded from them."""
-    return _tokenized(spark, data_dir).select(
+    tokenizer = load_tokenizer()
+    return with_computed_once(_documents(spark, data_dir), "ids", token_ids(tokenizer)).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(decoded_text("ids", load_tokenizer()), 256).alias("decoded_sha256"),
+        F.sha2(decoded_text("ids", tokenizer), 256).alias("decoded_sha256"),
     )
 
 
@@ -104,10 +102,6 @@ def _labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_source(spark, data_dir, "labels")
 
 
-def _tokenized(spark: SparkSession, data_dir: str) -> DataFrame:
-    return with_computed_once(_documents(spark, data_dir), "ids", token_ids(load_tokenizer()))
-
-
 def _predictions(scored: DataFrame, held_out: Column, threshold: float) -> DataFrame:
     predicted = (F.col("score") >= threshold).cast("int")
     return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
@@ -126,14 +120,3 @@ def _span_report(scanned: DataFrame, base_kinds: Sequence[str]) -> DataFrame:
         F.sha2(joined(of_kinds(*base_kinds)), 256).alias("base_sha256"),
         joined("spans").alias("spans"),
     )
-
-
-def _crc32_of_ids(ids: Column) -> Column:
-    """The CRC-32 of an array's ids as little-endian 32-bit numbers."""
-
-    @F.arrow_udf("long")
-    def crc32(lists: pa.Array) -> pa.Array:
-        values = lists.values.to_numpy().astype("<u4")
-        return pa.array([zlib.crc32(values[low:high]) for low, high in pairwise(lists.offsets.to_pylist())], pa.int64())
-
-    return crc32(ids)

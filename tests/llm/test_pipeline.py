@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from corpus_pipeline import STAGES, run
@@ -21,7 +22,7 @@ def test_planted_cases_go_and_clean_documents_are_packed_whole(spark, medium_dat
 
     pieces = run(spark, write_tables(tmp_path, {"documents": rows, "labels": labels})).sort("start").toArrow()
     packed = {
-        doc_id: library_tokenizer().decode([token for piece in own for token in piece["ids"]][:-1])
+        doc_id: library_tokenizer().decode(np.frombuffer(b"".join(piece["ids"] for piece in own), "<u4")[:-1].tolist())
         for (doc_id,), own in grouped(pieces.to_pylist(), "doc_id").items()
     }
     assert [doc_id for doc_id in packed if doc_id >= 10**6] == [10**6 + 5]
