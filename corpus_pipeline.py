@@ -13,7 +13,7 @@ import argparse
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ninefold.llm.bpe import load_tokenizer, token_ids
+from ninefold.llm.bpe import load_tokenizer, token_bytes
 from ninefold.llm.language import keep_identified, learn_profiles
 from ninefold.llm.packing import assemble_sequences, pack_documents
 from ninefold.llm.personal_data import redact_personal_data
@@ -53,7 +53,7 @@ def remove_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenize every row, a null text as empty, and give each piece with its ids and its place in a sequence."""
-    return pack_documents(with_computed_once(docs, "ids", token_ids(load_tokenizer())))
+    return pack_documents(with_computed_once(docs, "ids", token_bytes(load_tokenizer())))
 
 
 STAGES = [
