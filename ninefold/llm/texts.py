@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-_SLICE_BYTES = 4 << 20
+_SLICE_BYTES = 2 << 20
 
 
 def whole_text() -> Column:
@@ -23,7 +23,7 @@ def whole_text() -> Column:
 
 
 def text_slices(texts: pa.Array) -> Iterator[slice]:
-    """Cut a batch into runs of a few megabytes, plus at most one text. No text is ever cut."""
+    """Cut a batch into runs of two megabytes, plus at most one text. No text is ever cut."""
     filled = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64) // _SLICE_BYTES
     cuts = [0, *(np.flatnonzero(np.diff(filled)) + 1).tolist(), len(texts)]
     return (slice(start, stop) for start, stop in pairwise(cuts))
@@ -34,9 +34,10 @@ def map_text_batches(kernel: Callable[[pa.Array], pa.Array], result_type: str) -
 
     @F.arrow_udf(result_type)
     def from_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            for part in text_slices(texts):
-                yield kernel(texts[part])
+        yield from (kernel(texts[part]) for texts in batches for part in text_slices(texts))
+        # A worker lives on after its task, and would keep its largest use of memory through all later stages.
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
 
     return from_texts(whole_text())
 
