@@ -29,10 +29,11 @@ class ProjectionForest:
         grown = [self._grow(points @ directions.T) for directions in self._directions]
         self._cuts = [cuts for cuts, _ in grown]
         self.leaves = np.concatenate([leaves for _, leaves in grown])
+        self._rough = points[:, :-1].astype(np.float32)
 
     def walk(self, query: np.ndarray) -> Iterator[int]:
         """The leaves of all trees, nearest first by the summed squares of the margins crossed to reach them."""
-        heights = (self._directions[..., :-1] @ (query / np.hypot.reduce(query, initial=0))).tolist()
+        heights = (self._directions[..., :-1] @ _unit(query)).tolist()
         first_leaf = 1 << self._depth
         queue = [(0.0, tree, 1) for tree in range(len(heights))]
         while queue:
@@ -59,6 +60,13 @@ class ProjectionForest:
             chosen[self.leaves[next(walk)]] = True
         return np.flatnonzero(chosen)
 
+    def contenders(self, query: np.ndarray, rows: np.ndarray, best: int) -> np.ndarray:
+        """The ``rows`` that may be among the ``best`` few; the others lose by more than single precision can err."""
+        scores = self._rough.take(rows, axis=0) @ _unit(query).astype(np.float32)
+        largest_error = (len(query) + 2) * np.finfo(np.float32).eps
+        place = max(len(rows) - best, 0)
+        return rows[scores >= np.partition(scores, place)[place] - 2 * largest_error]
+
     def leaves_for_recall(self, queries: np.ndarray, k: int, recall: float) -> int:
         """How many leaves each of these queries must open to find, among them, that share of their exact top ``k``."""
         missing = [set(np.argsort(self.vectors @ -query, kind="stable")[:k].tolist()) for query in queries]
@@ -90,3 +98,7 @@ class ProjectionForest:
             cuts += level[rows[:, middle - 1 : middle + 1]].mean(axis=1).tolist()
             rows = rows.reshape(-1, middle)
         return cuts, rows
+
+
+def _unit(vector: np.ndarray) -> np.ndarray:
+    return vector / np.hypot.reduce(vector, initial=0)

@@ -23,8 +23,8 @@ from ninefold.runtime import checkpoint, row_count, small_frame
 
 _RESULT = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
-# Given a shard's vectors and a block of queries, gives the function from a query to its ascending candidate rows.
-Index = Callable[[np.ndarray, np.ndarray], Callable[[np.ndarray], np.ndarray]]
+# From a shard's vectors, a block of queries and how many rows each needs, to each query's ascending candidate rows.
+Index = Callable[[np.ndarray, np.ndarray, int], Callable[[np.ndarray], np.ndarray]]
 
 
 @dataclass(frozen=True)
@@ -74,10 +74,10 @@ def nearest_neighbours(
     def near_cells(embeddings: pa.Array) -> pa.Array:
         return pa.array([list(islice(cells.walk(query), probes)) for query in _matrix(embeddings)])
 
-    def forest_index(shard: np.ndarray, block: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
+    def forest_index(shard: np.ndarray, block: np.ndarray, needed: int) -> Callable[[np.ndarray], np.ndarray]:
         forest = ProjectionForest(shard, settings.trees, settings.leaf_size)
         leaves = forest.leaves_for_recall(block[:: -(-len(block) // settings.trial_queries)], k + 1, recall)
-        return lambda query: forest.candidates(query, leaves, at_least=k + 1)
+        return lambda query: forest.contenders(query, forest.candidates(query, leaves, needed), needed)
 
     placed = vectors.withColumn("cell", home_cell("embedding"))
     probing = queries.withColumn("cell", F.explode(near_cells("embedding")))
@@ -89,7 +89,7 @@ def exact_neighbours(
 ) -> DataFrame:
     """`nearest_neighbours` by brute force, block by block, for checking it."""
     vectors, queries = (rows.withColumn("cell", F.lit(0).cast("long")) for rows in _usable(vectors, queries)[:2])
-    return _search_cells(vectors, queries, lambda shard, _: lambda _: np.arange(len(shard)), k, settings)
+    return _search_cells(vectors, queries, lambda shard, *_: lambda _: np.arange(len(shard)), k, settings)
 
 
 def measure_recall(found: DataFrame, exact: DataFrame) -> float:
@@ -149,7 +149,8 @@ def _search_tile(shard: pa.Table, block: pa.Table, index: Index, k: int) -> pa.T
     ids, vectors = _without_surplus_copies(shard, copies=k + 1)
     block = block.sort_by("vec_id")
     queries = _matrix(block["embedding"].combine_chunks())
-    candidates_of, found = index(vectors, queries), []
+    # The query's own row, and further rows of a repeated id, do not count towards k.
+    candidates_of, found = index(vectors, queries, k + 1 + np.count_nonzero(ids[1:] == ids[:-1])), []
     for query_id, query in zip(block["vec_id"].to_pylist(), queries):
         rows = candidates_of(query)
         rows = rows[ids[rows] != query_id]
