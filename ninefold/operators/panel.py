@@ -17,14 +17,20 @@ def to_long(wide: DataFrame, ids: Sequence[str], year_columns: Mapping[int, str]
 
 
 def join_wide(
-    rows: DataFrame, wide: DataFrame, keys: Sequence[str], cells: Mapping[int, Column], value: str
+    rows: DataFrame,
+    wide: DataFrame,
+    keys: Sequence[str],
+    cells: Mapping[int, Column],
+    value: str,
+    source: DataFrame | None = None,
 ) -> DataFrame:
     """Inner join of a wide table, adding as ``value`` the one of its ``cells`` that is for the row's year.
 
     ``cells`` covers consecutive years. Unlike a join with `to_long`, this shuffles one row per area.
+    ``source`` is the table that ``wide`` derives from, as in `join_spreading_repeats`.
     """
     by_year = F.array(*(cells[year] for year in range(min(cells), max(cells) + 1)))
-    joined = join_spreading_repeats(rows, wide.select(*keys, by_year.alias("_by_year")), keys)
+    joined = join_spreading_repeats(rows, wide.select(*keys, by_year.alias("_by_year")), keys, source)
     return joined.selectExpr(*rows.columns, f"get(_by_year, year - {min(cells)}) AS {value}")
 
 
@@ -53,7 +59,7 @@ def year_changes(
         *(f"{name} AS {name}_from" for name in paired),
     )
     later = panel.selectExpr(*keys, "year AS year_to", *(f"{name} AS {name}_to" for name in paired))
-    return join_spreading_repeats(earlier, later, [*keys, "year_to"]).selectExpr(
+    return join_spreading_repeats(earlier, later, [*keys, "year_to"], source=panel).selectExpr(
         *keys,
         *keep,
         "year_from",

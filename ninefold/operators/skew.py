@@ -13,6 +13,7 @@ from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 from weakref import WeakKeyDictionary
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,15 +28,21 @@ _MAX_OVERSIZED_GROUPS = 100_000
 # Some tens of megabytes, for the narrow rows that are passed to `broadcast_if_few`.
 MAX_BROADCAST_ROWS = 500_000
 
-# Together these catch nearly every key with 500 rows or more.
+# The share and the sightings together catch nearly every key with that many rows.
+_ROWS_OF_A_REPEAT = 500
 _SAMPLED_SHARE = 0.02
 _SIGHTINGS_OF_A_REPEAT = 5
 
+_SKETCH_COUNTERS = 2048
+
 Plan = Callable[[DataFrame], DataFrame]
 
 # For each source table in use, a lock and the repeated values of each of its join keys.
 _repeats_by_source: WeakKeyDictionary[DataFrame, tuple[threading.Lock, dict]] = WeakKeyDictionary()
 
+# For each source table in use, key columns in which it is known to repeat no value often.
+_rare_key_of: WeakKeyDictionary[DataFrame, set[str]] = WeakKeyDictionary()
+
 
 class SizedGroups:
     """Checkpointed rows whose groups have been counted. A null in ``by`` is a value like any other.
@@ -117,10 +124,11 @@ def join_spreading_repeats(
 
     Adaptive execution judges a key by its input, and a few thousand rows on each side look harmless
     to it. A sample finds such keys, and they are salted. It only chooses the plan: every row is joined
-    either way. If ``right`` derives from a ``source`` table, its keys are sampled once for all joins.
+    either way. If ``right`` derives from a ``source`` table, its keys are sampled once for all joins,
+    and not at all if `rule_out_repeats` or `checkpoint_for_joins` has cleared that table.
     """
     on = list(on)
-    if left.isStreaming:
+    if left.isStreaming or (source in _rare_key_of and _rare_key_of[source] <= set(on)):
         return left.join(right, on)
     repeated = _often_repeated(right, on) if source is None else _remembered_repeats(right, on, source)
     if repeated is not None:
@@ -139,6 +147,31 @@ def join_spreading_repeats(
     return other_left.join(other_right, on).unionByName(dealt.join(copied.hint("merge"), [*on, "_salt"]).drop("_salt"))
 
 
+def rule_out_repeats(keys: Mapping[DataFrame, DataFrame]) -> None:
+    """Clear several source tables with one sample, in the usual case that none of them repeats a key often.
+
+    ``keys`` gives each source's key columns, named as in its joins.
+    """
+    if not (unknown := {source: key for source, key in keys.items() if source not in _rare_key_of}):
+        return
+    hashes = [key.dropna().selectExpr(f"xxhash64({at}, *) AS key") for at, key in enumerate(unknown.values())]
+    if _sighted_often(reduce(DataFrame.union, hashes)).isEmpty():
+        _rare_key_of.update({source: set(key.columns) for source, key in unknown.items()})
+
+
+def checkpoint_for_joins(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """A `checkpoint` that is cleared on the way, if a count-min sketch proves that it repeats no ``key`` often.
+
+    The sketch has a fixed size. Where it proves nothing, as with millions of rows, joins take their sample.
+    """
+    one_row_sketch = F.count_min_sketch(F.xxhash64(*key), eps=2 / _SKETCH_COUNTERS, confidence=0.5, seed=0)
+    saved, sketch = measured_checkpoint(rows, one_row_sketch)
+    # A serialized sketch ends with its counters, and no key has more rows than the largest of them.
+    if np.frombuffer(sketch[-8 * _SKETCH_COUNTERS :], ">i8").max() < _ROWS_OF_A_REPEAT:
+        _rare_key_of[saved] = set(key)
+    return saved
+
+
 def _remembered_repeats(rows: DataFrame, key: Sequence[str], source: DataFrame) -> DataFrame | None:
     lock, known = _repeats_by_source.setdefault(source, (threading.Lock(), {}))
     with lock:
@@ -149,11 +182,15 @@ def _remembered_repeats(rows: DataFrame, key: Sequence[str], source: DataFrame)
 
 def _often_repeated(rows: DataFrame, key: Sequence[str]) -> DataFrame | None:
     """The keys that a sample meets several times, with that ``count``; None in the usual case that there are none."""
-    sightings = rows.select(*key).sample(_SAMPLED_SHARE, seed=0).dropna().groupBy(*key).count()
-    repeated = sightings.where(F.col("count") >= _SIGHTINGS_OF_A_REPEAT)
+    repeated = _sighted_often(rows.select(*key))
     return None if repeated.isEmpty() else checkpoint(repeated)
 
 
+def _sighted_often(keys: DataFrame) -> DataFrame:
+    sightings = keys.sample(_SAMPLED_SHARE, seed=0).dropna().groupBy(*keys.columns).count()
+    return sightings.where(F.col("count") >= _SIGHTINGS_OF_A_REPEAT)
+
+
 def join_summary(rows: DataFrame, summary: DataFrame, by: Sequence[str]) -> DataFrame:
     """Left join of a ``summary`` that has at most one row per group, and no null key."""
     groups = SizedGroups(rows, by)

@@ -16,8 +16,7 @@ from ninefold.functions.names import before_comma
 from ninefold.jobs import job
 from ninefold.operators.classify import with_bivariate_class
 from ninefold.operators.panel import join_wide, to_long, year_changes
-from ninefold.operators.skew import join_spreading_repeats
-from ninefold.runtime import checkpoint
+from ninefold.operators.skew import checkpoint_for_joins, join_spreading_repeats
 from ninefold.sources.layouts import COUNTY_ATTRIBUTES, COUNTY_FIGURES, LAYOUTS
 from ninefold.sources.store import Store
 from ninefold.sources.tables import Sources, read_source, read_sources
@@ -58,11 +57,17 @@ def clean_unemployment(raw: DataFrame, study: Study) -> DataFrame:
     return cells.select(*COUNTY, "year", number("cell").alias("unemployment_percent"))
 
 
+def join_keys(sources: Sources) -> dict[DataFrame, DataFrame]:
+    """The keys by which deaths meet those of the other county sources that are given, for `rule_out_repeats`."""
+    keys = {"county_unemployment": COUNTY, "county_boundaries": [whole_number("geoid20").alias("_code")]}
+    return {table: table.select(*keys[name]) for name, table in sources.items() if name in keys}
+
+
 def death_rates(staged: DataFrame, raw_unemployment: DataFrame, study: Study) -> DataFrame:
     """Give the studied rows of a staged table, or stream, their unemployment and deaths per 100 residents."""
     deaths = staged.where(is_studied(study)).selectExpr(*COUNTY, "geoid20", "year", "deaths AS suicides", "population")
     cells = {year: number(column) for year, column in LAYOUTS["county_unemployment"].year_columns(study).items()}
-    joined = join_wide(deaths, raw_unemployment, COUNTY, cells, "unemployment_percent")
+    joined = join_wide(deaths, raw_unemployment, COUNTY, cells, "unemployment_percent", source=raw_unemployment)
     return joined.withColumn("suicide_percent", percent("suicides", "population"))
 
 
@@ -162,5 +167,5 @@ def county_change_classes(
     spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY, output: str | None = None
 ) -> DataFrame:
     """Place every county in one of nine classes per year pair, by how much both measures moved."""
-    classes = classify_changes(changes(checkpoint(county_suicide_rates(spark, data_dir, study))))
+    classes = classify_changes(changes(checkpoint_for_joins(county_suicide_rates(spark, data_dir, study), COUNTY)))
     return store_change_classes(Store(spark, output), classes, study)

@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from ninefold.jobs import job
 from ninefold.operators.panel import stack, year_label
+from ninefold.operators.skew import checkpoint_for_joins, rule_out_repeats
 from ninefold.plans import counties, states
-from ninefold.runtime import checkpoint, map_concurrently
+from ninefold.runtime import map_concurrently
 from ninefold.sources.layouts import CATALOG, COUNTY_FIGURES, LAYOUTS, STATE_FIGURES
 from ninefold.sources.store import Store, Table
 from ninefold.sources.tables import Sources, read_source, read_sources
@@ -32,6 +33,7 @@ class Grain:
     name: str
     area_key: tuple[str, ...]
     figure_sources: tuple[str, ...]
+    join_keys: Callable[[Sources], dict[DataFrame, DataFrame]]
     panel: Callable[[Sources, Study], DataFrame]
     classify_years: Callable[[DataFrame], DataFrame]
     changes: Callable[[DataFrame], DataFrame]
@@ -48,6 +50,7 @@ STATES = Grain(
     name="state",
     area_key=("state",),
     figure_sources=STATE_FIGURES,
+    join_keys=states.join_keys,
     panel=states.panel,
     classify_years=states.classify_years,
     changes=states.changes,
@@ -58,6 +61,7 @@ COUNTIES = Grain(
     name="county",
     area_key=tuple(counties.COUNTY),
     figure_sources=COUNTY_FIGURES,
+    join_keys=counties.join_keys,
     panel=counties.panel,
     classify_years=counties.classify_years,
     changes=counties.changes,
@@ -132,11 +136,12 @@ def for_each_family(
     """Run ``action(family, panel)`` for the families side by side. Each grain's panel is computed once."""
 
     def for_grain(grain: Grain) -> list[R]:
-        panel = checkpoint(grain.panel(sources, study))
+        panel = checkpoint_for_joins(grain.panel(sources, study), grain.area_key)
         members = [family for family in families if family.grain is grain]
         return map_concurrently(spark, lambda family: action(family, panel), members)
 
     grains = dict.fromkeys(family.grain for family in families)
+    rule_out_repeats({source: key for grain in grains for source, key in grain.join_keys(sources).items()})
     return [result for results in map_concurrently(spark, for_grain, grains) for result in results]
 
 
@@ -190,7 +195,7 @@ def _build_family(
 ) -> DataFrame:
     grain, store = family.grain, Store(spark, output)
     sources = read_sources(spark, data_dir, *grain.figure_sources, grain.boundary_source)
-    classes = family.classes(checkpoint(grain.panel(sources, study)))
+    [classes] = for_each_family(spark, sources, study, LayerFamily.classes, [family])
     stored = family.write(store, family.features(classes, sources, study), study)
     catalog_table(store).replace_partitions(catalog_entries(spark, family, study), [(family.name,)])
     return stored.drop("layer")

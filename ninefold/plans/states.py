@@ -18,7 +18,7 @@ from ninefold.functions.names import title_case
 from ninefold.jobs import job
 from ninefold.operators.classify import with_bivariate_class
 from ninefold.operators.panel import join_wide, to_long, year_changes
-from ninefold.operators.skew import join_spreading_repeats, splittable
+from ninefold.operators.skew import checkpoint_for_joins, join_spreading_repeats, rule_out_repeats, splittable
 from ninefold.runtime import checkpoint
 from ninefold.sources.layouts import LAYOUTS, STATE_FIGURES
 from ninefold.sources.store import Store
@@ -56,10 +56,23 @@ def studied_deaths(raw: DataFrame, study: Study) -> DataFrame:
     return clean_deaths(raw, study).where(F.col("cause_name") == study.cause).drop("cause_name")
 
 
-def death_rates(population: DataFrame, deaths: DataFrame) -> DataFrame:
-    """Join cleaned population and deaths, and add the deaths per 100 residents."""
+def join_keys(sources: Sources) -> dict[DataFrame, DataFrame]:
+    """The names by which deaths meet those of the other state sources that are given, for `rule_out_repeats`."""
+    names = {
+        "state_population": F.col("state_name"),
+        "state_unemployment": title_case("state"),
+        "state_boundaries": F.col("state_name"),
+    }
+    return {table: table.select(names[name].alias("state")) for name, table in sources.items() if name in names}
+
+
+def death_rates(population: DataFrame, deaths: DataFrame, raw_population: DataFrame | None = None) -> DataFrame:
+    """Join cleaned population and deaths, and add the deaths per 100 residents.
+
+    Naming the ``raw_population`` spares a sample of its keys if `rule_out_repeats` has cleared it.
+    """
     counts = deaths.withColumnRenamed("deaths", "suicides")
-    joined = join_spreading_repeats(counts, population, ["year", "state"])
+    joined = join_spreading_repeats(counts, population, ["year", "state"], source=raw_population)
     ordered = joined.select(*dict.fromkeys([*population.columns, *counts.columns]))
     return ordered.withColumn("suicide_percent", percent("suicides", "population"))
 
@@ -68,14 +81,16 @@ def with_unemployment(rates: DataFrame, raw: DataFrame, study: Study) -> DataFra
     """Join the wide unemployment source to `death_rates`, and add the death rate as a percentage of it."""
     columns = LAYOUTS["state_unemployment"].year_columns(study)
     cells = {year: number(column, study.strict) for year, column in columns.items()}
-    joined = join_wide(rates, raw.withColumn("state", title_case("state")), ["state"], cells, "unemployment_percent")
+    named = raw.withColumn("state", title_case("state"))
+    joined = join_wide(rates, named, ["state"], cells, "unemployment_percent", source=raw)
     return joined.withColumn("suicide_unemployment_ratio_percent", percent("suicide_percent", "unemployment_percent"))
 
 
 def panel(sources: Sources, study: Study) -> DataFrame:
     """All measures of every state and year that the three raw sources have in common."""
-    population = clean_population(sources["state_population"], study)
-    rates = death_rates(population, studied_deaths(sources["state_deaths"], study))
+    rule_out_repeats(join_keys(sources))
+    population = sources["state_population"]
+    rates = death_rates(clean_population(population, study), studied_deaths(sources["state_deaths"], study), population)
     return with_unemployment(rates, sources["state_unemployment"], study)
 
 
@@ -176,7 +191,7 @@ def state_change_classes(
     spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY, output: str | None = None
 ) -> DataFrame:
     """Place every state in one of nine classes per year pair, by how much both measures moved."""
-    classes = classify_changes(changes(checkpoint(read_panel(spark, data_dir, study))))
+    classes = classify_changes(changes(checkpoint_for_joins(read_panel(spark, data_dir, study), ["state"])))
     return store_change_classes(Store(spark, output), classes, study)
 
 

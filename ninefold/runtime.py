@@ -52,19 +52,17 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
     The rows are counted on the way (see `row_count`). A checkpoint is never copied a second time.
     """
-    if rows in _checkpoint_rows:
-        return rows
-    saved, count = measured_checkpoint(rows, F.expr("count(*)"))
-    _checkpoint_rows[saved] = count
-    return saved
+    return rows if rows in _checkpoint_rows else measured_checkpoint(rows, F.expr("count(*)"))[0]
 
 
 def measured_checkpoint(rows: DataFrame, aggregate: Column) -> tuple[DataFrame, Any]:
     """A checkpoint of ``rows``, and the value of an aggregate over them, from one Spark job."""
     shared_folder(rows.sparkSession)
     seen = Observation()
-    saved = rows.observe(seen, aggregate.alias("value")).checkpoint()
-    return saved, seen.get["value"]
+    saved = rows.observe(seen, F.expr("count(*) AS rows"), aggregate.alias("value")).checkpoint()
+    measured = seen.get
+    _checkpoint_rows[saved] = measured["rows"]
+    return saved, measured["value"]
 
 
 def row_count(rows: DataFrame) -> int:

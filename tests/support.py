@@ -6,6 +6,7 @@ import io
 import math
 import os
 import struct
+import uuid
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import AbstractContextManager, contextmanager, redirect_stdout
@@ -87,6 +88,18 @@ def _is_close(a: object, b: object, tolerance: float) -> bool:
     return a == b
 
 
+@contextmanager
+def spark_jobs(spark: SparkSession) -> Iterator[list[int]]:
+    """A list that, after the block, holds the ids of the Spark jobs which the block started."""
+    context, group, jobs = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield jobs
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    jobs += context.statusTracker().getJobIdsForGroup(group)
+
+
 def square(x: float, y: float, size: float = 1.0) -> Ring:
     return [(x, y), (x + size, y), (x + size, y + size), (x, y + size), (x, y)]
 

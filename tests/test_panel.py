@@ -6,8 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from ninefold.operators.panel import join_wide, to_long, with_next_year, year_changes
+from ninefold.operators.skew import checkpoint_for_joins, rule_out_repeats
 from ninefold.plans import states
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, spark_jobs
 
 SCHEMA = "area string, year int, value bigint"
 ODD_ROWS = [
@@ -44,10 +45,12 @@ def test_changes_pair_every_combination_of_adjacent_years_and_nothing_else(spark
     assert_same_rows(changes, plain_changes(ODD_ROWS))
 
 
-def test_the_combinations_of_a_much_repeated_key_are_shared_among_tasks(spark, tiny_tasks):
+@pytest.mark.parametrize("sketched", [False, True])
+def test_the_combinations_of_a_much_repeated_key_are_shared_among_tasks(spark, tiny_tasks, sketched):
     rows = ODD_ROWS + [(area, 2007 + number % 2, number % 5) for area in ("hot", None) for number in range(1000)]
     rows += [("one-sided", 2007, 1), *[("one-sided", 2008, 2)] * 500]
-    changes = year_changes(spark.createDataFrame(rows, SCHEMA).coalesce(1), ["area"], subtract=["value"])
+    panel = spark.createDataFrame(rows, SCHEMA).coalesce(1)
+    changes = year_changes(checkpoint_for_joins(panel, ["area"]) if sketched else panel, ["area"], subtract=["value"])
     assert_same_rows(changes, plain_changes(rows))
     tasks = changes.where("area = 'hot'").select(F.spark_partition_id()).distinct()
     assert tasks.count() == spark.sparkContext.defaultParallelism
@@ -58,6 +61,7 @@ def test_a_name_repeated_among_rows_and_boundaries_is_multiplied_out_by_many_tas
     monkeypatch.setattr("ninefold.operators.skew.MAX_BROADCAST_ROWS", broadcast_limit)
     rows = spark.range(2010, numPartitions=1).selectExpr("id", "if(id < 2000, 'Elm', string(id)) AS state")
     boundaries = rows.selectExpr("id AS ogc_fid", "binary('') AS geom", "id AS fid", "state AS state_name")
+    rule_out_repeats(states.join_keys({"state_boundaries": boundaries, "state_unemployment": rows.distinct().limit(5)}))
     features = states.with_boundaries(rows, boundaries).withColumn("task", F.spark_partition_id())
     by_task = features.groupBy("task").agg(F.count("*"), F.sum(F.col("id") * F.col("fid"))).collect()
     _, counts, products = zip(*by_task)
@@ -65,6 +69,14 @@ def test_a_name_repeated_among_rows_and_boundaries_is_multiplied_out_by_many_tas
     assert max(counts) < 3 * 2000**2 / spark.sparkContext.defaultParallelism
 
 
+def test_a_panel_that_its_checkpoint_has_cleared_is_not_sampled(spark):
+    panel = checkpoint_for_joins(spark.createDataFrame(ODD_ROWS, SCHEMA), ["area"])
+    with spark_jobs(spark) as jobs:
+        changes = year_changes(panel, ["area"], subtract=["value"])
+    assert jobs == []
+    assert_same_rows(changes, plain_changes(ODD_ROWS))
+
+
 def test_summaries_meet_only_the_year_right_after(spark):
     paired = with_next_year(spark.createDataFrame(ODD_ROWS[:6], SCHEMA), ["area"])
     differences = paired.selectExpr("area", "year", "later.year", "later.value - value")

@@ -11,6 +11,7 @@ from ninefold.maps.tiles import pixel_runs
 from ninefold.operators.skew import broadcast_if_few, splittable
 from ninefold.operators.spelling import nearest_spellings
 from ninefold.plans import counties, states
+from ninefold.plans.atlas import build_atlas
 from ninefold.plans.layers import FAMILIES, all_boundaries
 from ninefold.plans.trends import top_rate_rises
 from ninefold.plans.views import county_year_view
@@ -18,7 +19,7 @@ from ninefold.quality.boundaries import boundary_validation
 from ninefold.sources.layouts import LAYER_SOURCES
 from ninefold.sources.tables import read_sources
 from ninefold.study import Study
-from tests.support import physical_plan, session_settings
+from tests.support import physical_plan, session_settings, spark_jobs
 
 
 @pytest.fixture
@@ -51,6 +52,12 @@ def test_layers_are_ranked_without_geometry_and_built_without_python(sources, fa
     assert not re.search("Python|InArrow|SinglePartition|Cartesian|NestedLoop", plan)
 
 
+def test_the_atlas_of_ordinary_sources_takes_few_jobs(spark, small_data):
+    with spark_jobs(spark) as jobs:
+        build_atlas(spark, small_data)
+    assert 0 < len(jobs) <= 36
+
+
 def test_one_year_is_read_from_its_own_folder(spark, small_data):
     assert re.search(r"PartitionFilters: .*year#\d+ = 2009", physical_plan(county_year_view(spark, small_data)))
 
