@@ -17,7 +17,7 @@ from ninefold.llm.salting import salted_lookup
 from ninefold.llm.texts import map_texts, scratch_name
 from ninefold.operators.components import connected_components
 from ninefold.operators.skew import broadcast_if_few
-from ninefold.runtime import checkpoint
+from ninefold.runtime import checkpoint, row_count
 
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
@@ -52,9 +52,16 @@ def drop_near_duplicates(
     copies = members.groupBy("document", (F.col("document") == F.col("leader")).alias("leads")).count()
     surplus = checkpoint(copies.where("NOT leads OR count > 1"))
     key = scratch_name(docs)
-    followers = surplus.where("NOT leads").select(F.col("document").alias(key))
-    leaders = docs.withColumn(key, _document_key()).join(broadcast_if_few(followers), key, "left_anti")
-    return (leaders if surplus.where("leads").isEmpty() else leaders.dropDuplicates([key])).drop(key)
+    keyed = docs.withColumn(key, _document_key())
+
+    def keys_of(rows: DataFrame) -> DataFrame:
+        return broadcast_if_few(rows.select(F.col("document").alias(key)), row_count(rows))
+
+    kept, repeated = keyed.join(keys_of(surplus), key, "left_anti"), surplus.where("leads")
+    if not repeated.isEmpty():
+        # Only these rows are grouped, or else one repeated row would send every text through an aggregate.
+        kept = kept.unionByName(keyed.join(keys_of(repeated), key, "left_semi").dropDuplicates([key]))
+    return kept.drop(key)
 
 
 def fingerprint(shingle_words: int = SHINGLE_WORDS) -> Column:

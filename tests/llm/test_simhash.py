@@ -14,7 +14,7 @@ from ninefold.llm.queries import near_duplicate_components
 from ninefold.llm.simhash import drop_near_duplicates, near_duplicate_groups
 from ninefold.operators.forest import component_roots
 from ninefold.runtime import small_frame
-from tests.llm.corpus import ODD_ROWS
+from tests.llm.corpus import ODD_ROWS, documents, prose
 from tests.support import assert_same_rows, read_rows
 
 
@@ -86,6 +86,12 @@ def test_odd_rows_are_grouped(odd_docs):
     assert sorted(row.fingerprint % 2**64 for row in groups) == sorted(plain_fingerprint(text) for _, text in ODD_ROWS)
 
 
+def test_a_row_that_makes_up_a_third_of_the_table_stays_once(spark, tiny_tasks):
+    distinct = [(at, prose(60, seed=at)) for at in range(200)]
+    kept = drop_near_duplicates(documents(spark, distinct + [distinct[7]] * 100 + [(500, distinct[9][1])] * 2))
+    assert_same_rows(kept.select("doc_id", "text"), distinct)
+
+
 def test_one_row_of_each_group_stays_as_it_was(odd_docs):
     rows = odd_docs.collect()
     assert_same_rows(drop_near_duplicates(odd_docs), [rows[at] for at in (0, 3, 4, 5, 6, 7, 8, 10, 12, 14)])
