@@ -76,7 +76,7 @@ class TermMatcher:
         spans = [(last + 1 - size, folded.index(" ", last), term) for last, (size, term) in matches]
         excused = {at for start, end, term in spans if term is None for at in range(start, end)}
         counts = Counter(term for start, end, term in spans if term and not {start, end - 1} <= excused)
-        return {term: 100 * count / (len(words) + _EXTRA_WORDS) for term, count in counts.items()}
+        return _per_hundred_words(counts, len(words))
 
 
 def with_toxicity(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
@@ -128,20 +128,32 @@ def learn_lexicon(
     return Lexicon({term: weight for term, weight in zip(terms, weights.tolist()) if weight > 0}, bias, exceptions)
 
 
+def _per_hundred_words(counts: Mapping[str, int], words: int) -> dict[str, float]:
+    return {term: 100 * count / (words + _EXTRA_WORDS) for term, count in counts.items()}
+
+
 def _telling_terms(examples: DataFrame, toxic: int, harmless: int, limit: int) -> list[str]:
-    """The words and stems that say most about toxic texts, among those at least ten times as common in them."""
+    """The words and stems that say most about toxic texts, among those at least ten times as dense in them.
+
+    Densities are compared, and not shares of texts, because a long harmless text holds almost any word once.
+    """
     folder = Folder()
 
-    def terms_of(text: str) -> list[str]:
-        words = set(folder.fold(text))
-        return [*words, *{f"{word[:size]}*" for size in _STEM_LENGTHS for word in words if len(word) >= size}]
+    def terms_of(text: str) -> list[tuple[str, float]]:
+        words = folder.fold(text)
+        stems = [f"{word[:size]}*" for size in _STEM_LENGTHS for word in words if len(word) >= size]
+        return list(_per_hundred_words(Counter(words + stems), len(words)).items())
 
-    shares = (
-        examples.select("label", F.explode(map_texts(terms_of, "array<string>")).alias("term"))
+    means = (
+        examples.select("label", F.inline(map_texts(terms_of, "array<struct<term: string, density: float>>")))
         .groupBy("term")
-        .agg((F.sum("label") / toxic).alias("toxic"), ((F.sum(1 - F.col("label")) + 0.5) / harmless).alias("harmless"))
+        .agg(
+            F.sum("label").alias("toxic_texts"),
+            (F.expr("sum(label * density)") / toxic).alias("toxic"),
+            (F.expr("sum((1 - label) * density) + 0.5") / harmless).alias("harmless"),
+        )
     )
-    telling = shares.where((F.col("toxic") > 1.5 / toxic) & F.expr("toxic >= 10 * harmless"))
+    telling = means.where("toxic_texts >= 2 AND toxic >= 10 * harmless")
     return [row.term for row in telling.orderBy(F.expr("toxic * ln(toxic / harmless)").desc(), "term").take(limit)]
 
 

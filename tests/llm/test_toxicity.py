@@ -41,6 +41,15 @@ def test_a_learned_stem_catches_words_that_were_never_seen(spark):
     assert [row.score >= 0.5 for row in sorted(with_toxicity(new, lexicon).collect())] == [False, True]
 
 
+def test_an_insult_is_learned_although_long_harmless_texts_mention_it(spark):
+    toxic = [f"{prose(60, seed=at)} zorbak zorbak zorbak" for at in range(20)]
+    harmless = [f"{prose(2000, seed=at)} zorbak" if at % 2 else prose(60, seed=at) for at in range(20, 100)]
+    labels = small_frame(spark, [(at, int(at < 20)) for at in range(100)], "doc_id long, toxic int")
+    lexicon = learn_lexicon(documents(spark, enumerate(toxic + harmless)), labels)
+    new = documents(spark, [(0, f"{prose(2000, seed=999)} zorbak"), (1, prose(60, seed=998) + " zorbak" * 3)])
+    assert [row.score >= 0.5 for row in sorted(with_toxicity(new, lexicon).collect())] == [False, True]
+
+
 def test_held_out_documents_are_judged_well(spark, medium_data, labels):
     rows = toxicity_scores(spark, medium_data).join(labels, "doc_id").where("held_out").toPandas()
     assert (rows.predicted == (rows.score >= 0.5)).all()
