@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ninefold.jobs import job
+from ninefold.operators.skew import checkpoint_for_joins
 from ninefold.plans import counties
-from ninefold.runtime import checkpoint, run_concurrently
+from ninefold.runtime import run_concurrently
 from ninefold.sources.layouts import COUNTY_FIGURES
 from ninefold.sources.store import Store
 from ninefold.sources.tables import Sources, read_sources, require_columns
@@ -21,7 +22,7 @@ from ninefold.study import DEFAULT_STUDY, Study
 
 def store_county_classes(sources: Sources, store: Store, study: Study) -> None:
     """Replace the annual and the change table by those of the whole study."""
-    rates = checkpoint(counties.panel(sources, study))
+    rates = checkpoint_for_joins(counties.panel(sources, study), counties.COUNTY)
     run_concurrently(
         store.spark,
         lambda: counties.store_annual_classes(store, counties.annual_classes(rates, study), study),

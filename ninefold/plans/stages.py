@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from ninefold.jobs import job
 from ninefold.operators.panel import stack
+from ninefold.operators.skew import checkpoint_for_joins, rule_out_repeats
 from ninefold.plans import counties, states
 from ninefold.plans.layers import COUNTY_ANNUAL, COUNTY_CHANGE, STATE_ANNUAL, STATE_CHANGE, LayerFamily, write_catalog
-from ninefold.runtime import checkpoint, map_concurrently, run_concurrently
+from ninefold.runtime import map_concurrently, run_concurrently
 from ninefold.sources.layouts import ATLAS_SOURCES, CATALOG
 from ninefold.sources.store import Store
 from ninefold.sources.tables import Sources, read_sources, require_columns
@@ -34,6 +35,7 @@ CHANGE_STAGES = ("state_change_classes", "state_change_layers", "county_change_c
 def store_stages(sources: Sources, store: Store, study: Study = DEFAULT_STUDY) -> None:
     """Replace all stage tables and the layer catalog."""
     require_columns(sources, study)
+    rule_out_repeats(states.join_keys(sources) | counties.join_keys(sources))
     map_concurrently(store.spark, lambda grain: grain(sources, store, study), [_state_stages, _county_stages])
     write_catalog(store, sources[CATALOG], study)
 
@@ -63,8 +65,9 @@ def _state_stages(sources: Sources, store: Store, study: Study) -> None:
     population, deaths, _ = map_concurrently(
         store.spark, lambda stage: store.write_years(stage, cleaned[stage], study.years), cleaned
     )
-    rates = store.write_years("state_suicide_rates", states.death_rates(population, deaths), study.years)
-    panel = checkpoint(states.with_unemployment(rates, sources["state_unemployment"], study))
+    joined = states.death_rates(population, deaths, sources["state_population"])
+    rates = store.write_years("state_suicide_rates", joined, study.years)
+    panel = checkpoint_for_joins(states.with_unemployment(rates, sources["state_unemployment"], study), ["state"])
 
     def yearly() -> None:
         classes = states.store_annual_classes(store, STATE_ANNUAL.classes(panel), study)
@@ -78,7 +81,7 @@ def _state_stages(sources: Sources, store: Store, study: Study) -> None:
 
 
 def _county_stages(sources: Sources, store: Store, study: Study) -> None:
-    panel = checkpoint(counties.panel(sources, study))
+    panel = checkpoint_for_joins(counties.panel(sources, study), counties.COUNTY)
 
     def yearly() -> None:
         classes = counties.store_annual_classes(store, counties.annual_classes(panel, study), study)
