@@ -16,6 +16,7 @@ from weakref import WeakKeyDictionary
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DataType, NumericType, StructType
 
 from ninefold.runtime import checkpoint, measured_checkpoint, row_count
 
@@ -25,8 +26,8 @@ _DEFAULT_MAX_GROUP_ROWS = 250_000
 # No more groups than this are ever oversized, which bounds every broadcast of one row per such group.
 _MAX_OVERSIZED_GROUPS = 100_000
 
-# Some tens of megabytes, for the narrow rows that are passed to `broadcast_if_few`.
 MAX_BROADCAST_ROWS = 500_000
+_MAX_BROADCAST_BYTES = 64 << 20
 
 # The share and the sightings together catch nearly every key with that many rows.
 _ROWS_OF_A_REPEAT = 500
@@ -103,9 +104,22 @@ def join_broadcast(rows: DataFrame, bounded: DataFrame, on: Sequence[str], how:
 
 
 def broadcast_if_few(rows: DataFrame, count: int | None = None) -> DataFrame:
-    """Broadcast narrow rows if they are few, or else leave them to a shuffle. ``count`` may bound their number."""
-    count = row_count(rows) if count is None else count
-    return F.broadcast(rows) if count <= MAX_BROADCAST_ROWS else rows.hint("merge")
+    """Broadcast rows if they are few and short, or else leave them to a shuffle. ``count`` may bound their number.
+
+    Rows of numbers only need counting. Those with text, bytes or lists are also measured.
+    """
+    size = 0
+    if not _has_fixed_width(rows.schema) and (count or 0) <= MAX_BROADCAST_ROWS:
+        count, size = rows.selectExpr("count(*)", "zeroifnull(sum(octet_length(string(struct(*)))))").first()
+    elif count is None:
+        count = row_count(rows)
+    return F.broadcast(rows) if count <= MAX_BROADCAST_ROWS and size <= _MAX_BROADCAST_BYTES else rows.hint("merge")
+
+
+def _has_fixed_width(data_type: DataType) -> bool:
+    if isinstance(data_type, StructType):
+        return all(_has_fixed_width(field.dataType) for field in data_type)
+    return isinstance(data_type, NumericType | BooleanType)
 
 
 def splittable(aggregate: DataFrame) -> DataFrame:

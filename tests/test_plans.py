@@ -93,6 +93,13 @@ def test_a_hot_key_is_split_in_a_join_with_an_aggregate(spark, tiny_tasks):
     assert "skew=true" in physical_plan(joined)
 
 
+def test_few_keys_are_not_broadcast_if_they_are_long(spark, tiny_tasks):
+    for length, join in ((10, "BroadcastHashJoin"), (100_000, "SortMergeJoin")):
+        keys = spark.range(1000).selectExpr(f"lpad(string(id), {length}, '0') AS name")
+        names = spark.range(10).selectExpr("string(id) AS name")
+        assert join in physical_plan(names.join(broadcast_if_few(keys, count=1000), "name", "left_anti"))
+
+
 def test_keys_are_broadcast_only_while_they_are_few(spark, tiny_tasks):
     for count, join in ((1000, "BroadcastHashJoin"), (1_000_000, "SortMergeJoin")):
         keys = spark.range(count).select((F.col("id") * 2).alias("id"))
