@@ -15,7 +15,15 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ninefold.llm.texts import map_texts, scratch_name, text_slices, whole_text, with_computed_once, with_fields
+from ninefold.llm.texts import (
+    bound_batches,
+    map_texts,
+    scratch_name,
+    text_slices,
+    whole_text,
+    with_computed_once,
+    with_fields,
+)
 from ninefold.llm.word_splitting import LETTER, character_classes, code_points
 
 UNDETERMINED = "und"
@@ -59,6 +67,7 @@ def learn_profiles(docs: DataFrame, profile_size: int = 1000, document_size: int
     Documents are later compared by their ``document_size`` most frequent n-grams. Tasks sum their counts
     before the shuffle, so a dominant language costs nothing extra. Ties go to the shorter n-gram, then by code points.
     """
+    bound_batches(docs.sparkSession)
     is_letter = character_classes() == LETTER
     labelled = docs.where(F.col("lang").isNotNull()).select("lang", whole_text().alias("text"))
     counts = labelled.mapInArrow(partial(_count_by_language, is_letter=is_letter), "lang string, gram long, n long")

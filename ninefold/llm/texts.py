@@ -9,14 +9,25 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 _SLICE_BYTES = 2 << 20
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Have Spark send a slice's worth of bytes to Python at a time, unless the session names a size of its own.
+
+    A batch is held several times over outside the heap, and by default it may reach 64 MB in every task.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, _SLICE_BYTES)
+
+
 def whole_text() -> Column:
     """The ``text`` column, with null as the empty text and U+FFFD for bytes that are not UTF-8."""
     return F.make_valid_utf8(F.coalesce(F.col("text"), F.lit("")))
@@ -24,13 +35,15 @@ def whole_text() -> Column:
 
 def text_slices(texts: pa.Array) -> Iterator[slice]:
     """Cut a batch into runs of two megabytes, plus at most one text. No text is ever cut."""
-    filled = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64) // _SLICE_BYTES
+    sizes = pc.binary_length(texts).to_numpy()
+    filled = (np.cumsum(sizes, dtype=np.int64) - sizes) // _SLICE_BYTES
     cuts = [0, *(np.flatnonzero(np.diff(filled)) + 1).tolist(), len(texts)]
     return (slice(start, stop) for start, stop in pairwise(cuts))
 
 
 def map_text_batches(kernel: Callable[[pa.Array], pa.Array], result_type: str) -> Column:
     """A column computed from `whole_text` by a function that gives one value for each text of a batch."""
+    bound_batches(SparkSession.active())
 
     @F.arrow_udf(result_type)
     def from_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
