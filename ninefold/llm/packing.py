@@ -3,6 +3,7 @@
 A document is cut into whole sequences and one shorter piece. Only the histogram of the pieces' lengths
 leaves the executors. `cutting_stock` turns it into patterns, and a piece's rank among those of its length
 tells which place in which pattern is its own. The tokens are shuffled once, evenly, for that ranking.
+If only the layout and the checksums are selected, Spark moves just the ids of pieces that may be cut again.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ninefold.llm.cutting_stock import Run, plan_runs
-from ninefold.llm.salting import salted_ranks
+from ninefold.llm.salting import SaltedRanking
 from ninefold.runtime import new_work_folder, small_frame
 
 CAPACITY = 2048
@@ -32,18 +33,19 @@ def pack_documents(
     Ids are bytes, as little-endian 32-bit numbers; `ninefold.llm.bpe.token_bytes` makes them.
 
     Gives a row per piece: ``doc_id``, its ``start`` and ``length`` in the document, ``doc_tokens``, its
-    ``sequence_id`` and ``offset`` there, both gapless from 0, and its ``ids``. Every sequence but the last
-    is full to within the share ``max_padding``. Pieces for which no such pattern exists, as when all are
-    a little over half a sequence, are laid end to end and cut once more where a sequence ends.
+    ``sequence_id`` and ``offset`` there, both gapless from 0, its ``ids`` and their ``ids_crc32``. Every
+    sequence but the last is full to within the share ``max_padding``. Pieces for which no such pattern exists,
+    as when all are a little over half a sequence, are laid end to end and cut once more where a sequence ends.
 
     Null or empty ``ids`` give the end id alone. Repeated rows and rows without an id are each packed.
     Other columns are ignored. The layout depends only on the rows and the number of shuffle partitions.
     """
     if capacity < 1 or not 0 <= max_padding <= 1:
         raise ValueError("the capacity must be positive, and the padding a share between 0 and 1")
-    ranked, counts = salted_ranks(_stored(_cut(docs, capacity, end_id)), "length", ["doc_id", "start", "ids_hash"])
+    pieces = _stored(_cut(docs, capacity, end_id))
+    ranking = SaltedRanking(pieces, "length", ["doc_id", "start", "ids_hash"])
     histogram = np.zeros(capacity + 1, np.int64)
-    for length, count in counts.collect():
+    for length, count in ranking.counts.collect():
         histogram[length] = count
 
     runs, left = plan_runs(histogram, max_padding)
@@ -55,7 +57,8 @@ def pack_documents(
     )
     # Every run uses up a length or a pattern, so there are a few slots per length whatever the corpus.
     placed = (
-        ranked.join(F.broadcast(slots), "length")
+        ranking.with_rank(_with_loose_ids(pieces, ranking, histogram, left))
+        .join(F.broadcast(slots), "length")
         .withColumn("nth", F.col("rank") - F.col("first_rank"))
         .where("nth >= 0 AND nth < pieces")
         .withColumn("position", F.expr(f"first_position + (nth div copies) * {capacity} + nth % copies * length"))
@@ -93,6 +96,7 @@ def _cut(docs: DataFrame, capacity: int, end_id: int) -> DataFrame:
         .withColumn("start", F.explode(F.sequence(F.lit(0), F.col("doc_tokens").cast("int") - 1, F.lit(capacity))))
         .withColumn("ids", F.substring("ids", F.col("start") * _ID_BYTES + 1, capacity * _ID_BYTES))
         .withColumns({"length": _token_count(), "ids_hash": F.xxhash64("ids", "doc_tokens")})
+        .withColumn("ids_crc32", F.crc32("ids"))
     )
 
 
@@ -107,6 +111,14 @@ def _stored(pieces: DataFrame) -> DataFrame:
     return pieces.sparkSession.read.schema(pieces.schema).parquet(folder)
 
 
+def _with_loose_ids(pieces: DataFrame, ranking: SaltedRanking, histogram: np.ndarray, left: np.ndarray) -> DataFrame:
+    """Move ``ids`` to ``loose_ids`` where a piece may be among the last of its length, which no pattern holds."""
+    in_patterns = [(length, int(histogram[length] - left[length])) for length in np.flatnonzero(left).tolist()]
+    flagged = ranking.with_may_reach(pieces, small_frame(pieces.sparkSession, in_patterns, "length long, limit long"))
+    ids, is_loose = F.col("ids"), F.col("may_reach")
+    return flagged.withColumns({"ids": F.when(~is_loose, ids), "loose_ids": F.when(is_loose, ids)})
+
+
 def _slots(runs: Sequence[Run], capacity: int) -> Iterator[tuple[int, ...]]:
     """For each length of each run: the ranks that it takes, and where the first goes if sequences lie end to end."""
     next_rank, run_position = [0] * (capacity + 1), 0
@@ -128,6 +140,7 @@ def _cut_at_sequence_ends(placed: DataFrame, capacity: int) -> DataFrame:
     return (
         placed.select("*", F.inline(parts))
         .where("taken > 0")
+        .withColumn("part", F.expr(f"substr(loose_ids, int(skipped) * {_ID_BYTES} + 1, int(taken) * {_ID_BYTES})"))
         .selectExpr(
             "doc_id",
             "start + skipped AS start",
@@ -135,6 +148,7 @@ def _cut_at_sequence_ends(placed: DataFrame, capacity: int) -> DataFrame:
             "doc_tokens",
             f"(position + skipped) div {capacity} AS sequence_id",
             f"(position + skipped) % {capacity} AS offset",
-            f"substr(ids, int(skipped) * {_ID_BYTES} + 1, int(taken) * {_ID_BYTES}) AS ids",
+            "coalesce(part, ids) AS ids",
+            "coalesce(crc32(part), ids_crc32) AS ids_crc32",
         )
     )

@@ -48,8 +48,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with a checksum of its token ids."""
     pieces = pack_documents(with_computed_once(_documents(spark, data_dir), "ids", token_bytes(load_tokenizer())))
-    checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+    return pieces.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,15 +26,32 @@ def salted_lookup(rows: DataFrame, table: DataFrame, key: str, spread_by: Sequen
     return salted.join(answers, [key, "_salt"], "left").drop("_salt")
 
 
-def salted_ranks(rows: DataFrame, key: str, order: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """The rows with a gapless ``rank`` from 0 within their ``key``, and each key's ``count``.
+class SaltedRanking:
+    """Gapless ranks from 0 within each ``key``, by a hash of the ``order`` columns and then by these themselves.
 
-    Ranks follow a hash of the ``order`` columns and then the columns themselves. ``rows`` is read twice.
+    ``counts`` has each key's ``count``. The methods take the same ``rows`` again, with any other columns.
     """
-    salted = _salted(rows, order)
-    counts = checkpoint(salted.groupBy(key, "_salt").count())
-    earlier = F.sum("count").over(Window.partitionBy(key).orderBy("_salt")) - F.col("count")
-    placed = salted.join(counts.select(key, "_salt", earlier.alias("rank")).hint("shuffle_hash"), [key, "_salt"])
-    within_salt = F.row_number().over(Window.partitionBy(key, "_salt").orderBy(*order)) - 1
-    ranked = placed.withColumn("rank", F.col("rank") + within_salt).drop("_salt")
-    return ranked, counts.groupBy(key).agg(F.sum("count").alias("count"))
+
+    def __init__(self, rows: DataFrame, key: str, order: Sequence[str]) -> None:
+        self._key, self._order = key, order
+        counts = checkpoint(_salted(rows, order).groupBy(key, "_salt").count())
+        earlier = F.sum("count").over(Window.partitionBy(key).orderBy("_salt")) - F.col("count")
+        self._salts = counts.withColumn("rank", earlier)
+        self.counts = counts.groupBy(key).agg(F.sum("count").alias("count"))
+
+    def with_rank(self, rows: DataFrame) -> DataFrame:
+        """Add each row's ``rank``, in one even shuffle."""
+        part = [self._key, "_salt"]
+        placed = _salted(rows, self._order).join(self._salts.drop("count").hint("shuffle_hash"), part)
+        within_salt = F.row_number().over(Window.partitionBy(*part).orderBy(*self._order)) - 1
+        return placed.withColumn("rank", F.col("rank") + within_salt).drop("_salt")
+
+    def with_may_reach(self, rows: DataFrame, limits: DataFrame) -> DataFrame:
+        """Add ``may_reach``: whether some row of the same salt ranks at its key's ``limit`` or later.
+
+        No row is moved. ``limits`` is broadcast, so its number of keys must be bounded.
+        """
+        reaching = self._salts.join(F.broadcast(limits), self._key).where("rank + count > limit")
+        first = reaching.groupBy(self._key).agg(F.min("_salt").alias("_first_salt"))
+        compared = _salted(rows, self._order).join(F.broadcast(first), self._key, "left")
+        return compared.withColumn("may_reach", F.expr("(_salt >= _first_salt) IS TRUE")).drop("_salt", "_first_salt")

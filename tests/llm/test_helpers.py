@@ -7,7 +7,7 @@ import zlib
 from pyspark.sql import functions as F
 
 from ninefold.llm.labels import bounded_sample, in_fold, known_labels
-from ninefold.llm.salting import salted_lookup, salted_ranks
+from ninefold.llm.salting import SaltedRanking, salted_lookup
 from ninefold.llm.texts import map_texts
 from ninefold.runtime import small_frame
 from tests.support import assert_same_rows
@@ -15,13 +15,24 @@ from tests.support import assert_same_rows
 
 def test_a_hot_key_is_ranked_and_looked_up_by_several_tasks(spark, tiny_tasks):
     rows = spark.range(900).selectExpr("id", "if(id % 3 = 0, -1, id % 50) AS key")
-    ranked, counts = salted_ranks(rows, "key", ["id"])
+    ranking = SaltedRanking(rows, "key", ["id"])
+    ranked, counts = ranking.with_rank(rows), ranking.counts
     found = salted_lookup(ranked, counts, "key", ["id"]).withColumn("task", F.spark_partition_id()).toPandas()
     for _, own in found.groupby("key"):
         assert sorted(own["rank"]) == list(range(len(own))) and set(own["count"]) == {len(own)}
     assert found.task[found.key == -1].nunique() > 2
 
 
+def test_rows_that_reach_a_rank_are_flagged_before_they_are_ranked(spark):
+    rows = spark.range(900).selectExpr("id", "id % 3 AS key")
+    ranking = SaltedRanking(rows, "key", ["id"])
+    limits = small_frame(spark, [(0, 299), (1, 0)], "key long, limit long")
+    ranked = ranking.with_rank(ranking.with_may_reach(rows, limits)).toPandas()
+    flagged = ranked[ranked.may_reach].groupby("key")["rank"].agg(set)
+    assert list(flagged.index) == [0, 1] and len(flagged[1]) == 300
+    assert 299 in flagged[0] and len(flagged[0]) < 100
+
+
 def test_only_unanimous_labels_count(spark):
     rows = [(1, 1), (1, 1), (1, None), (2, 0), (2, 1), (3, 7), (4, 0), (None, 1)]
     assert_same_rows(known_labels(small_frame(spark, rows, "doc_id long, toxic int"), "toxic"), [(1, 1), (4, 0)])
