@@ -18,6 +18,7 @@ from ninefold.llm.fitting import Adam, sigmoid
 _ALPHABET, _EMBEDDING, _WIDTH, _FILTERS, _HIDDEN, _ZONES = 128, 8, 5, 32, 24, 3
 _POSITIONS_AT_ONCE = 1 << 16
 _BATCH = 64
+_MIN_STEPS = 125
 
 
 class Finding(NamedTuple):
@@ -57,12 +58,20 @@ class CharacterNetwork:
             scores.append(self._head(highest, sums, np.diff(borders))[2])
         return np.concatenate(scores)
 
-    def train(self, findings: Sequence[Finding], labels: np.ndarray, steps: int = 500) -> None:
+    def train(self, findings: Sequence[Finding], labels: np.ndarray, first_rate: float, last_rate: float) -> None:
+        """Learn from every finding at a falling rate, going over them several times if they are few."""
+        size = max(len(findings), _MIN_STEPS * _BATCH)
+        passes = [self._random.permutation(len(findings)) for _ in range(0, size, len(findings))]
+        batches = np.array_split(np.concatenate(passes)[:size], size // _BATCH)
         optimizer = Adam(self.weights)
-        for rate in np.linspace(0.015, 0, steps):
-            batch = self._random.integers(len(findings), size=_BATCH)
+        for batch, rate in zip(batches, np.linspace(first_rate, last_rate, len(batches), endpoint=False)):
             optimizer.step(self.gradients([findings[at] for at in batch], labels[batch]), float(rate))
 
+    def load(self, flat: np.ndarray) -> None:
+        """Replace the `weights` by the numbers of one array, in which they lie end to end."""
+        for weight, part in zip(self.weights, np.split(flat, np.cumsum([weight.size for weight in self.weights]))):
+            weight[...] = part.reshape(weight.shape)
+
     def gradients(self, findings: Sequence[Finding], labels: np.ndarray) -> list[np.ndarray]:
         """The slope of the mean cross-entropy in each of the `weights`."""
         windows, borders = _as_sequence(findings)

@@ -1,4 +1,4 @@
-"""Gradient descent for the small models that are fitted on a bounded sample."""
+"""Gradient descent for small models, on as many rows as fit in memory."""
 
 from __future__ import annotations
 
