@@ -20,6 +20,7 @@ from pyspark.sql.types import StructType
 
 from ninefold.operators.panel import stack
 from ninefold.operators.skew import broadcast_if_few, splittable
+from ninefold.runtime import measured_checkpoint, row_count
 from ninefold.sources import files
 from ninefold.sources.store import IncompleteTableError, Store
 
@@ -65,19 +66,36 @@ class KeyedTable:
         while folders and sum(folder.rows for folder in newest) >= folders[-1].rows / 2:
             newest.insert(0, folders.pop())
         if len(newest) > 1:
-            still_needed = self._replaced_keys(newest, schema).drop("_age") if folders else None
-            newest = [self._write(self._resolve(newest, schema), still_needed)]
+            newest = self._merge(newest, schema, has_older=bool(folders))
         self._commit(folders + newest, schema)
 
+    def _merge(self, folders: Sequence[_Folder], schema: StructType, has_older: bool) -> list[_Folder]:
+        """The same rows in one folder. If the newest leaves little of the others, it stays and only that is copied."""
+        place = [*self.key, "_age"]
+        earlier = self._scan(folders, schema).where(f"NOT {_IS_KEY} AND _age > 0")
+        sizes = earlier.groupBy(*place).agg(F.count("*").alias("_rows"))
+        left, left_rows = measured_checkpoint(self._current(sizes, folders, schema), F.expr("zeroifnull(sum(_rows))"))
+        if left_rows < folders[-1].rows / 2:
+            listed = broadcast_if_few(left.select(F.struct(*place).alias("_left")), row_count(left))
+            rows = earlier.join(listed, F.struct(*place) == F.col("_left"), "left_semi").select(*schema.names)
+            merged, kept = folders[:-1], folders[-1:]
+        else:
+            rows, merged, kept = self._resolve(folders, schema), folders, []
+        still_needed = self._replaced_keys(merged, schema).drop("_age") if has_older else None
+        return [self._write(rows, still_needed), *kept]
+
     def _resolve(self, folders: Sequence[_Folder], schema: StructType) -> DataFrame:
         rows = self._scan(folders, schema).where(f"NOT {_IS_KEY}")
-        if newer := folders[1:]:
-            replaced = self._replaced_keys(newer, schema).toDF(*(f"_new_{name}" for name in (*self.key, "_age")))
-            is_outdated = " AND ".join([*(f"{name} = _new_{name}" for name in self.key), "_age > _new__age"])
-            listed = broadcast_if_few(splittable(replaced), count=sum(folder.rows for folder in newer))
-            rows = rows.join(listed, F.expr(is_outdated), "left_anti")
+        if len(folders) > 1:
+            rows = stack([rows.where("_age = 0"), self._current(rows.where("_age > 0"), folders, schema)])
         return rows.select(*schema.names)
 
+    def _current(self, rows: DataFrame, folders: Sequence[_Folder], schema: StructType) -> DataFrame:
+        """The rows whose key no newer folder replaces. If the keys are few, no row moves, however many each has."""
+        replaced = self._replaced_keys(folders[1:], schema).toDF(*(f"_new_{name}" for name in (*self.key, "_age")))
+        is_outdated = " AND ".join([*(f"{name} = _new_{name}" for name in self.key), "_age > _new__age"])
+        return rows.join(broadcast_if_few(splittable(replaced), replaced.count()), F.expr(is_outdated), "left_anti")
+
     def _replaced_keys(self, folders: Sequence[_Folder], schema: StructType) -> DataFrame:
         return self._scan(folders, schema).where(_IS_KEY).groupBy(*self.key).agg(F.min("_age").alias("_age"))
 

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from ninefold.functions.cells import whole_number
 from ninefold.functions.classes import fill_color
+from ninefold.operators.skew import MAX_BROADCAST_ROWS
 from ninefold.plans import counties
 from ninefold.plans.revisions import CLASS_GROUP, RevisedDeaths, affected_groups, apply_revisions, in_force
 from ninefold.runtime import checkpoint, row_count
@@ -51,7 +52,7 @@ class LiveCountyLayers:
         if row_count(groups):
             figures = checkpoint(apply_revisions(matching(self._deaths.figures.read(), groups), winners))
             states, codes = (checkpoint(figures.selectExpr(key).distinct()) for key in ("state", "geoid20 AS code"))
-            inputs = matching(self._unemployment.read(), states), matching(self._boundaries.read(), codes)
+            inputs = _narrowed(self._unemployment.read(), states), _narrowed(self._boundaries.read(), codes)
             self._layers.replace(groups, self._draw(figures, *inputs))
         self._deaths.figures.replace(winners, winners)
 
@@ -76,3 +77,8 @@ class LiveCountyLayers:
             "bimode",
             fill_color("bimode").alias("fill_color"),
         )
+
+
+def _narrowed(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Spare an inner join the rows that it would drop, unless finding them takes a shuffle of its own."""
+    return matching(rows, keys) if row_count(keys) <= MAX_BROADCAST_ROWS else rows

@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from ninefold.operators.skew import MAX_BROADCAST_ROWS
 from ninefold.runtime import checkpoint
 from ninefold.sources.keyed import KeyedTable, matching
 from ninefold.sources.store import IncompleteTableError
@@ -98,3 +99,25 @@ def test_many_updates_are_merged_into_few_folders_and_a_failed_one_changes_nothi
     with injected_failure():
         table.replace(keys, failing(keys.selectExpr("id", "-1 AS version"), "version"))
     assert_same_rows(table.read(), expected.items())
+
+
+def test_an_update_of_nearly_all_keys_is_written_once(spark, store):
+    rows = spark.range(1000).selectExpr("nullif(id % 100, 0) AS area", "id", "'old' AS version")
+    table = KeyedTable(store, "figures", key=["area"])
+    table.rebuild(rows)
+    before, new = data_files(store.root), rows.where("area > 1").withColumn("version", F.lit("new"))
+    table.replace(new.select("area").distinct(), new)
+    added = spark.read.parquet(*map(str, data_files(store.root) - before))
+    assert added.where("version = 'new'").count() == 980
+    assert_same_rows(table.read(), new.union(rows.where("area IS NULL OR area = 1")))
+
+
+def test_many_rows_under_few_keys_are_read_without_a_shuffle(spark, store):
+    def rows(area: int, count: int):
+        return spark.range(count).selectExpr(f"{area} AS area")
+
+    table = KeyedTable(store, "figures", key=["area"])
+    table.rebuild(rows(1, 3 * MAX_BROADCAST_ROWS))
+    table.replace(rows(2, 1), rows(2, MAX_BROADCAST_ROWS))
+    assert "SortMergeJoin" not in physical_plan(table.read())
+    assert table.read().count() == 4 * MAX_BROADCAST_ROWS
