@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Iterator
 from functools import partial
 from pathlib import Path
@@ -18,11 +19,22 @@ from ninefold.operators.adjacency import shape_contacts, touching_shapes, touchi
 from ninefold.operators.components import connected_components
 from ninefold.quality.boundaries import boundary_validation, validate_geometries
 from ninefold.quality.label_points import locate_label_points
+from ninefold.sources.store import Table
 from ninefold.study import Study
 from tests.awkward_data import GEOMETRIES
 from tests.plain_csv import decimal
 from tests.plain_geometry import all_neighbors, read_shape
-from tests.support import assert_same_rows, grouped, multi_polygon_wkb, read_rows, square, twin_rows, write_tables
+from tests.support import (
+    assert_same_rows,
+    grouped,
+    multi_polygon_wkb,
+    physical_plan,
+    read_rows,
+    session_settings,
+    square,
+    twin_rows,
+    write_tables,
+)
 
 
 def test_each_kind_of_damage_gets_its_status(spark):
@@ -75,6 +87,22 @@ def test_geojson_has_all_attributes_and_replaces_earlier_exports(spark, small_da
     assert set(twin_rows("county_annual_layers", small_data)[0]) - set(county["properties"]) == {"geometry"}
 
 
+def test_geojson_joins_each_boundary_once_and_is_written_unsorted(spark, empty_data, monkeypatch):
+    setting, write, seen = "spark.sql.maxConcurrentOutputFileWriters", Table.write, []
+
+    def watched(table, rows, layers):
+        boundary_scans = re.findall(r"Scan ExistingRDD.*\nOutput .*\bgeom#", physical_plan(rows))
+        seen.append((int(spark.conf.get(setting)) > len(layers), len(boundary_scans)))
+        return write(table, rows, layers)
+
+    monkeypatch.setattr(Table, "write", watched)
+    with session_settings(spark, {setting: "0"}):
+        spark.conf.unset(setting)
+        geojson_export(spark, empty_data)
+        assert spark.conf.get(setting, None) is None
+    assert seen == [(True, 2)]
+
+
 def test_neighbors_are_those_found_by_trying_all_pairs(spark, data_dir):
     expected = [(*pair, shared) for pair, shared in all_neighbors(data_dir).items()]
     assert_same_rows(county_neighbors(spark, data_dir), expected)
