@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import struct
 from collections.abc import Iterable, Iterator, Sequence
+from contextlib import ExitStack
 from itertools import groupby, pairwise
-from typing import NamedTuple
+from tempfile import SpooledTemporaryFile
+from typing import IO, NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +17,8 @@ from pyspark import TaskContext
 HEADER_BYTES = 100
 INDEX_ENTRY_BYTES = 8
 
+_CHUNK_BYTES = 1 << 20
+
 # The format's code for polygons, and its record for a feature without a shape.
 _POLYGON = 5
 _NULL_SHAPE = bytes(4)
@@ -53,21 +57,32 @@ def pack_polygons(shapes: pa.Array) -> pa.Array:
 
 def part_files(
     batches: Iterable[pa.RecordBatch], fields: Sequence[Field], part_bytes: int
-) -> Iterator[tuple[str, bytes]]:
+) -> Iterator[tuple[str, Iterable[bytes]]]:
     """The files for a task's sorted ``layer, shape, attributes``, in parts of about ``part_bytes``.
 
     A row without attributes only names a layer, which then gets files although it has no feature.
     A task that is repeated gives the same bytes under the same names.
+
+    A header sums up the records after it. These wait in temporary files, so that only one batch is in memory,
+    and a file's chunks must be taken before the next file is asked for.
     """
     for (layer, number), runs in groupby(_runs_by_part(batches, part_bytes), key=lambda run: run[0]):
-        rows = pa.Table.from_batches(rows for _, rows in runs).filter(pc.field("attributes").is_valid())
         stem = f"{layer}/part-{TaskContext.get().partitionId():05d}-{number:03d}"
-        shp, shx = _shapes_and_index(rows["shape"].fill_null(_NULL_SHAPE).combine_chunks())
-        yield f"{stem}.shp", shp
-        yield f"{stem}.shx", shx
-        yield f"{stem}.dbf", _table(rows["attributes"].combine_chunks(), fields)
-        yield f"{stem}.prj", _WGS_84.encode()
-        yield f"{stem}.cpg", b"UTF-8"
+        with ExitStack() as stack:
+            shp, shx, dbf = (stack.enter_context(SpooledTemporaryFile(_CHUNK_BYTES)) for _ in range(3))
+            count, box = 0, b""
+            for _, run in runs:
+                rows = run.filter(run["attributes"].is_valid())
+                shapes, records = rows["shape"].fill_null(_NULL_SHAPE), rows["attributes"]
+                _append_shapes(shapes, count, shp, shx)
+                dbf.write(_end_to_end(pa.scalar(b" ", records.type), records))
+                count, box = count + len(rows), _box_around(box + _end_to_end(pc.binary_slice(shapes, 4, 36)))
+            dbf.write(b"\x1a")
+            yield f"{stem}.shp", _chunks(_shapes_header(shp.tell(), box), shp)
+            yield f"{stem}.shx", _chunks(_shapes_header(shx.tell(), box), shx)
+            yield f"{stem}.dbf", _chunks(_table_header(count, fields), dbf)
+        yield f"{stem}.prj", [_WGS_84.encode()]
+        yield f"{stem}.cpg", [b"UTF-8"]
 
 
 def _runs_by_part(batches: Iterable[pa.RecordBatch], part_bytes: int) -> Iterator[tuple[tuple, pa.RecordBatch]]:
@@ -82,32 +97,42 @@ def _runs_by_part(batches: Iterable[pa.RecordBatch], part_bytes: int) -> Iterato
         written += sizes.sum()
 
 
-def _shapes_and_index(shapes: pa.Array) -> tuple[bytes, bytes]:
-    """The .shp and .shx files. Their offsets and lengths count 16-bit words."""
-    boxes = np.frombuffer(_end_to_end(pc.binary_slice(shapes, 4, 36)) or bytes(32), "<f8").reshape(-1, 4)
-    extent = [*boxes[:, :2].min(0), *boxes[:, 2:].max(0)]
-
-    def with_header(body: bytes) -> bytes:
-        file_words = (HEADER_BYTES + len(body)) // 2
-        return struct.pack(">i20xi", 9994, file_words) + struct.pack("<2i4d32x", 1000, _POLYGON, *extent) + body
-
+def _append_shapes(shapes: pa.Array, earlier: int, shp: IO[bytes], shx: IO[bytes]) -> None:
+    """Continue the bodies of the .shp and .shx files. Their offsets and lengths count 16-bit words."""
     words = _lengths(shapes) // 2
-    heads = np.column_stack([np.arange(1, len(shapes) + 1), words]).astype(">i4").tobytes()
+    heads = np.column_stack([earlier + np.arange(1, len(shapes) + 1), words]).astype(">i4").tobytes()
     heads = pa.Array.from_buffers(pa.binary(8), len(shapes), [None, pa.py_buffer(heads)]).cast(shapes.type)
-    offsets = HEADER_BYTES // 2 + np.cumsum(words + 4) - (words + 4)
-    index = np.column_stack([offsets, words]).astype(">i4")
-    return with_header(_end_to_end(heads, shapes)), with_header(index.tobytes())
+    offsets = (HEADER_BYTES + shp.tell()) // 2 + np.cumsum(words + 4) - (words + 4)
+    shp.write(_end_to_end(heads, shapes))
+    shx.write(np.column_stack([offsets, words]).astype(">i4").tobytes())
+
+
+def _box_around(packed: bytes) -> bytes:
+    """The bounding box of boxes that lie end to end; empty if there are none."""
+    boxes = np.frombuffer(packed, "<f8").reshape(-1, 4)
+    return packed and struct.pack("<4d", *boxes[:, :2].min(0), *boxes[:, 2:].max(0))
+
+
+def _chunks(header: bytes, body: IO[bytes]) -> Iterator[bytes]:
+    yield header
+    body.seek(0)
+    while chunk := body.read(_CHUNK_BYTES):
+        yield chunk
+
+
+def _shapes_header(body_bytes: int, box: bytes) -> bytes:
+    return struct.pack(">i20xi", 9994, (HEADER_BYTES + body_bytes) // 2) + struct.pack("<2i32s32x", 1000, _POLYGON, box)
 
 
-def _table(records: pa.Array, fields: Sequence[Field]) -> bytes:
-    """The .dbf file: dBASE III, with a fixed date so that equal rows give equal bytes."""
+def _table_header(count: int, fields: Sequence[Field]) -> bytes:
+    """The start of the .dbf file: dBASE III, with a fixed date so that equal rows give equal bytes."""
     descriptors = b"".join(
         struct.pack("<11sc4x2B14x", field.name.encode(), field.kind.encode(), field.width, field.decimals)
         for field in fields
     )
     record_bytes = 1 + sum(field.width for field in fields)
-    header = struct.pack("<4BI2H20x", 3, 100, 1, 1, len(records), 33 + len(descriptors), record_bytes)
-    return header + descriptors + b"\r" + _end_to_end(pa.scalar(b" ", records.type), records) + b"\x1a"
+    header = struct.pack("<4BI2H20x", 3, 100, 1, 1, count, 33 + len(descriptors), record_bytes)
+    return header + descriptors + b"\r"
 
 
 def _lengths(values: pa.Array) -> np.ndarray:

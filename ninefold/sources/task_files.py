@@ -8,24 +8,26 @@ from collections.abc import Callable, Iterable, Iterator
 import pyarrow as pa
 from pyarrow import fs
 
-# From a task's batches to the relative name and the content of each of its files.
-FileMaker = Callable[[Iterable[pa.RecordBatch]], Iterable[tuple[str, bytes]]]
+# From a task's batches to the relative name of each of its files, and the chunks that make up its content.
+FileMaker = Callable[[Iterable[pa.RecordBatch]], Iterable[tuple[str, Iterable[bytes]]]]
 
 
-def one_file_per_row(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
+def one_file_per_row(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, Iterable[bytes]]]:
     """The `FileMaker` for rows that have a ``name`` and a ``content``."""
     for batch in batches:
-        yield from zip(batch["name"].to_pylist(), batch["content"].to_pylist())
+        for name, content in zip(batch["name"].to_pylist(), batch["content"].to_pylist()):
+            yield name, [content]
 
 
 def write_files(batches: Iterable[pa.RecordBatch], folder_uri: str, make_files: FileMaker) -> Iterator[pa.RecordBatch]:
     """Write and list the files. Each appears only when it is whole, so a task may be lost or run twice."""
     file_system, root = fs.FileSystem.from_uri(folder_uri)
-    for name, content in make_files(batches):
+    for name, chunks in make_files(batches):
         folder = f"{root}/{name}".rpartition("/")[0]
         draft = f"{folder}/.{uuid.uuid4().hex}"
         file_system.create_dir(folder)
         with file_system.open_output_stream(draft) as file:
-            file.write(content)
+            for chunk in chunks:
+                file.write(chunk)
         file_system.move(draft, f"{root}/{name}")
         yield pa.record_batch({"name": [name]})

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import tracemalloc
 from pathlib import Path
+from unittest.mock import patch
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +16,8 @@ from ninefold.functions.geometry import decode_shape
 from ninefold.maps.shapefiles import SHORT_NAMES, shapefile_export
 from ninefold.plans.layers import FAMILIES
 from ninefold.sources.shapefile import shape_record, write_shapefiles
+from ninefold.sources.shapefile_parts import Field, pack_polygons, part_files
+from ninefold.sources.task_files import write_files
 from ninefold.study import Study
 from tests.plain_geometry import read_shape
 from tests.plain_shapefile import is_clockwise, read_part
@@ -74,6 +79,26 @@ def test_a_large_layer_is_cut_into_parts_that_a_repeated_task_only_rewrites(squa
     assert {path: path.read_bytes() for path in (tmp_path / "map").iterdir()} == written
 
 
+def test_a_part_is_written_without_being_held_in_memory(tmp_path):
+    def batch(number: int) -> pa.RecordBatch:
+        lon, lat = zip(*square(float(number), 0.0)[::-1])
+        [shape] = pack_polygons(pa.array([[{"lon": lon, "lat": lat}]])).to_pylist()
+        return pa.RecordBatch.from_pylist([{"layer": "map", "attributes": b"%250d" % number, "shape": shape}] * 500)
+
+    def make_files(batches):
+        return part_files(batches, [Field("id", "N", 250, 0)], part_bytes=1 << 30)
+
+    batches = [batch(number) for number in range(100)]
+    with patch("pyspark.TaskContext.get", **{"return_value.partitionId.return_value": 0}):
+        tracemalloc.start()
+        list(write_files(batches, tmp_path.as_uri(), make_files))
+        peak = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+    assert peak < sum(path.stat().st_size for path in (tmp_path / "map").iterdir()) / 3
+    [part] = tmp_path.glob("map/*.shp")
+    assert read_part(part) == [({"id": number}, [square(number, 0)[::-1]]) for number in range(100) for _ in range(500)]
+
+
 def test_names_and_texts_are_never_cut(spark, squares, tmp_path):
     with pytest.raises(ValueError, match="official_name"):
         write_shapefiles(squares.withColumnRenamed("name", "official_name"), str(tmp_path), ["map"])
