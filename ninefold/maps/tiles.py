@@ -1,8 +1,8 @@
 """The coloured layers as 256-pixel PNG tiles in the zoom/x/y scheme of web maps.
 
 Spark turns every boundary into horizontal runs of pixels once per zoom level, and joins these to
-the layers. Each task paints the features it holds, and only its canvases are shuffled. So a tile
-that shows the whole country is painted by all tasks together.
+the layers. Each task paints a range of tiles, and a crowded tile, such as one that shows the whole country,
+is shared by several whose canvases are then merged. The number of tasks follows the pixels to be drawn.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from ninefold.jobs import job
 from ninefold.maps import canvas
 from ninefold.maps.canvas import TILE_KEY, TILE_PIXELS
 from ninefold.operators.panel import stack
+from ninefold.operators.skew import tasks_for
 from ninefold.plans.layers import LayerFamily, all_boundaries, for_each_family
 from ninefold.runtime import checkpoint, run_concurrently, ship_with_tasks
 from ninefold.sources import files
@@ -34,11 +35,18 @@ _MAX_LATITUDE = 85.0511287798
 _FEATURE = ["ogc_fid", "grain"]
 _IMAGE_SCHEMA = "tile_x bigint, tile_y bigint, zoom bigint, layer string, feature_count bigint, image binary"
 
+# Roughly the memory that it takes to sort an edge's crossing of a line, a run, and a boundary's fills on a tile.
+_CROSSING_BYTES, _RUN_BYTES, _FILLS_BYTES = 200, 32, 1000
+
 
 def pixel_runs(boundaries: DataFrame, max_zoom: int) -> DataFrame:
     """For each ``grain, ogc_fid`` and each tile that its ``geom`` shows on, the ``runs`` of pixels it covers."""
+    decoded = boundaries.select(*_FEATURE, decode_shape("geom").alias("shape"))
+    shapes = checkpoint(decoded.select(*_FEATURE, if_usable("shape", F.col("shape.polygons")).alias("polygons")))
+    tasks = tasks_for(shapes.sparkSession, _CROSSING_BYTES * _expected_crossings(_projected_edges(shapes), max_zoom))
+    # Partitioning by feature here, while it is one row, spares the later groupings a shuffle of its pixels.
     runs = (
-        _spans(_projected_edges(boundaries), max_zoom)
+        _spans(_projected_edges(shapes.repartition(tasks, *_FEATURE)), max_zoom)
         .selectExpr("*", f"explode(sequence(west div {TILE_PIXELS}, (east - 1) div {TILE_PIXELS})) AS tile_x")
         .selectExpr("*", f"greatest(west, tile_x * {TILE_PIXELS}) AS first")
         .selectExpr(
@@ -54,6 +62,12 @@ def pixel_runs(boundaries: DataFrame, max_zoom: int) -> DataFrame:
     return by_tile.agg(F.collect_list(F.struct("start", "length")).alias("runs"))
 
 
+def _expected_crossings(edges: DataFrame, max_zoom: int) -> float:
+    """About how many rows `_spans` sorts: one per line that an edge crosses, and one per polygon and zoom level."""
+    height, polygons = edges.selectExpr("zeroifnull(sum(abs(y1 - y0)))", "count_if(is_first_edge)").first()
+    return sum(height * (TILE_PIXELS << zoom) + polygons for zoom in range(max_zoom + 1))
+
+
 def _spans(edges: DataFrame, max_zoom: int) -> DataFrame:
     """The pixels from ``west`` up to ``east`` that a polygon covers on each ``line`` of each zoom level.
 
@@ -81,18 +95,15 @@ def _spans(edges: DataFrame, max_zoom: int) -> DataFrame:
     )
 
 
-def _projected_edges(boundaries: DataFrame) -> DataFrame:
-    """The edges ``x0, y0, x1, y1`` of all usable polygons, on a world that runs from 0 to 1 east and south."""
+def _projected_edges(shapes: DataFrame) -> DataFrame:
+    """The edges ``x0, y0, x1, y1`` of all ``polygons``, on a world that runs from 0 to 1 east and south."""
 
     def projected(end: int) -> list[str]:
         latitude = f"radians(greatest(-{_MAX_LATITUDE}D, least({_MAX_LATITUDE}D, lat[point + {end}])))"
         return [f"lon[point + {end}] / 360 + 0.5D AS x{end}", f"0.5D - atanh(sin({latitude})) / (2 * pi()) AS y{end}"]
 
-    # Partitioning by feature here, while it is one row, spares the later groupings a shuffle of its pixels.
     return (
-        boundaries.select(*_FEATURE, decode_shape("geom").alias("shape"))
-        .repartition(*_FEATURE)
-        .select(*_FEATURE, F.posexplode(if_usable("shape", F.col("shape.polygons"))).alias("polygon", "rings"))
+        shapes.select(*_FEATURE, F.posexplode("polygons").alias("polygon", "rings"))
         .select(*_FEATURE, "polygon", F.posexplode("rings").alias("ring", "axes"))
         .select(*_FEATURE, "polygon", "ring", "axes.*")
         .selectExpr("*", "explode(sequence(0, size(lon) - 2)) AS point")
@@ -103,17 +114,23 @@ def _projected_edges(boundaries: DataFrame) -> DataFrame:
 def render_tiles(features: DataFrame, runs: DataFrame) -> DataFrame:
     """One ``png`` per layer and tile, from features with ``layer, grain, ogc_fid, bimode`` and their `pixel_runs`."""
     color = F.array_position(F.lit(list(PALETTE)), F.col("bimode"))
+    runs = checkpoint(runs)
+    [size] = runs.select(F.zeroifnull(F.sum(_FILLS_BYTES + _RUN_BYTES * F.size("runs").cast("bigint")))).first()
+    tasks = tasks_for(runs.sparkSession, size)
     # One row per boundary, so that its pixels are not repeated for each of its few layers.
     fills = (
-        features.groupBy(*_FEATURE, "layer")
+        features.repartition(tasks, *_FEATURE)
+        .groupBy(*_FEATURE, "layer")
         .agg(F.max(color).alias("color"))
         .groupBy(*_FEATURE)
         .agg(F.collect_list(F.struct("layer", "color")).alias("fills"))
     )
     # Spark estimates the runs by the size of the polygons, and would broadcast far too many.
     return (
-        runs.hint("merge")
+        runs.repartition(tasks, *_FEATURE)
+        .hint("merge")
         .join(fills, _FEATURE)
+        .repartitionByRange(tasks, *TILE_KEY, *_FEATURE)
         .select(*TILE_KEY, "fills", "runs")
         .sortWithinPartitions(*TILE_KEY)
         .mapInArrow(canvas.paint, _IMAGE_SCHEMA)

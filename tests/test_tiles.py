@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import struct
 import zlib
 
@@ -10,7 +11,7 @@ import numpy as np
 from ninefold.functions.classes import PALETTE
 from ninefold.maps.tiles import pixel_runs, render_map_tiles, render_tiles
 from tests.plain_geometry import read_shape
-from tests.support import multi_polygon_wkb, square, twin_rows
+from tests.support import assert_same_rows, multi_polygon_wkb, physical_plan, session_settings, square, twin_rows
 
 
 def decode_png(data: bytes) -> np.ndarray:
@@ -65,6 +66,21 @@ def test_holes_islands_overlaps_and_tile_borders_are_drawn_exactly(spark, tiny_t
         assert place not in tiles or (decode_png(tiles[place].png) == expected).all()
 
 
+def test_more_pixels_are_shared_among_more_tasks_and_give_the_same_tiles(spark):
+    rows = spark.createDataFrame(
+        [("map", "county", fid, f"{1 + fid % 3}.1", multi_polygon_wkb([square(fid, 0, 40)])) for fid in range(60)],
+        "layer string, grain string, ogc_fid bigint, bimode string, geom binary",
+    )
+    cores = spark.sparkContext.defaultParallelism
+    expected = render_tiles(rows, pixel_runs(rows, max_zoom=0)).collect()
+    with session_settings(spark, {"spark.ninefold.taskBytes": str(100_000 // cores)}):
+        runs = pixel_runs(rows, max_zoom=0)
+        tiles = render_tiles(rows, runs)
+        assert runs.rdd.getNumPartitions() > pixel_runs(rows.where("ogc_fid < 30"), 0).rdd.getNumPartitions() > cores
+        assert int(re.search(r"rangepartitioning\(tile_x.*, (\d+)\)", physical_plan(tiles))[1]) > cores
+        assert_same_rows(tiles, expected)
+
+
 def test_every_layer_is_drawn_at_every_zoom(spark, awkward_data, tmp_path):
     tiles = render_map_tiles(spark, awkward_data, output=str(tmp_path), max_zoom=7, as_files=True).collect()
     as_files = {f"{tmp_path}/tiles/0001/{t.layer}/{t.zoom}/{t.tile_x}/{t.tile_y}.png": t.png for t in tiles}
